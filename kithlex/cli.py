@@ -1,0 +1,128 @@
+"""The command line: `python -m kithlex <command> ...`."""
+
+import argparse
+import json
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kithlex.functions.tokens import Tokenizer
+from kithlex.jobs import friends, full_run, words
+from kithlex.operators.friends import LIST_LENGTH
+from kithlex.operators.runs import compare_engines
+from kithlex.plans.catalog import QUERIES
+from kithlex.session import build_session
+from kithlex.sources.tables import read_table
+
+# A command either writes its own output or returns rows to be printed or stored.
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+_LINE_TOKENIZERS = [str(rule) for rule in Tokenizer if rule is not Tokenizer.SPACE_LF]
+
+
+def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each user's best friend candidates, replacing earlier output."""
+    friends.recommend_friends(
+        spark, args.input, args.output, k=args.k, users=args.users, strict=args.strict
+    )
+
+
+def _export_adjacency(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a Parquet edge table as adjacency text."""
+    friends.export_adjacency(read_table(spark, args.input, "friend_links"), args.output)
+
+
+def _word_count(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the words of one text file or folder."""
+    return words.count_words(spark, args.input, args.tokenizer)
+
+
+def _word_count_by_file(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the words of each of many text files."""
+    return words.count_words_by_file(spark, args.inputs, args.tokenizer)
+
+
+def _word_tsv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write sorted word-tab-count files into a new folder."""
+    words.write_word_tsv(spark, args.input, args.output)
+
+
+def _word_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a sorted count-first report of raw files into a new folder."""
+    words.write_word_report(spark, args.input, args.output)
+
+
+def _compare_engines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set the engines' mean times in a Parquet run log side by side."""
+    return compare_engines(read_table(spark, args.input, "run_timings"))
+
+
+def _full_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run or resume the three word counts, the engine comparison and the recommender."""
+    inputs = full_run.Inputs(args.texts, args.downloads, args.run_log, args.adjacency)
+    full_run.run_all(spark, inputs, args.output, args.stop_after)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return QUERIES[args.name](spark, args.data_dir)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands; the parsed arguments hold the command as `run`."""
+    parser = argparse.ArgumentParser(prog="kithlex")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Command, *paths: str, prints: bool = False) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for path in paths:
+            command.add_argument(path)
+        if prints:
+            command.add_argument("--output", help="write Parquet to this new folder, not JSON lines")
+        return command
+
+    recommend = add("recommend", _recommend, "input", "output")
+    recommend.add_argument("-k", type=int, default=LIST_LENGTH, help="candidates for each user")
+    recommend.add_argument("--users", type=int, nargs="+", help="only these users' lists")
+    recommend.add_argument("--strict", action="store_true", help="fail on an invalid line")
+    add("export-adjacency", _export_adjacency, "input", "output")
+
+    whole = add("word-count", _word_count, "input", prints=True)
+    by_file = add("word-count-by-file", _word_count_by_file, prints=True)
+    by_file.add_argument("inputs", nargs="+")
+    for counting in (whole, by_file):
+        counting.add_argument("--tokenizer", choices=_LINE_TOKENIZERS, default=Tokenizer.SPACE)
+    add("word-tsv", _word_tsv, "input", "output")
+    add("word-report", _word_report, "input", "output")
+
+    add("compare-engines", _compare_engines, "input", prints=True)
+    everything = add("full-run", _full_run, "texts", "downloads", "run_log", "adjacency", "output")
+    everything.add_argument("--stop-after", choices=list(full_run.JOBS))
+
+    query = add("query", _query, prints=True)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(argv)
+    try:
+        result = args.run(build_session("kithlex"), args)
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
+        print(f"kithlex: {error}", file=sys.stderr)
+        return 1
+    if result is not None:
+        _emit(result, args.output)
+    return 0
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+        return
+    for row in result.toLocalIterator():
+        print(json.dumps(row.asDict(), ensure_ascii=False, default=str))
