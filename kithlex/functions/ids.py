@@ -3,15 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII digits with an optional sign and optional spaces around them.
-ID_PATTERN = r"\A *[+-]?[0-9]+ *\z"
+# An id is ASCII digits with an optional sign and optional spaces around them. Spark's cast
+# checks the form and the range, once every other character is ruled out.
+_FOREIGN_CHARACTER = "[^0-9+, -]"
 
 PAIR = ["user_a", "user_b"]
 
 
 def parse_id(text: Column) -> Column:
     """The id that the text spells, or null if it spells none that fits 64 bits."""
-    return F.when(text.rlike(ID_PATTERN), text.try_cast("long"))
+    return F.when(~text.rlike(_FOREIGN_CHARACTER), text.try_cast("long"))
+
+
+def parse_ids(text: Column) -> Column:
+    """The comma-separated ids of a text. The result is or holds null unless all are ids."""
+    ids = F.split(text, ",").try_cast("array<long>")
+    return F.when(text == "", F.array()).when(~text.rlike(_FOREIGN_CHARACTER), ids)
 
 
 def ordered_pair(one: str, other: str) -> list[Column]:

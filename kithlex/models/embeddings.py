@@ -1,88 +1,107 @@
 """Latent factors of the friendship matrix, and recommendations by nearness in them."""
 
-import random
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlex.functions.ids import both_ways
 from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.network import Network
 from kithlex.operators.ranking import running_totals, top_k
-from kithlex.operators.skew import spread
+from kithlex.operators.skew import balanced_join, spread, union_all
 from kithlex.storage.scratch import materialize
 
+# Stored vectors are short. Ranking all strangers by nearness takes more factors.
 DIMENSIONS = 32
-SMOOTHING_STEPS = 3
+RANKING_DIMENSIONS = 64
+
+SMOOTHING_STEPS = 4
 
-# Near vectors are sought in this many orderings, among this many consecutive users of each.
-ORDERINGS = 8
-BLOCK_SIZE = 32
+# Vectors are only ever compared within groups of about this many users.
+GROUP_SIZE = 24
 
+_DOT_PRODUCT = "aggregate(zip_with({}, {}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
 
-def embed(network: Network, steps: int = SMOOTHING_STEPS) -> DataFrame:
+
+def embed(network: Network, dimensions: int = DIMENSIONS) -> DataFrame:
     """`user_id`, `n_friends` and `embedding`, a unit vector that lies near those of friends.
 
-    This is a randomized low-rank factorization: random vectors are multiplied `steps` times by
+    This is a randomized low-rank factorization: random vectors are multiplied several times by
     the friendship matrix, after which the dot product of two users estimates how much their
     surroundings overlap. A friend's vector is damped by their popularity, so that a hub does
     not draw everyone to one point. The user's own counts double, which keeps twins apart.
     """
-    axes = range(DIMENSIONS)
-    signs = ", ".join(f"bit_get(xxhash64(user_id), {axis}) - 0.5D" for axis in axes)
-    vectors = network.degrees.selectExpr("*", f"array({signs}) AS vector", "1D AS length")
-    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in axes)
-    for _ in range(steps):
+    noise = f"transform(sequence(1, {dimensions}), axis -> signum(xxhash64(user_id, axis)))"
+    vectors = network.degrees.selectExpr("*", f"{noise} AS vector", "1D AS length")
+    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(dimensions))
+    for _ in range(SMOOTHING_STEPS):
         vectors = (
-            network.send(vectors, to_self=True)
-            .selectExpr("*", "if(sender_id = user_id, 2, 1) / sqrt(n_friends) / length AS weight")
+            network.send(vectors)
+            .selectExpr("*", "if(own, 2, 1) / sqrt(n_friends) / length AS weight")
             .groupBy("user_id")
             .agg(F.expr("count(*) - 1 AS n_friends"), F.expr(f"array({sums}) AS vector"))
-            .selectExpr("*", f"sqrt({_dot('vector', 'vector')}) AS length")
+            .selectExpr("*", f"sqrt({_DOT_PRODUCT.format('vector', 'vector')}) AS length")
         )
     return vectors.selectExpr(
         "user_id", "n_friends", "transform(vector, value -> float(value / length)) AS embedding"
     )
 
 
-def nearest_strangers(network: Network, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def by_latent_factors(network: Network, k: int = LIST_LENGTH) -> DataFrame:
     """`user_id`, `rec_rank`, `candidate_id` and `score`, the cosine, for near non-friends.
 
-    Comparing all users is out of reach. They are instead sorted several times by the signs of
-    their coordinates, taken in different orders, which tends to put near vectors side by side,
-    and compared within short blocks. One more ordering is arbitrary, so that a user in the
-    middle of a large clique meets strangers too.
+    Comparing all users is out of reach, so the search looks where near vectors are likely.
+    It first compares users in small groups: those with a friend in common, and those whose
+    vectors sort side by side. It then compares the finds of each user with each other, which
+    brings together people who are up to four friendships apart.
+    """
+    vectors = materialize(embed(network, RANKING_DIMENSIONS).drop("n_friends"))
+    groups = materialize(union_all([*_friend_groups(network), _sorted_groups(vectors)]))
+    found = materialize(_nearest_in_groups(network, vectors, groups, k))
+    groups = found.selectExpr("user_id AS group", "candidate_id AS user_id").unionByName(
+        vectors.selectExpr("user_id AS group", "user_id")
+    )
+    return _nearest_in_groups(network, vectors, groups, k)
+
+
+def _friend_groups(network: Network) -> list[DataFrame]:
+    few, many = network.split_arcs(GROUP_SIZE)
+    groups = [few.selectExpr("xxhash64(user_id) AS group", "friend_id AS user_id")]
+    if many is not None:
+        part = f"pmod(xxhash64(user_id, friend_id), ceil(n_friends / {GROUP_SIZE}))"
+        groups.append(many.selectExpr(f"xxhash64(user_id, {part}) AS group", "friend_id AS user_id"))
+    return groups
+
+
+def _sorted_groups(vectors: DataFrame) -> DataFrame:
+    """Runs of users in two orders: by the signs of their factors, and arbitrarily.
+
+    The second makes sure that even a user in the middle of a large clique meets strangers.
     """
-    keys = ", ".join([*(_sign_key(seed) for seed in range(ORDERINGS)), "xxhash64(user_id, 0)"])
-    keyed = materialize(vectors).selectExpr(
-        "user_id", "embedding", f"posexplode(array({keys})) AS (ordering, key)"
+    signs = "aggregate(embedding, 0L, (bits, value) -> shiftleft(bits, 1) | int(value > 0))"
+    keyed = vectors.selectExpr(
+        "user_id", f"posexplode(array({signs}, xxhash64(user_id))) AS (ordering, key)"
     )
-    placed = running_totals(keyed, ["ordering"], ["key", "user_id"], place="1").selectExpr(
-        "*", f"(place - 1) div {BLOCK_SIZE} AS block"
+    return running_totals(keyed, ["ordering"], ["key", "user_id"], place="1").selectExpr(
+        f"xxhash64('run', ordering, (place - 1) div {GROUP_SIZE}) AS group", "user_id"
     )
+
+
+def _nearest_in_groups(network: Network, vectors: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     compared = (
-        spread(placed, "ordering", "block")
-        .groupBy("ordering", "block")
+        spread(balanced_join(groups, vectors, ["user_id"]), "group")
+        .groupBy("group")
         .agg(F.expr("collect_list(struct(user_id, embedding)) AS users"))
-        .selectExpr("users", "inline(users) AS (user_id, ours)")
-        .selectExpr("user_id", "ours", "inline(users) AS (friend_id, theirs)")
-        .where("user_id != friend_id")
-        .selectExpr("user_id", "friend_id", f"double({_dot('ours', 'theirs')}) AS score")
+        .selectExpr("users", "inline(users) AS (one, ours)")
+        .selectExpr("one", "ours", "inline(users) AS (other, theirs)")
+        .where("one < other")
+        .selectExpr("one", "other", f"{_DOT_PRODUCT.format('ours', 'theirs')} AS score")
+        .select(both_ways("one", "other", names=("user_id", "friend_id")), "score")
     )
     strangers = (
-        spread(compared.unionByName(network.arcs, allowMissingColumns=True), "user_id")
+        spread(compared.unionByName(network.arcs, allowMissingColumns=True), "user_id", "friend_id")
         .groupBy("user_id", "friend_id")
         .agg(F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS are_friends"))
         .where("NOT are_friends")
     )
     best = top_k(strangers, ["user_id"], [F.desc("score"), "friend_id"], k, "rec_rank")
     return best.selectExpr("user_id", "rec_rank", "friend_id AS candidate_id", "score")
-
-
-def _dot(one: str, other: str) -> str:
-    return " + ".join(f"{one}[{axis}] * {other}[{axis}]" for axis in range(DIMENSIONS))
-
-
-def _sign_key(seed: int) -> str:
-    axes = random.Random(seed).sample(range(DIMENSIONS), DIMENSIONS)
-    listed = ", ".join(map(str, axes))
-    return f"aggregate(array({listed}), 0L, (key, axis) -> 2 * key + int(embedding[axis] > 0))"

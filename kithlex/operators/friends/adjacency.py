@@ -5,8 +5,6 @@ listing on one side is enough to make two users friends. `audit` finds the lists
 that matters.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.results import Users, as_lists, chosen_users
 from kithlex.operators.partners import Lists, best_partners
 from kithlex.operators.skew import spread
-from kithlex.storage.scratch import materialize
 
 # Wedges are produced in tiles of at most this many positions by as many.
 TILE_SIZE = 256
@@ -93,12 +90,8 @@ def recommend(adjacency: DataFrame, k: int = LIST_LENGTH, users: Users | None =
     Candidates rank by mutual friends descending, then by id. A user without candidates has no
     row. `users` limits whose lists are made, and leaves those lists as they are in a full run.
     """
-    stored = materialize(_without_nulls(adjacency))
-    barred = stored.toDF("member", "partners").unionByName(
-        stored.selectExpr("explode(friends) AS member", "array(user_id) AS partners")
-    )
-    lists = replace(Lists.from_arrays(stored, "friends"), barred=barred)
-    only = None if users is None else chosen_users(stored.sparkSession, users).toDF("member")
+    lists = Lists.from_arrays(_without_nulls(adjacency).toDF("owner", "members"))
+    only = None if users is None else chosen_users(adjacency.sparkSession, users).toDF("member")
     # An id that a list repeats forms a pair with itself. Its strength holds that pair once for
     # each direction, and like any pair it makes two offers, which here go to the same user.
     mutual_count = F.expr("if(member = partner, strength div 2, strength)")

@@ -87,20 +87,18 @@ class Network:
             return texts
         return texts.unionByName(join_long_id_lists(many, ["user_id"], "friend_id", "friends"))
 
-    def send(self, values: DataFrame, *, to_self: bool = False) -> DataFrame:
-        """Copy each row of `values` to every friend of its `user_id`.
+    def send(self, values: DataFrame) -> DataFrame:
+        """Copy each row of `values` to its `user_id` and to every friend of that user.
 
-        In the result `user_id` is the receiver and `sender_id` the user whose row it was.
-        With `to_self` senders receive their own rows too, which lets an iteration carry its
-        state along without reading it twice.
+        In the result `user_id` is the receiver, and `own` marks the receiver's own row. Having
+        it there lets an iteration carry its state along without reading that state twice.
         """
         carried = [name for name in values.columns if name != "user_id"]
-        sent = (
+        return (
             self.hubs.join(self._audiences, values, ["user_id"])
-            .withColumnRenamed("user_id", "sender_id")
-            .selectExpr("explode(audience) AS user_id", "sender_id", *carried)
+            .selectExpr("explode(audience) AS receiver", "user_id", *carried)
+            .selectExpr("receiver = user_id AS own", "receiver AS user_id", *carried)
         )
-        return sent if to_self else sent.where("user_id != sender_id")
 
     def by_receiver(self, messages: DataFrame) -> DataFrame:
         """Prepare the result of `send` for several aggregations in a row.
@@ -127,7 +125,7 @@ class Network:
 def lists_from_arcs(few: DataFrame, many: DataFrame | None, weight: Weight, max_load: int) -> Lists:
     """Friend lists from the two parts of `Network.split_arcs`; `many` also has a `list_id`."""
     owned = spread(few, "user_id").groupBy("user_id").agg(F.collect_list("friend_id"))
-    barred = owned.toDF("member", "partners")
+    barred = materialize(owned.toDF("member", "partners"))
     short = barred.where("size(partners) > 1").select(
         F.col("partners").alias("members"), weight(F.size("partners")).alias("weight")
     )

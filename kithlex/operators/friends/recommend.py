@@ -100,18 +100,17 @@ def by_jaccard(network: Network, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def filled_with_popular(network: Network, users: Users, k: int = LIST_LENGTH) -> DataFrame:
-    """`by_mutual_friends` for `users`, with short lists filled up from the most popular users.
+def filled_with_popular(network: Network, newcomers: Users, k: int = LIST_LENGTH) -> DataFrame:
+    """`by_mutual_friends`, with short lists filled up from the most popular users.
 
-    `users` may include people without friends. Fillers have a `mutual_count` of 0.
+    `newcomers` get a list even if they have no friends. Fillers have a `mutual_count` of 0.
     """
-    users = materialize(chosen_users(network.spark, users))
-    earned = materialize(by_mutual_friends(network, k, users=users))
+    earned = materialize(by_mutual_friends(network, k))
     listed = earned.groupBy("user_id").agg(F.collect_list("candidate_id").alias("listed"))
     # Of the most popular users, at most the asker and their friends are passed over.
     askers = (
-        users.join(listed, "user_id", "left")
-        .join(network.degrees, "user_id", "left")
+        network.degrees.join(chosen_users(network.spark, newcomers), "user_id", "full")
+        .join(listed, "user_id", "left")
         .selectExpr(
             "user_id",
             "coalesce(listed, array()) AS listed",

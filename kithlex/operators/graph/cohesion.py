@@ -23,7 +23,7 @@ def communities(network: Network, votes: int = VOTES) -> DataFrame:
     state = LoopState()
     for vote in range(1, votes + 1):
         labels = (
-            network.send(labels, to_self=True)
+            network.send(labels)
             .transform(network.by_receiver)
             .groupBy("user_id", "community_id")
             .agg(F.count("*").alias("n"))
@@ -42,24 +42,31 @@ def core_numbers(network: Network) -> DataFrame:
 
     The core number is the largest k for which the user is in a group where everyone has k
     friends inside the group. Starting from the friend counts, each sweep lowers every user to
-    the largest k such that k of their friends stand at k or more. The values only fall, so
-    they are exact once their sum stops falling.
+    the largest k such that k of their friends stand at k or more. The values are exact once a
+    sweep lowers nobody.
     """
-    at_least_as_high = Window.partitionBy("user_id").orderBy(F.desc("core_number"))
     cores = network.degrees.toDF("user_id", "core_number")
     state = LoopState()
-    total, previous_total = network.n_arcs, None
-    while total != previous_total:
+    while True:
         for _ in range(SWEEPS_PER_JOB):
-            cores = (
-                network.send(cores)
-                .transform(network.by_receiver)
-                .groupBy("user_id", "core_number")
-                .agg(F.count("*").alias("n"))
-                .withColumn("support", F.sum("n").over(at_least_as_high))
-                .groupBy("user_id")
-                .agg(F.expr("max(least(core_number, support)) AS core_number"))
-            )
-        cores, found = state.advance(cores, total=F.sum("core_number"))
-        total, previous_total = found["total"] or 0, total
-    return network.degrees.join(cores, "user_id")
+            cores = _lower_cores(network, cores)
+        cores, found = state.advance(cores, n_lowered=F.expr("count_if(core_number < before)"))
+        if not found["n_lowered"]:
+            return network.degrees.join(cores.drop("before"), "user_id")
+
+
+def _lower_cores(network: Network, cores: DataFrame) -> DataFrame:
+    """One sweep. The window sees one row for each distinct value among a user's friends."""
+    at_least_as_high = Window.partitionBy("user_id").orderBy(F.desc("core_number"))
+    return (
+        network.send(cores.select("user_id", "core_number"))
+        .transform(network.by_receiver)
+        .groupBy("user_id", "core_number")
+        .agg(F.expr("count_if(NOT own) AS n"), F.expr("bool_or(own) AS own"))
+        .withColumn("support", F.sum("n").over(at_least_as_high))
+        .groupBy("user_id")
+        .agg(
+            F.expr("max(least(core_number, support)) AS core_number"),
+            F.expr("max(if(own, core_number, 0)) AS before"),
+        )
+    )

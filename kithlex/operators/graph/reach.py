@@ -43,16 +43,7 @@ def distances(network: Network, origin: int | None = None) -> DataFrame:
     arcs, open_arcs = network.arcs, LoopState()
     unreached = unreached_at_pruning = network.n_users
     while True:
-        # A friend of the outer ring who has been reached lies in it or in the ring before it.
-        seen = union_all(rings[-2:]).select("user_id")
-        ring, found = measure(
-            network.hubs.join(arcs, rings[-1].select("user_id"), ["user_id"])
-            .groupBy("friend_id")
-            .agg(F.min("user_id").alias("via_id"))
-            .selectExpr("friend_id AS user_id", f"{len(rings)}L AS hops", "via_id")
-            .join(seen, "user_id", "left_anti"),
-            n_new=F.count("*"),
-        )
+        ring, found = measure(_next_ring(network, arcs, rings), n_new=F.count("*"))
         if not found["n_new"]:
             return network.degrees.select("user_id").join(union_all(rings), "user_id", "left")
         # Thin outer rings should not scan the arcs of the crowd that is already behind them.
@@ -64,6 +55,20 @@ def distances(network: Network, origin: int | None = None) -> DataFrame:
         rings.append(ring)
 
 
+def _next_ring(network: Network, arcs: DataFrame, rings: list[DataFrame]) -> DataFrame:
+    """The friends of the outer ring, but for those who lie in it or in the ring before it."""
+    offers = network.hubs.join(arcs, rings[-1].select("user_id", "hops"), ["user_id"]).selectExpr(
+        "user_id AS via_id", "friend_id AS user_id", "hops + 1 AS hops", "true AS is_new"
+    )
+    return (
+        offers.unionByName(union_all(rings[-2:]).selectExpr("*", "false AS is_new"))
+        .groupBy("user_id")
+        .agg(*(F.min(name).alias(name) for name in ("hops", "via_id", "is_new")))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def hop_reach(network: Network, max_hops: int = 4) -> DataFrame:
     """`user_id`, `hops` from 2 to `max_hops`, and `est_reach`, the others within that many hops.
 
@@ -72,7 +77,7 @@ def hop_reach(network: Network, max_hops: int = 4) -> DataFrame:
     """
     bits = REACH_SKETCH_BITS
     state = (
-        network.send(network.degrees.select("user_id"), to_self=True)
+        network.send(network.degrees.selectExpr("user_id", "user_id AS sender_id"))
         .transform(network.by_receiver)
         .groupBy("user_id")
         .agg(F.hll_sketch_agg("sender_id", bits).alias("sketch"))
@@ -80,12 +85,12 @@ def hop_reach(network: Network, max_hops: int = 4) -> DataFrame:
     )
     for _ in range(2, max_hops + 1):
         merged = (
-            network.send(materialize(state), to_self=True)
+            network.send(materialize(state))
             .transform(network.by_receiver)
             .groupBy("user_id")
             .agg(
                 F.hll_union_agg("sketch").alias("sketch"),
-                F.expr("any_value(reach) FILTER (WHERE sender_id = user_id) AS reach"),
+                F.expr("any_value(reach) FILTER (WHERE own) AS reach"),
             )
         )
         estimate = "greatest(hll_sketch_estimate(sketch) - 1, array_max(reach))"

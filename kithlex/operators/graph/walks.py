@@ -55,8 +55,7 @@ def _chebyshev_weights() -> Iterator[float]:
 
 def _pagerank_sweep(network: Network, scores: DataFrame, weight: float) -> DataFrame:
     return (
-        network.send(scores.select("user_id", "n_friends", "guess", "previous"), to_self=True)
-        .selectExpr("*", "sender_id = user_id AS own")
+        network.send(scores.select("user_id", "n_friends", "guess", "previous"))
         .groupBy("user_id")
         .agg(
             F.expr("count(*) - 1 AS n_friends"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.settings import SHORT_LIST_SIZE
-from kithlex.storage.scratch import materialize
+from kithlex.storage.scratch import materialize, measure
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,24 @@ class Lists:
     max_load: int | None = None
 
     @classmethod
-    def from_arrays(cls, arrays: DataFrame, column: str, short_size: int | None = None) -> "Lists":
-        """Lists of weight 1 from an array column. The rows are read several times."""
-        short_size = short_size or SHORT_LIST_SIZE.get(arrays.sparkSession)
-        lists = arrays.select(F.col(column).alias("members"))
+    def from_arrays(cls, arrays: DataFrame) -> "Lists":
+        """Lists of weight 1 from the array column `members`.
+
+        If the rows have an `owner`, the owner and the list's members are barred to each other.
+        """
+        short_size = SHORT_LIST_SIZE.get(arrays.sparkSession)
         size = F.size("members").cast("long")
         most_copies = size - F.size(F.array_distinct("members")) + 1
-        longest, max_load = lists.agg(F.max(size), F.sum(size * most_copies)).first()
+        lists, found = measure(arrays, longest=F.max(size), max_load=F.sum(size * most_copies))
         short = lists.where(size.between(2, short_size)).selectExpr("members", "1L AS weight")
-        long = _entries(lists.where(size > short_size)) if (longest or 0) > short_size else None
-        return cls(short, long, max_load=max_load or 0)
+        long = barred = None
+        if (found["longest"] or 0) > short_size:
+            long = _entries(lists.where(size > short_size))
+        if "owner" in lists.columns:
+            barred = lists.selectExpr("owner AS member", "members AS partners").unionByName(
+                lists.selectExpr("explode(members) AS member", "array(owner) AS partners")
+            )
+        return cls(short, long, barred, found["max_load"] or 0)
 
     def barring(self, more: DataFrame) -> "Lists":
         """The same lists with further `barred` rows."""

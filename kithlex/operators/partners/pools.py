@@ -32,14 +32,15 @@ class Pools:
         longest_first = Window.partitionBy("member").orderBy(F.desc("list_size"), "list_id")
         seated = F.row_number().over(longest_first) <= POOLED_LISTS.get(long.sparkSession)
         self._entries, found = measure(
-            long.withColumn("seated", seated),
+            spread(long, "member").withColumn("seated", seated),
             any_loose=F.expr("bool_or(NOT seated)"),
             any_repeats=F.expr("bool_or(copies > 1)"),
         )
         self._any_loose, self._any_repeats = found["any_loose"], found["any_repeats"]
         seats = F.sort_array(F.collect_list(F.struct("list_id", "copies", "weight")))
+        by_member = spread(self._entries.where("seated"), "member").groupBy("member")
         self.seats, found = measure(
-            self._entries.where("seated").groupBy("member").agg(seats.alias("seats")),
+            by_member.agg(seats.alias("seats")),
             most_seats=F.max(F.size("seats")),
         )
         self._most_seats = found["most_seats"] or 1
@@ -68,8 +69,8 @@ class Pools:
             parts.append(self._loose_meetings())
         return parts
 
-    def with_pooled_strength(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add `pooled`: the strength that `member` and `partner` have from their common seats."""
+    def add_strength(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
+        """Raise `strength` by `pooled`, which `member` and `partner` gain from common seats."""
         theirs = self.seats.selectExpr(
             "member AS partner", "map_from_arrays(seats.list_id, seats.copies) AS their_copies"
         )
@@ -84,7 +85,8 @@ class Pools:
             for seat in seats
         )
         pooled = F.when(F.expr("member != partner"), reduce(add, gains)).otherwise(0)
-        return pairs.withColumn("pooled", pooled).drop("seats", "their_copies")
+        raised = pairs.withColumns({"pooled": pooled, "strength": F.col("strength") + pooled})
+        return raised.drop("seats", "their_copies")
 
     def company(self) -> DataFrame:
         """Terms `n` that sum, for each `member`, to the number of others seated with it.

@@ -67,16 +67,21 @@ def _pair_tables(
     busy = _busy_members(rows, lists.max_load)
     if only is not None:
         rows = busy.join(rows, only, ["member"], "left_semi")
-    gathered = spread(rows.where(~busy.holds(["member"])), "member")
-    scattered = [rows.where(busy.holds(["member"]))] if busy else []
+    # Spark infers the null check for only some readers below; stated here, they share a shuffle.
+    gathered = spread(rows.where(F.isnotnull("member") & ~busy.holds(["member"])), "member")
+    of_busy = [_tally(rows.where(busy.holds(["member"])))] if busy else []
     if pools is None:
-        return [_tally(part).withColumn("pooled", F.lit(0)) for part in (gathered, *scattered)]
-
-    gathered = gathered.join(pools.seats.selectExpr("member", "true AS seated"), "member", "left")
-    unseated = _tally(gathered.where("seated IS NULL")).withColumn("pooled", F.lit(0))
-    others = union_all(_tally(part) for part in (gathered.where("seated"), *scattered))
-    others = pools.with_pooled_strength(others, busy | _popular_partners(from_long_lists))
-    return [unseated, others.withColumn("strength", F.expr("strength + pooled"))]
+        # Taking members one after another keeps the hash table and the later sort in cache.
+        of_others = _tally(gathered.sortWithinPartitions("member"))
+        return [pairs.withColumn("pooled", F.lit(0)) for pairs in (of_others, *of_busy)]
+
+    seated = pools.seats.selectExpr("member", "true AS seated")
+    gathered = gathered.join(seated.hint("merge"), "member", "left")
+    hot = busy | _popular_partners(from_long_lists)
+    return [
+        _tally(gathered.where("seated IS NULL")).withColumn("pooled", F.lit(0)),
+        *(pools.add_strength(pairs, hot) for pairs in (_tally(gathered.where("seated")), *of_busy)),
+    ]
 
 
 def _from_short_lists(lists: Lists) -> list[DataFrame]:

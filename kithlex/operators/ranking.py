@@ -76,7 +76,8 @@ def queue_heads(askers: DataFrame, queues: DataFrame, by: Sequence[str]) -> Data
     )
     wanted = askers.selectExpr("*", f"explode(sequence(0L, (depth - 1) div {PAGE_SIZE})) AS page")
     length = F.expr(f"int(least(depth - page * {PAGE_SIZE}, {PAGE_SIZE}))")
-    paged = balanced_join(wanted, pages, [*by, "page"])
+    # Spark takes exploded rows to be as few as before, and might broadcast them.
+    paged = balanced_join(wanted, pages.hint("merge"), [*by, "page"])
     return paged.withColumn("head", F.slice("head", 1, length))
 
 

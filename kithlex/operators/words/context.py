@@ -90,6 +90,5 @@ def related_words(lines: DataFrame, k: int = RELATED_WORDS) -> DataFrame:
     Returns `related_rank`, `related_word` and `n_lines`. This is the friend recommender's
     counting, with a line in place of a friend list.
     """
-    word_sets = materialize(lines.select(F.array_distinct(_words()).alias("words")))
-    best = best_partners(Lists.from_arrays(word_sets, "words"), k)
-    return best.toDF("word", "related_rank", "related_word", "n_lines")
+    word_sets = Lists.from_arrays(lines.select(F.array_distinct(_words()).alias("members")))
+    return best_partners(word_sets, k).toDF("word", "related_rank", "related_word", "n_lines")

@@ -37,7 +37,7 @@ def book_text_files(spark: SparkSession, data_dir: str) -> str:
 def adjacency_text_files(spark: SparkSession, data_dir: str) -> str:
     """Export all adjacency lines as text files, and return their folder."""
     path = scratch_path(spark, "adjacency")
-    write_lines(load(spark, data_dir, "adjacency_lines"), path)
+    write_lines(load_spread(spark, data_dir, "adjacency_lines"), path)
     return path
 
 

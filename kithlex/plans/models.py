@@ -21,8 +21,7 @@ def user_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_latent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten non-friends for each user by latent factors, who need not share a friend with them."""
-    network = network_of(spark, data_dir)
-    return embeddings.nearest_strangers(network, embeddings.embed(network))
+    return embeddings.by_latent_factors(network_of(spark, data_dir))
 
 
 def run_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.kithlex.hotKeyRows", 100_000)
 
 # Only lists up to this length are expanded into pairs when ranking; longer ones are pooled.
-SHORT_LIST_SIZE = Setting("spark.kithlex.shortListSize", 1_000)
+SHORT_LIST_SIZE = Setting("spark.kithlex.shortListSize", 3_000)
 
 # The most partners, counted with repeats, that are tallied for one member in one task.
 PARTNERS_PER_TASK = Setting("spark.kithlex.partnersPerTask", 1_000_000)

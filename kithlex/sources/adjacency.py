@@ -6,9 +6,17 @@ Friend lists are read in this layout and recommendations are written in it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlex.functions.ids import parse_id
+from kithlex.functions.ids import parse_id, parse_ids
 from kithlex.sources.text import read_lines, write_sorted_lines
 
+_REASON = """CASE
+    WHEN line IS NULL THEN 'null_line'
+    WHEN line = '' THEN 'blank'
+    WHEN NOT contains(line, chr(9)) THEN 'no_tab'
+    WHEN user_id IS NULL THEN 'bad_user_id'
+    WHEN friends IS NULL OR exists(friends, id -> id IS NULL) THEN 'bad_friend_id'
+END"""
+
 
 class InvalidLineError(ValueError):
     """A strict run met a line that is not an adjacency list."""
@@ -25,19 +33,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An empty second field is an empty list, and fields after the second are ignored. The list
     keeps its order and its repeats.
     """
-    line = F.col("line")
-    fields = F.split(line, "\t", 3)
-    listed = F.get(fields, 1)
-    friends = F.when(listed == "", F.array()).otherwise(F.transform(F.split(listed, ","), parse_id))
-    reason = (
-        F.when(line.isNull(), "null_line")
-        .when(line == "", "blank")
-        .when(~line.contains("\t"), "no_tab")
-        .when(F.isnull("user_id"), "bad_user_id")
-        .when(F.exists("friends", F.isnull), "bad_friend_id")
+    fields = F.split("line", "\t", 3)
+    parsed = F.struct(
+        parse_id(F.get(fields, 0)).alias("user_id"), parse_ids(F.get(fields, 1)).alias("friends")
     )
-    parsed = lines.withColumns({"user_id": parse_id(F.get(fields, 0)), "friends": friends})
-    return parsed.withColumn("reason", reason)
+    # Filters cannot be pushed through a generator, so each line is parsed only once.
+    return lines.select("*", F.inline(F.array(parsed))).selectExpr("*", f"{_REASON} AS reason")
 
 
 def valid_lists(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ SESSION_GAP = timedelta(minutes=30)
 # An event that takes longer than this to arrive is late.
 ALLOWED_DELAY = timedelta(hours=1)
 
+# Events must be delivered in the order of `arrived_ts` to within this span. Their ids are
+# remembered for that long, which bounds the state that removes copies.
+DELIVERY_HORIZON = timedelta(days=7)
+
 SESSIONS = Table(
     "sessions",
     "user_id BIGINT, start_ts TIMESTAMP, last_ts TIMESTAMP,"
@@ -30,9 +34,9 @@ LATE_EVENTS = Table("late_events", SCHEMAS["friend_events"])
 def keep_sessions(events: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each user's `SESSIONS`, the open ones too, and set `LATE_EVENTS` aside.
 
-    Lateness is judged by an event's own two times and not by a watermark, so a wrong clock
-    elsewhere or a batch boundary cannot change the result. A new event can extend a stored
-    session at either end, or join two of them.
+    Lateness is judged by an event's own two times, so a wrong clock elsewhere or a batch
+    boundary cannot change the result. A new event can extend a stored session at either end,
+    or join two of them.
     """
     delay = F.unix_micros("arrived_ts") - F.unix_micros("event_ts")
     is_late = delay > micros(ALLOWED_DELAY)
@@ -44,7 +48,11 @@ def keep_sessions(events: DataFrame, store: Store) -> DataStreamWriter:
         spans = _bursts(timely).unionByName(store.read(SESSIONS, among=users))
         replace_rows(store, SESSIONS, _joined_up(spans), among=users)
 
-    usable = events.dropna(subset=["user_id", "event_ts"]).dropDuplicates(["event_id"])
+    usable = (
+        events.dropna(subset=["user_id", "event_ts"])
+        .withWatermark("arrived_ts", f"{DELIVERY_HORIZON.days} days")
+        .dropDuplicates(["event_id", "arrived_ts"])
+    )
     return apply_to(usable, store, update)
 
 
