@@ -6,16 +6,19 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kithlex import settings
 from kithlex.sources.tables import SCHEMAS, table_path
+from kithlex.storage import files
 
 # Limits so low that small data takes every path that is meant for hubs and hot keys.
 TINY_LIMITS = {
@@ -52,6 +55,14 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_commit() -> Iterator[None]:
+    """Expect the `with` block to die after writing its data, as it is about to commit."""
+    failure = mock.patch.object(files, "write_record", side_effect=OSError("simulated stop"))
+    with failure, pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
