@@ -7,6 +7,7 @@ from kithlex.operators.friends.links import known_users
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.results import Users, as_text
 from kithlex.sources.adjacency import rejected_lines, require_valid, valid_lists, write_id_lists
+from kithlex.sources.tables import write_table
 from kithlex.sources.text import read_lines
 from kithlex.storage import files
 from kithlex.storage.scratch import materialize, scratch_scope
@@ -44,9 +45,7 @@ def recommend_friends(
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write the invalid adjacency lines, each with its `reason`, and return the written table."""
-    rejected = rejected_lines(lines)
-    rejected.write.parquet(path)
-    return lines.sparkSession.read.schema(rejected.schema).parquet(path)
+    return write_table(rejected_lines(lines), path)
 
 
 def export_adjacency(links: DataFrame, output_path: str) -> None:

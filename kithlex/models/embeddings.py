@@ -19,7 +19,10 @@ SMOOTHING_STEPS = 4
 # Vectors are only ever compared within groups of about this many users.
 GROUP_SIZE = 24
 
-_DOT_PRODUCT = "aggregate(zip_with({}, {}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+_COSINE = "aggregate(zip_with(ours, theirs, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+_UNIT_VECTOR = """aggregate(
+    vector, 0D, (total, x) -> total + x * x, total -> transform(vector, x -> float(x / sqrt(total)))
+)"""
 
 
 def embed(network: Network, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -31,19 +34,17 @@ def embed(network: Network, dimensions: int = DIMENSIONS) -> DataFrame:
     not draw everyone to one point. The user's own counts double, which keeps twins apart.
     """
     noise = f"transform(sequence(1, {dimensions}), axis -> signum(xxhash64(user_id, axis)))"
-    vectors = network.degrees.selectExpr("*", f"{noise} AS vector", "1D AS length")
-    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(dimensions))
+    vectors = network.degrees.selectExpr("*", f"{noise} AS embedding")
+    sums = ", ".join(f"sum(weight * embedding[{axis}])" for axis in range(dimensions))
     for _ in range(SMOOTHING_STEPS):
         vectors = (
             network.send(vectors)
-            .selectExpr("*", "if(own, 2, 1) / sqrt(n_friends) / length AS weight")
+            .selectExpr("*", "if(own, 2, 1) / sqrt(n_friends) AS weight")
             .groupBy("user_id")
             .agg(F.expr("count(*) - 1 AS n_friends"), F.expr(f"array({sums}) AS vector"))
-            .selectExpr("*", f"sqrt({_DOT_PRODUCT.format('vector', 'vector')}) AS length")
+            .selectExpr("user_id", "n_friends", f"{_UNIT_VECTOR} AS embedding")
         )
-    return vectors.selectExpr(
-        "user_id", "n_friends", "transform(vector, value -> float(value / length)) AS embedding"
-    )
+    return vectors
 
 
 def by_latent_factors(network: Network, k: int = LIST_LENGTH) -> DataFrame:
@@ -94,7 +95,7 @@ def _nearest_in_groups(network: Network, vectors: DataFrame, groups: DataFrame,
         .selectExpr("users", "inline(users) AS (one, ours)")
         .selectExpr("one", "ours", "inline(users) AS (other, theirs)")
         .where("one < other")
-        .selectExpr("one", "other", f"{_DOT_PRODUCT.format('ours', 'theirs')} AS score")
+        .selectExpr("one", "other", f"{_COSINE} AS score")
         .select(both_ways("one", "other", names=("user_id", "friend_id")), "score")
     )
     strangers = (

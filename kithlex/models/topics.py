@@ -19,9 +19,11 @@ LEADING_WORDS = 10
 VOCABULARY_SIZE = 4_000
 MAX_DATASET_SHARE = 0.5
 
-# Training takes this many steps, each on a sample of about this many files.
-TRAINING_STEPS = 30
-FILES_PER_STEP = 1_000
+# Training takes this many steps. Each reads a random batch of files, of at least this share
+# and this number, so that all steps together pass over the corpus more than once.
+TRAINING_STEPS = 25
+MIN_BATCH_SHARE = 0.05
+MIN_BATCH_FILES = 500
 
 
 def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> DataFrame:
@@ -44,7 +46,7 @@ def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> D
         k=n_topics,
         seed=seed,
         maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, FILES_PER_STEP / n_datasets),
+        subsamplingRate=min(1.0, max(MIN_BATCH_SHARE, MIN_BATCH_FILES / n_datasets)),
         learningOffset=1.0,
     ).fit(documents)
     shares = model.transform(documents).select(

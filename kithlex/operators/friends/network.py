@@ -94,8 +94,9 @@ class Network:
         it there lets an iteration carry its state along without reading that state twice.
         """
         carried = [name for name in values.columns if name != "user_id"]
+        # Spark cannot tell the size of vectors or sketches, and might broadcast them.
         return (
-            self.hubs.join(self._audiences, values, ["user_id"])
+            self.hubs.join(self._audiences, values.hint("merge"), ["user_id"])
             .selectExpr("explode(audience) AS receiver", "user_id", *carried)
             .selectExpr("receiver = user_id AS own", "receiver AS user_id", *carried)
         )

@@ -1,7 +1,8 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,12 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too heavy for one task, known by their 64-bit hashes.
+    """The keys that are too heavy for one task: their `loads`, by their 64-bit hashes.
 
     Hashes keep the set small whatever the key type. A collision merely salts a cold key.
     """
 
-    hashes: frozenset[int] = frozenset()
+    loads: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(
@@ -36,37 +37,49 @@ class HotKeys:
             .orderBy(F.desc("load"), "hash")
             .take(MAX_HOT_KEYS)
         )
-        return cls(frozenset(row["hash"] for row in heaviest))
+        return cls({row["hash"]: row["load"] for row in heaviest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.loads)
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(self.hashes | other.hashes)
+        return HotKeys(Counter(self.loads) | Counter(other.loads))
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        if not self:
-            return F.lit(False)
-        hashes = ", ".join(f"{value}L" for value in sorted(self.hashes))
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+        return F.expr(_is_among(keys, self.loads)) if self else F.lit(False)
 
     def join(
         self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """An inner, left, semi or anti join of `rows` to a `table` with few rows for each key.
 
-        The rows of a hot key are dealt out over all tasks, and only that key's table rows are
+        The rows of a hot key are dealt out over many tasks, and only that key's table rows are
         copied to each. The salt is a hash of the row, so a retried task deals the same way.
         """
         if not self:
             return rows.join(table, list(keys), how)
-        ways = task_count(rows.sparkSession)
-        is_hot = self.holds(keys)
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), ways)).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-        copies = table.withColumn("_salt", F.explode(salts))
-        return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+        ways = self._ways(keys, task_count(rows.sparkSession))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def _ways(self, keys: Sequence[str], n_tasks: int) -> Column:
+        """Into how many parts a key is split: a power of two above its share of the tasks.
+
+        All hot keys together then have about twice as many parts as there are tasks, so the
+        copies never make a small table large.
+        """
+        total = sum(self.loads.values())
+        tiers = defaultdict(list)
+        for key_hash, load in self.loads.items():
+            tiers[1 << max(n_tasks * load // total, 1).bit_length()].append(key_hash)
+        cases = (f"WHEN {_is_among(keys, hashes)} THEN {ways}" for ways, hashes in tiers.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
 def balanced_join(

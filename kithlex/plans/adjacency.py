@@ -10,13 +10,13 @@ from kithlex.operators.friends.links import differences
 from kithlex.operators.friends.results import as_text
 from kithlex.plans._inputs import adjacency_text_files
 from kithlex.sources.adjacency import read_id_lists, valid_lists
-from kithlex.sources.tables import load
+from kithlex.sources.tables import load, load_spread
 from kithlex.sources.text import read_numbered_lines
 from kithlex.storage.scratch import scratch_path
 
 
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_lists(load(spark, data_dir, "adjacency_lines"))
+    return valid_lists(load_spread(spark, data_dir, "adjacency_lines"))
 
 
 def _recommendation_files(spark: SparkSession, data_dir: str) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.models import embeddings, genres, new_links, run_times, topics
 from kithlex.plans._inputs import FRIENDSHIP_CUTOFF, RUN_CUTOFF, book_lines, network_of
-from kithlex.sources.tables import load
-from kithlex.storage.scratch import materialize, scratch_path
+from kithlex.sources.tables import load, write_table
+from kithlex.storage.scratch import scratch_path
 
 
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,8 @@ def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of one short vector for each user, near those of their friends."""
-    return materialize(embeddings.embed(network_of(spark, data_dir)))
+    vectors = embeddings.embed(network_of(spark, data_dir))
+    return write_table(vectors, scratch_path(spark, "embeddings"))
 
 
 def recommendations_latent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from kithlex.jobs.words import count_words, write_word_report, write_word_tsv
 from kithlex.operators.words import context, counts, profiles, sketches
 from kithlex.plans._inputs import book_lines, book_text_files
 from kithlex.sources.downloads import current_files, decode_files, decode_lines
-from kithlex.sources.tables import load, load_spread, table_path
+from kithlex.sources.tables import load, load_spread, table_path, write_table
 from kithlex.sources.text import read_lines, read_numbered_lines
-from kithlex.storage.scratch import materialize, scratch_path
+from kithlex.storage.scratch import scratch_path
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written index from every word to the files and lines where it occurs."""
-    return materialize(context.inverted_index(book_lines(spark, data_dir)))
+    index = context.inverted_index(book_lines(spark, data_dir))
+    return write_table(index, scratch_path(spark, "index"))
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,17 @@ PARTNERS_PER_TASK = Setting("spark.kithlex.partnersPerTask", 1_000_000)
 POOLED_LISTS = Setting("spark.kithlex.pooledLists", 6)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost Spark cannot tell from its input size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to use for work whose cost Spark cannot tell from its input size.
+
+    This follows the session's shuffle partitions. One machine gains nothing from more than a
+    few tasks for each core.
+    """
+    context = spark.sparkContext
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), context.defaultParallelism)
+    return min(wanted, 4 * context.defaultParallelism) if is_local(spark) else wanted

@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet into a new folder, and return the written table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table of a data folder."""
     return read_table(spark, table_path(data_dir, name), name)

@@ -19,7 +19,7 @@ def newer_rows(store: Store, table: Table, rows: DataFrame, order: Sequence[str]
     Each has the values that it would replace in the struct `stored`, or null there. Writing only
     such rows makes a table independent of how its input is batched, ordered or repeated.
     """
-    stored = _as_struct(store.read(table), table, "stored")
+    stored = _as_struct(store.read(table, among=rows.select(*table.key)), table, "stored")
     is_later = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
     return rows.join(stored, list(table.key), "left").where(F.isnull("stored") | is_later)
 
@@ -27,6 +27,7 @@ def newer_rows(store: Store, table: Table, rows: DataFrame, order: Sequence[str]
 def replace_rows(store: Store, table: Table, rows: DataFrame, among: DataFrame) -> None:
     """Make `rows` the only stored rows that match `among`, writing just the differences."""
     stored = store.read(table, among)
-    old, new = _as_struct(stored, table, "old"), _as_struct(rows.select(stored.columns), table, "new")
+    old = _as_struct(stored, table, "old")
+    new = _as_struct(rows.select(stored.columns), table, "new")
     changed = old.join(new, list(table.key), "full").where("NOT old <=> new")
     store.write(table, changed.select(*table.key, "new.*", "new"), delete_if="new IS NULL")
