@@ -5,11 +5,10 @@ in `progress/`. A later attempt skips recorded jobs. It redoes an unrecorded job
 its own, so whatever a stopped attempt left behind is never read and need not be removed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithlex.jobs.friends import recommend_friends
 from kithlex.jobs.words import count_words, write_word_report, write_word_tsv
@@ -60,8 +59,7 @@ def run_all(
     if stop_after is not None and stop_after not in JOBS:
         raise ValueError(f"unknown job {stop_after!r}; choose from {', '.join(JOBS)}")
     _require_all(spark, "inputs", astuple(inputs))
-    attempt = len(files.names_in(spark, f"{output_root}/progress/attempts")) + 1
-    files.write_record(spark, f"{output_root}/progress/attempts/{attempt}.json", vars(inputs))
+    attempt = _begin_attempt(spark, f"{output_root}/progress/attempts")
     for name, job in JOBS.items():
         input_path, record = getattr(inputs, job.input_name), _record_path(output_root, name)
         if not files.exists(spark, record):
@@ -71,30 +69,34 @@ def run_all(
             raise ValueError(f"{name} has already run on {used}; use a new output root")
         if name == stop_after:
             return
-    _require_all(spark, "outputs", [output_path(spark, output_root, name) for name in JOBS])
+    _require_all(spark, "outputs", [result_path(spark, output_root, name) for name in JOBS])
 
 
-def output_path(spark: SparkSession, output_root: str, job: str) -> str:
+def result_path(spark: SparkSession, output_root: str, job: str) -> str:
     """The folder that holds a finished job's result."""
     return _folder(output_root, job, _attempt_of(spark, output_root, job))
 
 
 def summary(spark: SparkSession, output_root: str) -> DataFrame:
-    """For each `job` of a finished run, the `n_rows` read back and the `attempt` that wrote them."""
-    return union_all(
-        spark.read.load(output_path(spark, output_root, name), job.output_format, lineSep="\n").select(
-            F.lit(name).alias("job"),
-            F.count("*").alias("n_rows"),
-            F.lit(_attempt_of(spark, output_root, name)).cast("long").alias("attempt"),
-        )
-        for name, job in JOBS.items()
-    )
+    """For each `job` of a finished run, its `n_rows` as read back and its `attempt`."""
+    counts = []
+    for name, job in JOBS.items():
+        attempt = _attempt_of(spark, output_root, name)
+        rows = spark.read.load(_folder(output_root, name, attempt), job.output_format, lineSep="\n")
+        counts.append(rows.selectExpr(f"'{name}'", "count(*)", f"{attempt}L"))
+    return union_all(count.toDF("job", "n_rows", "attempt") for count in counts)
 
 
 def _folder(output_root: str, job: str, attempt: int) -> str:
     return f"{output_root}/{job}/attempt-{attempt}"
 
 
+def _begin_attempt(spark: SparkSession, folder: str) -> int:
+    attempt = files.newest_record(spark, folder).get("attempt", 0) + 1
+    files.write_record(spark, f"{folder}/{attempt:06d}.json", {"attempt": attempt})
+    return attempt
+
+
 def _record_path(output_root: str, job: str) -> str:
     return f"{output_root}/progress/{job}.json"
 
@@ -103,6 +105,6 @@ def _attempt_of(spark: SparkSession, output_root: str, job: str) -> int:
     return files.read_record(spark, _record_path(output_root, job))["attempt"]
 
 
-def _require_all(spark: SparkSession, kind: str, paths: list[str] | tuple[str, ...]) -> None:
+def _require_all(spark: SparkSession, kind: str, paths: Iterable[str]) -> None:
     if missing := [path for path in paths if not files.exists(spark, path)]:
         raise FileNotFoundError(f"missing {kind}: {', '.join(missing)}")

@@ -65,11 +65,13 @@ def by_latent_factors(network: Network, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def _friend_groups(network: Network) -> list[DataFrame]:
+    """Each user's friends, dealt into several groups if they are many."""
     few, many = network.split_arcs(GROUP_SIZE)
     groups = [few.selectExpr("xxhash64(user_id) AS group", "friend_id AS user_id")]
     if many is not None:
         part = f"pmod(xxhash64(user_id, friend_id), ceil(n_friends / {GROUP_SIZE}))"
-        groups.append(many.selectExpr(f"xxhash64(user_id, {part}) AS group", "friend_id AS user_id"))
+        group = f"xxhash64(user_id, {part}) AS group"
+        groups.append(many.selectExpr(group, "friend_id AS user_id"))
     return groups
 
 
@@ -87,7 +89,10 @@ def _sorted_groups(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_in_groups(network: Network, vectors: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+def _nearest_in_groups(
+    network: Network, vectors: DataFrame, groups: DataFrame, k: int
+) -> DataFrame:
+    """Each user's `k` nearest non-friends among those who share a `group` with them."""
     compared = (
         spread(balanced_join(groups, vectors, ["user_id"]), "group")
         .groupBy("group")

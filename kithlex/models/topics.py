@@ -16,7 +16,7 @@ TOPICS = 8
 LEADING_WORDS = 10
 
 # The model knows this many words, the most widespread of those that are not in most files.
-VOCABULARY_SIZE = 4_000
+VOCABULARY_SIZE = 2_000
 MAX_DATASET_SHARE = 0.5
 
 # Training takes this many steps. Each reads a random batch of files, of at least this share
@@ -48,6 +48,7 @@ def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> D
         maxIter=TRAINING_STEPS,
         subsamplingRate=min(1.0, max(MIN_BATCH_SHARE, MIN_BATCH_FILES / n_datasets)),
         learningOffset=1.0,
+        optimizeDocConcentration=False,
     ).fit(documents)
     shares = model.transform(documents).select(
         "dataset", vector_to_array(F.col("topicDistribution")).alias("shares")
@@ -63,6 +64,7 @@ def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> D
         .groupBy("topic")
         .agg(F.array_join(in_order, ",").alias("leading_words"))
     )
+    # There is one name for each topic.
     return _report(mixes.join(F.broadcast(names), "topic"))
 
 
@@ -89,7 +91,7 @@ def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame
     """`dataset` and `features`, the sparse vector of its counts.
 
     The vectors are written in the form in which Spark stores them and read back as such, so
-    no text is gathered and no row passes through Python.
+    no row passes through Python. `VOCABULARY_SIZE` bounds each vector and the broadcast.
     """
     spark = counts.sparkSession
     path = scratch_path(spark, "documents")

@@ -30,7 +30,8 @@ def _ordered_friends(network: Network) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(*order)).cast("long")
     placed = arcs.where(~of_hub).withColumn("place", place)
     if network.hubs:
-        placed = placed.unionByName(running_totals(arcs.where(of_hub), ["user_id"], order, place="1"))
+        sliced = running_totals(arcs.where(of_hub), ["user_id"], order, place="1")
+        placed = placed.unionByName(sliced)
     return materialize(placed)
 
 

@@ -12,6 +12,9 @@ VOTES = 10
 # How many sweeps over the network run as one Spark job before the state is stored.
 SWEEPS_PER_JOB = 5
 
+# Users with no higher core number than this form the fringe: chains, trees and thin loops.
+FRINGE_CORE = 3
+
 
 def communities(network: Network, votes: int = VOTES) -> DataFrame:
     """`user_id`, `community_id` and `community_size` by label propagation.
@@ -44,15 +47,36 @@ def core_numbers(network: Network) -> DataFrame:
     friends inside the group. Starting from the friend counts, each sweep lowers every user to
     the largest k such that k of their friends stand at k or more. The values are exact once a
     sweep lowers nobody.
+
+    Lowering a user cannot lower anyone who stood higher. Once changes are confined to the
+    fringe, where a long chain takes a sweep for each link, only the fringe is swept.
     """
     cores = network.degrees.toDF("user_id", "core_number")
+    return network.degrees.join(_settle_cores(network, cores, network.max_degree), "user_id")
+
+
+def _settle_cores(network: Network, cores: DataFrame, ceiling: int) -> DataFrame:
+    """Sweep until nothing changes. Values above `ceiling` are already final."""
+    highest_lowered = F.expr("max(if(core_number < before, before, 0))")
     state = LoopState()
     while True:
         for _ in range(SWEEPS_PER_JOB):
-            cores = _lower_cores(network, cores)
-        cores, found = state.advance(cores, n_lowered=F.expr("count_if(core_number < before)"))
-        if not found["n_lowered"]:
-            return network.degrees.join(cores.drop("before"), "user_id")
+            cores = _lower_cores(network, cores).withColumn(
+                "core_number", F.expr(f"if(before > {ceiling}, before, core_number)")
+            )
+        cores, found = state.advance(cores, highest=highest_lowered)
+        cores = cores.drop("before")
+        if not found["highest"]:
+            return cores
+        if found["highest"] <= FRINGE_CORE < ceiling:
+            return _settle_fringe(network, cores)
+
+
+def _settle_fringe(network: Network, cores: DataFrame) -> DataFrame:
+    in_fringe = F.col("core_number") <= FRINGE_CORE
+    fringe = Network.from_links(network.arcs_of(cores.where(in_fringe)))
+    settled = _settle_cores(fringe, cores, FRINGE_CORE)
+    return cores.where(~in_fringe).unionByName(settled.where(in_fringe))
 
 
 def _lower_cores(network: Network, cores: DataFrame) -> DataFrame:

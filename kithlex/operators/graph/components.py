@@ -17,15 +17,15 @@ def component_labels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     `edges` has `user_a` and `user_b` and is read twice. Each value of the `scope` columns is a
     graph of its own. Every pass merges each node into the first of its neighbourhood, in a
-    fresh pseudo-random order, and so shrinks each component by a constant factor. The number
-    of passes is therefore logarithmic, even for long chains.
+    pseudo-random order. That leaves about 60% of a chain and far less of anything denser, so
+    the number of passes grows with the logarithm of the longest chain.
     """
     node_key, parent_key = [*scope, "node"], [*scope, "parent"]
     hot_rows = HOT_KEY_ROWS.get(edges.sparkSession)
     levels: list[tuple[DataFrame, HotKeys]] = []
     state = LoopState()
     while True:
-        parents, found = measure(_parents(edges, scope, len(levels)), most=F.max("degree"))
+        parents, found = measure(_parents(edges, scope), most=F.max("degree"))
         hot = HotKeys()
         if (found["most"] or 0) > hot_rows:
             hot = HotKeys.find(parents, node_key, load="degree")
@@ -42,19 +42,13 @@ def component_labels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return labels
 
 
-def _parents(edges: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
+def _parents(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return (
         edges.select(*scope, both_ways(*PAIR, names=("node", "other")))
         .groupBy(*scope, "node")
-        .agg(
-            F.expr(f"min_by(other, xxhash64({level}, other)) AS first"),
-            F.expr("count(*) AS degree"),
-        )
+        .agg(F.expr("min_by(other, xxhash64(other)) AS first"), F.expr("count(*) AS degree"))
         .selectExpr(
-            *scope,
-            "node",
-            f"if(xxhash64({level}, first) < xxhash64({level}, node), first, node) AS parent",
-            "degree",
+            *scope, "node", "if(xxhash64(first) < xxhash64(node), first, node) AS parent", "degree"
         )
     )
 

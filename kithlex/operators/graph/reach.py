@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithlex.operators.friends.network import Network
 from kithlex.operators.skew import union_all
-from kithlex.storage.scratch import LoopState, materialize, measure
+from kithlex.storage.scratch import LoopOutput, LoopState, materialize
 
 # Sketches of 2**10 registers have a standard error of about 3%.
 REACH_SKETCH_BITS = 10
@@ -39,20 +39,19 @@ def distances(network: Network, origin: int | None = None) -> DataFrame:
     if origin is not None:
         starts = starts.where(F.col("user_id") == origin)
     start = starts.orderBy(F.desc("n_friends"), "user_id").limit(1)
-    rings = [materialize(start.selectExpr("user_id", "0L AS hops", "bigint(NULL) AS via_id"))]
+    rings = LoopOutput(start.selectExpr("user_id", "0L AS hops", "bigint(NULL) AS via_id"))
     arcs, open_arcs = network.arcs, LoopState()
     unreached = unreached_at_pruning = network.n_users
     while True:
-        ring, found = measure(_next_ring(network, arcs, rings), n_new=F.count("*"))
+        _, found = rings.add(_next_ring(network, arcs, rings.parts), n_new=F.count("*"))
         if not found["n_new"]:
-            return network.degrees.select("user_id").join(union_all(rings), "user_id", "left")
+            return network.degrees.select("user_id").join(rings.all_parts(), "user_id", "left")
         # Thin outer rings should not scan the arcs of the crowd that is already behind them.
         if unreached < unreached_at_pruning / 4:
-            behind = union_all(rings).select("user_id")
+            behind = rings.all_parts().where(f"hops < {len(rings.parts) - 1}").select("user_id")
             arcs, _ = open_arcs.advance(network.hubs.join(arcs, behind, ["user_id"], "left_anti"))
             unreached_at_pruning = unreached
         unreached -= found["n_new"]
-        rings.append(ring)
 
 
 def _next_ring(network: Network, arcs: DataFrame, rings: list[DataFrame]) -> DataFrame:

@@ -74,7 +74,7 @@ def closure_rates(network: Network, sample: int = WEDGE_SAMPLE) -> DataFrame:
     Returns `min_friends`, a power of two, the band's exact `n_users` and `n_wedges`, and
     `est_closed_share`. Each user's friends are hashed into as many buckets as leave about
     `sample` wedges of the band with both ends in one bucket. Every wedge has the same chance of
-    that, and a band with fewer wedges is counted in full.
+    that, and a band with fewer wedges is counted in full. Even a hub's buckets thus stay small.
     """
     banded = network.degrees.where("n_friends > 1").selectExpr(
         "*", "shiftleft(1L, length(bin(n_friends)) - 1) AS min_friends"

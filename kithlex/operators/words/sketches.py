@@ -29,12 +29,15 @@ def frequent_words(lines: DataFrame, share: float = 1e-3, error: float = 1e-4) -
         raise ValueError("error must be positive and less than half of share")
     most = math.ceil(1 / (share - 2 * error))
     room = max(math.ceil(_ERROR_TIMES_ROOM / error), most)
-    return (
+    sketches = (
         occurrences(lines, Tokenizer.ASCII_WS)
         .groupBy(F.expr(f"spark_partition_id() div {_MERGE_WIDTH}"))
         .agg(F.expr(f"approx_top_k_accumulate(word, {room}) AS sketch"), F.expr("count(*) AS n"))
+    )
+    # Without a grouping key, the merge fails in any task that has no sketch to merge.
+    return (
+        sketches.groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {room}) AS sketch"), F.expr("sum(n) AS n_total"))
-        .where("n_total > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (word, est_n)", "n_total")
         .where(f"est_n >= {share - error}D * n_total")
     )

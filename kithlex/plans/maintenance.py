@@ -2,20 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.incremental import corpus, friendships, recommendations, word_counts
 from kithlex.jobs import full_run
 from kithlex.plans._inputs import adjacency_text_files, book_text_files, new_store
+from kithlex.sources.batches import in_batches
 from kithlex.sources.tables import load, table_path
 from kithlex.storage.scratch import scratch_path
 from kithlex.storage.store import Store
-from kithlex.streaming.replay import in_batches
 
 
 def _apply_in_batches(
-    store: Store, rows: DataFrame, order: Column, apply: Callable[[Store, DataFrame], None]
+    store: Store, rows: DataFrame, order: str, apply: Callable[[Store, DataFrame], None]
 ) -> Store:
     """Apply all rows batch by batch, each time from nothing but what the store has committed."""
     for batch in in_batches(rows, order):
@@ -40,7 +39,7 @@ def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw downloads loaded into a table of numbered lines, newer ones replacing older ones."""
     downloads = load(spark, data_dir, "book_files")
-    store = _apply_in_batches(new_store(spark), downloads, F.col("download_id"), corpus.ingest)
+    store = _apply_in_batches(new_store(spark), downloads, "download_id", corpus.ingest)
     return store.read(corpus.LINES)
 
 
@@ -48,7 +47,7 @@ def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored word counts after all downloads, with the counts of replaced files taken back."""
     downloads = load(spark, data_dir, "book_files")
     merge = word_counts.merge_downloads
-    store = _apply_in_batches(new_store(spark), downloads, F.col("download_id"), merge)
+    store = _apply_in_batches(new_store(spark), downloads, "download_id", merge)
     return store.read(word_counts.WORD_COUNTS)
 
 
@@ -57,7 +56,7 @@ def friendship_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     friendships.load_links(store, load(spark, data_dir, "friend_links"))
     events = load(spark, data_dir, "friend_events")
-    store = _apply_in_batches(store, events, F.col("arrived_ts"), friendships.merge_events)
+    store = _apply_in_batches(store, events, "arrived_ts", friendships.merge_events)
     return store.read(friendships.FRIENDSHIPS)
 
 

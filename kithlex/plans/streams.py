@@ -6,58 +6,54 @@ The table arrives in several batches, and the job is stopped and resumed between
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithlex.incremental.recommendations import RECOMMENDATIONS, load_recommendations
 from kithlex.plans._inputs import new_store
+from kithlex.sources.batches import STORED_ORDER, in_batches
 from kithlex.sources.tables import load
+from kithlex.storage.store import Store
 from kithlex.streaming import acceptance, friend_counts, recommendations, runs, sessions, words
-from kithlex.streaming.replay import in_batches, replay
+from kithlex.streaming.replay import StreamJob, replay
 
 
-def _as_stored(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
-    return in_batches(load(spark, data_dir, table))
-
-
-def _events_as_arrived(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_batches(load(spark, data_dir, "friend_events"), F.col("arrived_ts"))
+def _replayed(store: Store, data_dir: str, table: str, job: StreamJob) -> Store:
+    """Replay a table in its order of arrival if it records one, and otherwise as it is stored."""
+    rows = load(store.spark, data_dir, table)
+    order = "arrived_ts" if "arrived_ts" in rows.columns else STORED_ORDER
+    replay(in_batches(rows, order), table, store, job)
+    return store
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over arriving lines, with when each word was first seen."""
-    store = new_store(spark)
-    replay(_as_stored(spark, data_dir, "book_lines"), store, words.keep_word_counts)
+    store = _replayed(new_store(spark), data_dir, "book_lines", words.keep_word_counts)
     return store.read(words.RUNNING_COUNTS)
 
 
 def stream_daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty most frequent words, corrected when late lines arrive."""
-    store = new_store(spark)
-    replay(_as_stored(spark, data_dir, "book_lines"), store, words.keep_daily_top_words)
+    store = _replayed(new_store(spark), data_dir, "book_lines", words.keep_daily_top_words)
     return store.read(words.DAILY_TOP_WORDS)
 
 
 def stream_daily_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's daily runs, failures and times, as run records arrive."""
-    store = new_store(spark)
-    replay(_as_stored(spark, data_dir, "run_timings"), store, runs.keep_daily_run_times)
+    store = _replayed(new_store(spark), data_dir, "run_timings", runs.keep_daily_run_times)
     return store.read(runs.DAILY_RUN_TIMES)
 
 
 def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's top ten, kept current as adjacency text files arrive."""
-    store = new_store(spark)
-    batches = _as_stored(spark, data_dir, "adjacency_lines")
-    replay(batches, store, recommendations.keep_recommendations, text=True)
-    return store.read(RECOMMENDATIONS)
+    job = recommendations.keep_recommendations
+    return _replayed(new_store(spark), data_dir, "adjacency_lines", job).read(RECOMMENDATIONS)
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer from the stored recommendations for each arriving lookup request."""
-    store, served = new_store(spark), new_store(spark)
+    served = new_store(spark)
     load_recommendations(served, load(spark, data_dir, "friend_links"))
     job = partial(recommendations.answer_lookups, served=served)
-    replay(_as_stored(spark, data_dir, "lookup_requests"), store, job)
+    store = _replayed(new_store(spark), data_dir, "lookup_requests", job)
     return store.read(recommendations.ANSWERS)
 
 
@@ -65,19 +61,17 @@ def stream_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of friends before and after all events, for each user whom an event names."""
     store = new_store(spark)
     friend_counts.load_friend_counts(store, load(spark, data_dir, "friend_links"))
-    replay(_events_as_arrived(spark, data_dir), store, friend_counts.keep_friend_counts)
+    _replayed(store, data_dir, "friend_events", friend_counts.keep_friend_counts)
     return store.read(friend_counts.FRIEND_COUNTS).where("has_events").drop("has_events")
 
 
 def stream_request_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every friend request, with when it was accepted if that was within a day."""
-    store = new_store(spark)
-    replay(_events_as_arrived(spark, data_dir), store, acceptance.keep_request_outcomes)
+    store = _replayed(new_store(spark), data_dir, "friend_events", acceptance.keep_request_outcomes)
     return store.read(acceptance.REQUESTS).drop("event_ts")
 
 
 def stream_friending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's friending actions in sessions, to spot bursts of requests and dismissals."""
-    store = new_store(spark)
-    replay(_events_as_arrived(spark, data_dir), store, sessions.keep_sessions)
+    store = _replayed(new_store(spark), data_dir, "friend_events", sessions.keep_sessions)
     return store.read(sessions.SESSIONS)

@@ -17,7 +17,10 @@ RECENCY = ("fetched_ts", "download_id")
 
 
 def read_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read files byte for byte as downloads, dated by their modification times."""
+    """Read files byte for byte as downloads, dated by their modification times.
+
+    Spark passes over empty files, and cannot hold a file of more than 2 GB in a row.
+    """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     return raw.select(
         F.xxhash64("path", "modificationTime").alias("download_id"),

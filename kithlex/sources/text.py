@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithlex.functions import charsets
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # `monotonically_increasing_id` keeps a row's position in its partition in these bits.
@@ -24,6 +26,14 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).toDF("line")
 
 
+def read_mixed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Like `read_lines`, with the `charset` of each line: UTF-8 if valid, else ISO-8859-1."""
+    data = F.col("value").cast("binary")
+    return spark.read.text(paths).select(
+        charsets.decoded(data).alias("line"), charsets.charset_of(data).alias("charset")
+    )
+
+
 def read_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """`dataset` and `line` for each line of the files; a dataset is a file's base name."""
     return spark.read.text(paths, recursiveFileLookup=True).select(

@@ -40,15 +40,6 @@ def size(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's visible entries; none if the folder is missing."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
-
-
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Publish a small JSON file that appears whole or not at all; never replaces one."""
     folder, name = path.rsplit("/", 1)
@@ -73,6 +64,13 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def newest_record(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The folder's last `.json` record in name order, or an empty one if it has none."""
+    file_system, pattern = _resolve(spark, f"{folder}/*.json")
+    matches = file_system.globStatus(pattern)
+    return read_record(spark, matches[-1].getPath().toString()) if matches else {}
+
+
 class OwnFolder:
     """A uniquely named folder under `parent`: the only kind that the library ever removes."""
 

@@ -7,7 +7,6 @@ in one new subfolder, which is removed when the application ends.
 
 import tempfile
 import threading
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,6 +19,9 @@ from kithlex.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A stored table, and the values of the aggregates that were evaluated while writing it.
+Measured = tuple[DataFrame, dict[str, Any]]
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -71,7 +73,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _write(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def _write(rows: DataFrame, path: str, **metrics: Column) -> Measured:
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
@@ -85,23 +87,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return measure(rows)[0]
 
 
-def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Like `materialize`, and evaluate the aggregates in `metrics` in the same pass."""
     return _write(rows, scratch_path(rows.sparkSession, "table"), **metrics)
 
 
 class LoopState:
-    """Successive states of an iteration, of which only the newest `keep` stay on disk."""
+    """Successive states of an iteration, of which only the newest stays on disk."""
 
-    def __init__(self, keep: int = 1):
-        self._keep = keep
-        self._folders: deque[files.OwnFolder] = deque()
+    def __init__(self) -> None:
+        self._folder: files.OwnFolder | None = None
 
-    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Store the next state like `measure`, then drop the state that fell out of use."""
+    def advance(self, rows: DataFrame, **metrics: Column) -> Measured:
+        """Store the next state like `measure`, then remove the one before it."""
         folder = scratch_folder(rows.sparkSession, "state")
         result = _write(rows, folder.path, **metrics)
-        self._folders.append(folder)
-        if len(self._folders) > self._keep:
-            self._folders.popleft().remove()
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
         return result
+
+
+class LoopOutput:
+    """The parts that an iteration writes one by one, readable as a single table."""
+
+    def __init__(self, first: DataFrame):
+        self._path = scratch_path(first.sparkSession, "parts")
+        self.parts: list[DataFrame] = []
+        self.add(first)
+
+    def add(self, rows: DataFrame, **metrics: Column) -> Measured:
+        """Store one more part like `measure`."""
+        part, found = _write(rows, f"{self._path}/{len(self.parts)}", **metrics)
+        self.parts.append(part)
+        return part, found
+
+    def all_parts(self) -> DataFrame:
+        """The rows of all parts so far, in one scan however many they are."""
+        first = self.parts[0]
+        reader = first.sparkSession.read.schema(first.schema)
+        return reader.parquet(self._path, recursiveFileLookup=True)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class _Manifest:
     version: int = 0
     batch_id: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
 
 
 class Store:
@@ -44,16 +46,20 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifest = _Manifest()
+        self._manifest = _Manifest(**files.newest_record(spark, f"{self.root}/manifests"))
         self._pending: dict[Table, str] | None = None
-        if published := files.names_in(spark, f"{self.root}/manifests"):
-            record = files.read_record(spark, f"{self.root}/manifests/{published[-1]}")
-            self._manifest = _Manifest(**record)
 
     def reopened(self) -> "Store":
         """The same store with everything that another writer has committed since."""
         return Store(self.spark, self.root)
 
+    def table(self, name: str) -> Table:
+        """The schema and key with which the named table was written."""
+        if name not in self._manifest.tables:
+            raise ValueError(f"{self.root} has no table {name}, only {list(self._manifest.tables)}")
+        described = self._manifest.tables[name]
+        return Table(name, described["schema"], tuple(described["key"]))
+
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
         return table.name in self._manifest.folders
@@ -90,10 +96,10 @@ class Store:
         finally:
             self._pending = None
         before = self._manifest.folders
-        after = {table.name: [*before.get(table.name, []), new] for table, new in written.items()}
+        after = {table: [*before.get(table.name, []), new] for table, new in written.items()}
         self._publish(after, batch_id)
-        for table in written:
-            if len(after[table.name]) > MAX_FOLDERS:
+        for table, folders in after.items():
+            if len(folders) > MAX_FOLDERS:
                 self.compact(table)
 
     def write(self, table: Table, rows: DataFrame, delete_if: str = "false") -> DataFrame:
@@ -108,7 +114,7 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder, after which reading it takes no shuffle."""
-        self._publish({table.name: [self._new_folder(table, self.read(table), "false")]})
+        self._publish({table: [self._new_folder(table, self.read(table), "false")]})
 
     def _new_folder(self, table: Table, rows: DataFrame, delete_if: str) -> str:
         version = self._manifest.version + 1
@@ -129,11 +135,12 @@ class Store:
     def _live(rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").drop("_version", "_deleted", "_age")
 
-    def _publish(self, folders: dict[str, list[str]], batch_id: int | None = None) -> None:
+    def _publish(self, folders: dict[Table, list[str]], batch_id: int | None = None) -> None:
         manifest = _Manifest(
             version=self._manifest.version + 1,
             batch_id=self._manifest.batch_id if batch_id is None else batch_id,
-            folders={**self._manifest.folders, **folders},
+            folders=self._manifest.folders | {table.name: folders[table] for table in folders},
+            tables=self._manifest.tables | {table.name: asdict(table) for table in folders},
         )
         path = f"{self.root}/manifests/{manifest.version:010d}.json"
         files.write_record(self.spark, path, asdict(manifest))

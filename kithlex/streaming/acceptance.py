@@ -25,7 +25,7 @@ REQUESTS = Table(
     "event_id BIGINT, user_id BIGINT, friend_id BIGINT, event_ts TIMESTAMP, accepted_ts TIMESTAMP",
     key=(*_ASKER_AND_ASKED, "event_id"),
 )
-# Adds, turned round so that `user_id` is the one whose request they would accept.
+# Adds, with their ids swapped so that `user_id` is the one whose request they would accept.
 ACCEPTANCES = Table(
     "acceptances",
     "user_id BIGINT, friend_id BIGINT, event_ts TIMESTAMP",

@@ -22,9 +22,11 @@ def load_friend_counts(store: Store, links: DataFrame) -> None:
     load_links(store, links)
     if not store.holds(FRIEND_COUNTS):
         ends = store.read(FRIENDSHIPS).selectExpr("explode(array(user_a, user_b)) AS user_id")
-        counts = ends.groupBy("user_id").agg(F.count("*").alias("n_before"))
+        counts = ends.groupBy("user_id").agg(
+            F.expr("count(*) AS n_before"), F.expr("count(*) AS n_after")
+        )
         with store.change():
-            store.write(FRIEND_COUNTS, counts.selectExpr("*", "n_before AS n_after", "false AS has_events"))
+            store.write(FRIEND_COUNTS, counts.withColumn("has_events", F.lit(False)))
 
 
 def keep_friend_counts(events: DataFrame, store: Store) -> DataStreamWriter:
@@ -35,13 +37,14 @@ def keep_friend_counts(events: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame) -> None:
-        moves = write_events(store, batch).selectExpr(
+        flips = write_events(store, batch).selectExpr(
             "explode(array(user_a, user_b)) AS user_id", "if(are_friends, 1, -1) AS move"
         )
         named = usable_changes(batch).selectExpr(
             "explode(array(user_id, friend_id)) AS user_id", "0 AS move"
         )
-        moves = materialize(moves.unionByName(named).groupBy("user_id").agg(F.sum("move").alias("move")))
+        by_user = flips.unionByName(named).groupBy("user_id")
+        moves = materialize(by_user.agg(F.sum("move").alias("move")))
         stored = store.read(FRIEND_COUNTS, among=moves.select("user_id"))
         counts = moves.join(stored, "user_id", "left").selectExpr(
             "user_id",

@@ -1,43 +1,20 @@
 """Feeding a stored table through a streaming job, for a backfill or a trial."""
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from kithlex.sources.text import write_lines
 from kithlex.storage.store import Store
+from kithlex.streaming.inbox import deliver, watch
 from kithlex.streaming.sink import run_available
 
-BATCHES = 3
-
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
 
 
-def in_batches(rows: DataFrame, order: Column | None = None, n: int = BATCHES) -> list[DataFrame]:
-    """Cut all rows into `n` consecutive batches of similar size.
-
-    `order` is numeric and never null. By default it is a row's position in its Parquet file.
-    """
-    position = (F.col("_metadata.row_index") if order is None else order).cast("double")
-    cuts = rows.select(F.percentile_approx(position, [i / n for i in range(1, n)], 100)).first()[0]
-    bounds = [float("-inf"), *(cuts or [0.0] * (n - 1)), float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
-
-
-def replay(batches: Iterable[DataFrame], store: Store, job: StreamJob, *, text: bool = False) -> None:
-    """Drop each batch into an inbox as files, and start the job anew to process it.
-
-    The files are Parquet, or with `text` the plain text of the `line` column.
-    """
+def replay(batches: Iterable[DataFrame], table: str, store: Store, job: StreamJob) -> None:
+    """Drop each batch of the named table into an inbox, and start the job anew to process it."""
     inbox = f"{store.root}/inbox"
     for batch in batches:
-        if text:
-            write_lines(batch, inbox, mode="append")
-            arrivals = store.spark.readStream.text(inbox).toDF("line")
-        else:
-            batch.write.mode("append").parquet(inbox)
-            arrivals = store.spark.readStream.schema(batch.schema).parquet(inbox)
-        run_available(job(arrivals, store))
+        deliver(batch, inbox, table)
+        run_available(job(watch(store.spark, inbox, table), store))

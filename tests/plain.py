@@ -34,7 +34,8 @@ def ascii_words(line: str | None) -> list[str]:
 
 
 def merged_word_counts(downloads: list[tuple]) -> list[tuple]:
-    found = [(name, word) for name, _, line, _ in corpus_lines(downloads) for word in ascii_words(line)]
+    lines = corpus_lines(downloads)
+    found = [(dataset, word) for dataset, _, line, _ in lines for word in ascii_words(line)]
     spread = Counter(word for _, word in set(found))
     return [(word, n, spread[word]) for word, n in Counter(word for _, word in found).items()]
 

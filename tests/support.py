@@ -69,7 +69,7 @@ def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame with the given schema, or with that of the named table. Short rows end in null."""
+    """A DataFrame with a schema, or with that of a named table. Short rows end in nulls."""
     return spark.createDataFrame(_arrow(schema, rows))
 
 

@@ -1,17 +1,15 @@
 """Jobs from files to files, and the command line."""
 
-import json
 from dataclasses import replace
 
 import pytest
 
-from kithlex import cli
 from kithlex.jobs import full_run
 from kithlex.jobs.friends import QUARANTINE_FOLDER, export_adjacency, recommend_friends
 from kithlex.jobs.words import count_words, count_words_by_file, write_word_report, write_word_tsv
 from kithlex.plans.maintenance import full_batch_run
 from kithlex.sources.adjacency import InvalidLineError, read_adjacency
-from kithlex.sources.text import read_numbered_lines
+from kithlex.sources.text import read_mixed_lines, read_numbered_lines
 from kithlex.sources.word_counts import read_tsv, write_report, write_tsv
 from tests.support import at, configured, frame, rows_of, write_tables, written_bytes
 
@@ -94,6 +92,12 @@ def test_words_of_a_file(spark, text_file, tokenizer, expected):
     assert dict(rows_of(count_words(spark, text_file, tokenizer))) == expected
 
 
+def test_each_line_is_decoded_in_its_own_charset(spark, tmp_path):
+    (tmp_path / "mixed.txt").write_bytes(b"caf\xe9\ncaf\xc3\xa9")
+    lines = rows_of(read_mixed_lines(spark, str(tmp_path)))
+    assert lines == [("caf\xe9", "ISO-8859-1"), ("caf\xe9", "UTF-8")]
+
+
 def test_files_are_counted_under_their_base_names(spark, tmp_path):
     (tmp_path / "shelf").mkdir()
     (tmp_path / "shelf" / "a+b é 100%.txt").write_text("x x")
@@ -167,7 +171,7 @@ def test_full_run_keeps_finished_jobs_and_redoes_half_written_ones(spark, text_f
     full_run.run_all(spark, inputs, str(root), stop_after="word_count_report")
 
     assert {path: path.stat().st_mtime_ns for path in root.glob("word_count_tsv/**/*")} == finished
-    assert full_run.output_path(spark, str(root), "word_count_report").endswith("attempt-2")
+    assert full_run.result_path(spark, str(root), "word_count_report").endswith("attempt-2")
     with pytest.raises(ValueError, match="has already run on"):
         full_run.run_all(spark, replace(inputs, texts=str(tmp_path)), str(root))
 
@@ -177,26 +181,3 @@ def test_full_run_checks_all_inputs_first(spark, text_file, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         full_run.run_all(spark, inputs, str(tmp_path / "run"))
     assert not (tmp_path / "run").exists()
-
-
-@pytest.mark.parametrize("paths", [[], ["one", "two"]])
-def test_word_count_command_takes_exactly_one_path(capsys, paths):
-    with pytest.raises(SystemExit) as stop:
-        cli.main(["word-count", *paths])
-    assert stop.value.code == 2
-    assert "usage:" in capsys.readouterr().err
-
-
-def test_commands_print_write_and_report_errors(
-    spark, text_file, friends_file, small_tables, tmp_path, capsys, monkeypatch
-):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    assert cli.main(["word-count", text_file, "--tokenizer", "folded"]) == 0
-    assert {"word": "a", "n": 4} in map(json.loads, capsys.readouterr().out.splitlines())
-
-    output = str(tmp_path / "means")
-    assert cli.main(["query", "run_time_means", small_tables, "--output", output]) == 0
-    assert rows_of(spark.read.parquet(output)) == [("a.txt", "spark", 1, 2.0)]
-
-    assert cli.main(["recommend", friends_file, str(tmp_path / "out"), "--strict"]) == 1
-    assert "invalid adjacency line" in capsys.readouterr().err

@@ -98,7 +98,8 @@ def test_run_times_beat_the_engine_median_and_ignore_later_times(spark, tmp_path
 def test_genres_beat_the_commonest_label(spark):
     data_dir = sample_data("sf0.01")
     rows = rows_of(models.genre_prediction(spark, data_dir))
-    assert [row[0] for row in rows] == sorted({row[0] for row in table_rows(data_dir, "book_lines")})
+    datasets = {row[0] for row in table_rows(data_dir, "book_lines")}
+    assert [row[0] for row in rows] == sorted(datasets)
     labels = Counter(genre for _, genre, _ in rows if genre)
     assert {predicted for _, _, predicted in rows} <= labels.keys()
     right = sum(genre == predicted for _, genre, predicted in rows)

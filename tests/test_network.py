@@ -8,6 +8,7 @@ import pytest
 
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
+from kithlex.operators.graph.cohesion import core_numbers
 from kithlex.operators.graph.components import components
 from kithlex.operators.graph.reach import distances
 from kithlex.operators.graph.triangles import closure_rates
@@ -31,6 +32,13 @@ def test_core_numbers_match_peeling(spark, data_dir, graph):
     assert_same_rows(network.friend_core_numbers(spark, data_dir), expected)
 
 
+def test_core_numbers_settle_along_chains(spark):
+    cliques = [*combinations(range(6), 2), *combinations(range(10, 15), 2)]
+    links = [*cliques, *pairwise([0, 20, 21, 22, 10]), *pairwise([1, *range(30, 43)])]
+    cores = {user: core for user, _, core in rows_of(core_numbers(network_from(spark, links)))}
+    assert cores == plain.core_numbers(plain.graph_of(links))
+
+
 def test_pagerank_is_within_a_thousandth_of_the_solution(spark, data_dir, graph):
     walks = plain.visit_shares(graph).values()
     expected = {user: sum(shares[user] for shares in walks) / len(graph) for user in graph}
@@ -82,7 +90,7 @@ def test_sampled_closure_rate_is_within_a_hundredth(spark):
     ]
     expected = plain.closure_bands(plain.graph_of(links))
     assert max(n_wedges for _, n_wedges, _ in expected.values()) > 1_000_000
-    rates = {band: tuple(rest) for band, *rest in rows_of(closure_rates(network_from(spark, links)))}
+    rates = {row[0]: row[1:] for row in rows_of(closure_rates(network_from(spark, links)))}
     assert rates == {band: pytest.approx(figures, abs=0.01) for band, figures in expected.items()}
 
 

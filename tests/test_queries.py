@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from kithlex.plans.catalog import MODULES, QUERIES
-from tests.support import assert_matches_sql, write_tables
+from tests.support import TINY_LIMITS, assert_matches_sql, write_tables
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
@@ -25,8 +27,11 @@ WITH_SKEW_PATHS = [
     "friend_communities",
     "inverted_index",
     "recommendations_adamic_adar",
+    "recommendations_cold_start",
     "recommendations_explained",
     "recommendations_jaccard",
+    "recommendations_not_dismissed",
+    "related_words",
     "run_outliers",
     "second_degree_reach",
 ]
@@ -41,21 +46,40 @@ ON_EMPTY_TABLES = [
     "word_frequency_ranks",
 ]
 
+CASES = [
+    *(("sample", name) for name in STATEMENTS),
+    *(("hot-keys", name) for name in WITH_SKEW_PATHS),
+    *(("empty", name) for name in ON_EMPTY_TABLES),
+]
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def _compare(session: SparkSession, name: str, folder: str) -> None:
+    assert_matches_sql(QUERIES[name](session, folder), STATEMENTS[name], folder)
 
 
-@pytest.mark.parametrize("name", WITH_SKEW_PATHS)
-def test_handling_hubs_and_hot_keys_changes_no_result(spark, data_dir, tiny_limits, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """Starts the selected cases several at a time, because a small query leaves most cores idle."""
+    strained = spark.newSession()
+    for key, value in TINY_LIMITS.items():
+        strained.conf.set(key, value)
+    setups = {
+        "sample": (spark, data_dir),
+        "hot-keys": (strained, data_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool, started = ThreadPoolExecutor(4), {}
+    for setup, name in (item.callspec.params["case"] for item in selected):
+        session, folder = setups[setup]
+        started[setup, name] = pool.submit(_compare, session, name, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    empty = write_tables(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, empty), STATEMENTS[name], empty)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_every_query_says_what_it_returns():

@@ -40,7 +40,11 @@ def test_break_even_needs_two_sizes_and_a_crossing(spark):
     }
     assert_same_rows(
         break_even(run_log(spark, times), lines),
-        [("hadoop", 2, 2.0, 4.0, None), ("linux", 2, None, None, None), ("spark", 2, 10.0, 2.0, 4.0)],
+        [
+            ("hadoop", 2, 2.0, 4.0, None),
+            ("linux", 2, None, None, None),
+            ("spark", 2, 10.0, 2.0, 4.0),
+        ],
     )
 
 

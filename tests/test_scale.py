@@ -41,7 +41,8 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed, tiny_limits):
     rows = frame(spark, ROWS, skewed)
     table = frame(spark, "key STRING, name STRING", [("hot", "h"), ("k1", "k")])
     with configured(spark, SHUFFLED_JOINS):
-        joined = rows_of(balanced_join(rows, table, ["key"], "left").select("*", F.spark_partition_id()))
+        named = balanced_join(rows, table, ["key"], "left")
+        joined = rows_of(named.select("*", F.spark_partition_id()))
     names = {"hot": "h", "k1": "k"}
     assert_same_rows([row[:-1] for row in joined], [(*row, names.get(row[0])) for row in skewed])
     assert len({row[-1] for row in joined if row[0] == "hot"}) > 3
@@ -64,7 +65,7 @@ def test_running_totals_continue_across_slices(spark, skewed):
     for key in {row[0] for row in skewed}:
         group = sorted((row for row in skewed if row[0] == key), key=lambda row: -row[1])
         totals = accumulate(row[2] for row in group)
-        expected += [(*row, place, total) for place, (row, total) in enumerate(zip(group, totals), 1)]
+        expected += [(*row, *running) for row, running in zip(group, enumerate(totals, 1))]
     rows = frame(spark, ROWS, skewed)
     assert_same_rows(running_totals(rows, ["key"], [F.desc("id")], n="1", total="value"), expected)
 
@@ -87,6 +88,15 @@ def test_a_hub_with_two_billion_pairs_is_ranked_exactly(spark):
     assert (lists[0], lists[-1]) == ([-1], [0])
 
 
+@pytest.mark.parametrize("name", ["friend_top_k", "word_frequency_ranks"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, data_dir, tiny_limits, name):
+    result = QUERIES[name](spark, data_dir)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == sorted(before)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, skewed, capsys):
     plan = plan_of(top_k(frame(spark, ROWS, skewed), ["key"], ["id"], 10, "rank"), capsys)
     assert "row_number(), 10, Partial" in plan

@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kithlex.storage import files
 from kithlex.storage import store as store_module
 from kithlex.storage.merge import replace_rows
 from kithlex.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
@@ -97,5 +96,4 @@ def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
         rows = frame(spark, PRICES.schema, [("same", 1), ("changed", 2), ("new", 2)])
         replace_rows(store, PRICES, rows, among)
     assert dict(rows_of(store.read(PRICES))) == {"same": 1, "changed": 2, "new": 2, "outside": 1}
-    newest = files.names_in(spark, f"{tmp_path}/prices")[-1]
-    assert spark.read.parquet(f"{tmp_path}/prices/{newest}").count() == 3
+    assert spark.read.parquet(str(max(tmp_path.glob("prices/*")))).count() == 3

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from kithlex.incremental.recommendations import RECOMMENDATIONS
+from kithlex.sources.batches import in_batches
 from kithlex.sources.tables import load
 from kithlex.storage.store import Store
 from kithlex.streaming import recommendations, sessions, words
-from kithlex.streaming.replay import in_batches, replay
+from kithlex.streaming.replay import replay
 from tests.support import assert_same_rows, at, frame, rows_of, stop_before_commit, table_rows
 
 
@@ -17,8 +18,8 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
-def deliver(store, job, table, rows, text=False) -> Store:
-    replay([frame(store.spark, table, rows)], store.reopened(), job, text=text)
+def deliver(store, job, table, rows) -> Store:
+    replay([frame(store.spark, table, rows)], table, store.reopened(), job)
     return store.reopened()
 
 
@@ -43,9 +44,9 @@ def test_a_crash_on_either_side_of_the_commit_loses_and_doubles_nothing(store):
 
 def test_a_later_line_withdraws_a_recommendation(store):
     job = recommendations.keep_recommendations
-    store = deliver(store, job, "line STRING", [("1\t2,3,4",), ("header",)], text=True)
+    store = deliver(store, job, "adjacency_lines", [(1, "1\t2,3,4"), (2, "header")])
     assert dict(rows_of(store.read(RECOMMENDATIONS))) == {2: "3,4", 3: "2,4", 4: "2,3"}
-    store = deliver(store, job, "line STRING", [("2\t3,4",)], text=True)
+    store = deliver(store, job, "adjacency_lines", [(3, "2\t3,4")])
     assert dict(rows_of(store.read(RECOMMENDATIONS))) == {3: "4", 4: "3"}
     assert rows_of(store.read(recommendations.INVALID_LINES)) == [("header", "no_tab")]
 

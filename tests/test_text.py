@@ -116,6 +116,10 @@ def test_frequent_words_when_the_vocabulary_overflows_the_sketch(spark):
     _assert_frequent(frequent_words(rows, share=0.025, error=0.005), counts, 0.025, 0.005)
 
 
+def test_a_corpus_without_words_has_no_frequent_ones(spark):
+    assert rows_of(frequent_words(frame(spark, "line STRING", [(None,), (" ",)]))) == []
+
+
 def test_vocabulary_growth_is_within_five_percent(spark, data_dir):
     by_day = defaultdict(list)
     for _, _, line, loaded in table_rows(data_dir, "book_lines"):
