@@ -4,6 +4,7 @@ import json
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -34,5 +35,7 @@ def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
         return
-    for row in result.toLocalIterator():
-        print(json.dumps(row.asDict(), ensure_ascii=False, default=str))
+    # A reader such as `head` may stop listening early.
+    with suppress(BrokenPipeError):
+        for row in result.toLocalIterator():
+            print(json.dumps(row.asDict(), ensure_ascii=False, default=str))

@@ -41,14 +41,16 @@ def wedges(adjacency: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     The result itself grows with the square of a list's length. The triangle of positions is
     cut into tiles that are dealt out to all tasks, so that a hub does not fall to one of them.
     """
-    last_start = f"(size(friends) - 1) div {tile_size} * {tile_size} + 1"
+    return _position_pairs(_without_nulls(adjacency).toDF("via_id", "friends"), "via_id", tile_size)
+
+
+def _position_pairs(lists: DataFrame, carried: str, tile_size: int) -> DataFrame:
     tiles = (
-        _without_nulls(adjacency)
-        .where("size(friends) > 1")
-        .selectExpr("*", f"explode(sequence(1, int({last_start}), {tile_size})) AS top")
-        .selectExpr("*", f"explode(sequence(top, int({last_start}), {tile_size})) AS side")
+        lists.where("size(friends) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(friends), {tile_size})) AS top")
+        .selectExpr("*", f"explode(sequence(top, size(friends), {tile_size})) AS side")
         .selectExpr(
-            "user_id AS via_id",
+            carried,
             f"slice(friends, top, {tile_size}) AS earlier",
             f"if(side > top, slice(friends, side, {tile_size}), NULL) AS later",
         )
@@ -57,19 +59,23 @@ def wedges(adjacency: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     return (
         spread(tiles)
         .selectExpr("*", "posexplode(earlier) AS (position, one)")
-        .selectExpr("via_id", "one", f"explode({partners}) AS other")
-        .select("via_id", *ordered_pair("one", "other"))
+        .selectExpr(carried, "one", f"explode({partners}) AS other")
+        .select(carried, *ordered_pair("one", "other"))
     )
 
 
 def pair_evidence(adjacency: DataFrame) -> DataFrame:
-    """`mutual_count` and `is_direct` for each pair that shares a list or is listed."""
-    shared = wedges(adjacency).selectExpr(*PAIR, "false AS direct")
+    """`mutual_count` and `is_direct` for each pair that shares a list or is listed.
+
+    These are the `wedges` summed up, but the copies of a list are expanded only once.
+    """
+    lists = _without_nulls(adjacency).groupBy("friends").agg(F.count("*").alias("copies"))
     listed = listings(adjacency).select(*ordered_pair("user_id", "friend_id"))
     return (
-        shared.unionByName(listed.selectExpr(*PAIR, "true AS direct"))
+        _position_pairs(lists, "copies", TILE_SIZE)
+        .unionByName(listed.withColumn("copies", F.lit(0)))
         .groupBy(PAIR)
-        .agg(F.expr("count_if(NOT direct) AS mutual_count"), F.expr("bool_or(direct) AS is_direct"))
+        .agg(F.expr("sum(copies) AS mutual_count"), F.expr("bool_or(copies = 0) AS is_direct"))
     )
 
 

@@ -5,9 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.settings import SHORT_LIST_SIZE
+from kithlex.settings import PARTNERS_PER_TASK, SHORT_LIST_SIZE
 from kithlex.storage.scratch import materialize, measure
 
+# Expanding the copies of a list up to this length costs less than finding them.
+_MERGE_ABOVE = 32
+
 
 @dataclass(frozen=True)
 class Lists:
@@ -32,19 +35,21 @@ class Lists:
 
         If the rows have an `owner`, the owner and the list's members are barred to each other.
         """
-        short_size = SHORT_LIST_SIZE.get(arrays.sparkSession)
+        spark = arrays.sparkSession
         size = F.size("members").cast("long")
         most_copies = size - F.size(F.array_distinct("members")) + 1
-        lists, found = measure(arrays, longest=F.max(size), max_load=F.sum(size * most_copies))
-        short = lists.where(size.between(2, short_size)).selectExpr("members", "1L AS weight")
-        long = barred = None
-        if (found["longest"] or 0) > short_size:
-            long = _entries(lists.where(size > short_size))
-        if "owner" in lists.columns:
-            barred = lists.selectExpr("owner AS member", "members AS partners").unionByName(
-                lists.selectExpr("explode(members) AS member", "array(owner) AS partners")
-            )
-        return cls(short, long, barred, found["max_load"] or 0)
+        stored, found = measure(arrays, longest=F.max(size), max_load=F.sum(size * most_copies))
+        max_load, short_size = found["max_load"] or 0, SHORT_LIST_SIZE.get(spark)
+        any_long = (found["longest"] or 0) > short_size
+
+        short, long = stored.where(size > 1).selectExpr("members", "1L AS weight"), None
+        if any_long or max_load > PARTNERS_PER_TASK.get(spark):
+            is_sizable = size > min(_MERGE_ABOVE, short_size)
+            merged = _merge_equal(short.where(is_sizable))
+            merged_short = merged.where(size <= short_size).drop("list_id")
+            short = short.where(~is_sizable).unionByName(merged_short)
+            long = _entries(merged.where(size > short_size)) if any_long else None
+        return cls(short, long, _bars(stored) if "owner" in stored.columns else None, max_load)
 
     def barring(self, more: DataFrame) -> "Lists":
         """The same lists with further `barred` rows."""
@@ -52,22 +57,28 @@ class Lists:
         return replace(self, barred=barred, max_load=None)
 
 
-def _entries(long_lists: DataFrame) -> DataFrame:
-    """Long lists as one row for each member. Equal lists become one list of greater weight."""
-    distinct = (
-        long_lists.groupBy(F.sort_array("members").alias("members"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("list_id", F.monotonically_increasing_id())
-    )
+def _merge_equal(lists: DataFrame) -> DataFrame:
+    """Turn equal lists into one of greater weight, and give each a `list_id`."""
+    same_members = lists.groupBy(F.sort_array("members").alias("members"))
+    merged = spread(same_members.agg(F.sum("weight").alias("weight")))
+    return materialize(merged.withColumn("list_id", F.monotonically_increasing_id()))
+
+
+def _entries(lists: DataFrame) -> DataFrame:
     return (
-        materialize(distinct)
-        .selectExpr("list_id", "size(members) AS list_size", "weight", "members")
-        .selectExpr("list_id", "list_size", "weight", "explode(members) AS member")
+        lists.withColumn("list_size", F.size("members"))
+        .withColumn("member", F.explode("members"))
         .groupBy("list_id", "list_size", "weight", "member")
         .agg(F.count("*").alias("copies"))
     )
 
 
+def _bars(owned: DataFrame) -> DataFrame:
+    return owned.selectExpr("owner AS member", "members AS partners").unionByName(
+        owned.selectExpr("explode(members) AS member", "array(owner) AS partners")
+    )
+
+
 def handouts(
     rows: DataFrame,
     partners: Column | str,

@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from kithlex.operators.friends.adjacency import mutual_friend_counts, recommend
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.recommend import by_mutual_friends
 from kithlex.operators.friends.results import as_lists
@@ -88,6 +89,12 @@ def test_a_hub_with_two_billion_pairs_is_ranked_exactly(spark):
     assert (lists[0], lists[-1]) == ([-1], [0])
 
 
+def test_copies_of_a_list_are_expanded_once(spark):
+    copies = spark.range(3_000).selectExpr("0L AS user_id", "sequence(1L, 800L) AS friends")
+    assert dict(rows_of(recommend(copies, k=2)))[800] == [1, 2]
+    assert rows_of(mutual_friend_counts(copies).select("mutual_count").distinct()) == [(3_000,)]
+
+
 @pytest.mark.parametrize("name", ["friend_top_k", "word_frequency_ranks"])
 def test_results_survive_the_loss_of_all_shuffle_output(spark, data_dir, tiny_limits, name):
     result = QUERIES[name](spark, data_dir)

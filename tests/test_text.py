@@ -47,7 +47,7 @@ def test_decoding_agrees_with_python(spark, values):
 
 
 def test_unicode_rule_cuts_at_exactly_the_white_space_characters(spark):
-    text = "x".join(map(chr, range(0x3100)))
+    text = "x".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     cut = frame(spark, "text STRING", [(text,)]).select(words_of("text", Tokenizer.UNICODE_WS))
     assert cut.first()[0] == text.split()
 
