@@ -21,6 +21,9 @@ RESTART = 0.15
 # How many PageRank sweeps run as one Spark job before the error is checked.
 SWEEPS_PER_JOB = 6
 
+# A personal walk counts as too thin if it cannot get past a friend with this many friends.
+_TYPICAL_FRIENDS = 10
+
 
 def pagerank(network: Network, tolerance: float = 1e-3) -> DataFrame:
     """`user_id` and `score`, with every score within the relative `tolerance` of the truth.
@@ -81,16 +84,46 @@ def by_random_walk(
     Returns `user_id`, `rec_rank`, `candidate_id` and `score`. Each walk's probability is pushed
     outwards until nobody holds more than `tolerance` for each of their friends, which is then
     also the bound on a score's error. A walk touches a number of users of the order of
-    1 / `tolerance`, whatever the size of the network. A user with thousands of friends spreads
-    their walk so thinly that they need a smaller tolerance to get a full list.
+    1 / `tolerance`, whatever the size of the network.
     """
+    walkers = network.degrees.join(chosen_users(network.spark, users), "user_id")
+    scores = _pushed_scores(network, walkers, tolerance)
+    # A hub's walk is spread too thinly to be pushed on. Any lower bound on a score is within
+    # the tolerance then, and two exact steps give one that still ranks the candidates.
+    many_friends = 1 / (_TYPICAL_FRIENDS * tolerance)
+    if network.max_degree > many_friends:
+        lower_bounds = _two_step_scores(network, walkers.where(f"n_friends > {many_friends}"))
+        scores = scores.unionByName(lower_bounds).groupBy("walker", "user_id").max("score")
+    strangers = (
+        scores.toDF("user_id", "friend_id", "score")
+        .where("user_id != friend_id")
+        .join(network.arcs, ["user_id", "friend_id"], "left_anti")
+    )
+    best = top_k(strangers, ["user_id"], [F.desc("score"), "friend_id"], k, "rec_rank")
+    return best.selectExpr("user_id", "rec_rank", "friend_id AS candidate_id", "score")
+
+
+def _two_step_scores(network: Network, walkers: DataFrame) -> DataFrame:
+    """The share of time that each walk spends at a user exactly two steps after a restart."""
+    walks = walkers.selectExpr("user_id AS walker", "user_id", f"{RESTART}D AS score")
+    for _ in range(2):
+        walks = (
+            network.arcs_of(walks.join(network.degrees, "user_id"))
+            .groupBy("walker", F.col("friend_id").alias("user_id"))
+            .agg(F.expr(f"sum({DAMPING}D * score / n_friends) AS score"))
+        )
+    return walks
+
+
+def _pushed_scores(network: Network, walkers: DataFrame, tolerance: float) -> DataFrame:
+    """`walker`, `user_id` and a positive `score`. A walk leaves the loop once it has settled."""
     arcs = materialize(
         network.edges_with_degrees.selectExpr(
             "stack(2, user_a, user_b, degree_b, user_b, user_a, degree_a)"
             " AS (user_id, friend_id, their_friends)"
         )
     )
-    walks = network.degrees.join(chosen_users(network.spark, users), "user_id").selectExpr(
+    walks = walkers.selectExpr(
         "user_id AS walker", "user_id", "n_friends", "0D AS score", "1D AS held", "0D AS pushed"
     )
     unsettled = f"abs(held) > {tolerance}D * n_friends"
@@ -98,25 +131,18 @@ def by_random_walk(
     finished = []
     for momentum in _push_momenta():
         pushed = f"if({unsettled}, held + {momentum}D * (held + pushed), 0)"
+        walks = _push(network, arcs, walks.withColumn("pushed", F.expr(pushed)))
         walks, found = measure(
-            _push(network, arcs, walks.withColumn("pushed", F.expr(pushed))).withColumn(
-                "goes_on", goes_on
-            ),
+            walks.withColumn("goes_on", goes_on),
             any_goes_on=F.bool_or("goes_on"),
             all_go_on=F.bool_and("goes_on"),
         )
         if not found["all_go_on"]:
-            finished.append(walks.where("NOT goes_on AND score > 0 AND user_id != walker"))
+            finished.append(walks.where("NOT goes_on AND score > 0"))
         if not found["any_goes_on"]:
             break
         walks = walks.where("goes_on")
-    strangers = (
-        union_all(finished)
-        .selectExpr("walker AS user_id", "user_id AS friend_id", "score")
-        .join(network.arcs, ["user_id", "friend_id"], "left_anti")
-    )
-    best = top_k(strangers, ["user_id"], [F.desc("score"), "friend_id"], k, "rec_rank")
-    return best.selectExpr("user_id", "rec_rank", "friend_id AS candidate_id", "score")
+    return union_all(finished).select("walker", "user_id", "score")
 
 
 def _push_momenta() -> Iterator[float]:

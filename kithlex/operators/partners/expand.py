@@ -1,0 +1,35 @@
+"""Turning handouts into rows of `member`, `partner` and `weight`."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def every_pair(handouts: DataFrame) -> DataFrame:
+    """One row for each partner of each handout."""
+    return handouts.selectExpr("member", "explode(partners) AS partner", "weight")
+
+
+def contenders(handouts: DataFrame, k: int) -> DataFrame:
+    """`every_pair` without the partners who cannot be among a member's best `k`.
+
+    Most partners are met just once, the least possible, and such a partner ranks behind every
+    smaller one. Sorting all of a member's meetings finds them far more cheaply than summing.
+    A member with a weight other than 1 keeps all partners. Its handouts must fit into one row.
+    """
+    members = handouts.groupBy("member").agg(
+        F.expr("sort_array(flatten(collect_list(partners) FILTER (WHERE weight = 1))) AS met"),
+        F.expr("collect_list(struct(partners, weight)) FILTER (WHERE NOT weight <=> 1) AS rest"),
+        F.expr("count_if(weight != 1) = 0 AS rest_are_bars"),
+    )
+    kth_smallest = f"get(array_except(met, flatten(rest.partners)), {k - 1})"
+    parts = "array(struct(met AS partners, 1L AS weight)) || rest"
+    return (
+        members.selectExpr("*", f"if(rest_are_bars, {kth_smallest}, NULL) AS cutoff")
+        .selectExpr("member", "cutoff", f"inline({parts})")
+        .selectExpr("*", "posexplode(partners) AS (position, partner)")
+        .where(
+            "weight IS NULL OR cutoff IS NULL OR partner <= cutoff"
+            " OR partner = get(partners, position - 1) OR partner = get(partners, position + 1)"
+        )
+        .select("member", "partner", "weight")
+    )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.skew import spread
@@ -80,17 +80,9 @@ def _bars(owned: DataFrame) -> DataFrame:
     )
 
 
-def handouts(
-    rows: DataFrame,
-    partners: Column | str,
-    weight: Column | str,
-    own_position: Column | str | None = None,
-) -> DataFrame:
+def handouts(rows: DataFrame, partners: str, weight: str) -> DataFrame:
     """Rows that hand a `member` an array of `partners`, each of which gains `weight`.
 
-    The partner at `own_position`, counted from 0, is the member itself and is skipped.
-    A null weight bars the partners.
+    Both are SQL expressions over `rows`. A null weight bars the partners.
     """
-    position = F.lit(-1) if own_position is None else own_position
-    selected = rows.select("member", partners, weight, position)
-    return selected.toDF("member", "partners", "weight", "own_position")
+    return rows.selectExpr("member", f"{partners} AS partners", f"{weight} AS weight")

@@ -15,12 +15,12 @@ their members directly, in bounded chunks.
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.partners.lists import handouts
 from kithlex.operators.ranking import queue_heads, running_totals
-from kithlex.operators.skew import HotKeys, balanced_join, spread, union_all
+from kithlex.operators.skew import HotKeys, balanced_join, spread
 from kithlex.settings import POOLED_LISTS, SHORT_LIST_SIZE
 from kithlex.storage.scratch import materialize, measure
 
@@ -56,15 +56,14 @@ class Pools:
             askers = askers.join(totals, "member", "left")
         askers = askers.selectExpr("member", "seats", f"{k + 1} + coalesce(n_barred, 0) AS depth")
         heads = queue_heads(_in_pools(materialize(askers)).drop("copies"), queues, ["pool"])
-        return handouts(heads, "head", F.lit(0), _position_in("head"))
+        return handouts(heads, "array_remove(head, member)", "0")
 
     def leftovers(self) -> list[DataFrame]:
         """Handouts for the pairs in long lists that comparing seats does not account for."""
         parts = []
         if self._any_repeats:
             repeated = self._entries.where("copies > 1")
-            with_itself = F.expr("weight * copies * (copies - 1)")
-            parts.append(handouts(repeated, F.array("member"), with_itself))
+            parts.append(handouts(repeated, "array(member)", "weight * copies * (copies - 1)"))
         if self._any_loose:
             parts.append(self._loose_meetings())
         return parts
@@ -100,6 +99,7 @@ class Pools:
         )
 
     def _loose_meetings(self) -> DataFrame:
+        """Handouts from each loose member's visit to every chunk of the list."""
         chunk_size = SHORT_LIST_SIZE.get(self._entries.sparkSession)
         entries = self._entries.selectExpr("*", f"int(ceil(list_size / {chunk_size})) AS n_chunks")
         chunks = entries.groupBy(
@@ -111,23 +111,14 @@ class Pools:
         visits = spread(entries.where("NOT seated")).selectExpr(
             "*", "explode(sequence(0, n_chunks - 1)) AS chunk"
         )
-        met = balanced_join(visits, materialize(chunks), ["list_id", "chunk"]).withColumn(
-            "weight", F.expr("weight * copies * their_copies")
+        met = balanced_join(visits, materialize(chunks).hint("merge"), ["list_id", "chunk"])
+        # Seated members pay no visits, so they learn of their visitors from the same meetings.
+        hosts = met.where("they_are_seated").withColumnRenamed("member", "visitor")
+        hosts = hosts.withColumn("member", F.explode("others"))
+        weight = "weight * copies * their_copies"
+        return handouts(met, "array_remove(others, member)", weight).unionByName(
+            handouts(hosts, "array(visitor)", weight)
         )
-        returned = met.where("they_are_seated").selectExpr(
-            "array(member) AS visitor", "weight", "others"
-        )
-        returned = returned.selectExpr("explode(others) AS member", "visitor", "weight")
-        return union_all(
-            [
-                handouts(met, "others", "weight", _position_in("others")),
-                handouts(returned, "visitor", "weight"),
-            ]
-        )
-
-
-def _position_in(partners: str) -> Column:
-    return F.expr(f"int(array_position({partners}, member)) - 1")
 
 
 def _in_pools(seated: DataFrame) -> DataFrame:

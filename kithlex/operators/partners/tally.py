@@ -2,19 +2,28 @@
 
 Every short list is handed whole to each of its members. One shuffle of these compact arrays
 brings a member everything that it needs, so its pairs are expanded, summed and ranked inside
-one task and never cross the network. A member with too many partners for one task is expanded
-where its lists lie and summed by pair, with partial sums before the shuffle.
+one task and never cross the network. The busiest members are instead expanded where their
+lists lie and summed by pair, with partial sums before the shuffle.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlex.operators.partners.expand import contenders, every_pair
 from kithlex.operators.partners.lists import Lists, handouts
 from kithlex.operators.partners.pools import Pools
 from kithlex.operators.ranking import Order, top_k
 from kithlex.operators.skew import HotKeys, spread, union_all
 from kithlex.settings import PARTNERS_PER_TASK
-from kithlex.storage.scratch import materialize
+from kithlex.storage.scratch import materialize, measure
+
+# The column types of `Lists.short` for which `contenders` saves time: plain members and counts.
+_SIFTABLE = ({"array<bigint>", "bigint"}, {"array<string>", "bigint"})
+
+_ALL_BUT_ITSELF = "slice(members, 1, position) || slice(members, position + 2, size(members))"
 
 
 def best_partners(
@@ -33,12 +42,14 @@ def best_partners(
     """
     pools = None if lists.long is None else Pools(lists.long)
     nominations = [] if pools is None else [materialize(pools.nominations(k, lists.barred, only))]
+    siftable = {kind for _, kind in lists.short.dtypes} in _SIFTABLE
+    expand = partial(contenders, k=k) if siftable else every_pair
     order = order or [F.desc("strength"), "partner"]
     return union_all(
         top_k(pairs.where("NOT barred"), ["member"], order, k, "rank").select(
             "member", "rank", "partner", "strength"
         )
-        for pairs in _pair_tables(lists, pools, nominations, only)
+        for pairs in _pair_tables(lists, pools, nominations, only, expand)
     )
 
 
@@ -48,7 +59,7 @@ def partner_counts(lists: Lists) -> DataFrame:
     # `company` counts everyone with a common seat, so such a pair only matters if it is barred.
     terms = [
         pairs.selectExpr("member", "bigint(NOT barred) - bigint(pooled > 0) AS n")
-        for pairs in _pair_tables(lists, pools, [], None)
+        for pairs in _pair_tables(lists, pools, [], None, every_pair)
     ]
     if pools is not None:
         terms.append(pools.company())
@@ -56,47 +67,66 @@ def partner_counts(lists: Lists) -> DataFrame:
 
 
 def _pair_tables(
-    lists: Lists, pools: Pools | None, nominations: list[DataFrame], only: DataFrame | None
+    lists: Lists,
+    pools: Pools | None,
+    nominations: list[DataFrame],
+    only: DataFrame | None,
+    expand_ordinary: Callable[[DataFrame], DataFrame],
 ) -> list[DataFrame]:
     """Tables of `member`, `partner`, `strength`, `pooled` and `barred`, for disjoint members.
 
-    They stay apart so that each keeps its partitioning.
+    They stay apart so that each keeps its partitioning. The first is for ordinary members, who
+    have no seat and a bounded number of partners.
     """
     from_long_lists = [] if pools is None else [*nominations, *pools.leftovers()]
     rows = union_all([*_from_short_lists(lists), *from_long_lists])
-    busy = _busy_members(rows, lists.max_load)
+    crowded = _crowded_members(rows, lists.max_load)
+    busiest = HotKeys() if crowded is None else HotKeys.find(crowded, ["member"], "load", above=0)
+    is_busiest = busiest.holds(["member"])
     if only is not None:
-        rows = busy.join(rows, only, ["member"], "left_semi")
-    # Spark infers the null check for only some readers below; stated here, they share a shuffle.
-    gathered = spread(rows.where(F.isnotnull("member") & ~busy.holds(["member"])), "member")
-    of_busy = [_tally(rows.where(busy.holds(["member"])))] if busy else []
-    if pools is None:
-        # Taking members one after another keeps the hash table and the later sort in cache.
-        of_others = _tally(gathered.sortWithinPartitions("member"))
-        return [pairs.withColumn("pooled", F.lit(0)) for pairs in (of_others, *of_busy)]
-
-    seated = pools.seats.selectExpr("member", "true AS seated")
-    gathered = gathered.join(seated.hint("merge"), "member", "left")
-    hot = busy | _popular_partners(from_long_lists)
-    return [
-        _tally(gathered.where("seated IS NULL")).withColumn("pooled", F.lit(0)),
-        *(pools.add_strength(pairs, hot) for pairs in (_tally(gathered.where("seated")), *of_busy)),
-    ]
+        rows = busiest.join(rows, only, ["member"], "left_semi")
+
+    unusual = [] if pools is None else [pools.seats]
+    scattered = []
+    if crowded is not None:
+        unusual.append(crowded.where(~is_busiest))
+        scattered.append(rows.where(is_busiest))
+    ordinary, *others = _gather(rows.where(~is_busiest), unusual)
+    tables = [_tally(every_pair(part)) for part in (*others, *scattered)]
+    if pools is not None:
+        hot = busiest | _popular_partners(from_long_lists)
+        tables = [pools.add_strength(pairs, hot) for pairs in tables]
+    return [_tally(expand_ordinary(ordinary)), *tables]
 
 
 def _from_short_lists(lists: Lists) -> list[DataFrame]:
     positions = lists.short.selectExpr("*", "posexplode(members) AS (position, member)")
-    parts = [handouts(positions, "members", "weight", "position")]
+    parts = [handouts(positions, _ALL_BUT_ITSELF, "weight")]
     if lists.barred is not None:
-        parts.append(handouts(lists.barred, "partners", F.lit(None)))
+        parts.append(handouts(lists.barred, "partners", "NULL"))
     return parts
 
 
-def _busy_members(rows: DataFrame, max_load: int | None) -> HotKeys:
+def _crowded_members(rows: DataFrame, max_load: int | None) -> DataFrame | None:
+    """`member` and `load` for those who are handed too many partners; None if nobody is."""
     limit = PARTNERS_PER_TASK.get(rows.sparkSession)
     if max_load is not None and max_load <= limit:
-        return HotKeys()
-    return HotKeys.find(rows, ["member"], load="size(partners)", above=limit)
+        return None
+    loads = rows.groupBy("member").agg(F.expr("sum(size(partners)) AS load"))
+    crowded, found = measure(loads.where(f"load > {limit}"), n=F.count("*"))
+    return crowded if found["n"] else None
+
+
+def _gather(rows: DataFrame, unusual: list[DataFrame]) -> list[DataFrame]:
+    """Shuffle the handouts by member, and split off those of the members in `unusual`, if any."""
+    # Spark infers the null check for only one part below; stated here, both share a shuffle.
+    gathered = spread(rows.where("member IS NOT NULL"), "member")
+    if not unusual:
+        # Taking members one after another keeps the hash table and the later sort in cache.
+        return [gathered.sortWithinPartitions("member")]
+    members = union_all(table.selectExpr("member", "true AS unusual") for table in unusual)
+    marked = gathered.join(members.distinct().hint("merge"), "member", "left")
+    return [marked.where("unusual IS NULL"), marked.where("unusual")]
 
 
 def _popular_partners(parts: list[DataFrame]) -> HotKeys:
@@ -106,10 +136,9 @@ def _popular_partners(parts: list[DataFrame]) -> HotKeys:
     return HotKeys.find(union_all(parts).selectExpr("explode(partners) AS partner"), ["partner"])
 
 
-def _tally(rows: DataFrame) -> DataFrame:
-    return (
-        rows.selectExpr("*", "posexplode(partners) AS (position, partner)")
-        .where("position != own_position")
-        .groupBy("member", "partner")
-        .agg(F.expr("sum(weight) AS strength"), F.expr("bool_or(weight IS NULL) AS barred"))
+def _tally(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("member", "partner").agg(
+        F.expr("sum(weight) AS strength"),
+        F.expr("0 AS pooled"),
+        F.expr("bool_or(weight IS NULL) AS barred"),
     )

@@ -25,8 +25,8 @@ HOT_KEY_ROWS = Setting("spark.kithlex.hotKeyRows", 100_000)
 # Only lists up to this length are expanded into pairs when ranking; longer ones are pooled.
 SHORT_LIST_SIZE = Setting("spark.kithlex.shortListSize", 3_000)
 
-# The most partners, counted with repeats, that are tallied for one member in one task.
-PARTNERS_PER_TASK = Setting("spark.kithlex.partnersPerTask", 1_000_000)
+# A member who meets more partners than this, counted with repeats, is tallied pair by pair.
+PARTNERS_PER_TASK = Setting("spark.kithlex.partnersPerTask", 250_000)
 
 # How many of a member's longest lists are pooled. A member joins up to 2**n - 1 pools.
 POOLED_LISTS = Setting("spark.kithlex.pooledLists", 6)

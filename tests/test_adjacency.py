@@ -6,7 +6,9 @@ from itertools import combinations
 
 import pytest
 
+from kithlex.operators import skew
 from kithlex.operators.friends.adjacency import recommend, wedges
+from kithlex.settings import PARTNERS_PER_TASK
 from kithlex.sources.adjacency import parse_lines
 from tests.support import assert_same_rows, configured, frame, rows_of
 
@@ -100,11 +102,21 @@ def test_tiles_give_every_two_positions_once(spark):
     assert_same_rows(wedges(frame(spark, LISTS, rows), tile_size=3), expected)
 
 
-def test_long_lists_with_repeats_match_brute_force(spark, tiny_limits):
+def test_merged_copies_of_a_line_keep_their_full_weight(spark):
+    copied = (0, [1, *range(100, 140)])
+    lists = frame(spark, LISTS, [copied, copied, (0, [1, 2, 3, 4])])
+    with configured(spark, {PARTNERS_PER_TASK.key: "60"}):
+        assert rows_of(recommend(lists, k=2, users=[1])) == [(1, [100, 101])]
+
+
+@pytest.mark.parametrize("long_lengths", [[], [60, 45, 30, 30, 12]], ids=["short", "long"])
+def test_random_lists_with_repeats_match_brute_force(spark, tiny_limits, monkeypatch, long_lengths):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     draw = random.Random(7)
-    lengths = [0, 1, 60, 45, 30, 30, 12, *draw.choices(range(2, 9), k=40)]
-    rows = [(draw.randrange(70), draw.choices(range(70), k=length)) for length in lengths]
-    rows += [rows[3], (0, list(range(25)))]
+    popularity = [1 / (user + 3) for user in range(200)]
+    lengths = [*long_lengths, *draw.choices(range(9), k=200)]
+    rows = [(draw.randrange(200), draw.choices(range(200), popularity, k=n)) for n in lengths]
+    rows += [rows[1], *((0, [friend]) for friend in range(25))]
 
     listed = {frozenset((user, friend)) for user, friends in rows for friend in friends}
     pairs = Counter(tuple(sorted(pair)) for _, friends in rows for pair in combinations(friends, 2))

@@ -12,6 +12,7 @@ from kithlex.operators.graph.cohesion import core_numbers
 from kithlex.operators.graph.components import components
 from kithlex.operators.graph.reach import distances
 from kithlex.operators.graph.triangles import closure_rates
+from kithlex.operators.graph.walks import by_random_walk
 from kithlex.plans import network, recommendations
 from kithlex.sources.tables import load
 from tests import plain
@@ -49,6 +50,17 @@ def test_pagerank_is_within_a_thousandth_of_the_solution(spark, data_dir, graph)
 def test_random_walks_are_within_their_error_bound(spark, data_dir, graph):
     rows = rows_of(recommendations.recommendations_random_walk(spark, data_dir))
     asked = {row[1] for row in table_rows(data_dir, "lookup_requests")} & graph.keys()
+    _assert_walks(rows, graph, asked, tolerance=1e-4)
+
+
+def test_a_hub_too_large_for_the_tolerance_still_gets_a_full_list(spark):
+    links = [link for fan in range(1, 151) for link in ((0, fan), (fan, 1000 + fan % 12))]
+    rows = rows_of(by_random_walk(network_from(spark, links), [0], tolerance=0.01))
+    assert [row[2] for row in rows] == [1001, 1002, 1003, 1004, 1005, 1006, 1000, 1007, 1008, 1009]
+    _assert_walks(rows, plain.graph_of(links), {0}, tolerance=0.01)
+
+
+def _assert_walks(rows, graph, asked, tolerance):
     assert {row[0] for row in rows} <= asked
     shares = plain.visit_shares(graph)
     for user in asked:
@@ -60,7 +72,7 @@ def test_random_walks_are_within_their_error_bound(spark, data_dir, graph):
         assert scores.keys() <= strangers
         bar = listed[-1][2] if len(listed) == 10 else 0
         for other in strangers:
-            allowed = 1e-4 * len(graph[other])
+            allowed = tolerance * len(graph[other])
             if other in scores:
                 assert 0 < scores[other] == pytest.approx(shares[user][other], abs=allowed)
             else:

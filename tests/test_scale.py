@@ -91,7 +91,8 @@ def test_a_hub_with_two_billion_pairs_is_ranked_exactly(spark):
 
 def test_copies_of_a_list_are_expanded_once(spark):
     copies = spark.range(3_000).selectExpr("0L AS user_id", "sequence(1L, 800L) AS friends")
-    assert dict(rows_of(recommend(copies, k=2)))[800] == [1, 2]
+    once = frame(spark, "user_id BIGINT, friends ARRAY<BIGINT>", [(0, [-3, -2, -1, 799, 800])])
+    assert dict(rows_of(recommend(copies.union(once), k=2)))[800] == [799, 1]
     assert rows_of(mutual_friend_counts(copies).select("mutual_count").distinct()) == [(3_000,)]
 
 
