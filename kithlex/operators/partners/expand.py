@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def every_pair(handouts: DataFrame) -> DataFrame:
     """One row for each partner of each handout."""
-    return handouts.selectExpr("member", "explode(partners) AS partner", "weight")
+    # For a plain explode, Spark adds a size check before the shuffle that builds each array anew.
+    pairs = handouts.selectExpr("member", "explode_outer(partners) AS partner", "weight")
+    return pairs.where("partner IS NOT NULL")
 
 
 def contenders(handouts: DataFrame, k: int) -> DataFrame:

@@ -124,8 +124,8 @@ def _gather(rows: DataFrame, unusual: list[DataFrame]) -> list[DataFrame]:
     if not unusual:
         # Taking members one after another keeps the hash table and the later sort in cache.
         return [gathered.sortWithinPartitions("member")]
-    members = union_all(table.selectExpr("member", "true AS unusual") for table in unusual)
-    marked = gathered.join(members.distinct().hint("merge"), "member", "left")
+    members = union_all(table.select("member") for table in unusual).distinct().hint("merge")
+    marked = gathered.join(members.withColumn("unusual", F.lit(True)), "member", "left")
     return [marked.where("unusual IS NULL"), marked.where("unusual")]
 
 

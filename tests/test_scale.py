@@ -1,6 +1,7 @@
 """The properties that let jobs grow: balanced groups, lean plans and no pairs through hubs."""
 
 import random
+import re
 import statistics
 from itertools import accumulate
 
@@ -116,6 +117,13 @@ def test_pairs_of_friends_never_cross_the_network(spark, data_dir, capsys):
     assert "hashpartitioning(member" in plan
 
 
+def test_friends_of_hubs_share_the_shuffle_of_the_others(spark, data_dir, tiny_limits, capsys):
+    ranked = QUERIES["friend_top_k"](spark, data_dir)
+    ranked.collect()
+    ranked.explain()
+    assert re.search(r"ReusedExchange \[member#\w+, partners#", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(
     ("name", "scanned"),
     [
