@@ -26,7 +26,7 @@ def _without_nulls(adjacency: DataFrame) -> DataFrame:
 
 def listings(adjacency: DataFrame) -> DataFrame:
     """`user_id` and `friend_id` for each position in each list."""
-    return _without_nulls(adjacency).selectExpr("user_id", "explode(friends) AS friend_id")
+    return adjacency.selectExpr("user_id", "explode(friends) AS friend_id").dropna()
 
 
 def direct_edges(adjacency: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _position_pairs(lists: DataFrame, carried: str, tile_size: int) -> DataFrame
     partners = f"coalesce(later, slice(earlier, position + 2, {tile_size}))"
     return (
         spread(tiles)
-        .selectExpr("*", "posexplode(earlier) AS (position, one)")
+        .selectExpr("*", "posexplode_outer(earlier) AS (position, one)")
         .selectExpr(carried, "one", f"explode({partners}) AS other")
         .select(carried, *ordered_pair("one", "other"))
     )

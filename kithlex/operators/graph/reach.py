@@ -95,7 +95,7 @@ def hop_reach(network: Network, max_hops: int = 4) -> DataFrame:
         estimate = "greatest(hll_sketch_estimate(sketch) - 1, array_max(reach))"
         state = merged.withColumn("reach", F.expr(f"array_append(reach, {estimate})"))
     return (
-        state.selectExpr("user_id", "posexplode(reach) AS (position, est_reach)")
+        state.selectExpr("user_id", "posexplode_outer(reach) AS (position, est_reach)")
         .where("position > 0")
         .selectExpr("user_id", "position + 1L AS hops", "est_reach")
     )

@@ -5,8 +5,8 @@ those lists. In a network a list is one user's friends, so the strength of two u
 number of mutual friends.
 
 A list of d members implies d * (d - 1) pairs, which is out of reach for a hub. Pairs are
-therefore spelled out for short lists only (`tally`), while long lists are answered from
-sorted pools of their members (`pools`). The results are exact either way.
+therefore spelled out for short lists only (`handouts`), while long lists are answered from
+sorted pools of their members (`pools`). `tally` adds up both, and the results are exact.
 """
 
 from kithlex.operators.partners.lists import Lists

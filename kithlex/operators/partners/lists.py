@@ -1,4 +1,4 @@
-"""The input of partner counting, and the rows in which it travels."""
+"""The input of partner counting."""
 
 from dataclasses import dataclass, replace
 
@@ -78,11 +78,3 @@ def _bars(owned: DataFrame) -> DataFrame:
     return owned.selectExpr("owner AS member", "members AS partners").unionByName(
         owned.selectExpr("explode(members) AS member", "array(owner) AS partners")
     )
-
-
-def handouts(rows: DataFrame, partners: str, weight: str) -> DataFrame:
-    """Rows that hand a `member` an array of `partners`, each of which gains `weight`.
-
-    Both are SQL expressions over `rows`. A null weight bars the partners.
-    """
-    return rows.selectExpr("member", f"{partners} AS partners", f"{weight} AS weight")

@@ -3,7 +3,8 @@
 A member takes a seat in each of its few longest lists. A pool is a combination of long lists,
 with everyone who is seated in all of them. Two facts then replace the pairs:
 
-* What two members gain from long lists follows from comparing their seats.
+* What two members gain from long lists, their `pooled` strength, follows from comparing their
+  seats. That is done wherever the two meet for another reason.
 * Partners known only through the same combination of lists are equally strong, so the best
   of them are the first in that pool's order. A member needs the first k of each of its pools,
   plus one for itself and one for each partner barred to it.
@@ -12,18 +13,18 @@ A member of more long lists than it has seats is loose in the shortest of them,
 their members directly, in bounded chunks.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlex.operators.partners.lists import handouts
+from kithlex.operators.partners.handouts import hand_out
 from kithlex.operators.ranking import queue_heads, running_totals
-from kithlex.operators.skew import HotKeys, balanced_join, spread
+from kithlex.operators.skew import balanced_join, spread
 from kithlex.settings import POOLED_LISTS, SHORT_LIST_SIZE
 from kithlex.storage.scratch import materialize, measure
 
+# Seats compress so well that Spark, going by file size, would broadcast millions of them.
+_MAX_BROADCAST_SEATS = 100_000
+
 
 class Pools:
     """The seats and pools of the long lists in `Lists.long`."""
@@ -37,62 +38,65 @@ class Pools:
             any_repeats=F.expr("bool_or(copies > 1)"),
         )
         self._any_loose, self._any_repeats = found["any_loose"], found["any_repeats"]
-        seats = F.sort_array(F.collect_list(F.struct("list_id", "copies", "weight")))
+        seats = F.expr("sort_array(collect_list(struct(list_id, copies, weight))) AS seats")
         by_member = spread(self._entries.where("seated"), "member").groupBy("member")
-        self.seats, found = measure(
-            by_member.agg(seats.alias("seats")),
-            most_seats=F.max(F.size("seats")),
-        )
-        self._most_seats = found["most_seats"] or 1
+        stored, found = measure(by_member.agg(seats), n=F.count("*"))
+        self._seats = stored if found["n"] <= _MAX_BROADCAST_SEATS else stored.hint("merge")
+        self._zero = f"CAST(0 AS {dict(long.dtypes)['weight']})"
+
+    def short_list_handouts(self, short: DataFrame) -> DataFrame:
+        """Hand each short list to its members, in one part for each `pooled` strength."""
+        numbered = short.withColumn("list_id", F.monotonically_increasing_id())
+        entries = numbered.selectExpr("list_id", "weight", "explode(members) AS member")
+        lists = self._in_sections(entries, "list_id")
+        parts = self._split_by_strength(lists.selectExpr("*", "inline(sections)"))
+        parts = materialize(parts.select("members", "partners", "weight", "pooled"))
+        receivers = parts.withColumn("member", F.explode("members"))
+        return hand_out(receivers, "partners", "weight", "pooled")
+
+    def bar_handouts(self, barred: DataFrame) -> DataFrame:
+        """The bars one by one, each with the `pooled` strength that it rules out."""
+        pairs = barred.selectExpr("member", "explode(partners) AS partner")
+        theirs = self._seats.toDF("partner", "their_seats")
+        pairs = balanced_join(pairs, self._seats, ["member"], "left")
+        pairs = balanced_join(materialize(pairs), theirs, ["partner"], "left")
+        return hand_out(pairs, "array(partner)", "NULL", self._strength("their_seats"))
 
     def nominations(self, k: int, barred: DataFrame | None, only: DataFrame | None) -> DataFrame:
-        """Weightless handouts that include each member's best `k` partners within its pools."""
-        queues = running_totals(_in_pools(self.seats), ["pool", "copies"], ["member"], place="1")
-        askers = self.seats if only is None else self.seats.join(only, "member", "left_semi")
+        """Weightless handouts that include each member's best `k` partners within its pools.
+
+        A nominee is credited with the lists of that pool only. If the two share more, the
+        nominee is either credited in full by the larger combination or beaten there k times.
+        """
+        queues = _in_pools(self._seats).withColumnRenamed("seats", "their_seats")
+        queues = running_totals(queues, ["pool", "their_seats"], ["member"], place="1")
+        askers = self._seats if only is None else self._seats.join(only, "member", "left_semi")
         if barred is None:
             askers = askers.withColumn("n_barred", F.lit(0))
         else:
             totals = barred.groupBy("member").agg(F.sum(F.size("partners")).alias("n_barred"))
             askers = askers.join(totals, "member", "left")
         askers = askers.selectExpr("member", "seats", f"{k + 1} + coalesce(n_barred, 0) AS depth")
-        heads = queue_heads(_in_pools(materialize(askers)).drop("copies"), queues, ["pool"])
-        return handouts(heads, "array_remove(head, member)", "0")
+        heads = queue_heads(_in_pools(materialize(askers)), queues, ["pool"])
+        return materialize(hand_out(heads, "head", "0", self._strength("their_seats")))
 
     def leftovers(self) -> list[DataFrame]:
         """Handouts for the pairs in long lists that comparing seats does not account for."""
         parts = []
         if self._any_repeats:
             repeated = self._entries.where("copies > 1")
-            parts.append(handouts(repeated, "array(member)", "weight * copies * (copies - 1)"))
+            with_itself = "weight * copies * (copies - 1)"
+            parts.append(hand_out(repeated, "array(member, member)", with_itself))
         if self._any_loose:
             parts.append(self._loose_meetings())
         return parts
 
-    def add_strength(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-        """Raise `strength` by `pooled`, which `member` and `partner` gain from common seats."""
-        theirs = self.seats.selectExpr(
-            "member AS partner", "map_from_arrays(seats.list_id, seats.copies) AS their_copies"
-        )
-        pairs = hot.join(pairs, self.seats, ["member"], "left")
-        pairs = hot.join(pairs, theirs, ["partner"], "left")
-        seats = (f"get(seats, {index})" for index in range(self._most_seats))
-        gains = (
-            F.expr(
-                f"coalesce({seat}.weight * {seat}.copies"
-                f" * try_element_at(their_copies, {seat}.list_id), 0)"
-            )
-            for seat in seats
-        )
-        pooled = F.when(F.expr("member != partner"), reduce(add, gains)).otherwise(0)
-        raised = pairs.withColumns({"pooled": pooled, "strength": F.col("strength") + pooled})
-        return raised.drop("seats", "their_copies")
-
     def company(self) -> DataFrame:
         """Terms `n` that sum, for each `member`, to the number of others seated with it.
 
         The union of a member's lists is counted from its pools by inclusion and exclusion.
         """
-        members = _in_pools(self.seats)
+        members = _in_pools(self._seats).select("member", "pool")
         sizes = members.groupBy("pool").agg((F.count("*") - 1).alias("n_others"))
         return balanced_join(members, sizes, ["pool"]).selectExpr(
             "member", "if(size(pool) % 2 = 1, n_others, -n_others) AS n"
@@ -102,30 +106,64 @@ class Pools:
         """Handouts from each loose member's visit to every chunk of the list."""
         chunk_size = SHORT_LIST_SIZE.get(self._entries.sparkSession)
         entries = self._entries.selectExpr("*", f"int(ceil(list_size / {chunk_size})) AS n_chunks")
-        chunks = entries.groupBy(
+        chunked = entries.selectExpr(
+            "member",
             "list_id",
-            F.expr("pmod(hash(member), n_chunks) AS chunk"),
-            F.col("seated").alias("they_are_seated"),
-            F.col("copies").alias("their_copies"),
-        ).agg(F.collect_list("member").alias("others"))
-        visits = spread(entries.where("NOT seated")).selectExpr(
-            "*", "explode(sequence(0, n_chunks - 1)) AS chunk"
+            "pmod(hash(member), n_chunks) AS chunk",
+            "seated AS they_are_seated",
+            "copies AS their_copies",
         )
-        met = balanced_join(visits, materialize(chunks).hint("merge"), ["list_id", "chunk"])
+        chunks = materialize(self._in_sections(chunked, "list_id", "chunk")).hint("merge")
+        visitors = spread(entries.where("NOT seated").join(self._seats, "member"))
+        visits = visitors.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
+        met = self._split_by_strength(balanced_join(visits, chunks, ["list_id", "chunk"]))
         # Seated members pay no visits, so they learn of their visitors from the same meetings.
         hosts = met.where("they_are_seated").withColumnRenamed("member", "visitor")
-        hosts = hosts.withColumn("member", F.explode("others"))
+        hosts = hosts.withColumn("member", F.explode("partners"))
         weight = "weight * copies * their_copies"
-        return handouts(met, "array_remove(others, member)", weight).unionByName(
-            handouts(hosts, "array(visitor)", weight)
+        return hand_out(met, "partners", weight, "pooled").unionByName(
+            hand_out(hosts, "array(visitor)", weight, "pooled")
         )
 
+    def _in_sections(self, entries: DataFrame, *key: str) -> DataFrame:
+        """One row for each bounded group, with `sections` of `members` who have equal `seats`."""
+        by = entries.drop("member").columns
+        return (
+            spread(balanced_join(entries, self._seats, ["member"], "left"), *key)
+            .groupBy(*by, "seats")
+            .agg(F.collect_list("member").alias("members"))
+            .groupBy(*by)
+            .agg(F.collect_list(F.struct("seats", "members")).alias("sections"))
+        )
+
+    def _split_by_strength(self, rows: DataFrame) -> DataFrame:
+        """Repeat a row for each `pooled` strength between its `seats` and its `sections`.
+
+        `partners` holds the members of all sections with that strength.
+        """
+        strengths = f"transform(sections, section -> {self._strength('section.seats')})"
+        partners = "flatten(filter(sections, (section, i) -> strengths[i] = pooled).members)"
+        return (
+            rows.selectExpr("*", f"{strengths} AS strengths")
+            .selectExpr("*", "explode(array_distinct(strengths)) AS pooled")
+            .selectExpr("*", f"{partners} AS partners")
+        )
+
+    def _strength(self, their_seats: str) -> str:
+        """SQL for the weighted pairs of positions that `seats` has in common with other seats."""
+        return f"""coalesce(
+            aggregate(seats, {self._zero}, (total, ours) -> aggregate(
+                filter({their_seats}, theirs -> theirs.list_id = ours.list_id),
+                total,
+                (so_far, theirs) -> so_far + ours.weight * ours.copies * theirs.copies)),
+            0)"""
+
 
 def _in_pools(seated: DataFrame) -> DataFrame:
-    """Replace `seats` by each non-empty combination of them, as `pool` and `copies`."""
+    """Repeat a row with each non-empty combination of its `seats`, whose lists are the `pool`."""
     return (
         seated.selectExpr("*", "explode(sequence(1, shiftleft(1, size(seats)) - 1)) AS choice")
-        .selectExpr("*", "filter(seats, (seat, index) -> bit_get(choice, index) = 1) AS chosen")
-        .selectExpr("*", "chosen.list_id AS pool", "chosen.copies AS copies")
-        .drop("seats", "choice", "chosen")
+        .withColumn("seats", F.expr("filter(seats, (seat, i) -> bit_get(choice, i) = 1)"))
+        .withColumn("pool", F.col("seats.list_id"))
+        .drop("choice")
     )

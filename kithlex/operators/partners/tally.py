@@ -12,19 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.operators.partners.expand import contenders, every_pair
-from kithlex.operators.partners.lists import Lists, handouts
+from kithlex.operators.partners.handouts import contenders, every_pair, hand_out
+from kithlex.operators.partners.lists import Lists
 from kithlex.operators.partners.pools import Pools
 from kithlex.operators.ranking import Order, top_k
 from kithlex.operators.skew import HotKeys, spread, union_all
 from kithlex.settings import PARTNERS_PER_TASK
-from kithlex.storage.scratch import materialize, measure
+from kithlex.storage.scratch import measure
 
-# The column types of `Lists.short` for which `contenders` saves time: plain members and counts.
+# The column types of `Lists.short` for which `contenders` applies: plain members and counts.
 _SIFTABLE = ({"array<bigint>", "bigint"}, {"array<string>", "bigint"})
 
-_ALL_BUT_ITSELF = "slice(members, 1, position) || slice(members, position + 2, size(members))"
-
 
 def best_partners(
     lists: Lists, k: int, *, order: Order | None = None, only: DataFrame | None = None
@@ -41,104 +39,88 @@ def best_partners(
         only: a `member` column that limits whose partners are found.
     """
     pools = None if lists.long is None else Pools(lists.long)
-    nominations = [] if pools is None else [materialize(pools.nominations(k, lists.barred, only))]
+    parts = _meetings(lists, pools)
+    if pools is not None:
+        parts.append(pools.nominations(k, lists.barred, only))
+    if lists.barred is not None:
+        parts.append(hand_out(lists.barred, "partners", weight="NULL"))
     siftable = {kind for _, kind in lists.short.dtypes} in _SIFTABLE
     expand = partial(contenders, k=k) if siftable else every_pair
     order = order or [F.desc("strength"), "partner"]
-    return union_all(
-        top_k(pairs.where("NOT barred"), ["member"], order, k, "rank").select(
-            "member", "rank", "partner", "strength"
-        )
-        for pairs in _pair_tables(lists, pools, nominations, only, expand)
+    best = union_all(
+        top_k(pairs.where("NOT barred"), ["member"], order, k, "rank")
+        for pairs in _pair_tables(union_all(parts), lists.max_load, expand, only)
     )
+    return best.select("member", "rank", "partner", "strength")
 
 
 def partner_counts(lists: Lists) -> DataFrame:
     """`member` and `n_partners`, its number of distinct unbarred partners."""
     pools = None if lists.long is None else Pools(lists.long)
+    parts = _meetings(lists, pools)
+    if lists.barred is not None and pools is not None:
+        parts.append(pools.bar_handouts(lists.barred))
+    elif lists.barred is not None:
+        parts.append(hand_out(lists.barred, "partners", weight="NULL"))
     # `company` counts everyone with a common seat, so such a pair only matters if it is barred.
     terms = [
         pairs.selectExpr("member", "bigint(NOT barred) - bigint(pooled > 0) AS n")
-        for pairs in _pair_tables(lists, pools, [], None, every_pair)
+        for pairs in _pair_tables(union_all(parts), lists.max_load, every_pair)
     ]
     if pools is not None:
         terms.append(pools.company())
     return union_all(terms).groupBy("member").agg(F.sum("n").alias("n_partners"))
 
 
+def _meetings(lists: Lists, pools: Pools | None) -> list[DataFrame]:
+    """Handouts for all pairs that are spelled out."""
+    if pools is not None:
+        return [pools.short_list_handouts(lists.short), *pools.leftovers()]
+    return [hand_out(lists.short.withColumn("member", F.explode("members")), "members", "weight")]
+
+
 def _pair_tables(
-    lists: Lists,
-    pools: Pools | None,
-    nominations: list[DataFrame],
-    only: DataFrame | None,
+    rows: DataFrame,
+    max_load: int | None,
     expand_ordinary: Callable[[DataFrame], DataFrame],
+    only: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Tables of `member`, `partner`, `strength`, `pooled` and `barred`, for disjoint members.
 
-    They stay apart so that each keeps its partitioning. The first is for ordinary members, who
-    have no seat and a bounded number of partners.
+    They stay apart so that each keeps its partitioning. `expand_ordinary` is used for the
+    members who are handed a bounded number of partners.
     """
-    from_long_lists = [] if pools is None else [*nominations, *pools.leftovers()]
-    rows = union_all([*_from_short_lists(lists), *from_long_lists])
-    crowded = _crowded_members(rows, lists.max_load)
-    busiest = HotKeys() if crowded is None else HotKeys.find(crowded, ["member"], "load", above=0)
+    busiest, crowded = _heavy_members(rows, max_load)
     is_busiest = busiest.holds(["member"])
     if only is not None:
         rows = busiest.join(rows, only, ["member"], "left_semi")
-
-    unusual = [] if pools is None else [pools.seats]
-    scattered = []
+    # Spark infers the null check for only one reader below; stated here, both share a shuffle.
+    gathered = spread(rows.where(F.isnotnull("member") & ~is_busiest), "member")
+    heavy = [rows.where(is_busiest)] if busiest else []
     if crowded is not None:
-        unusual.append(crowded.where(~is_busiest))
-        scattered.append(rows.where(is_busiest))
-    ordinary, *others = _gather(rows.where(~is_busiest), unusual)
-    tables = [_tally(every_pair(part)) for part in (*others, *scattered)]
-    if pools is not None:
-        hot = busiest | _popular_partners(from_long_lists)
-        tables = [pools.add_strength(pairs, hot) for pairs in tables]
-    return [_tally(expand_ordinary(ordinary)), *tables]
+        marked = gathered.join(crowded, "member", "left")
+        gathered = marked.where("load IS NULL")
+        heavy.append(marked.where("load IS NOT NULL"))
+    # Taking members one after another keeps the hash table and the later sort in cache.
+    ordinary = expand_ordinary(gathered.sortWithinPartitions("member"))
+    return [_tally(pairs) for pairs in (ordinary, *map(every_pair, heavy))]
 
 
-def _from_short_lists(lists: Lists) -> list[DataFrame]:
-    positions = lists.short.selectExpr("*", "posexplode(members) AS (position, member)")
-    parts = [handouts(positions, _ALL_BUT_ITSELF, "weight")]
-    if lists.barred is not None:
-        parts.append(handouts(lists.barred, "partners", "NULL"))
-    return parts
-
-
-def _crowded_members(rows: DataFrame, max_load: int | None) -> DataFrame | None:
-    """`member` and `load` for those who are handed too many partners; None if nobody is."""
+def _heavy_members(rows: DataFrame, max_load: int | None) -> tuple[HotKeys, DataFrame | None]:
+    """Those who are handed too many partners: the busiest, and `member` and `load` of any more."""
     limit = PARTNERS_PER_TASK.get(rows.sparkSession)
     if max_load is not None and max_load <= limit:
-        return None
+        return HotKeys(), None
     loads = rows.groupBy("member").agg(F.expr("sum(size(partners)) AS load"))
-    crowded, found = measure(loads.where(f"load > {limit}"), n=F.count("*"))
-    return crowded if found["n"] else None
-
-
-def _gather(rows: DataFrame, unusual: list[DataFrame]) -> list[DataFrame]:
-    """Shuffle the handouts by member, and split off those of the members in `unusual`, if any."""
-    # Spark infers the null check for only one part below; stated here, both share a shuffle.
-    gathered = spread(rows.where("member IS NOT NULL"), "member")
-    if not unusual:
-        # Taking members one after another keeps the hash table and the later sort in cache.
-        return [gathered.sortWithinPartitions("member")]
-    members = union_all(table.select("member") for table in unusual).distinct().hint("merge")
-    marked = gathered.join(members.withColumn("unusual", F.lit(True)), "member", "left")
-    return [marked.where("unusual IS NULL"), marked.where("unusual")]
-
-
-def _popular_partners(parts: list[DataFrame]) -> HotKeys:
-    """The partners that very many members are handed, such as the first of a large pool."""
-    if not parts:
-        return HotKeys()
-    return HotKeys.find(union_all(parts).selectExpr("explode(partners) AS partner"), ["partner"])
+    heavy, found = measure(loads.where(f"load > {limit}"), n=F.count("*"))
+    busiest = HotKeys.find(heavy, ["member"], "load", above=limit) if found["n"] else HotKeys()
+    return busiest, heavy if found["n"] > len(busiest.loads) else None
 
 
 def _tally(pairs: DataFrame) -> DataFrame:
+    pooled = "if(member = partner, 0, max(pooled))"
     return pairs.groupBy("member", "partner").agg(
-        F.expr("sum(weight) AS strength"),
-        F.expr("0 AS pooled"),
+        F.expr(f"sum(weight) + {pooled} AS strength"),
+        F.expr(f"{pooled} AS pooled"),
         F.expr("bool_or(weight IS NULL) AS barred"),
     )

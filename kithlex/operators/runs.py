@@ -13,6 +13,7 @@ from kithlex.operators.skew import HotKeys
 from kithlex.operators.words.profiles import line_totals
 from kithlex.storage.scratch import materialize
 
+# The engines that are compared, as the run log spells them.
 ENGINES = ("hadoop", "linux", "spark")
 
 # Each engine whose time is set against another's, with that baseline.

@@ -48,6 +48,7 @@ PARSED = {
     "0000000000000000000000007\t-9223372036854775808": (7, [-(2**63)]),
 }
 
+# Broken lines, made up for the test.
 REJECTED = {
     None: "null_line",
     "": "blank",

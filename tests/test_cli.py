@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line. Its input files, the broken ones too, are made up for the tests."""
 
 import json
 

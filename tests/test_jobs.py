@@ -1,4 +1,4 @@
-"""Jobs from files to files, and the command line."""
+"""Jobs from files to files. The broken lines and mixed charsets are made up for the tests."""
 
 from dataclasses import replace
 

@@ -1,7 +1,6 @@
 """The properties that let jobs grow: balanced groups, lean plans and no pairs through hubs."""
 
 import random
-import re
 import statistics
 from itertools import accumulate
 
@@ -15,6 +14,7 @@ from kithlex.operators.friends.results import as_lists
 from kithlex.operators.ranking import medians, running_totals, sorted_slices, top_k
 from kithlex.operators.skew import HotKeys, balanced_join
 from kithlex.plans.catalog import QUERIES
+from kithlex.settings import SHORT_LIST_SIZE
 from tests.support import assert_same_rows, configured, frame, rows_of
 
 ROWS = "key STRING, id BIGINT, value DOUBLE"
@@ -111,19 +111,14 @@ def test_top_k_is_cut_before_the_shuffle(spark, skewed, capsys):
     assert "row_number(), 10, Partial" in plan
 
 
-def test_pairs_of_friends_never_cross_the_network(spark, data_dir, capsys):
-    plan = plan_of(QUERIES["friend_top_k"](spark, data_dir), capsys)
+@pytest.mark.parametrize("short_list_size", ["3000", "50"], ids=["without hubs", "with hubs"])
+def test_pairs_of_friends_never_cross_the_network(spark, data_dir, capsys, short_list_size):
+    with configured(spark, {SHORT_LIST_SIZE.key: short_list_size}):
+        plan = plan_of(QUERIES["friend_top_k"](spark, data_dir), capsys)
     assert plan.count(") Exchange") == 1
     assert "hashpartitioning(member" in plan
 
 
-def test_friends_of_hubs_share_the_shuffle_of_the_others(spark, data_dir, tiny_limits, capsys):
-    ranked = QUERIES["friend_top_k"](spark, data_dir)
-    ranked.collect()
-    ranked.explain()
-    assert re.search(r"ReusedExchange \[member#\w+, partners#", capsys.readouterr().out)
-
-
 @pytest.mark.parametrize(
     ("name", "scanned"),
     [
