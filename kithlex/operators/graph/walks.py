@@ -89,10 +89,10 @@ def by_random_walk(
     walkers = network.degrees.join(chosen_users(network.spark, users), "user_id")
     scores = _pushed_scores(network, walkers, tolerance)
     # A hub's walk is spread too thinly to be pushed on. Any lower bound on a score is within
-    # the tolerance then, and two exact steps give one that still ranks the candidates.
+    # the tolerance then, and two steps give one that still ranks the candidates.
     many_friends = 1 / (_TYPICAL_FRIENDS * tolerance)
     if network.max_degree > many_friends:
-        lower_bounds = _two_step_scores(network, walkers.where(f"n_friends > {many_friends}"))
+        lower_bounds = _two_step_scores(network, walkers, many_friends)
         scores = scores.unionByName(lower_bounds).groupBy("walker", "user_id").max("score")
     strangers = (
         scores.toDF("user_id", "friend_id", "score")
@@ -103,12 +103,17 @@ def by_random_walk(
     return best.selectExpr("user_id", "rec_rank", "friend_id AS candidate_id", "score")
 
 
-def _two_step_scores(network: Network, walkers: DataFrame) -> DataFrame:
-    """The share of time that each walk spends at a user exactly two steps after a restart."""
-    walks = walkers.selectExpr("user_id AS walker", "user_id", f"{RESTART}D AS score")
-    for _ in range(2):
+def _two_step_scores(network: Network, walkers: DataFrame, many_friends: float) -> DataFrame:
+    """The share of time that a hub's walk spends at each user two steps after a restart.
+
+    A lower bound need not include the paths through other hubs, which add next to nothing.
+    """
+    is_hub = F.col("n_friends") > many_friends
+    hubs = walkers.where(is_hub)
+    walks = hubs.selectExpr("user_id AS walker", "user_id", f"{RESTART}D AS score")
+    for senders in (hubs, network.degrees.where(~is_hub)):
         walks = (
-            network.arcs_of(walks.join(network.degrees, "user_id"))
+            network.arcs_of(walks.join(senders, "user_id"))
             .groupBy("walker", F.col("friend_id").alias("user_id"))
             .agg(F.expr(f"sum({DAMPING}D * score / n_friends) AS score"))
         )
