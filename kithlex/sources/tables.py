@@ -48,13 +48,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `load`, for tables whose rows are costly to process.
-
-    A table too small to be split among all cores is dealt out to them; a large one is not
-    shuffled.
-    """
-    rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if files.size(spark, table_path(data_dir, name)) < cores * _MIN_SPLIT_BYTES:
+    """Like `load`, for tables whose rows are costly to process."""
+    return spread_if_small(load(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows whose files are too small to be split among all cores; shuffle no others."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if files.size(rows.sparkSession, path) < cores * _MIN_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows

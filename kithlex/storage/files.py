@@ -18,12 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system's scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether the path is the folder itself or anything under it."""
-    inner, outer = (
-        file_system.makeQualified(location).toString().rstrip("/") + "/"
-        for file_system, location in (_resolve(spark, path), _resolve(spark, folder))
-    )
+    inner, outer = (qualified(spark, each).rstrip("/") + "/" for each in (path, folder))
     return inner.startswith(outer)
 
 
@@ -40,30 +43,42 @@ def size(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Publish a small JSON file that appears whole or not at all; never replaces one."""
-    folder, name = path.rsplit("/", 1)
-    file_system, draft = _resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
-    require_new(spark, path)
-    if not file_system.rename(draft, _resolve(spark, path)[1]):
-        raise OSError(f"could not publish {path}")
 
 
-def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a file made by `write_record`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Publish a small JSON file that appears whole or not at all; never replaces one."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(record).encode())
+    require_new(spark, path)
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a file made by `write_record`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def newest_record(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The folder's last `.json` record in name order, or an empty one if it has none."""
     file_system, pattern = _resolve(spark, f"{folder}/*.json")

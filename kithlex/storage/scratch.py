@@ -10,6 +10,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,14 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithlex-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> files.OwnFolder:
-    """A folder that does not exist yet and lasts until the application or its scope ends."""
-    if scope := _scope.get():
-        return files.OwnFolder(spark, scope, label)
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
     with _lock:
         parent = shared_folder(spark).rstrip("/")
         owner = (spark.sparkContext.applicationId, parent)
@@ -50,7 +48,12 @@ def scratch_folder(spark: SparkSession, label: str) -> files.OwnFolder:
             folder = files.OwnFolder(spark, parent, "kithlex")
             folder.create_until_exit()
             _application_folders[owner] = folder.path
-        return files.OwnFolder(spark, _application_folders[owner], label)
+        return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> files.OwnFolder:
+    """A folder that does not exist yet and lasts until the application or its scope ends."""
+    return files.OwnFolder(spark, _scope.get() or application_folder(spark), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -77,7 +80,7 @@ def _write(rows: DataFrame, path: str, **metrics: Column) -> Measured:
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table, observation.get if metrics else {}
 
