@@ -6,7 +6,19 @@ Where an operator's output is as large as its input, the query returns digests o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlex.llm import bpe, documents, html, language_id, packing, sharding, word_tokens
+from kithlex.llm import (
+    bpe,
+    documents,
+    html,
+    language_id,
+    lm,
+    packing,
+    repeats,
+    search,
+    sharding,
+    similarity,
+    word_tokens,
+)
 from kithlex.llm.word_cache import ID_TYPE
 from kithlex.sources.tables import spread_if_small, table_path
 
@@ -14,6 +26,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
+N_NEIGHBOURS = 20
 N_SHARDS = 24
 
 
@@ -27,8 +40,39 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a bigram model from which a tenth is held out."""
+    docs = load(spark, data_dir, "documents")
+    held_out = _fold(10).eqNullSafe(0)
+    scores = lm.score(docs, lm.fit(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    return repeats.remove_repeats(load(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return similarity.near_duplicates(load(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest integer inner product."""
+    embeddings = load(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", search.quantise(F.col("embedding")).alias("embedding"))
+    return search.top_k(vectors.where("vec_id % 20 = 0"), vectors, N_NEIGHBOURS)
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences; each piece is given with a checksum of its ids."""
+    """Pack documents into sequences; each piece has its ids and their checksum."""
     ids = word_tokens.encode(documents.text(), WORD_TOKENIZER)
     return packing.pack(docs, ids, SEQUENCE_LENGTH, END_OF_DOCUMENT).select(
         "doc_id",
@@ -38,12 +82,13 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_for_training(load(spark, data_dir, "documents"))
+    return pack_for_training(load(spark, data_dir, "documents")).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
