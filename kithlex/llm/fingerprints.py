@@ -1,6 +1,6 @@
 """Document fingerprints by context-triggered piecewise hashing (Kornblum, 2006).
 
-A text is cut wherever a rolling hash of seven bytes hits a trigger, which happens about once in
+A text is cut wherever a rolling hash of a few bytes hits a trigger, which happens about once in
 each block of bytes. Every piece adds one character to a signature. An edit changes only the
 characters of the pieces that it touches, so the edit distance of two signatures tells how much
 of their texts is shared.
@@ -20,6 +20,11 @@ from kithlex.llm.tasks import column_function
 WINDOW = 7
 MIN_BLOCK = 3
 
+# A text with a small vocabulary has too few different short windows to hit a rare trigger. From
+# this block size on, the hash therefore rolls over several words.
+WIDE_BLOCK = 192
+WIDE_WINDOW = 28
+
 # The block size is doubled until the text has at most this many blocks.
 MAX_BLOCKS = 64
 
@@ -66,10 +71,13 @@ def _fingerprints(column: pa.Array) -> pa.Array:
     texts = Ragged.from_arrow(column)
     sizes = _BLOCK_SIZES[np.searchsorted(_BLOCK_SIZES * MAX_BLOCKS, texts.lengths)]
     # Padding keeps a text's last windows out of the next text.
-    padded = np.insert(texts.values, np.repeat(texts.offsets[1:], WINDOW - 1), 0)
-    inside = Ragged.from_lengths(padded, texts.lengths + WINDOW - 1).fits(WINDOW)
-    hashes = Ragged(window_hashes(padded, WINDOW)[inside], texts.offsets)
-    parts = pa.array(sizes), _signatures(hashes, sizes), _signatures(hashes, 2 * sizes)
+    padded = np.insert(texts.values, np.repeat(texts.offsets[1:], WIDE_WINDOW - 1), 0)
+    inside = Ragged.from_lengths(padded, texts.lengths + WIDE_WINDOW - 1).fits(WIDE_WINDOW)
+    narrow, wide = (window_hashes(padded, width)[inside] for width in (WINDOW, WIDE_WINDOW))
+    parts = [pa.array(sizes)]
+    for block_sizes in (sizes, 2 * sizes):
+        hashes = np.where(np.repeat(block_sizes >= WIDE_BLOCK, texts.lengths), wide, narrow)
+        parts.append(_signatures(Ragged(hashes, texts.offsets), block_sizes))
     return pc.binary_join_element_wise(*(part.cast(pa.string()) for part in parts), ":")
 
 

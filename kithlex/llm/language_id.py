@@ -73,8 +73,8 @@ class LanguageFilter:
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         lettered = lettered.to_numpy(zero_copy_only=False)
         if self.languages:
-            shares = self.shares(texts)[lettered]
-            best[lettered], scores[lettered] = shares.argmax(axis=1), shares.max(axis=1).clip(0, 1)
+            shares = self.shares(texts)[lettered].clip(0, 1)
+            best[lettered], scores[lettered] = shares.argmax(axis=1), shares.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
