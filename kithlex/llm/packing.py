@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.llm import documents
-from kithlex.llm.arrays import Ragged, places_in
 from kithlex.llm.tasks import map_tasks
 from kithlex.llm.word_cache import ID_TYPE
 from kithlex.operators.skew import spread
@@ -43,9 +42,8 @@ def pack(
     ending = b"" if end_id is None else np.array(end_id, ID_TYPE).tobytes()
     ids = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(ending))
     tokenized = docs.select(documents.doc_id(), ids.alias("ids"))
-    pieces = map_tasks(tokenized, partial(_cut, window=window), _PIECES).withColumn(
-        "pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))
-    )
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))
+    pieces = _cut(tokenized, window).withColumn("pool", pool)
     ordered = spread(pieces, "pool").sortWithinPartitions(
         "pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids"
     )
@@ -111,22 +109,21 @@ class OpenWindows:
             node //= 2
 
 
-def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = Ragged.from_arrow(batch["ids"], ID_TYPE)
-        n_pieces = -(-ids.lengths // window)
-        owners = np.repeat(np.arange(len(ids)), n_pieces)
-        starts = places_in(n_pieces) * window
-        lengths = np.minimum(ids.lengths[owners] - starts, window)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "doc_tokens": ids.lengths[owners],
-                "start": starts,
-                "length": lengths,
-                "ids": Ragged.from_lengths(ids.values, lengths).to_arrow(),
-            }
+def _cut(tokenized: DataFrame, window: int) -> DataFrame:
+    size = ID_TYPE.itemsize
+    # An inner explode or a filter on the ids alone would make Spark tokenize twice.
+    return (
+        tokenized.selectExpr("*", f"length(ids) DIV {size} AS doc_tokens")
+        .selectExpr("*", f"explode_outer(sequence(0L, doc_tokens, {window})) AS start")
+        .selectExpr(
+            "doc_id",
+            "doc_tokens",
+            "start",
+            f"least(doc_tokens - start, {window}) AS length",
+            f"substring(ids, int(start * {size} + 1), {window * size}) AS ids",
         )
+        .where("length > 0")
+    )
 
 
 def _place(
