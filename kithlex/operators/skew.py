@@ -26,10 +26,20 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], load: str = "1", above: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load: str = "1",
+        above: int | None = None,
+        at_most: int | None = None,
     ) -> "HotKeys":
-        """The keys for which the SQL expression `load` sums to more than `above`."""
+        """The keys for which the SQL expression `load` sums to more than `above`.
+
+        `at_most`, a known bound on any key's load, can spare the search.
+        """
         limit = HOT_KEY_ROWS.get(rows.sparkSession) if above is None else above
+        if at_most is not None and at_most <= limit:
+            return cls()
         heaviest = (
             rows.groupBy(F.xxhash64(*keys).alias("hash"))
             .agg(F.expr(f"sum({load}) AS load"))

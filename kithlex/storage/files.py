@@ -24,6 +24,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The `qualified` path with URL escapes."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its missing parents."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether the path is the folder itself or anything under it."""
     inner, outer = (qualified(spark, each).rstrip("/") + "/" for each in (path, folder))

@@ -7,7 +7,7 @@ in one new subfolder, which is removed when the application ends.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -95,6 +95,13 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     return _write(rows, scratch_path(rows.sparkSession, "table"), **metrics)
 
 
+def measure_result(spark: SparkSession, work: Callable[[], DataFrame], **metrics: Column) -> Measured:
+    """`measure` what `work` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(work(), path, **metrics)
+
+
 class LoopState:
     """Successive states of an iteration, of which only the newest stays on disk."""
 
