@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithlex.executors import supply_library
 from kithlex.llm.arrays import GOLDEN, mix
-from kithlex.llm.tasks import supply_library
 from kithlex.settings import task_count
 
 

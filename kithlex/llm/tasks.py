@@ -1,10 +1,6 @@
 """Running Arrow functions in Spark tasks, on batches of a bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,35 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithlex.executors import supply_library
 from kithlex.llm.arrays import offsets_of
 from kithlex.operators.skew import spread
-from kithlex.storage import files, scratch
+from kithlex.storage import scratch
 
 # Arrays of eight bytes for each byte of such a slice still fit a processor's cache.
 SLICE_BYTES = 1 << 18
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied_applications: set[str] = set()
-_lock = threading.Lock()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Let executors import this package, unless it already came to them as an archive."""
-    package = Path(__file__).resolve().parents[1]
-    with _lock:
-        application = spark.sparkContext.applicationId
-        if application in _supplied_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch.application_folder(spark)}/{package.name}-tasks.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
-        _supplied_applications.add(application)
-
 
 def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column of texts or bytes into ranges of at most `limit` bytes, or of one longer row."""
@@ -96,10 +73,16 @@ def column_function(
 
 def settle(rows: DataFrame, **metrics: Column) -> scratch.Measured:
     """Store rows like `scratch.measure`, then free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    return settle_result(rows.sparkSession, lambda: rows, **metrics)
+
+
+def settle_result(
+    spark: SparkSession, work: Callable[[], DataFrame], **metrics: Column
+) -> scratch.Measured:
+    """`settle` what `work` returns, and also free the scratch tables that it made."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return scratch.measure(rows, **metrics)
+        return scratch.measure_result(spark, work, **metrics)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
