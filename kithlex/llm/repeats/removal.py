@@ -9,7 +9,7 @@ from kithlex.llm.repeats.merging import WINDOWS_PER_RANGE, merge_runs
 from kithlex.llm.repeats.shards import search_shards
 from kithlex.llm.repeats.sieve import PIECE_WINDOWS, suspect_regions
 from kithlex.llm.repeats.suffix_array import MAX_LENGTH
-from kithlex.llm.tasks import settle
+from kithlex.llm.tasks import settle, settle_result
 from kithlex.settings import task_count
 
 
@@ -21,11 +21,7 @@ def repeated_spans(docs: DataFrame, width: int = 200, shard_bytes: int = 1 << 19
     """
     if width < 1 or max(shard_bytes, PIECE_WINDOWS + width) > MAX_LENGTH:
         raise ValueError(f"width must be positive, and a shard at most {MAX_LENGTH} bytes")
-    regions, n_windows = suspect_regions(docs, width)
-    n_ranges = max(n_windows // WINDOWS_PER_RANGE + 1, task_count(docs.sparkSession))
-    findings, _ = settle(search_shards(regions, width, shard_bytes, n_ranges))
-    between = merge_runs(findings.select("range", "windows").dropna(), width)
-    return _maximal(between.union(findings.select(between.columns).dropna().distinct()))
+    return settle_result(docs.sparkSession, lambda: _maximal(_spans(docs, width, shard_bytes)))[0]
 
 
 def remove_repeats(docs: DataFrame, width: int = 200, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -63,6 +59,14 @@ def strip_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     )
 
 
+def _spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    regions, n_windows = suspect_regions(docs, width)
+    n_ranges = max(n_windows // WINDOWS_PER_RANGE + 1, task_count(docs.sparkSession))
+    findings, _ = settle(search_shards(regions, width, shard_bytes, n_ranges))
+    between = merge_runs(findings.select("range", "windows").dropna(), width)
+    return between.union(findings.select(between.columns).dropna())
+
+
 def _maximal(spans: DataFrame) -> DataFrame:
     """Unite the spans that overlap or touch. A row has at most two for each of its bytes."""
     in_order = Window.partitionBy(ROW_KEY).orderBy("start")

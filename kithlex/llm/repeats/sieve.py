@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm import documents
 from kithlex.llm.arrays import Ragged, changes, fold_windows, runs, spans, window_hashes
-from kithlex.llm.tasks import SLICE_BYTES, map_tasks, rebatch, settle
+from kithlex.llm.tasks import SLICE_BYTES, map_tasks, rebatch, settle, settle_result
 from kithlex.operators.skew import HotKeys
 
 # Texts are handled in overlapping pieces of this many windows, however long they are.
@@ -36,21 +36,27 @@ def suspect_regions(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
     `lead` anchor, which its copies are likely to share, with that anchor's `total`.
     """
     pieces = _pieces(docs, width)
+    suspects, found = settle_result(
+        docs.sparkSession, lambda: _suspects(pieces, width), n_windows=F.sum("n_windows")
+    )
+    regions = map_tasks(pieces.join(suspects, _PIECE_KEY), partial(_cut, width=width), _REGIONS)
+    return regions, found["n_windows"] or 0
+
+
+def _suspects(pieces: DataFrame, width: int) -> DataFrame:
+    """Each piece's `stretches` whose anchors repeat, in order, and their `n_windows`."""
     stretches, _ = settle(map_tasks(pieces, partial(_stretches, width=width), _STRETCHES))
     totals = stretches.groupBy("anchor").agg(F.sum("weight").alias("total"))
     repeated, _ = settle(totals.where("total > 1"))
-    suspects, found = settle(
+    return (
         HotKeys.find(repeated, ["anchor"], load="total")
         .join(stretches, repeated, ["anchor"])
         .groupBy(_PIECE_KEY)
         .agg(
             F.sort_array(F.collect_set(F.struct("first", *STRETCH.names))).alias("stretches"),
             F.sum("n_windows").alias("n_windows"),
-        ),
-        n_windows=F.sum("n_windows"),
+        )
     )
-    regions = map_tasks(pieces.join(suspects, _PIECE_KEY), partial(_cut, width=width), _REGIONS)
-    return regions, found["n_windows"] or 0
 
 
 def _pieces(docs: DataFrame, width: int) -> DataFrame:
@@ -99,7 +105,9 @@ def _cut(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         apart = firsts != np.roll(firsts + stretches["n_windows"], 1)
         heads, counts = runs(changes(owners) | apart)
         by_region = Ragged.from_lengths(np.asarray(stretches), counts)
-        leads = stretches[np.lexsort((stretches["anchor"], by_region.owners()))[heads]]
+        # A piece that is mostly suspect is a near copy, and its regions should stay together.
+        is_copy = 2 * batch["n_windows"].to_numpy() > pieces.lengths
+        leads = _least_anchors(stretches, changes(owners) | (apart & ~is_copy[owners]))[heads]
         owners, firsts = owners[heads], firsts[heads]
         sizes = by_region.sums(stretches["n_windows"]) + width - 1
         content = pieces.values[spans(pieces.offsets[owners] + firsts, sizes)]
@@ -113,3 +121,9 @@ def _cut(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
                 "total": leads["total"],
             }
         )
+
+
+def _least_anchors(stretches: np.ndarray, group_starts: np.ndarray) -> np.ndarray:
+    """For each stretch, the one of its group with the least anchor."""
+    groups = np.cumsum(group_starts) - 1
+    return stretches[np.lexsort((stretches["anchor"], groups))[group_starts][groups]]
