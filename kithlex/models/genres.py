@@ -11,14 +11,16 @@ from kithlex.storage.scratch import materialize, measure
 # The count that every word is assumed to have in every genre before any text is seen.
 SMOOTHING = 0.25
 
-# A word must occur in this many files to be evidence.
+# By default, a word must occur in this many files to be evidence.
 MIN_DATASETS = 3
 
 # The totals of all genres travel with each file, so their number is checked.
 MAX_GENRES = 10_000
 
 
-def predict_genres(lines: DataFrame, labels: DataFrame) -> DataFrame:
+def predict_genres(
+    lines: DataFrame, labels: DataFrame, min_datasets: int = MIN_DATASETS
+) -> DataFrame:
     """`dataset`, its `genre` if labelled, and `predicted_genre`, for each dataset of `lines`.
 
     The model is multinomial naive Bayes. It consists of sums, so a labelled file's own part
@@ -30,7 +32,7 @@ def predict_genres(lines: DataFrame, labels: DataFrame) -> DataFrame:
     datasets = materialize(datasets.select("dataset", "genre"))
     counts = materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"]))
     vocabulary, found = measure(
-        counts.groupBy("word").count().where(f"count >= {MIN_DATASETS}"), size=F.count("*")
+        counts.groupBy("word").count().where(f"count >= {min_datasets}"), size=F.count("*")
     )
     common = HotKeys.find(vocabulary, ["word"], load="count")
     evidence = common.join(counts, vocabulary, ["word"], "left_semi")

@@ -3,106 +3,106 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithlex.functions.tokens import Tokenizer
-from kithlex.operators.skew import spread
+from kithlex.operators.ranking import top_k
+from kithlex.operators.skew import HotKeys, balanced_join, spread
 from kithlex.operators.words.counts import word_counts
 from kithlex.storage.scratch import materialize, measure, scratch_path
 
 TOPICS = 8
 LEADING_WORDS = 10
 
-# The model knows this many words, the most widespread of those that are not in most files.
-VOCABULARY_SIZE = 2_000
+# A word that is in one file only, or in more than this share of them, tells no topics apart.
 MAX_DATASET_SHARE = 0.5
 
-# Training takes this many steps. Each reads a random batch of files, of at least this share
-# and this number, so that all steps together pass over the corpus more than once.
-TRAINING_STEPS = 25
-MIN_BATCH_SHARE = 0.05
-MIN_BATCH_FILES = 500
+# Words are hashed to as many features as there are words. Beyond this many they share features,
+# which bounds the model's size without leaving any word out.
+MAX_FEATURES = 1 << 20
+
+# Each step of training works on as many files as the corpus has.
+TRAINING_STEPS = 20
 
 
 def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> DataFrame:
     """`dataset`, `topic_id` from 1, `topic_share` and the topic's `leading_words`.
 
     Topics come from latent Dirichlet allocation. Every dataset has a row for every topic, and
-    its shares sum to 1. They are all equal for a dataset that has none of the model's words.
+    its shares sum to 1. They are all equal for a dataset without a telling word.
     """
     datasets, found = measure(lines.select("dataset").distinct(), n=F.count("*"))
-    n_datasets = found["n"]
-    counts = materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"]))
-    vocabulary, size = _vocabulary(counts, n_datasets)
+    counts, n_words = _telling_counts(lines, found["n"])
     even = f"array_repeat({1 / n_topics}D, {n_topics})"
-    if not size:
+    if not n_words:
         mixes = datasets.selectExpr("dataset", f"posexplode({even}) AS (topic, topic_share)")
         return _report(mixes.withColumn("leading_words", F.lit("")))
 
-    documents = _documents(counts, vocabulary, size)
+    documents = _documents(counts, min(max(n_words, 1024), MAX_FEATURES))
     model = LDA(
         k=n_topics,
         seed=seed,
         maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(MIN_BATCH_SHARE, MIN_BATCH_FILES / n_datasets)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(documents)
-    shares = model.transform(documents).select(
-        "dataset", vector_to_array(F.col("topicDistribution")).alias("shares")
-    )
+    as_array = vector_to_array(F.col("topicDistribution")).alias("shares")
+    shares = materialize(model.transform(documents).select("dataset", as_array))
     mixes = datasets.join(shares, "dataset", "left").selectExpr(
         "dataset", f"posexplode(coalesce(shares, {even})) AS (topic, topic_share)"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    names = (
-        model.describeTopics(LEADING_WORDS)
-        .selectExpr("topic", "posexplode(termIndices) AS (position, term)")
-        .join(vocabulary, "term")
-        .groupBy("topic")
-        .agg(F.array_join(in_order, ",").alias("leading_words"))
-    )
     # There is one name for each topic.
-    return _report(mixes.join(F.broadcast(names), "topic"))
+    return _report(mixes.join(F.broadcast(_names(counts, shares, n_topics)), "topic"))
 
 
 def _report(mixes: DataFrame) -> DataFrame:
     return mixes.selectExpr("dataset", "topic + 1L AS topic_id", "topic_share", "leading_words")
 
 
-def _vocabulary(counts: DataFrame, n_datasets: int) -> tuple[DataFrame, int]:
-    """At most `VOCABULARY_SIZE` rows of `word` and its number `term`, and how many they are."""
-    order = [F.desc("count"), "word"]
-    words, found = measure(
-        counts.groupBy("word")
-        .count()
-        .where(F.col("count").between(2, MAX_DATASET_SHARE * n_datasets))
-        .orderBy(*order)
-        .limit(VOCABULARY_SIZE)
-        .select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("term")),
-        size=F.count("*"),
-    )
-    return words, found["size"]
+def _telling_counts(lines: DataFrame, n_datasets: int) -> tuple[DataFrame, int]:
+    """`dataset`, `word` and `n` for all words that can tell topics apart, and their number."""
+    counts = materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"]))
+    is_telling = F.col("count").between(2, MAX_DATASET_SHARE * n_datasets)
+    words, found = measure(counts.groupBy("word").count().where(is_telling), n=F.count("*"))
+    common = HotKeys.find(counts, ["word"])
+    return common.join(counts, words, ["word"], "left_semi"), found["n"]
 
 
-def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """`dataset` and `features`, the sparse vector of its counts.
+def _documents(counts: DataFrame, size: int) -> DataFrame:
+    """`dataset` and `features`, the sparse vector of its counts, which `size` bounds.
 
     The vectors are written in the form in which Spark stores them and read back as such, so
-    no row passes through Python. `VOCABULARY_SIZE` bounds each vector and the broadcast.
+    no row passes through Python.
     """
     spark = counts.sparkSession
     path = scratch_path(spark, "documents")
+    terms = counts.groupBy("dataset", F.expr(f"int(pmod(xxhash64(word), {size})) AS term"))
     vector = f"struct(0Y AS type, {size} AS size, terms.term AS indices, terms.n AS values)"
     (
-        spread(counts.join(F.broadcast(vocabulary), "word"), "dataset")
+        spread(terms.agg(F.expr("double(sum(n)) AS n")), "dataset")
         .groupBy("dataset")
-        .agg(F.expr("sort_array(collect_list(struct(term, double(n) AS n))) AS terms"))
+        .agg(F.expr("sort_array(collect_list(struct(term, n))) AS terms"))
         .selectExpr("dataset", f"{vector} AS features")
         .sortWithinPartitions("dataset")
         .write.parquet(path)
     )
     schema = StructType().add("dataset", "string").add("features", VectorUDT())
     return spark.read.schema(schema).parquet(path)
+
+
+def _names(counts: DataFrame, shares: DataFrame, n_topics: int) -> DataFrame:
+    """Each `topic` with its `leading_words`: those that its files use much, and others little."""
+    uses = ", ".join(f"sum(n * shares[{topic}])" for topic in range(n_topics))
+    words = (
+        balanced_join(counts, shares, ["dataset"])
+        .groupBy("word")
+        .agg(F.expr(f"array({uses}) AS uses"), F.sum("n").alias("total"))
+        .selectExpr("word", "total", "posexplode(uses) AS (topic, n)")
+    )
+    order = [F.expr("n * n / total").desc(), "word"]
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    leading = top_k(words, ["topic"], order, LEADING_WORDS, "position").groupBy("topic")
+    return materialize(leading.agg(F.array_join(in_order, ",").alias("leading_words")))
