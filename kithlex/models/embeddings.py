@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.functions.ids import both_ways
+from kithlex.models.neighbours import nearest_strangers
 from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.network import Network
-from kithlex.operators.ranking import running_totals, top_k
-from kithlex.operators.skew import balanced_join, spread, union_all
 from kithlex.storage.scratch import materialize
 
 # Stored vectors are short. Ranking all strangers by nearness takes more factors.
@@ -16,10 +14,6 @@ RANKING_DIMENSIONS = 64
 
 SMOOTHING_STEPS = 4
 
-# Vectors are only ever compared within groups of about this many users.
-GROUP_SIZE = 24
-
-_COSINE = "aggregate(zip_with(ours, theirs, (x, y) -> x * y), 0D, (total, term) -> total + term)"
 _UNIT_VECTOR = """aggregate(
     vector, 0D, (total, x) -> total + x * x, total -> transform(vector, x -> float(x / sqrt(total)))
 )"""
@@ -48,66 +42,8 @@ def embed(network: Network, dimensions: int = DIMENSIONS) -> DataFrame:
 
 
 def by_latent_factors(network: Network, k: int = LIST_LENGTH) -> DataFrame:
-    """`user_id`, `rec_rank`, `candidate_id` and `score`, the cosine, for near non-friends.
+    """`user_id`, `rec_rank`, `candidate_id` and `score`, the cosine, for the nearest non-friends.
 
-    Comparing all users is out of reach, so the search looks where near vectors are likely.
-    It first compares users in small groups: those with a friend in common, and those whose
-    vectors sort side by side. It then compares the finds of each user with each other, which
-    brings together people who are up to four friendships apart.
+    The search looks at the vectors alone, so it also finds users who share no friend.
     """
-    vectors = materialize(embed(network, RANKING_DIMENSIONS).drop("n_friends"))
-    groups = materialize(union_all([*_friend_groups(network), _sorted_groups(vectors)]))
-    found = materialize(_nearest_in_groups(network, vectors, groups, k))
-    groups = found.selectExpr("user_id AS group", "candidate_id AS user_id").unionByName(
-        vectors.selectExpr("user_id AS group", "user_id")
-    )
-    return _nearest_in_groups(network, vectors, groups, k)
-
-
-def _friend_groups(network: Network) -> list[DataFrame]:
-    """Each user's friends, dealt into several groups if they are many."""
-    few, many = network.split_arcs(GROUP_SIZE)
-    groups = [few.selectExpr("xxhash64(user_id) AS group", "friend_id AS user_id")]
-    if many is not None:
-        part = f"pmod(xxhash64(user_id, friend_id), ceil(n_friends / {GROUP_SIZE}))"
-        group = f"xxhash64(user_id, {part}) AS group"
-        groups.append(many.selectExpr(group, "friend_id AS user_id"))
-    return groups
-
-
-def _sorted_groups(vectors: DataFrame) -> DataFrame:
-    """Runs of users in two orders: by the signs of their factors, and arbitrarily.
-
-    The second makes sure that even a user in the middle of a large clique meets strangers.
-    """
-    signs = "aggregate(embedding, 0L, (bits, value) -> shiftleft(bits, 1) | int(value > 0))"
-    keyed = vectors.selectExpr(
-        "user_id", f"posexplode(array({signs}, xxhash64(user_id))) AS (ordering, key)"
-    )
-    return running_totals(keyed, ["ordering"], ["key", "user_id"], place="1").selectExpr(
-        f"xxhash64('run', ordering, (place - 1) div {GROUP_SIZE}) AS group", "user_id"
-    )
-
-
-def _nearest_in_groups(
-    network: Network, vectors: DataFrame, groups: DataFrame, k: int
-) -> DataFrame:
-    """Each user's `k` nearest non-friends among those who share a `group` with them."""
-    compared = (
-        spread(balanced_join(groups, vectors, ["user_id"]), "group")
-        .groupBy("group")
-        .agg(F.expr("collect_list(struct(user_id, embedding)) AS users"))
-        .selectExpr("users", "inline(users) AS (one, ours)")
-        .selectExpr("one", "ours", "inline(users) AS (other, theirs)")
-        .where("one < other")
-        .selectExpr("one", "other", f"{_COSINE} AS score")
-        .select(both_ways("one", "other", names=("user_id", "friend_id")), "score")
-    )
-    strangers = (
-        spread(compared.unionByName(network.arcs, allowMissingColumns=True), "user_id", "friend_id")
-        .groupBy("user_id", "friend_id")
-        .agg(F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS are_friends"))
-        .where("NOT are_friends")
-    )
-    best = top_k(strangers, ["user_id"], [F.desc("score"), "friend_id"], k, "rec_rank")
-    return best.selectExpr("user_id", "rec_rank", "friend_id AS candidate_id", "score")
+    return nearest_strangers(network, materialize(embed(network, RANKING_DIMENSIONS)), k)

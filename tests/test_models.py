@@ -10,9 +10,14 @@ from math import log
 import numpy as np
 import pytest
 
+from kithlex.models.embeddings import RANKING_DIMENSIONS, embed
 from kithlex.models.genres import predict_genres
+from kithlex.models.neighbours import nearest_strangers
 from kithlex.models.topics import dataset_topics
+from kithlex.operators.friends.network import Network
 from kithlex.plans import models
+from kithlex.sources.tables import load
+from kithlex.storage.scratch import materialize
 from tests import plain
 from tests.support import assert_same_rows, frame, rows_of, sample_data, table_rows, write_tables
 
@@ -75,6 +80,37 @@ def test_latent_recommendations_find_hidden_friendships(spark, tmp_path):
     assert any(not graph[user] & graph[other] for user in graph for other in lists[user])
 
 
+def share_of_true_nearest(offers, vectors, graph, k=10):
+    """How many offers are as near as the k-th nearest non-friend, out of all that are due."""
+    users, _, matrix = zip(*vectors)
+    index = {user: n for n, user in enumerate(users)}
+    cosines = np.array(matrix) @ np.array(matrix).T
+    for user, friends in graph.items():
+        cosines[index[user], [index[other] for other in (user, *friends)]] = -np.inf
+    leading = np.sort(cosines, axis=1)[:, -k:]
+    offered = np.array([(index[user], index[other]) for user, _, other, _ in offers]).T
+    assert [row[3] for row in offers] == pytest.approx(cosines[*offered].tolist())
+    return (cosines[*offered] >= leading[offered[0], 0] - 1e-9).sum() / np.isfinite(leading).sum()
+
+
+def test_latent_recommendations_are_the_nearest_in_the_model(spark):
+    data_dir = sample_data("sf0.01")
+    vectors = embed(Network.from_links(load(spark, data_dir, "friend_links")), RANKING_DIMENSIONS)
+    offers = rows_of(models.recommendations_latent(spark, data_dir))
+    graph = plain.graph_of(table_rows(data_dir, "friend_links"))
+    assert share_of_true_nearest(offers, rows_of(vectors), graph) >= 0.95
+
+
+def test_tiles_drop_no_pair_and_a_clique_looks_further(spark):
+    links = [*combinations(range(80), 2), *((n, n + 1) for n in range(100, 140))]
+    network = Network.from_links(frame(spark, "friend_links", links))
+    vectors = materialize(embed(network, 8))
+    offers = rows_of(nearest_strangers(network, vectors, 10, probes=99, tile_size=7))
+    assert share_of_true_nearest(offers, rows_of(vectors), plain.graph_of(links)) == 1
+    offers = rows_of(nearest_strangers(network, vectors, 10, probes=1))
+    assert list(Counter(row[0] for row in offers).values()) == [10] * network.n_users
+
+
 def test_run_times_beat_the_engine_median_and_ignore_later_times(spark, tmp_path):
     data_dir = sample_data("sf0.01")
     timings = table_rows(data_dir, "run_timings")
@@ -129,3 +165,18 @@ def test_topics_recover_separate_vocabularies(spark):
         share, leading = max(mixes[f"{number}.txt"])
         assert share > 0.9
         assert all(word.startswith(("sea", "farm")[number % 2]) for word in leading.split(","))
+
+
+def test_a_topic_of_only_the_less_widespread_words_is_found(spark):
+    draw = random.Random(3)
+    themes = ["common"] * 70 + ["rare"] * 50
+    texts = (draw.sample(range(3000), 1200 if theme == "common" else 400) for theme in themes)
+    rows = [
+        (f"{theme}{n}.txt", 1, " ".join(f"{theme}{word}" for word in text))
+        for n, (theme, text) in enumerate(zip(themes, texts))
+    ]
+    mixes = rows_of(dataset_topics(frame(spark, "book_lines", rows), n_topics=2))
+    main_topics = {dataset: leading for dataset, _, share, leading in mixes if share > 0.8}
+    assert len(main_topics) == len(rows)
+    for dataset, leading in main_topics.items():
+        assert [word[:4] for word in leading.split(",")] == [dataset[:4]] * 10
