@@ -31,6 +31,9 @@ PARTNERS_PER_TASK = Setting("spark.kithlex.partnersPerTask", 250_000)
 # How many of a member's longest lists are pooled. A member joins up to 2**n - 1 pools.
 POOLED_LISTS = Setting("spark.kithlex.pooledLists", 6)
 
+# A stored table is divided into buckets of at most about this size. A lookup reads whole buckets.
+BUCKET_BYTES = Setting("spark.kithlex.bucketBytes", 32 << 20)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""

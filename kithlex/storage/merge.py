@@ -26,7 +26,11 @@ def newer_rows(store: Store, table: Table, rows: DataFrame, order: Sequence[str]
 
 def replace_rows(store: Store, table: Table, rows: DataFrame, among: DataFrame) -> None:
     """Make `rows` the only stored rows that match `among`, writing just the differences."""
-    stored = store.read(table, among)
+    write_differences(store, table, store.read(table, among), rows)
+
+
+def write_differences(store: Store, table: Table, stored: DataFrame, rows: DataFrame) -> None:
+    """Write what it takes to turn the `stored` rows of a table into `rows`."""
     old = _as_struct(stored, table, "old")
     new = _as_struct(rows.select(stored.columns), table, "new")
     changed = old.join(new, list(table.key), "full").where("NOT old <=> new")

@@ -95,7 +95,9 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     return _write(rows, scratch_path(rows.sparkSession, "table"), **metrics)
 
 
-def measure_result(spark: SparkSession, work: Callable[[], DataFrame], **metrics: Column) -> Measured:
+def measure_result(
+    spark: SparkSession, work: Callable[[], DataFrame], **metrics: Column
+) -> Measured:
     """`measure` what `work` returns, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark, "table")
     with scratch_scope(spark):

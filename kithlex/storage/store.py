@@ -3,40 +3,65 @@
 A change writes only the rows that differ, into a new folder, and then publishes a manifest
 that lists each table's folders. Readers follow the newest manifest and take the newest row
 of each key. A job that stops halfway has published nothing, so it can simply run again.
-A store has one writer at a time and never deletes a file.
+A store has one writer at a time.
+
+The cost of a batch follows the batch: a large folder is divided into buckets by key, of which a
+lookup reads only its own, and small folders are merged with each other and not into large ones.
 """
 
-import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kithlex.settings import BUCKET_BYTES
 from kithlex.storage import files
 from kithlex.storage.scratch import scratch_scope
 
-# A table that has gathered more folders than this is rewritten into one.
-MAX_FOLDERS = 16
+# When a table has gathered more folders than this, its newest ones are merged.
+MAX_FOLDERS = 8
+
+MAX_BUCKETS = 1 << 16
+
+# A writer removes a folder of its own this many commits after merging it away.
+KEPT_VERSIONS = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and schema of a stored table. Without a key, rows can only be appended."""
+    """The name and schema of a stored table. Without a key, rows can only be appended.
+
+    Lookups give the first `n_lookup_columns` columns of the key, by default all.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    n_lookup_columns: int | None = None
+
+    def bucket(self, n_buckets: int) -> Column:
+        """The bucket of a row that has the lookup columns."""
+        types = StructType.fromDDL(self.schema)
+        lookup = (F.col(c).cast(types[c].dataType) for c in self.key[: self.n_lookup_columns])
+        return F.pmod(F.xxhash64(*lookup), F.lit(n_buckets))
+
+
+class _Folder(NamedTuple):
+    path: str
+    n_bytes: int
+    n_buckets: int
 
 
 @dataclass
 class _Manifest:
     version: int = 0
     batch_id: int = -1
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, list[_Folder]] = field(default_factory=dict)
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
 
 
@@ -47,7 +72,9 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest = _Manifest(**files.newest_record(spark, f"{self.root}/manifests"))
-        self._pending: dict[Table, str] | None = None
+        self._pending: dict[Table, _Folder] | None = None
+        self._written: dict[_Folder, files.OwnFolder] = {}
+        self._merged_away: deque[tuple[int, files.OwnFolder]] = deque()
 
     def reopened(self) -> "Store":
         """The same store with everything that another writer has committed since."""
@@ -58,7 +85,7 @@ class Store:
         if name not in self._manifest.tables:
             raise ValueError(f"{self.root} has no table {name}, only {list(self._manifest.tables)}")
         described = self._manifest.tables[name]
-        return Table(name, described["schema"], tuple(described["key"]))
+        return Table(**described | {"key": tuple(described["key"])})
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -69,18 +96,11 @@ class Store:
         return batch_id <= self._manifest.batch_id
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The committed rows, or those that match `among`, which has some of the key columns.
+        """The committed rows, or those that match `among`, which has the lookup columns.
 
-        The result stays as it is when the store changes later.
+        The result stays as it is for the next `KEPT_VERSIONS` commits at least.
         """
-        folders = self._manifest.folders.get(table.name, [])
-        rows = self._scan(table, folders)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
-        if table.key and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return self._live(rows)
+        return self._live(self._newest(table, self._folders(table), among))
 
     @contextmanager
     def change(self, batch_id: int | None = None) -> Iterator[None]:
@@ -95,12 +115,9 @@ class Store:
             written = self._pending
         finally:
             self._pending = None
-        before = self._manifest.folders
-        after = {table: [*before.get(table.name, []), new] for table, new in written.items()}
-        self._publish(after, batch_id)
-        for table, folders in after.items():
-            if len(folders) > MAX_FOLDERS:
-                self.compact(table)
+        self._publish({t: [*self._folders(t), new] for t, new in written.items()}, batch_id)
+        for table in written:
+            self._tidy(table)
 
     def write(self, table: Table, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Upsert the rows, but delete the keys of those that satisfy the SQL `delete_if`.
@@ -109,33 +126,84 @@ class Store:
         """
         if self._pending is None or table in self._pending:
             raise RuntimeError(f"write {table.name} once, inside a `with store.change()` block")
-        self._pending[table] = self._new_folder(table, rows, delete_if)
-        return self._live(self._scan(table, [self._pending[table]]))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder, after which reading it takes no shuffle."""
-        self._publish({table: [self._new_folder(table, self.read(table), "false")]})
-
-    def _new_folder(self, table: Table, rows: DataFrame, delete_if: str) -> str:
-        version = self._manifest.version + 1
-        folder = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
-        rows.select(
+        versioned = rows.select(
             *(F.col(item.name).cast(item.dataType) for item in StructType.fromDDL(table.schema)),
-            F.lit(version).cast("long").alias("_version"),
+            F.lit(self._manifest.version + 1).cast("long").alias("_version"),
             F.expr(delete_if).eqNullSafe(True).alias("_deleted"),
-        ).write.parquet(f"{self.root}/{folder}")
+        )
+        self._pending[table] = self._new_folder(table, versioned, n_buckets=1)
+        return self._live(self._scan(table, [self._pending[table]]))
+
+    def _folders(self, table: Table) -> list[_Folder]:
+        return [_Folder(*folder) for folder in self._manifest.folders.get(table.name, [])]
+
+    def _tidy(self, table: Table) -> None:
+        """Merge the newest folders from the first that the later ones rival in size."""
+        folders, bucket_bytes = self._folders(table), BUCKET_BYTES.get(self.spark)
+        sizes = [folder.n_bytes for folder in folders]
+        if len(folders) > MAX_FOLDERS:
+            rivalled = (n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :]))
+            first = min(next(rivalled, len(folders)), len(folders) - 2)
+        elif table.key and sizes[-1] > 2 * bucket_bytes:
+            first = len(folders) - 1
+        else:
+            return
+        rows = self._newest(table, folders[first:]).where("NOT _deleted" if first == 0 else "true")
+        n_buckets = min(1 << (sum(sizes[first:]) // bucket_bytes).bit_length(), MAX_BUCKETS)
+        merged = self._new_folder(table, rows.hint("rebalance"), n_buckets if table.key else 1)
+        self._publish({table: [*folders[:first], merged]})
+        own = (self._written.pop(folder) for folder in folders[first:] if folder in self._written)
+        self._merged_away.extend((self._manifest.version, folder) for folder in own)
+
+    def _new_folder(self, table: Table, rows: DataFrame, n_buckets: int) -> _Folder:
+        label = f"{self._manifest.version + 1:010d}"
+        own = files.OwnFolder(self.spark, f"{self.root}/{table.name}", label)
+        if n_buckets == 1:
+            rows.write.parquet(own.path)
+        else:
+            rows = rows.withColumn("bucket", table.bucket(n_buckets)).hint("rebalance", "bucket")
+            rows.write.partitionBy("bucket").parquet(own.path)
+            for bucket in range(n_buckets):
+                files.make_folder(self.spark, f"{own.path}/bucket={bucket}")
+        path = own.path.removeprefix(f"{self.root}/")
+        folder = _Folder(path, files.size(self.spark, own.path), n_buckets)
+        self._written[folder] = own
         return folder
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _newest(
+        self, table: Table, folders: list[_Folder], among: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's newest row. The oldest folder, which is the largest, is never sorted."""
+        if not table.key or len(folders) < 2:
+            return self._scan(table, folders, among)
+        oldest, later = (self._scan(table, part, among) for part in (folders[:1], folders[1:]))
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
+        changed = later.withColumn("_age", age).where("_age = 1").drop("_age")
+        return changed.unionByName(oldest.join(later, list(table.key), "left_anti"))
+
+    def _scan(
+        self, table: Table, folders: list[_Folder], among: DataFrame | None = None
+    ) -> DataFrame:
+        finest = max((folder.n_buckets for folder in folders), default=1)
+        wanted = range(finest)
+        if among is not None and finest > 1:
+            wanted = [row[0] for row in among.select(table.bucket(finest)).distinct().collect()]
+        paths = {
+            f"{self.root}/{path}" + (f"/bucket={bucket % n_buckets}" if n_buckets > 1 else "")
+            for path, _, n_buckets in folders
+            for bucket in wanted
+        }
         reader = self.spark.read.schema(f"{table.schema}, _version BIGINT, _deleted BOOLEAN")
-        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
-        return rows if folders else rows.limit(0)
+        rows = reader.parquet(*sorted(paths))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+        return rows if paths else rows.limit(0)
 
     @staticmethod
     def _live(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").drop("_version", "_deleted", "_age")
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
 
-    def _publish(self, folders: dict[Table, list[str]], batch_id: int | None = None) -> None:
+    def _publish(self, folders: dict[Table, list[_Folder]], batch_id: int | None = None) -> None:
         manifest = _Manifest(
             version=self._manifest.version + 1,
             batch_id=self._manifest.batch_id if batch_id is None else batch_id,
@@ -145,3 +213,5 @@ class Store:
         path = f"{self.root}/manifests/{manifest.version:010d}.json"
         files.write_record(self.spark, path, asdict(manifest))
         self._manifest = manifest
+        while self._merged_away and self._merged_away[0][0] + KEPT_VERSIONS <= manifest.version:
+            self._merged_away.popleft()[1].remove()

@@ -24,12 +24,14 @@ REQUESTS = Table(
     "requests",
     "event_id BIGINT, user_id BIGINT, friend_id BIGINT, event_ts TIMESTAMP, accepted_ts TIMESTAMP",
     key=(*_ASKER_AND_ASKED, "event_id"),
+    n_lookup_columns=2,
 )
 # Adds, with their ids swapped so that `user_id` is the one whose request they would accept.
 ACCEPTANCES = Table(
     "acceptances",
     "user_id BIGINT, friend_id BIGINT, event_ts TIMESTAMP",
     key=(*_ASKER_AND_ASKED, "event_ts"),
+    n_lookup_columns=2,
 )
 
 

@@ -20,6 +20,7 @@ DAILY_TOP_WORDS = Table(
     "daily_top_words",
     "load_date DATE, word_rank BIGINT, word STRING, n BIGINT",
     key=("load_date", "word_rank"),
+    n_lookup_columns=1,
 )
 
 

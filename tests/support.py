@@ -13,12 +13,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kithlex import settings
 from kithlex.sources.tables import SCHEMAS, table_path
-from kithlex.storage import files
+from kithlex.storage import files, scratch
 
 # Limits so low that small data takes every path that is meant for hubs and hot keys.
 TINY_LIMITS = {
@@ -26,11 +27,14 @@ TINY_LIMITS = {
     settings.SHORT_LIST_SIZE.key: "8",
     settings.PARTNERS_PER_TASK.key: "150",
     settings.POOLED_LISTS.key: "2",
+    settings.BUCKET_BYTES.key: "2000",
 }
 
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -63,6 +67,20 @@ def stop_before_commit() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def scratch_sizes() -> Iterator[list[int]]:
+    """Gather the number of rows of each scratch table that the `with` block writes."""
+    sizes, write = [], scratch._write
+
+    def counting_write(rows, path, **metrics):
+        table, found = write(rows, path, n_written=F.count("*"), **metrics)
+        sizes.append(found.pop("n_written"))
+        return table, found
+
+    with mock.patch.object(scratch, "_write", counting_write):
+        yield sizes
+
+
 def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -102,9 +120,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """All rows of a DataFrame as sorted tuples, with times in UTC."""
-    return in_order(_tuples(result.toArrow()))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """All rows of a result as sorted tuples, with times in UTC."""
+    return in_order(_tuples(result.toArrow() if isinstance(result, DataFrame) else result))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -124,13 +142,12 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Compare a result's column names, types and rows with a DuckDB query on the same tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         expected = pa.table(connection.sql(sql))
-    actual = result.toArrow()
     assert [(f.name, f.type.id) for f in actual.schema] == [
         (f.name, f.type.id) for f in expected.schema
     ], f"got {actual.schema}, expected {expected.schema}"

@@ -6,11 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from kithlex.settings import BUCKET_BYTES
 from kithlex.storage import store as store_module
 from kithlex.storage.merge import replace_rows
 from kithlex.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
 from kithlex.storage.store import Store, Table
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 
 PRICES = Table("prices", "item STRING, price BIGINT", key=("item",))
 NOTES = Table("notes", "note STRING")
@@ -88,6 +89,49 @@ def test_many_changes_are_compacted(spark, tmp_path, monkeypatch):
     assert rows_of(table) == [("a", 2)]
 
 
+@pytest.fixture
+def large_store(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with configured(spark, {BUCKET_BYTES.key: "100000"}):
+        with store.change():
+            store.write(PRICES, spark.range(200_000).selectExpr("id AS item", "hash(id) AS price"))
+        yield store
+
+
+def bytes_in(paths) -> int:
+    return sum(Path(urlparse(str(path)).path).stat().st_size for path in paths)
+
+
+def test_a_lookup_reads_only_its_own_bucket(spark, large_store):
+    put(large_store, ("7", 1))
+    found = large_store.read(PRICES, among=frame(spark, "item STRING", [("7",)]))
+    assert rows_of(found) == [("7", 1)]
+    assert len({Path(name).parent for name in found.inputFiles() if "bucket=" in name}) == 1
+    assert bytes_in(found.inputFiles()) < bytes_in(large_store.read(PRICES).inputFiles()) / 10
+    assert rows_of(large_store.read(PRICES, among=frame(spark, "item STRING", []))) == []
+
+
+def test_small_commits_neither_copy_the_table_nor_multiply_its_size(large_store, tmp_path):
+    loaded = set(large_store.read(PRICES).inputFiles())
+    for number in range(50):
+        put(large_store, (str(number % 30), None if number % 2 else number))
+    table = large_store.reopened().read(PRICES)
+    assert loaded < set(table.inputFiles())
+    assert bytes_in(tmp_path.rglob("*.parquet")) < 1.1 * bytes_in(loaded)
+    expected = {str(number % 30): number for number in range(0, 50, 2)}
+    assert dict(rows_of(table.where("int(item) < 30"))) == expected
+
+
+def test_a_writer_removes_no_folder_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
+    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 1)
+    put(Store(spark, str(tmp_path)), ("a", 1))
+    earlier, store = set(tmp_path.glob("prices/*")), Store(spark, str(tmp_path))
+    for price in range(3):
+        put(store, ("a", price))
+    assert earlier < set(tmp_path.glob("prices/*"))
+
+
 def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     put(store, ("same", 1), ("changed", 1), ("gone", 1), ("outside", 1))
