@@ -36,14 +36,15 @@ def usable_runs(timings: DataFrame, *extra: str) -> DataFrame:
 
     Works on streams too. Only the `extra` columns are kept beside these.
     """
-    return (
+    runs = (
         timings.where("dataset IS NOT NULL AND engine IS NOT NULL")
         .where("abs(elapsed_s) < double('Infinity')")
         .selectExpr(
             "run_id", *_GROUP, "elapsed_s", "coalesce(error_text, '') != '' AS failed", *extra
         )
-        .distinct()
     )
+    # A stream then remembers only the ids, and a batch job needs no sort.
+    return runs.dropDuplicates(["run_id"]) if runs.isStreaming else runs.distinct()
 
 
 def mean_times(timings: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kithlex.functions.times import micros, time_slot
 from kithlex.sources.tables import SCHEMAS
-from kithlex.storage.merge import replace_rows
+from kithlex.storage.merge import write_differences
+from kithlex.storage.scratch import materialize
 from kithlex.storage.store import Store, Table
 from kithlex.streaming.sink import apply_to
 
@@ -18,15 +19,12 @@ SESSION_GAP = timedelta(minutes=30)
 # An event that takes longer than this to arrive is late.
 ALLOWED_DELAY = timedelta(hours=1)
 
-# Events must be delivered in the order of `arrived_ts` to within this span. Their ids are
-# remembered for that long, which bounds the state that removes copies.
-DELIVERY_HORIZON = timedelta(days=7)
-
 SESSIONS = Table(
     "sessions",
     "user_id BIGINT, start_ts TIMESTAMP, last_ts TIMESTAMP,"
     " n_events BIGINT, n_requests BIGINT, n_dismissals BIGINT",
     key=("user_id", "start_ts"),
+    n_lookup_columns=1,
 )
 LATE_EVENTS = Table("late_events", SCHEMAS["friend_events"])
 
@@ -36,26 +34,35 @@ def keep_sessions(events: DataFrame, store: Store) -> DataStreamWriter:
 
     Lateness is judged by an event's own two times, so a wrong clock elsewhere or a batch
     boundary cannot change the result. A new event can extend a stored session at either end,
-    or join two of them.
+    or join two of them. There is no watermark: events and their copies may come in any order.
     """
     delay = F.unix_micros("arrived_ts") - F.unix_micros("event_ts")
     is_late = delay > micros(ALLOWED_DELAY)
 
     def update(batch: DataFrame) -> None:
         store.write(LATE_EVENTS, batch.where(is_late))
-        timely = batch.where(~is_late)
-        users = timely.select("user_id").distinct()
-        spans = _bursts(timely).unionByName(store.read(SESSIONS, among=users))
-        replace_rows(store, SESSIONS, _joined_up(spans), among=users)
-
-    usable = (
-        events.dropna(subset=["user_id", "event_ts"])
-        .withWatermark("arrived_ts", f"{DELIVERY_HORIZON.days} days")
-        .dropDuplicates(["event_id", "arrived_ts"])
-    )
+        bursts = materialize(_bursts(batch.where(~is_late)))
+        touched = materialize(_sessions_near(store, bursts))
+        write_differences(store, SESSIONS, touched, _joined_up(bursts.unionByName(touched)))
+
+    usable = events.dropna(subset=["user_id", "event_ts"]).dropDuplicates(["event_id"])
     return apply_to(usable, store, update)
 
 
+def _sessions_near(store: Store, bursts: DataFrame) -> DataFrame:
+    """The stored sessions within the gap of the period in which their user has new events."""
+    periods = bursts.groupBy("user_id").agg(
+        (F.unix_micros(F.min("start_ts")) - micros(SESSION_GAP)).alias("earliest"),
+        (F.unix_micros(F.max("last_ts")) + micros(SESSION_GAP)).alias("latest"),
+    )
+    return (
+        store.read(SESSIONS, among=bursts.select("user_id"))
+        .join(periods, "user_id")
+        .where("unix_micros(last_ts) >= earliest AND unix_micros(start_ts) <= latest")
+        .drop("earliest", "latest")
+    )
+
+
 def _bursts(events: DataFrame) -> DataFrame:
     """Sum up events within slots as wide as the gap, which no session boundary can cross.
 

@@ -1,17 +1,78 @@
 """What the streaming jobs hold between batches, and after a crash."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from kithlex.incremental.recommendations import RECOMMENDATIONS
+from kithlex.incremental.recommendations import RECOMMENDATIONS, load_recommendations
 from kithlex.sources.batches import in_batches
 from kithlex.sources.tables import load
 from kithlex.storage.store import Store
-from kithlex.streaming import recommendations, sessions, words
+from kithlex.streaming import acceptance, friend_counts, recommendations, runs, sessions, words
 from kithlex.streaming.replay import replay
 from tests.support import assert_same_rows, at, frame, rows_of, stop_before_commit, table_rows
 
+DAY = at(0).date()
+LINES = [("a.txt", 1, "x y", at(5)), ("a.txt", 2, "x", at(3)), ("a.txt", 3, "x z", None)]
+EVENTS = [
+    (1, 1, 2, "request", at(0), at(0)),
+    (2, 2, 1, "add", at(1), at(1)),
+    (3, 2, 3, "add", at(2), at(2)),
+]
+
+# Each job with its input table, three rows that arrive one by one, and what it must store.
+JOBS = {
+    words.keep_word_counts: (
+        "book_lines",
+        LINES,
+        words.RUNNING_COUNTS,
+        [("x", 3, at(3)), ("y", 1, at(5)), ("z", 1, None)],
+    ),
+    words.keep_daily_top_words: (
+        "book_lines",
+        [*LINES[:2], ("a.txt", 3, "x", at(9))],
+        words.DAILY_TOP_WORDS,
+        [(DAY, 1, "x", 3), (DAY, 2, "y", 1)],
+    ),
+    runs.keep_daily_run_times: (
+        "run_timings",
+        [(n, "a.txt", "spark", 1, at(0), 2.0 * n) for n in (1, 2, 3)],
+        runs.DAILY_RUN_TIMES,
+        [(DAY, "spark", 3, 0, 4.0, 6.0)],
+    ),
+    recommendations.keep_recommendations: (
+        "adjacency_lines",
+        [(1, "0\t1,3"), (2, "0\t1,4"), (3, "0\t1,2")],
+        RECOMMENDATIONS,
+        [(1, "2,3,4"), (2, "1"), (3, "1"), (4, "1")],
+    ),
+    recommendations.answer_lookups: (
+        "lookup_requests",
+        [(1, 1, at(0)), (2, 9, at(0)), (2, 9, at(0))],
+        recommendations.ANSWERS,
+        [(1, 1, at(0), "3"), (2, 9, at(0), "")],
+    ),
+    friend_counts.keep_friend_counts: (
+        "friend_events",
+        EVENTS,
+        friend_counts.FRIEND_COUNTS,
+        [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 1, True)],
+    ),
+    acceptance.keep_request_outcomes: (
+        "friend_events",
+        EVENTS,
+        acceptance.REQUESTS,
+        [(1, 1, 2, at(0), at(1))],
+    ),
+    sessions.keep_sessions: (
+        "friend_events",
+        EVENTS,
+        sessions.SESSIONS,
+        [(1, at(0), at(0), 1, 1, 0), (2, at(1), at(2), 2, 0, 0)],
+    ),
+}
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -29,17 +90,19 @@ def test_batches_hold_every_row_once(spark, data_dir):
     assert_same_rows(sum(batches, []), table_rows(data_dir, "lookup_requests"))
 
 
-def test_a_crash_on_either_side_of_the_commit_loses_and_doubles_nothing(store):
-    job = words.keep_word_counts
+@pytest.mark.parametrize("job", JOBS)
+def test_a_crash_on_either_side_of_the_commit_loses_and_doubles_nothing(spark, store, job):
+    table, (first, second, third), stored, expected = JOBS[job]
+    if job is recommendations.answer_lookups:
+        job = partial(job, served=Store(spark, f"{store.root}/served"))
+        load_recommendations(job.keywords["served"], frame(spark, "friend_links", [(1, 2), (2, 3)]))
     with stop_before_commit():
-        deliver(store, job, "book_lines", [("a.txt", 1, "x y", at(5))])
-    deliver(store, job, "book_lines", [("a.txt", 2, "x", at(3))])
+        deliver(store, job, table, [first])
+    deliver(store, job, table, [second])
     # Without its last commit record, the stream looks as if it died just after the store's.
     for record in Path(store.root, "checkpoint", "commits").glob("*1*"):
         record.unlink()
-    store = deliver(store, job, "book_lines", [("a.txt", 3, "x z", None)])
-    counts = rows_of(store.read(words.RUNNING_COUNTS))
-    assert counts == [("x", 3, at(3)), ("y", 1, at(5)), ("z", 1, None)]
+    assert rows_of(deliver(store, job, table, [third]).read(stored)) == expected
 
 
 def test_a_later_line_withdraws_a_recommendation(store):
@@ -59,3 +122,11 @@ def test_an_event_can_join_two_stored_sessions(store):
     store = deliver(store, sessions.keep_sessions, "friend_events", second)
     assert rows_of(store.read(sessions.SESSIONS)) == [(7, at(0), at(50), 3, 1, 1)]
     assert rows_of(store.read(sessions.LATE_EVENTS)) == [second[2]]
+
+
+def test_a_backfill_long_after_newer_events_is_not_lost(store):
+    newer, older = ((n, 7, 8, "request", at(n * 24 * 60), at(n * 24 * 60)) for n in (20, 1))
+    for batch in ([newer], [newer], [older, newer]):
+        store = deliver(store, sessions.keep_sessions, "friend_events", batch)
+    expected = [(7, event[4], event[4], 1, 1, 0) for event in (older, newer)]
+    assert rows_of(store.read(sessions.SESSIONS)) == expected
