@@ -30,6 +30,7 @@ def add_to(commands: Commands) -> None:
         counting.add_argument("--tokenizer", choices=_LINE_TOKENIZERS, default=Tokenizer.SPACE)
     commands.add("word-tsv", _word_tsv, "input", "output")
     commands.add("word-report", _word_report, "input", "output")
+    commands.add("count-folder", _count_folder, "input", "output")
 
     commands.add_printing("compare-engines", _compare_engines, "run_log")
     paths = ("texts", "downloads", "run_log", "adjacency", "output")
@@ -72,6 +73,11 @@ def _word_report(spark: SparkSession, args: Namespace) -> None:
     words.write_word_report(spark, args.input, args.output)
 
 
+def _count_folder(spark: SparkSession, args: Namespace) -> None:
+    """Count every file under a folder by the word rules of all three engines, into a new table."""
+    words.write_engine_counts(spark, args.input, args.output)
+
+
 def _compare_engines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set the engines' mean times in a Parquet run log side by side."""
     return compare_engines(read_table(spark, args.run_log, "run_timings"))

@@ -12,7 +12,8 @@ _LEADING_BYTE_ORDER_MARK = r"\A\xef\xbb\xbf"
 
 def decoded(data: Column) -> Column:
     """The bytes as UTF-8 if all of them are well formed, else as ISO-8859-1."""
-    return F.coalesce(F.try_validate_utf8(data.cast("string")), F.decode(data, LATIN_1))
+    fallback = F.decode(data.cast("binary"), LATIN_1)
+    return F.coalesce(F.try_validate_utf8(data.cast("string")), fallback)
 
 
 def charset_of(data: Column) -> Column:

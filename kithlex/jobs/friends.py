@@ -6,9 +6,9 @@ from kithlex.operators.friends import LIST_LENGTH, adjacency
 from kithlex.operators.friends.links import known_users
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.results import Users, as_text
-from kithlex.sources.adjacency import rejected_lines, require_valid, valid_lists, write_id_lists
+from kithlex.sources.adjacency import InvalidLineError, parse_lines, rejected_lines, write_id_lists
 from kithlex.sources.tables import write_table
-from kithlex.sources.text import read_lines
+from kithlex.sources.text import read_mixed_lines
 from kithlex.storage import files
 from kithlex.storage.scratch import materialize, scratch_scope
 
@@ -28,19 +28,25 @@ def recommend_friends(
     """Write each user's `k` non-friends with the most mutual friends, replacing earlier output.
 
     Input and output are `id<TAB>id,id,...` lines, the output in numeric user order. Invalid
-    lines go with their reasons to a Parquet table in `QUARANTINE_FOLDER` under the output. With
-    `strict`, an invalid line raises `InvalidLineError` before anything is written.
+    lines go with their files and reasons to a Parquet table in `QUARANTINE_FOLDER` under the
+    output. With `strict`, an invalid line raises `InvalidLineError` before anything is written.
     """
     if files.lies_within(spark, input_path, output_path):
         raise ValueError(f"writing to {output_path} would replace the input {input_path}")
-    lines = read_lines(spark, input_path)
-    if strict:
-        require_valid(lines)
     with scratch_scope(spark):
+        parsed = materialize(
+            parse_lines(read_mixed_lines(spark, input_path)).selectExpr(
+                "user_id", "friends", "nvl2(reason, struct(line, reason, file), NULL) AS rejected"
+            )
+        )
+        rejected = parsed.where("rejected IS NOT NULL").select("rejected.*")
+        if strict and (first := rejected.first()):
+            raise InvalidLineError(*first)
+        valid = parsed.where("rejected IS NULL")
         # Sorting reads its input twice, and the earlier output should outlast a failed count.
-        lists = materialize(as_text(adjacency.recommend(valid_lists(lines), k, users)))
+        lists = materialize(as_text(adjacency.recommend(valid, k, users)))
         write_id_lists(lists, "recommendations", output_path, mode="overwrite")
-    quarantine_lines(lines, f"{output_path}/{QUARANTINE_FOLDER}")
+        write_table(rejected, f"{output_path}/{QUARANTINE_FOLDER}")
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Word count jobs on files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kithlex.functions.tokens import Tokenizer
-from kithlex.operators.words.counts import raw_word_counts, word_counts
-from kithlex.sources.downloads import current_files, read_downloads
+from kithlex.functions.tokens import Tokenizer, words_of
+from kithlex.operators.words.counts import piece_counts, raw_word_counts, word_counts
+from kithlex.sources.downloads import current_bytes, is_table, read_downloads, superseded
+from kithlex.sources.raw_files import read_raw_pieces
+from kithlex.sources.tables import write_table
 from kithlex.sources.text import read_corpus, read_lines
 from kithlex.sources.word_counts import write_report, write_tsv
 from kithlex.storage import files
@@ -33,7 +36,37 @@ def write_word_tsv(spark: SparkSession, input_path: str, output_path: str) -> No
 def write_word_report(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Count the words of raw files, cut at space and LF, into a sorted count-first report.
 
-    The input is whatever `read_downloads` takes. Of files with one name the newest counts.
+    The input is whatever `read_downloads` takes. Of files with one name the newest counts. A large
+    raw file is split among tasks.
     """
     files.require_new(spark, output_path)
-    write_report(raw_word_counts(current_files(read_downloads(spark, input_path))), output_path)
+    downloads = read_downloads(spark, input_path)
+    if is_table(input_path):
+        counts = raw_word_counts(current_bytes(downloads))
+    else:
+        counts = piece_counts(read_raw_pieces(spark, input_path, skip=superseded(downloads)))
+    write_report(counts, output_path)
+
+
+def write_engine_counts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Count every file under a folder as each engine of the run log would, into a new table.
+
+    Returns that table: `dataset`, a file's base name, `engine`, `word` and `n`. `spark` cuts
+    decoded lines at every space, `hadoop` cuts them at runs of ASCII white space, and `linux` cuts
+    the bytes at every space and LF. Files may be of any size, in UTF-8, ISO-8859-1 or both.
+    """
+    files.require_new(spark, output_path)
+    # Words between spaces are counted first, so that only the distinct ones are cut again.
+    recut = F.create_map(
+        F.lit("spark"), F.array("word"), F.lit("hadoop"), words_of("word", Tokenizer.ASCII_WS)
+    )
+    of_lines = (
+        count_words_by_file(spark, [input_path])
+        .select("dataset", "n", F.explode(recut).alias("engine", "words"))
+        .withColumn("word", F.explode("words"))
+        .groupBy("dataset", "engine", "word")
+        .agg(F.sum("n").alias("n"))
+    )
+    pieces = read_raw_pieces(spark, input_path)
+    of_bytes = piece_counts(pieces, by=["dataset"]).withColumn("engine", F.lit("linux"))
+    return write_table(of_lines.unionByName(of_bytes), output_path)

@@ -24,14 +24,25 @@ def word_counts(
 def raw_word_counts(raw_files: DataFrame) -> DataFrame:
     """`word` and `n` for `file_bytes` cut at every space and LF.
 
-    Carriage returns, tabs and byte-order marks stay inside words. Each word is decoded by
-    itself, after counting, so that only distinct spellings are decoded.
+    Carriage returns, tabs and byte-order marks stay inside words.
     """
-    spellings = word_counts(
-        raw_files.select(charsets.byte_text("file_bytes").alias("line")), Tokenizer.SPACE_LF
+    piece = F.explode(words_of(charsets.byte_text("file_bytes"), Tokenizer.SPACE_LF))
+    return piece_counts(raw_files.select(piece.alias("piece"), F.lit(1).alias("n")))
+
+
+def piece_counts(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`word` and the sum of `n` for each undecoded `piece`, and each value of the `by` columns.
+
+    Each word is decoded by itself, after counting, so that only distinct spellings are decoded.
+    """
+    word = charsets.decoded(charsets.bytes_of("piece"))
+    return (
+        pieces.groupBy(*by, "piece")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 0")
+        .groupBy(*by, word.alias("word"))
+        .agg(F.sum("n").alias("n"))
     )
-    word = charsets.decoded(charsets.bytes_of("word"))
-    return spellings.groupBy(word.alias("word")).agg(F.sum("n").alias("n"))
 
 
 def document_word_counts(documents: DataFrame, column: str = "text") -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.functions.tokens import Tokenizer
-from kithlex.jobs.words import count_words, write_word_report, write_word_tsv
+from kithlex.jobs.words import count_words, write_engine_counts, write_word_report, write_word_tsv
+from kithlex.operators.skew import balanced_join
 from kithlex.operators.words import context, counts, profiles, sketches
 from kithlex.plans._inputs import book_lines, book_text_files
-from kithlex.sources.downloads import current_files, decode_files, decode_lines
+from kithlex.sources.downloads import current_bytes, decode_files, decode_lines
+from kithlex.sources.raw_files import write_raw_files
 from kithlex.sources.tables import load, load_spread, table_path, write_table
 from kithlex.sources.text import read_lines, read_numbered_lines
 from kithlex.storage.scratch import scratch_path
@@ -19,7 +21,7 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each dataset's newest download, decoded in place without storing them."""
-    newest = current_files(load(spark, data_dir, "book_files"))
+    newest = current_bytes(load(spark, data_dir, "book_files"))
     return decode_lines(newest, "dataset").drop("charset")
 
 
@@ -60,7 +62,7 @@ def word_count_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of the newest raw downloads, cut at space and LF, in word order."""
-    newest = current_files(load(spark, data_dir, "book_files"))
+    newest = current_bytes(load(spark, data_dir, "book_files"))
     return counts.raw_word_counts(newest).orderBy("word")
 
 
@@ -78,6 +80,20 @@ def word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_numbered_lines(spark, output)
 
 
+def corpus_folder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest downloads as raw files in a folder tree, counted by all three engines' rules."""
+    # A file is named after its download, because a dataset's name need not be a legal file name.
+    newest = current_bytes(load_spread(spark, data_dir, "book_files")).selectExpr(
+        "*", "download_id || '.txt' AS name", "pmod(xxhash64(dataset), 16) AS shelf"
+    )
+    folder = scratch_path(spark, "raw-files")
+    path = "concat_ws('/', shelf DIV 4, shelf % 4, name) AS path"
+    write_raw_files(newest.selectExpr(path, "file_bytes"), folder)
+    counted = write_engine_counts(spark, folder, scratch_path(spark, "engine-counts"))
+    by_name, datasets = counted.withColumnRenamed("dataset", "name"), newest["name", "dataset"]
+    return balanced_join(by_name, datasets, ["name"]).select(counted.columns)
+
+
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and document counts of multi-line texts, as if each text were a file."""
     return counts.document_word_counts(load_spread(spark, data_dir, "documents"))

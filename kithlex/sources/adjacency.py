@@ -21,10 +21,11 @@ END"""
 class InvalidLineError(ValueError):
     """A strict run met a line that is not an adjacency list."""
 
-    def __init__(self, line: str | None, reason: str):
-        super().__init__(f"invalid adjacency line ({reason}): {line!r}")
+    def __init__(self, line: str | None, reason: str, file: str):
+        super().__init__(f"invalid adjacency line ({reason}) in {file}: {line!r}")
         self.line = line
         self.reason = reason
+        self.file = file
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,12 +52,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("reason IS NOT NULL").drop("user_id", "friends")
 
 
-def require_valid(lines: DataFrame) -> None:
-    """Raise `InvalidLineError` for an invalid line, if there is one."""
-    if rejected := rejected_lines(lines).first():
-        raise InvalidLineError(rejected["line"], rejected["reason"])
-
-
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """`user_id` and `friends` for each valid line of adjacency text files."""
     return valid_lists(read_lines(spark, path))

@@ -4,13 +4,16 @@ A dataset is named by the text after the last slash of the URL, and can be downl
 times. A failed download has null bytes.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.functions import charsets
 from kithlex.functions.tokens import lines_of
 from kithlex.sources.tables import read_table
-from kithlex.sources.text import base_name, source_path
+from kithlex.sources.text import base_name, scan_files, source_path
+from kithlex.storage import files
+from kithlex.storage.scratch import materialize
 
 # The order in which downloads of one dataset replace each other.
 RECENCY = ("fetched_ts", "download_id")
@@ -19,22 +22,41 @@ RECENCY = ("fetched_ts", "download_id")
 def read_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read files byte for byte as downloads, dated by their modification times.
 
-    Spark passes over empty files, and cannot hold a file of more than 2 GB in a row.
+    Empty files are downloads too. The column `file_bytes` cannot hold a file of more than 2 GB.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return raw.select(
-        F.xxhash64("path", "modificationTime").alias("download_id"),
-        source_path().alias("url"),
-        F.col("modificationTime").alias("fetched_ts"),
-        F.col("content").alias("file_bytes"),
+    scan = scan_files(spark, paths, "binaryFile")
+    filled = scan.select(source_path(), "modificationTime", "content")
+    filled = filled.toDF("url", "fetched_ts", "file_bytes")
+    found = filled.union(_empty_files(spark, scan.inputFiles(), filled))
+    return found.select(F.xxhash64("url", "fetched_ts").alias("download_id"), "*")
+
+
+def _empty_files(spark: SparkSession, listed: list[str], scanned: DataFrame) -> DataFrame:
+    """The files that Spark has listed but passes over when it scans."""
+    urls = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())})).select(
+        F.regexp_replace(source_path("uri"), "^file:///", "file:/").alias("url")
     )
+    empty = [row["url"] for row in urls.join(scanned, "url", "left_anti").toLocalIterator()]
+    times = pa.array([files.modified_millis(spark, url) for url in empty], pa.int64())
+    dated = spark.createDataFrame(pa.table({"url": pa.array(empty, pa.string()), "millis": times}))
+    return dated.select("url", F.timestamp_millis("millis"), F.lit(b""))
+
+
+def is_table(path: str) -> bool:
+    """Whether a path names a Parquet table of downloads and not the raw files themselves."""
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of downloads if the path ends in `.parquet`, and raw files otherwise."""
-    if path.rstrip("/").endswith(".parquet"):
-        return read_table(spark, path, "book_files")
-    return read_raw_files(spark, path)
+    return read_table(spark, path, "book_files") if is_table(path) else read_raw_files(spark, path)
+
+
+def superseded(downloads: DataFrame) -> DataFrame:
+    """`download_id` and `url` of the downloads that a newer one replaces. No bytes are read."""
+    newest = downloads.groupBy(base_name("url")).agg(F.max(F.struct(*RECENCY))["download_id"])
+    older = downloads.join(newest.toDF("dataset", "download_id"), "download_id", "left_anti")
+    return materialize(older.select("download_id", "url"))
 
 
 def failed_downloads(downloads: DataFrame) -> DataFrame:
@@ -53,6 +75,13 @@ def current_files(downloads: DataFrame) -> DataFrame:
     )
 
 
+def current_bytes(downloads: DataFrame) -> DataFrame:
+    """The `current_files` of downloads with distinct ids, chosen without sorting their bytes."""
+    good = downloads.where("file_bytes IS NOT NULL")
+    newest = good.join(superseded(good), "download_id", "left_anti")
+    return newest.select(base_name("url").alias("dataset"), *RECENCY, "file_bytes")
+
+
 def decode_files(downloads: DataFrame) -> DataFrame:
     """`download_id`, `text` and `charset`, choosing one charset for each whole file."""
     data = F.col("file_bytes")

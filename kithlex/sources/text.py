@@ -1,4 +1,8 @@
-"""Plain text files, one row for each line."""
+"""Plain text files, one row for each line.
+
+All readers take files, folders and glob patterns, and enter every subfolder. Like Spark, they pass
+over files and folders whose names begin with an underscore or a full stop.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,29 +20,37 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def source_path() -> Column:
+def source_path(uri: str = "_metadata.file_path") -> Column:
     """The path of the file that a row was read from, with URL escapes undone."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """`line` for each line of the files, blank ones included. Lines end at CRLF, CR or LF."""
-    return spark.read.text(paths).toDF("line")
+def scan_files(spark: SparkSession, paths: str | list[str], kind: str, **options: str) -> DataFrame:
+    """Read files of a Spark format by the listing rule of this module."""
+    return spark.read.load(paths, kind, recursiveFileLookup=True, **options)
 
 
 def read_mixed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Like `read_lines`, with the `charset` of each line: UTF-8 if valid, else ISO-8859-1."""
-    data = F.col("value").cast("binary")
-    return spark.read.text(paths).select(
-        charsets.decoded(data).alias("line"), charsets.charset_of(data).alias("charset")
+    """`line` for each line of the files, blank ones included, its `charset` and its `file`.
+
+    Lines end at CRLF, CR or LF. Each is decoded as UTF-8 if it is valid, else as ISO-8859-1.
+    """
+    data = F.col("value")
+    return scan_files(spark, paths, "text").select(
+        charsets.decoded(data).alias("line"),
+        charsets.charset_of(data).alias("charset"),
+        source_path().alias("file"),
     )
 
 
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Just the `line` of `read_mixed_lines`."""
+    return read_mixed_lines(spark, paths).select("line")
+
+
 def read_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """`dataset` and `line` for each line of the files; a dataset is a file's base name."""
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        base_name(source_path()).alias("dataset"), F.col("value").alias("line")
-    )
+    return read_mixed_lines(spark, paths).select(base_name("file").alias("dataset"), "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +60,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     by itself and then shifted by the number of lines in the splits before it.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = scan_files(spark, path, "text", lineSep="\n").select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line")
     )
     offsets = (

@@ -43,11 +43,25 @@ def merged_word_counts(downloads: list[tuple]) -> list[tuple]:
 def raw_word_counts(downloads: list[tuple]) -> list[tuple[str, int]]:
     counts = Counter()
     for data in current_files(downloads).values():
-        pieces = data.replace(b" ", b"\n").split(b"\n")
-        counts.update(decode(piece)[0] for piece in (pieces if pieces[-1] else pieces[:-1]))
+        counts.update(raw_words(data))
     return sorted(counts.items(), key=lambda item: item[0].encode())
 
 
+def raw_words(data: bytes) -> list[str]:
+    pieces = data.replace(b" ", b"\n").split(b"\n")
+    return [decode(piece)[0] for piece in (pieces if pieces[-1] else pieces[:-1])]
+
+
+def engine_counts(named_files) -> list[tuple]:
+    counts = Counter()
+    for name, data in named_files:
+        counts.update((name, "linux", word) for word in raw_words(data))
+        for line, _ in map(decode, data.removeprefix(b"\xef\xbb\xbf").splitlines()):
+            counts.update((name, "spark", word) for word in line.split(" "))
+            counts.update((name, "hadoop", word) for word in ascii_words(line))
+    return [(*key, n) for key, n in counts.items()]
+
+
 def graph_of(links) -> Graph:
     graph = defaultdict(set)
     for one, other, *_ in links:

@@ -1,9 +1,12 @@
 """Stored tables end up the same however their input is batched, repeated or interrupted."""
 
+import os
+
 import pytest
 
 from kithlex.incremental import corpus, friendships, recommendations, word_counts
 from kithlex.plans import maintenance
+from kithlex.sources.downloads import read_raw_files
 from kithlex.storage.store import Store
 from tests import plain
 from tests.support import assert_same_rows, at, frame, rows_of, stop_before_commit, table_rows
@@ -47,6 +50,20 @@ def test_counts_of_a_replaced_file_are_taken_back_once(spark, tmp_path):
     assert rows_of(store.read(word_counts.WORD_COUNTS)) == [("new", 1, 1), ("shared", 2, 2)]
 
 
+def test_an_emptied_raw_file_loses_its_lines_and_counts(spark, tmp_path):
+    raw, store = tmp_path / "raw files", Store(spark, str(tmp_path / "store"))
+    raw.mkdir()
+    (raw / "b+é.txt").write_text("stays")
+    for second, content in enumerate(["soon gone", ""], 1):
+        (raw / "a 100%.txt").write_text(content)
+        os.utime(raw / "a 100%.txt", (second, second))
+        corpus.ingest(store, read_raw_files(spark, str(raw)))
+        word_counts.merge_downloads(store, read_raw_files(spark, str(raw)))
+    assert read_raw_files(spark, str(raw)).count() == 2
+    assert rows_of(store.read(corpus.LINES)) == [("b+é.txt", 1, "stays", "UTF-8")]
+    assert rows_of(store.read(word_counts.WORD_COUNTS)) == [("stays", 1, 1)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_a_late_add_never_revives_a_friendship(spark, tmp_path, order):
     batches = [

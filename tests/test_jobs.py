@@ -1,16 +1,27 @@
 """Jobs from files to files. The broken lines and mixed charsets are made up for the tests."""
 
+import os
 from dataclasses import replace
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithlex.jobs import full_run
 from kithlex.jobs.friends import QUARANTINE_FOLDER, export_adjacency, recommend_friends
-from kithlex.jobs.words import count_words, count_words_by_file, write_word_report, write_word_tsv
+from kithlex.jobs.words import (
+    count_words,
+    count_words_by_file,
+    write_engine_counts,
+    write_word_report,
+    write_word_tsv,
+)
 from kithlex.plans.maintenance import full_batch_run
 from kithlex.sources.adjacency import InvalidLineError, read_adjacency
+from kithlex.sources.raw_files import read_raw_pieces
 from kithlex.sources.text import read_mixed_lines, read_numbered_lines
 from kithlex.sources.word_counts import read_tsv, write_report, write_tsv
+from tests import plain
 from tests.support import at, configured, frame, rows_of, write_tables, written_bytes
 
 TEXT = "a b  a\n\nA\tb a,\r\nb\xa0c \n"
@@ -55,7 +66,8 @@ def test_recommendations_replace_earlier_output_in_numeric_order(spark, friends_
     assert len(list(output.glob("part-*"))) > 1
     assert written_bytes(output) == b"-3\t9,10,100\n9\t-3,100\n10\t-3,100\n100\t-3,9,10\n"
     quarantined = spark.read.parquet(str(output / QUARANTINE_FOLDER))
-    assert rows_of(quarantined) == [("", "blank"), ("user\tfriends", "bad_user_id")]
+    source = f"file:{friends_file}"
+    assert rows_of(quarantined) == [("", "blank", source), ("user\tfriends", "bad_user_id", source)]
 
 
 def test_strict_run_names_an_invalid_line_and_writes_nothing(spark, friends_file, tmp_path):
@@ -94,7 +106,7 @@ def test_words_of_a_file(spark, text_file, tokenizer, expected):
 
 def test_each_line_is_decoded_in_its_own_charset(spark, tmp_path):
     (tmp_path / "mixed.txt").write_bytes(b"caf\xe9\ncaf\xc3\xa9")
-    lines = rows_of(read_mixed_lines(spark, str(tmp_path)))
+    lines = rows_of(read_mixed_lines(spark, str(tmp_path)).select("line", "charset"))
     assert lines == [("caf\xe9", "ISO-8859-1"), ("caf\xe9", "UTF-8")]
 
 
@@ -106,6 +118,41 @@ def test_files_are_counted_under_their_base_names(spark, tmp_path):
     assert rows_of(counts) == [("a+b é 100%.txt", "x", 2), ("c.txt", "x", 1)]
 
 
+def test_all_counts_enter_subfolders_and_fall_back_to_latin_1(spark, tmp_path):
+    (tmp_path / "shelf" / "year=1").mkdir(parents=True)
+    (tmp_path / "shelf" / "year=1" / "old.txt").write_bytes(b"caf\xe9 cr\xe8me")
+    (tmp_path / "new.txt").write_bytes("café".encode())
+    assert rows_of(count_words(spark, str(tmp_path))) == [("café", 2), ("crème", 1)]
+    by_file = rows_of(count_words_by_file(spark, [str(tmp_path)]))
+    assert by_file == [("new.txt", "café", 1), ("old.txt", "café", 1), ("old.txt", "crème", 1)]
+
+
+def test_every_engine_counts_every_way_for_a_file_to_begin_and_end(spark, tmp_path):
+    middles = [b"", b" a\tb  \xe9\r\n\xc3\xa9", b"\xe9\rc"]
+    ends = [b"", b" ", b"\n", b" \n", b"\r", b"\n\n"]
+    contents = map(b"".join, product([b"", b"\xef\xbb\xbf"], middles, ends))
+    named = [(f"{number % 30}.txt", content) for number, content in enumerate(contents)]
+    for number, (name, content) in enumerate(named):
+        (tmp_path / f"in/{number % 7}/deep").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"in/{number % 7}/deep" / name).write_bytes(content)
+    counted = write_engine_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(counted) == sorted(plain.engine_counts(named))
+
+
+def test_one_raw_file_is_read_by_many_tasks_for_the_same_report(spark, tmp_path):
+    content = b"\xef\xbb\xbf" + b"".join(b"w%d \xe9  x\r\n" % (n % 7) for n in range(400)) + b"end "
+    (tmp_path / "in" / "older").mkdir(parents=True)
+    (tmp_path / "in" / "book.txt").write_bytes(content)
+    (tmp_path / "in" / "older" / "book.txt").write_bytes(b"replaced")
+    os.utime(tmp_path / "in" / "older" / "book.txt", (1, 1))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        tasks = read_raw_pieces(spark, str(tmp_path / "in")).select(F.spark_partition_id())
+        assert tasks.distinct().count() > 5
+        write_word_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    counts = plain.raw_word_counts([(1, "book.txt", at(0), content)])
+    assert written_bytes(tmp_path / "out").decode() == "".join(f"{n:7} {w}\n" for w, n in counts)
+
+
 def test_tsv_is_sorted_and_never_replaces_a_folder(spark, text_file, tmp_path):
     output = tmp_path / "out"
     with configured(spark, MANY_FILES):
