@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.ids import PAIR
 from kithlex.incremental.friendships import FRIENDSHIPS, load_links, write_events
-from kithlex.operators.friends.network import Network
+from kithlex.operators.friends.network import Network, with_friends
 from kithlex.operators.friends.recommend import by_mutual_friends
-from kithlex.operators.friends.results import as_lists, as_text
+from kithlex.operators.friends.results import as_lists, as_text, chosen_users
 from kithlex.storage.merge import replace_rows
 from kithlex.storage.scratch import materialize, measure
 from kithlex.storage.store import Store, Table
@@ -30,18 +30,18 @@ def refresh(store: Store, events: DataFrame) -> None:
     """Commit a batch of events, leaving `RECOMMENDATIONS` equal to a full recomputation.
 
     A friendship only bears on the lists of its two users and of their friends, so only those
-    lists are computed again.
+    lists are computed again, from the part of the network around them.
     """
     with store.change():
         flipped, found = measure(write_events(store, events), n=F.count("*"))
         if not found["n"]:
             return
         unchanged = store.read(FRIENDSHIPS).select(PAIR).join(flipped, PAIR, "left_anti")
-        network = Network(unchanged.unionByName(flipped.where("are_friends").select(PAIR)))
-        ends = flipped.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
-        their_friends = network.arcs_of(ends).selectExpr("friend_id AS user_id")
-        affected = materialize(ends.unionByName(their_friends).distinct())
-        fresh = as_text(as_lists(by_mutual_friends(network, users=affected)))
+        edges = unchanged.unionByName(flipped.where("are_friends").select(PAIR))
+        ends = flipped.selectExpr("explode(array(user_a, user_b)) AS user_id")
+        affected = materialize(with_friends(edges, chosen_users(store.spark, ends)))
+        ranked = by_mutual_friends(Network.around(edges, affected), users=affected)
+        fresh = as_text(as_lists(ranked))
         replace_rows(store, RECOMMENDATIONS, fresh, among=affected)
 
 

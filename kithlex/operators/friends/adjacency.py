@@ -12,11 +12,16 @@ from kithlex.functions.ids import PAIR, both_ways, ordered_pair
 from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.results import Users, as_lists, chosen_users
 from kithlex.operators.partners import Lists, best_partners
-from kithlex.operators.skew import spread
+from kithlex.operators.skew import balanced_join, spread
+from kithlex.settings import task_count
+from kithlex.storage.scratch import materialize
 
-# Wedges are produced in tiles of at most this many positions by as many.
+# Pairs are produced in tiles. One of this many positions by as many is not cut any further.
 TILE_SIZE = 256
 
+# One cut divides each side of a tile into at most this many parts.
+_PARTS = 16
+
 
 def _without_nulls(adjacency: DataFrame) -> DataFrame:
     return adjacency.dropna(subset=["user_id", "friends"]).selectExpr(
@@ -24,6 +29,14 @@ def _without_nulls(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def lists_about(adjacency: DataFrame, users: DataFrame) -> DataFrame:
+    """The lists that hold or belong to a `user_id` of `users`. No other bears on these users."""
+    lists = _without_nulls(adjacency).withColumn("list_id", F.xxhash64("user_id", "friends"))
+    named = lists.selectExpr("list_id", "explode(array_append(friends, user_id)) AS user_id")
+    wanted = materialize(named.join(users, "user_id", "left_semi").select("list_id").distinct())
+    return lists.join(wanted, "list_id", "left_semi").drop("list_id")
+
+
 def listings(adjacency: DataFrame) -> DataFrame:
     """`user_id` and `friend_id` for each position in each list."""
     return adjacency.selectExpr("user_id", "explode(friends) AS friend_id").dropna()
@@ -45,25 +58,37 @@ def wedges(adjacency: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 
 
 def _position_pairs(lists: DataFrame, carried: str, tile_size: int) -> DataFrame:
-    tiles = (
-        lists.where("size(friends) > 1")
-        .selectExpr("*", f"explode(sequence(1, size(friends), {tile_size})) AS top")
-        .selectExpr("*", f"explode(sequence(top, size(friends), {tile_size})) AS side")
-        .selectExpr(
-            carried,
-            f"slice(friends, top, {tile_size}) AS earlier",
-            f"if(side > top, slice(friends, side, {tile_size}), NULL) AS later",
-        )
+    """Tiles are cut in stages with a shuffle after each, so no task writes a list many times."""
+    tiles = lists.where("size(friends) > 1").selectExpr(
+        carried, "friends AS earlier", "if(false, friends, NULL) AS later"
     )
-    partners = f"coalesce(later, slice(earlier, position + 2, {tile_size}))"
+    most_tiles = 1 / 2
+    while most_tiles < 4 * task_count(lists.sparkSession):
+        tiles, most_tiles = spread(_cut(tiles, carried, tile_size)), most_tiles * _PARTS**2
+    partners = "coalesce(later, slice(earlier, position + 2, size(earlier)))"
     return (
-        spread(tiles)
-        .selectExpr("*", "posexplode_outer(earlier) AS (position, one)")
+        tiles.selectExpr("*", "posexplode_outer(earlier) AS (position, one)")
         .selectExpr(carried, "one", f"explode({partners}) AS other")
         .select(carried, *ordered_pair("one", "other"))
     )
 
 
+def _cut(tiles: DataFrame, carried: str, tile_size: int) -> DataFrame:
+    """A tile pairs `earlier` with `later`, or with itself if `later` is null."""
+    step = f"int(greatest({tile_size}, ceil(greatest(size(earlier), size(columns)) / {_PARTS})))"
+    return (
+        tiles.selectExpr("*", "later IS NULL AS own", "nvl(later, earlier) AS columns")
+        .selectExpr("*", f"{step} AS step")
+        .selectExpr("*", "explode(sequence(1, size(earlier), step)) AS top")
+        .selectExpr("*", "explode(sequence(if(own, top, 1), size(columns), step)) AS side")
+        .selectExpr(
+            carried,
+            "slice(earlier, top, step) AS earlier",
+            "if(own AND side = top, NULL, slice(columns, side, step)) AS later",
+        )
+    )
+
+
 def pair_evidence(adjacency: DataFrame) -> DataFrame:
     """`mutual_count` and `is_direct` for each pair that shares a list or is listed.
 
@@ -84,10 +109,33 @@ def mutual_friend_counts(adjacency: DataFrame) -> DataFrame:
     return pair_evidence(adjacency).where("NOT is_direct").drop("is_direct")
 
 
-def candidates(adjacency: DataFrame) -> DataFrame:
-    """`user_id`, `candidate_id` and `mutual_count`: each non-friend pair, offered both ways."""
-    offers = both_ways(*PAIR, names=("user_id", "candidate_id"))
-    return mutual_friend_counts(adjacency).select(offers, "mutual_count")
+def candidates(adjacency: DataFrame, users: Users) -> DataFrame:
+    """`user_id`, `candidate_id` and `mutual_count` for all that `users` could be offered.
+
+    These are their pairs of `mutual_friend_counts`, but the work follows their own candidates.
+    As there, a pair makes two offers, so the pair of a repeated id with itself appears twice.
+    """
+    chosen = chosen_users(adjacency.sparkSession, users)
+    lists = lists_about(adjacency, chosen).where("size(friends) > 0")
+    lists = materialize(lists.withColumn("list_id", F.monotonically_increasing_id()))
+    tops = f"explode(sequence(0, length - 1, {TILE_SIZE})) AS top"
+    sized = lists.selectExpr("list_id", "size(friends) AS length", "friends")
+    seats = sized.selectExpr("list_id", "length", "posexplode(friends) AS (seat, user_id)")
+    visits = spread(seats.join(chosen, "user_id", "left_semi")).selectExpr("*", tops)
+    chunks = sized.selectExpr("*", tops).selectExpr(
+        "list_id", "top", f"slice(friends, top + 1, {TILE_SIZE}) AS chunk"
+    )
+    offer = ("user_id", "candidate_id")
+    listed = listings(lists).select(both_ways("user_id", "friend_id", names=offer))
+    return (
+        balanced_join(visits, chunks.hint("merge"), ["list_id", "top"])
+        .selectExpr("*", "posexplode(chunk) AS (place, candidate_id)")
+        .where("top + place != seat")
+        .groupBy(*offer)
+        .agg(F.count("*").alias("n"), F.expr("if(user_id = candidate_id, 2, 1) AS times"))
+        .join(listed, list(offer), "left_anti")
+        .selectExpr(*offer, "explode(array_repeat(n DIV times, times)) AS mutual_count")
+    )
 
 
 def recommend(adjacency: DataFrame, k: int = LIST_LENGTH, users: Users | None = None) -> DataFrame:
@@ -96,8 +144,11 @@ def recommend(adjacency: DataFrame, k: int = LIST_LENGTH, users: Users | None =
     Candidates rank by mutual friends descending, then by id. A user without candidates has no
     row. `users` limits whose lists are made, and leaves those lists as they are in a full run.
     """
+    only = None
+    if users is not None:
+        chosen = chosen_users(adjacency.sparkSession, users)
+        adjacency, only = lists_about(adjacency, chosen), chosen.toDF("member")
     lists = Lists.from_arrays(_without_nulls(adjacency).toDF("owner", "members"))
-    only = None if users is None else chosen_users(adjacency.sparkSession, users).toDF("member")
     # An id that a list repeats forms a pair with itself. Its strength holds that pair once for
     # each direction, and like any pair it makes two offers, which here go to the same user.
     mutual_count = F.expr("if(member = partner, strength div 2, strength)")

@@ -13,9 +13,14 @@ _USABLE_EVENT = f"{_TWO_USERS} AND event_ts IS NOT NULL"
 _CHANGES_FRIENDSHIP = "event_kind IN ('add', 'remove')"
 
 
+def linked_pairs(links: DataFrame) -> DataFrame:
+    """`user_a` below `user_b` for each row that links two different users."""
+    return links.where(_TWO_USERS).select(*ordered_pair("user_id", "friend_id"))
+
+
 def friendships(links: DataFrame) -> DataFrame:
-    """Each linked pair of different users once, with `user_a` below `user_b`."""
-    return links.where(_TWO_USERS).select(*ordered_pair("user_id", "friend_id")).distinct()
+    """Each of the `linked_pairs` once."""
+    return linked_pairs(links).distinct()
 
 
 def dated_friendships(links: DataFrame) -> DataFrame:

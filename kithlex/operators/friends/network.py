@@ -54,6 +54,15 @@ class Network:
         """The network of an edge table with `user_id` and `friend_id`, however untidy."""
         return cls(friendships(links))
 
+    @classmethod
+    def around(cls, edges: DataFrame, users: DataFrame) -> "Network":
+        """Just the friendships of `users` and of their friends: all that their lists depend on.
+
+        `edges` may repeat a friendship, and is read several times.
+        """
+        near = materialize(with_friends(edges, users))
+        return cls.from_links(_arcs_from(edges, near))
+
     @cached_property
     def edges_with_degrees(self) -> DataFrame:
         """`edges` with each side's number of friends, `degree_a` and `degree_b`."""
@@ -123,6 +132,16 @@ class Network:
         return materialize(chunks.agg(F.collect_list("friend_id").alias("audience")).drop("chunk"))
 
 
+def with_friends(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """The distinct `user_id` of `users` and of their friends along `edges`."""
+    return users.select("user_id").union(_arcs_from(edges, users).select("friend_id")).distinct()
+
+
+def _arcs_from(edges: DataFrame, users: DataFrame) -> DataFrame:
+    arcs = edges.select(both_ways(*PAIR, names=("user_id", "friend_id")))
+    return arcs.join(users, "user_id", "left_semi")
+
+
 def lists_from_arcs(few: DataFrame, many: DataFrame | None, weight: Weight, max_load: int) -> Lists:
     """Friend lists from the two parts of `Network.split_arcs`; `many` also has a `list_id`."""
     owned = spread(few, "user_id").groupBy("user_id").agg(F.collect_list("friend_id"))

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.functions.ids import comma_joined
+from kithlex.storage.scratch import materialize
 
 Users = DataFrame | Iterable[int]
 
 
 def chosen_users(spark: SparkSession, users: Users) -> DataFrame:
-    """The distinct, non-null `user_id` of a table with that column, or of a list of ids."""
+    """The distinct, non-null `user_id` of a table with that column, or of a list of ids.
+
+    They are stored, so that Spark knows their size and can filter by few of them without a shuffle.
+    """
     if not isinstance(users, DataFrame):
         users = spark.createDataFrame([(user,) for user in users], "user_id BIGINT")
-    return users.select("user_id").dropna().distinct()
+    return materialize(users.select("user_id").dropna().distinct())
 
 
 def as_lists(ranked: DataFrame) -> DataFrame:

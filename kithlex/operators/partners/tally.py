@@ -18,11 +18,14 @@ from kithlex.operators.partners.pools import Pools
 from kithlex.operators.ranking import Order, top_k
 from kithlex.operators.skew import HotKeys, spread, union_all
 from kithlex.settings import PARTNERS_PER_TASK
-from kithlex.storage.scratch import measure
+from kithlex.storage.scratch import materialize, measure
 
 # The column types of `Lists.short` for which `contenders` applies: plain members and counts.
 _SIFTABLE = ({"array<bigint>", "bigint"}, {"array<string>", "bigint"})
 
+# Heavy members beyond the busiest, who are too many to name in a plan, are split this many ways.
+_CROWDED_SALTS = 32
+
 
 def best_partners(
     lists: Lists, k: int, *, order: Order | None = None, only: DataFrame | None = None
@@ -94,13 +97,13 @@ def _pair_tables(
     is_busiest = busiest.holds(["member"])
     if only is not None:
         rows = busiest.join(rows, only, ["member"], "left_semi")
-    # Spark infers the null check for only one reader below; stated here, both share a shuffle.
-    gathered = spread(rows.where(F.isnotnull("member") & ~is_busiest), "member")
     heavy = [rows.where(is_busiest)] if busiest else []
+    rows = rows.where(~is_busiest)
     if crowded is not None:
-        marked = gathered.join(crowded, "member", "left")
-        gathered = marked.where("load IS NULL")
+        marked = _with_loads(rows, crowded)
+        rows = marked.where("load IS NULL")
         heavy.append(marked.where("load IS NOT NULL"))
+    gathered = spread(rows, "member")
     # Taking members one after another keeps the hash table and the later sort in cache.
     ordinary = expand_ordinary(gathered.sortWithinPartitions("member"))
     return [_tally(pairs) for pairs in (ordinary, *map(every_pair, heavy))]
@@ -117,6 +120,13 @@ def _heavy_members(rows: DataFrame, max_load: int | None) -> tuple[HotKeys, Data
     return busiest, heavy if found["n"] > len(busiest.loads) else None
 
 
+def _with_loads(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Mark the handouts of crowded members, without bringing any member's to one task."""
+    salted = rows.withColumn("salt", F.pmod(F.hash("partners"), F.lit(_CROWDED_SALTS)))
+    copies = crowded.withColumn("salt", F.explode(F.lit(list(range(_CROWDED_SALTS)))))
+    return materialize(salted.join(copies, ["member", "salt"], "left").drop("salt"))
+
+
 def _tally(pairs: DataFrame) -> DataFrame:
     pooled = "if(member = partner, 0, max(pooled))"
     return pairs.groupBy("member", "partner").agg(

@@ -37,7 +37,7 @@ def recommendations_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendations of the requested users only, at the cost of only their pairs."""
+    """The recommendations of the requested users only, from just the lists that name them."""
     requests = load(spark, data_dir, "lookup_requests")
     return as_text(adjacency.recommend(_lists(spark, data_dir), users=requests))
 
@@ -91,8 +91,8 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's full, unranked set of candidates, for ranking by other rules."""
-    return adjacency.candidates(_lists(spark, data_dir))
+    """Each requested user's full, unranked set of candidates, for ranking by other rules."""
+    return adjacency.candidates(_lists(spark, data_dir), load(spark, data_dir, "lookup_requests"))
 
 
 def friendship_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

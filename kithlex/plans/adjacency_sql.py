@@ -66,7 +66,8 @@ FROM shared FULL JOIN direct USING (user_a, user_b)"""
 
 MUTUAL_FRIEND_COUNTS_SQL = f"WITH {_PAIRS} SELECT * FROM strangers"
 
-FRIEND_CANDIDATES_SQL = f"WITH {_PAIRS} SELECT * FROM offers"
+FRIEND_CANDIDATES_SQL = f"""WITH {_PAIRS}
+SELECT * FROM offers SEMI JOIN lookup_requests USING (user_id)"""
 
 FRIENDSHIP_SNAPSHOT_DIFF_SQL = f"""WITH {LISTS}, {FRIENDSHIPS}
 SELECT user_a, user_b, 'added' AS change_kind

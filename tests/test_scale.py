@@ -7,15 +7,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from kithlex.operators.friends.adjacency import mutual_friend_counts, recommend
+from kithlex.operators.friends import adjacency
+from kithlex.operators.friends.adjacency import mutual_friend_counts, recommend, wedges
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.recommend import by_mutual_friends
 from kithlex.operators.friends.results import as_lists
 from kithlex.operators.ranking import medians, running_totals, sorted_slices, top_k
-from kithlex.operators.skew import HotKeys, balanced_join
+from kithlex.operators.skew import HotKeys, balanced_join, spread
 from kithlex.plans.catalog import QUERIES
 from kithlex.settings import SHORT_LIST_SIZE
-from tests.support import assert_same_rows, configured, frame, rows_of
+from tests.support import assert_same_rows, configured, frame, rows_of, scratch_sizes
 
 ROWS = "key STRING, id BIGINT, value DOUBLE"
 
@@ -97,6 +98,35 @@ def test_copies_of_a_list_are_expanded_once(spark):
     assert rows_of(mutual_friend_counts(copies).select("mutual_count").distinct()) == [(3_000,)]
 
 
+@pytest.mark.parametrize("n_tasks", [8, 5000])
+def test_a_hub_is_cut_into_tiles_in_stages_and_paired_in_all_tasks(spark, monkeypatch, n_tasks):
+    stages = []
+    monkeypatch.setattr(adjacency, "task_count", lambda spark: n_tasks)
+    monkeypatch.setattr(adjacency, "spread", lambda tiles: stages.append(tiles) or spread(tiles))
+    hub = spark.range(1).selectExpr("id AS user_id", "sequence(1L, 4000L) AS friends")
+    pairs = rows_of(wedges(hub, tile_size=4).groupBy(F.spark_partition_id()).count())
+    assert sum(n for _, n in pairs) == 4000 * 3999 // 2 > 6 * max(n for _, n in pairs)
+    for tiles in stages:
+        ids = F.expr("sum(size(earlier) + size(nvl(later, array())))")
+        written = rows_of(tiles.groupBy(F.spark_partition_id()).agg(ids))
+        assert max(n for _, n in written) < 40 * 4000
+
+
+def test_unrelated_lists_add_nothing_to_a_lookup(spark):
+    def work_beside(n_unrelated):
+        unrelated = spark.range(100, 100 + n_unrelated).selectExpr("id", "sequence(id + 1, id + 9)")
+        rows = frame(spark, "user_id BIGINT, friends ARRAY<BIGINT>", [(1, [2, 3, 4]), (2, [4, 5])])
+        edges = rows.union(unrelated).selectExpr("user_id AS user_a", "explode(friends) AS user_b")
+        user = frame(spark, "user_id BIGINT", [(2,)])
+        with scratch_sizes() as sizes:
+            assert rows_of(recommend(rows.union(unrelated), users=user)) == [(2, [3])]
+            offers = by_mutual_friends(Network.around(edges, user), users=user)
+            assert rows_of(offers) == [(2, 1, 3, 1)]
+        return sizes
+
+    assert work_beside(0) == work_beside(5000)
+
+
 @pytest.mark.parametrize("name", ["friend_top_k", "word_frequency_ranks"])
 def test_results_survive_the_loss_of_all_shuffle_output(spark, data_dir, tiny_limits, name):
     result = QUERIES[name](spark, data_dir)
