@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.network import Network
+from kithlex.operators.graph.chains import contract_chains
 from kithlex.operators.skew import balanced_join
 from kithlex.storage.scratch import LoopState
 
@@ -48,11 +49,18 @@ def core_numbers(network: Network) -> DataFrame:
     the largest k such that k of their friends stand at k or more. The values are exact once a
     sweep lowers nobody.
 
-    Lowering a user cannot lower anyone who stood higher. Once changes are confined to the
-    fringe, where a long chain takes a sweep for each link, only the fringe is swept.
+    All users of a chain have the same core number, so each chain is swept as a single user.
+    Lowering a user cannot lower anyone who stood higher, so once changes are confined to the
+    fringe, only the fringe is swept.
     """
-    cores = network.degrees.toDF("user_id", "core_number")
-    return network.degrees.join(_settle_cores(network, cores, network.max_degree), "user_id")
+    contracted, stand_ins = contract_chains(network)
+    cores = contracted.degrees.toDF("user_id", "core_number")
+    cores = _settle_cores(contracted, cores, contracted.max_degree).toDF("stand_in", "core_number")
+    users = network.degrees.join(stand_ins, "user_id", "left")
+    users = users.withColumn("stand_in", F.coalesce("stand_in", "user_id"))
+    return balanced_join(users, cores, ["stand_in"], "left").selectExpr(
+        "user_id", "n_friends", "coalesce(core_number, 2) AS core_number"
+    )
 
 
 def _settle_cores(network: Network, cores: DataFrame, ceiling: int) -> DataFrame:

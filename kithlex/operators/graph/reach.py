@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.network import Network
+from kithlex.operators.graph.chains import growing_shortcuts
 from kithlex.operators.skew import union_all
 from kithlex.storage.scratch import LoopOutput, LoopState, materialize
 
 # Sketches of 2**10 registers have a standard error of about 3%.
 REACH_SKETCH_BITS = 10
 
+# Distances are found ring by ring up to here. A social network has little but chains beyond it.
+INNER_RINGS = 5
+
 
 def degree_distribution(network: Network) -> DataFrame:
     """`n_users` for each `n_friends`, with the `n_pairs` of friends that these users bring.
@@ -40,23 +44,37 @@ def distances(network: Network, origin: int | None = None) -> DataFrame:
         starts = starts.where(F.col("user_id") == origin)
     start = starts.orderBy(F.desc("n_friends"), "user_id").limit(1)
     rings = LoopOutput(start.selectExpr("user_id", "0L AS hops", "bigint(NULL) AS via_id"))
-    arcs, open_arcs = network.arcs, LoopState()
-    unreached = unreached_at_pruning = network.n_users
-    while True:
-        _, found = rings.add(_next_ring(network, arcs, rings.parts), n_new=F.count("*"))
+    for _ in range(INNER_RINGS):
+        _, found = rings.add(_next_ring(network, rings.parts), n_new=F.count("*"))
         if not found["n_new"]:
-            return network.degrees.select("user_id").join(rings.all_parts(), "user_id", "left")
-        # Thin outer rings should not scan the arcs of the crowd that is already behind them.
-        if unreached < unreached_at_pruning / 4:
-            behind = rings.all_parts().where(f"hops < {len(rings.parts) - 1}").select("user_id")
-            arcs, _ = open_arcs.advance(network.hubs.join(arcs, behind, ["user_id"], "left_anti"))
-            unreached_at_pruning = unreached
-        unreached -= found["n_new"]
+            break
+    else:
+        rings.add(_outskirts(network, rings.all_parts(), rings.parts[-1]))
+    return network.degrees.select("user_id").join(rings.all_parts(), "user_id", "left")
+
+
+def _outskirts(network: Network, reached: DataFrame, last_ring: DataFrame) -> DataFrame:
+    """The users beyond the last ring. The way that a round covers along a chain keeps doubling."""
+    behind = reached.selectExpr("user_id AS friend_id")
+    onward = network.hubs.join(network.arcs, behind, ["friend_id"], "left_anti")
+    known, state = last_ring, LoopState()
+    for routes in growing_shortcuts(network, onward):
+        offers = network.hubs.join(routes, known.select("user_id", "hops"), ["user_id"])
+        offers = offers.selectExpr("friend_id AS user_id", "hops + length AS hops", "via_id")
+        known, found = state.advance(
+            offers.unionByName(known.withColumn("before", F.col("hops")), allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(F.expr("min(struct(hops, via_id)) AS best"), F.min("before").alias("before"))
+            .select("user_id", "best.*", "before"),
+            n_closer=F.expr("count_if(NOT hops <=> before)"),
+        )
+        if not found["n_closer"]:
+            return known.where(f"hops > {INNER_RINGS}").drop("before")
 
 
-def _next_ring(network: Network, arcs: DataFrame, rings: list[DataFrame]) -> DataFrame:
+def _next_ring(network: Network, rings: list[DataFrame]) -> DataFrame:
     """The friends of the outer ring, but for those who lie in it or in the ring before it."""
-    offers = network.hubs.join(arcs, rings[-1].select("user_id", "hops"), ["user_id"]).selectExpr(
+    offers = network.arcs_of(rings[-1].select("user_id", "hops")).selectExpr(
         "user_id AS via_id", "friend_id AS user_id", "hops + 1 AS hops", "true AS is_new"
     )
     return (

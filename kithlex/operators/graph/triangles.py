@@ -20,17 +20,38 @@ def triangles(network: Network) -> DataFrame:
     popular corner. A hub then points to almost nobody: with m friendships, no user points to
     more than the square root of 2m others.
     """
-    a_is_lower = "(degree_a <= degree_b)"
+    return _corners(network, network.edges_with_degrees).select("a", "b", "c")
+
+
+def triangle_sides(network: Network, values: DataFrame, name: str) -> DataFrame:
+    """For each of the `triangles`, an array of its three `sides`.
+
+    A side is a struct of the friendship's column `name` in `values`, and of its `lower` and
+    `upper` end by popularity.
+    """
+    corners = _corners(network, network.edges_with_degrees.join(values, PAIR), name)
+    sides = (
+        f"struct({x}_{name}[int(array_position({x}_above, {y})) - 1] AS {name},"
+        f" {x} AS lower, {y} AS upper)"
+        for x, y in ("ab", "ac", "bc")
+    )
+    return corners.selectExpr(f"array({', '.join(sides)}) AS sides")
+
+
+def _corners(network: Network, edges: DataFrame, *carried: str) -> DataFrame:
+    """`a`, `b` and `c`. For `a` and for `b`, arrays describe the friendships that point upwards."""
+    listed = ["above", *carried]
     upward = materialize(
-        network.edges_with_degrees.selectExpr(
-            f"if({a_is_lower}, user_a, user_b) AS a", f"if({a_is_lower}, user_b, user_a) AS b"
-        )
+        edges.withColumn("a", F.expr("if(degree_a <= degree_b, user_a, user_b)"))
+        .withColumn("above", F.expr("if(a = user_a, user_b, user_a)"))
         .groupBy("a")
-        .agg(F.collect_list("b").alias("above_a"))
+        .agg(F.collect_list(F.struct(*listed)).alias("arcs"))
+        .select("a", *(F.col("arcs")[name].alias(f"a_{name}") for name in listed))
     )
-    steps = spread(upward).selectExpr("*", "explode(above_a) AS b")
-    return network.hubs.join(steps, upward.toDF("b", "above_b"), ["b"]).selectExpr(
-        "a", "b", "explode(array_intersect(above_a, above_b)) AS c"
+    steps = spread(upward).selectExpr("*", "explode(a_above) AS b")
+    of_b = upward.toDF("b", *(f"b_{name}" for name in listed))
+    return network.hubs.join(steps, of_b, ["b"]).selectExpr(
+        "*", "explode(array_intersect(a_above, b_above)) AS c"
     )
 
 

@@ -1,18 +1,13 @@
-"""Random walks along friendships: PageRank for everyone and for single users."""
+"""PageRank: where a random walk along friendships spends its time."""
 
 import itertools
-import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.network import Network
-from kithlex.operators.friends.results import Users, chosen_users
-from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import union_all
-from kithlex.storage.scratch import LoopState, materialize, measure
+from kithlex.storage.scratch import LoopState
 
 # The chance that a walk moves on to a friend, and the chance that it starts again.
 DAMPING = 0.85
@@ -21,9 +16,6 @@ RESTART = 0.15
 # How many PageRank sweeps run as one Spark job before the error is checked.
 SWEEPS_PER_JOB = 6
 
-# A personal walk counts as too thin if it cannot get past a friend with this many friends.
-_TYPICAL_FRIENDS = 10
-
 
 def pagerank(network: Network, tolerance: float = 1e-3) -> DataFrame:
     """`user_id` and `score`, with every score within the relative `tolerance` of the truth.
@@ -74,114 +66,3 @@ def _pagerank_sweep(network: Network, scores: DataFrame, weight: float) -> DataF
             "current AS previous",
         )
     )
-
-
-def by_random_walk(
-    network: Network, users: Users, k: int = LIST_LENGTH, tolerance: float = 1e-4
-) -> DataFrame:
-    """Recommend to `users` the non-friends where a walk that restarts at them spends most time.
-
-    Returns `user_id`, `rec_rank`, `candidate_id` and `score`. Each walk's probability is pushed
-    outwards until nobody holds more than `tolerance` for each of their friends, which is then
-    also the bound on a score's error. A walk touches a number of users of the order of
-    1 / `tolerance`, whatever the size of the network.
-    """
-    walkers = network.degrees.join(chosen_users(network.spark, users), "user_id")
-    scores = _pushed_scores(network, walkers, tolerance)
-    # A hub's walk is spread too thinly to be pushed on. Any lower bound on a score is within
-    # the tolerance then, and two steps give one that still ranks the candidates.
-    many_friends = 1 / (_TYPICAL_FRIENDS * tolerance)
-    if network.max_degree > many_friends:
-        lower_bounds = _two_step_scores(network, walkers, many_friends)
-        scores = scores.unionByName(lower_bounds).groupBy("walker", "user_id").max("score")
-    strangers = (
-        scores.toDF("user_id", "friend_id", "score")
-        .where("user_id != friend_id")
-        .join(network.arcs, ["user_id", "friend_id"], "left_anti")
-    )
-    best = top_k(strangers, ["user_id"], [F.desc("score"), "friend_id"], k, "rec_rank")
-    return best.selectExpr("user_id", "rec_rank", "friend_id AS candidate_id", "score")
-
-
-def _two_step_scores(network: Network, walkers: DataFrame, many_friends: float) -> DataFrame:
-    """The share of time that a hub's walk spends at each user two steps after a restart.
-
-    A lower bound need not include the paths through other hubs, which add next to nothing.
-    """
-    is_hub = F.col("n_friends") > many_friends
-    hubs = walkers.where(is_hub)
-    walks = hubs.selectExpr("user_id AS walker", "user_id", f"{RESTART}D AS score")
-    for senders in (hubs, network.degrees.where(~is_hub)):
-        walks = (
-            network.arcs_of(walks.join(senders, "user_id"))
-            .groupBy("walker", F.col("friend_id").alias("user_id"))
-            .agg(F.expr(f"sum({DAMPING}D * score / n_friends) AS score"))
-        )
-    return walks
-
-
-def _pushed_scores(network: Network, walkers: DataFrame, tolerance: float) -> DataFrame:
-    """`walker`, `user_id` and a positive `score`. A walk leaves the loop once it has settled."""
-    arcs = materialize(
-        network.edges_with_degrees.selectExpr(
-            "stack(2, user_a, user_b, degree_b, user_b, user_a, degree_a)"
-            " AS (user_id, friend_id, their_friends)"
-        )
-    )
-    walks = walkers.selectExpr(
-        "user_id AS walker", "user_id", "n_friends", "0D AS score", "1D AS held", "0D AS pushed"
-    )
-    unsettled = f"abs(held) > {tolerance}D * n_friends"
-    goes_on = F.bool_or(F.expr(unsettled)).over(Window.partitionBy("walker"))
-    finished = []
-    for momentum in _push_momenta():
-        pushed = f"if({unsettled}, held + {momentum}D * (held + pushed), 0)"
-        walks = _push(network, arcs, walks.withColumn("pushed", F.expr(pushed)))
-        walks, found = measure(
-            walks.withColumn("goes_on", goes_on),
-            any_goes_on=F.bool_or("goes_on"),
-            all_go_on=F.bool_and("goes_on"),
-        )
-        if not found["all_go_on"]:
-            finished.append(walks.where("NOT goes_on AND score > 0"))
-        if not found["any_goes_on"]:
-            break
-        walks = walks.where("goes_on")
-    return union_all(finished).select("walker", "user_id", "score")
-
-
-def _push_momenta() -> Iterator[float]:
-    """By how much each step overshoots. Any amount keeps the error bound; it only saves steps.
-
-    A little suits walks that spread through the network, which end within a few steps. The
-    walks that remain are caught on small islands, for which the optimum is known. Plain pushes
-    come last, because they are certain to end.
-    """
-    yield from itertools.repeat(0.15, 7)
-    yield from itertools.repeat(2 / (1 + math.sqrt(1 - DAMPING**2)) - 1, 30)
-    yield from itertools.repeat(0.0)
-
-
-def _push(network: Network, arcs: DataFrame, walks: DataFrame) -> DataFrame:
-    staying = walks.selectExpr(
-        "walker",
-        "user_id",
-        "n_friends",
-        f"score + {RESTART}D * pushed AS score",
-        "held - pushed AS held",
-        "pushed",
-    )
-    moving = network.hubs.join(arcs, walks.where("pushed != 0"), ["user_id"]).selectExpr(
-        "walker",
-        "friend_id AS user_id",
-        "their_friends AS n_friends",
-        "0D AS score",
-        f"{DAMPING}D * pushed / n_friends AS held",
-        "0D AS pushed",
-    )
-    return (
-        staying.unionByName(moving)
-        .repartition("walker")
-        .groupBy("walker", "user_id", "n_friends")
-        .agg(*(F.sum(name).alias(name) for name in ("score", "held", "pushed")))
-    )

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kithlex.operators.friends.pairs import similar_users
 from kithlex.operators.graph import cohesion, reach, triangles, walks
 from kithlex.operators.graph.components import components
+from kithlex.operators.graph.growth import monthly_growth
 from kithlex.plans._inputs import network_of
+from kithlex.sources.tables import load
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,11 @@ def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return walks.pagerank(network_of(spark, data_dir))
 
 
+def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's growth by month, and how many new friends already had a mutual friend."""
+    return monthly_growth(load(spark, data_dir, "friend_links"))
+
+
 def approx_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many people each user reaches within two, three and four steps."""
     return reach.hop_reach(network_of(spark, data_dir))

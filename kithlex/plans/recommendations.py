@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.operators.friends import evaluate, recommend
-from kithlex.operators.friends.links import known_users
-from kithlex.operators.graph.walks import by_random_walk
+from kithlex.operators.friends.links import known_users, linked_pairs
+from kithlex.operators.friends.network import Network
+from kithlex.operators.friends.results import chosen_users
+from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.plans._inputs import FRIENDSHIP_CUTOFF, network_of
 from kithlex.sources.tables import load
 
@@ -16,8 +18,9 @@ def friend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested users' recommendations, each with the mutual friends behind it."""
-    requests = load(spark, data_dir, "lookup_requests")
-    return recommend.explained(network_of(spark, data_dir), requests)
+    users = chosen_users(spark, load(spark, data_dir, "lookup_requests"))
+    edges = linked_pairs(load(spark, data_dir, "friend_links"))
+    return recommend.explained(Network.around(edges, users), users)
 
 
 def recommendations_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:

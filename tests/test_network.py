@@ -10,13 +10,13 @@ from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
 from kithlex.operators.graph.cohesion import core_numbers
 from kithlex.operators.graph.components import components
+from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.operators.graph.reach import distances
 from kithlex.operators.graph.triangles import closure_rates
-from kithlex.operators.graph.walks import by_random_walk
 from kithlex.plans import network, recommendations
 from kithlex.sources.tables import load
 from tests import plain
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import assert_same_rows, frame, rows_of, scratch_sizes, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,24 @@ def test_core_numbers_settle_along_chains(spark):
     assert cores == plain.core_numbers(plain.graph_of(links))
 
 
+def test_chains_of_a_thousand_links_take_tens_of_rounds(spark):
+    cliques = [*combinations(range(6), 2), *combinations(range(10, 15), 2)]
+    bridge, tail = [0, *range(1000, 2000), 10], [11, *range(2000, 3000)]
+    loop, ring = [1, *range(3000, 3999), 1], [*range(4000, 5000), 4000]
+    links = [*cliques, *(link for chain in (bridge, tail, loop, ring) for link in pairwise(chain))]
+    graph, chained = plain.graph_of(links), network_from(spark, links)
+    with scratch_sizes() as tables:
+        cores = {user: core for user, _, core in rows_of(core_numbers(chained))}
+        found = rows_of(distances(chained, origin=2))
+    assert len(tables) < 100
+    inner = dict.fromkeys(range(6), 5) | dict.fromkeys(range(10, 15), 4)
+    assert cores == dict.fromkeys(graph, 2) | dict.fromkeys(tail, 1) | inner
+    hops = plain.hops_from(graph, 2)
+    nearer = {user: [f for f in graph[user] if hops[f] < hops[user]] for user in hops}
+    vias = {user: min(friends, default=None) for user, friends in nearer.items()}
+    assert found == [(user, hops.get(user), vias.get(user)) for user in sorted(graph)]
+
+
 def test_pagerank_is_within_a_thousandth_of_the_solution(spark, data_dir, graph):
     walks = plain.visit_shares(graph).values()
     expected = {user: sum(shares[user] for shares in walks) / len(graph) for user in graph}
@@ -60,6 +78,22 @@ def test_a_hub_too_large_for_the_tolerance_still_gets_a_full_list(spark):
     _assert_walks(rows, plain.graph_of(links), {0}, tolerance=0.01)
 
 
+def test_a_fan_in_a_star_of_twenty_thousand_gets_a_full_list(spark):
+    star = spark.range(1, 20_001).selectExpr("0L AS user_id", "id AS friend_id")
+    rows = rows_of(by_random_walk(Network.from_links(star), [5, 0]))
+    assert [row[2] for row in rows] == [1, 2, 3, 4, 6, 7, 8, 9, 10, 11]
+    true_share = 0.85**2 / 1.85 / 20_000
+    assert all(0 < row[3] == pytest.approx(true_share, abs=1e-4) for row in rows)
+
+
+def test_walks_pass_through_one_hub_to_the_fans_of_another(spark, tiny_limits):
+    links = [(-1, -2), (500, 1), *((-1 - fan % 2, fan) for fan in range(300))]
+    rows = rows_of(by_random_walk(network_from(spark, links), [-1, 500], tolerance=0.01))
+    assert [row[2] for row in rows if row[0] == -1] == list(range(1, 21, 2))
+    assert len(rows) == 20
+    _assert_walks(rows, plain.graph_of(links), {-1, 500}, tolerance=0.01)
+
+
 def _assert_walks(rows, graph, asked, tolerance):
     assert {row[0] for row in rows} <= asked
     shares = plain.visit_shares(graph)
