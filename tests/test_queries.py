@@ -1,14 +1,16 @@
-"""Every ready-made query that has an SQL statement, against that statement."""
+"""The ready-made queries against their SQL statements, and against plain Python."""
 
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from kithlex.plans.catalog import MODULES, QUERIES
-from tests.support import TINY_LIMITS, assert_matches_sql, write_tables
+from tests.brute_force import EXPECTED
+from tests.support import TINY_LIMITS, assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
@@ -23,42 +25,49 @@ WITH_SKEW_PATHS = [
     "approx_similar_users",
     "degrees_of_separation",
     "distinctive_words",
+    "friend_candidates",
     "friend_circles",
     "friend_communities",
     "inverted_index",
+    "network_growth",
     "recommendations_adamic_adar",
     "recommendations_cold_start",
     "recommendations_explained",
     "recommendations_jaccard",
     "recommendations_not_dismissed",
+    "recommendations_refresh",
     "related_words",
     "run_outliers",
     "second_degree_reach",
+    "stream_friending_sessions",
+    "stream_request_acceptance",
 ]
 
 ON_EMPTY_TABLES = [
+    "corpus_folder_counts",
     "degrees_of_separation",
     "engine_speedup_summary",
     "friend_components",
     "friend_recommendations",
+    "network_growth",
     "recommendation_backtest",
     "word_count_tsv",
     "word_frequency_ranks",
 ]
 
 CASES = [
-    *(("sample", name) for name in STATEMENTS),
+    *(("sample", name) for name in STATEMENTS | EXPECTED),
     *(("hot-keys", name) for name in WITH_SKEW_PATHS),
     *(("empty", name) for name in ON_EMPTY_TABLES),
 ]
 
 
-def _compare(session: SparkSession, name: str, folder: str) -> None:
-    assert_matches_sql(QUERIES[name](session, folder), STATEMENTS[name], folder)
+def _run(session: SparkSession, name: str, folder: str) -> tuple[pa.Table, str]:
+    return QUERIES[name](session, folder).toArrow(), folder
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
+def results(request, spark, data_dir, tmp_path_factory):
     """Starts the selected cases several at a time, because a small query leaves most cores idle."""
     strained = spark.newSession()
     for key, value in TINY_LIMITS.items():
@@ -68,18 +77,25 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
         "hot-keys": (strained, data_dir),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
     }
-    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
     pool, started = ThreadPoolExecutor(4), {}
     for setup, name in (item.callspec.params["case"] for item in selected):
         session, folder = setups[setup]
-        started[setup, name] = pool.submit(_compare, session, name, folder)
+        started[setup, name] = pool.submit(_run, session, name, folder)
     yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_matches_its_sql(comparisons, case):
-    comparisons[case].result()
+@pytest.mark.parametrize("case", [case for case in CASES if case[1] in STATEMENTS], ids="-".join)
+def test_query_matches_its_sql(results, case):
+    result, folder = results[case].result()
+    assert_matches_sql(result, STATEMENTS[case[1]], folder)
+
+
+@pytest.mark.parametrize("case", [case for case in CASES if case[1] in EXPECTED], ids="-".join)
+def test_query_matches_brute_force(results, case):
+    result, folder = results[case].result()
+    assert_same_rows(rows_of(result), EXPECTED[case[1]](folder))
 
 
 def test_every_query_says_what_it_returns():
