@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from kithlex.llm import documents
 from kithlex.llm.documents import ROW_KEY
 from kithlex.llm.similarity import sets, tiles
+from kithlex.llm.similarity.components import component_labels
 from kithlex.llm.similarity.threshold import Threshold
 from kithlex.llm.tasks import settle
-from kithlex.operators.graph.components import component_labels
-from kithlex.operators.skew import balanced_join
+from kithlex.operators.skew import HotKeys
+
+# A group with more rows than this is joined in several tasks.
+_LARGE_GROUP = 256
 
 
 def near_duplicates(
@@ -55,7 +58,7 @@ def _groups(
     """Each row's profile, `n_links`, and the `doc_id` and `key_hash` of the `first` of its group."""
     profiles, _ = settle(sets.profiles(docs, width, threshold))
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key_hash")
-    members, _ = settle(
+    members, found = settle(
         profiles.where("n_prefix IS NOT NULL")
         .groupBy("digest")
         .agg(
@@ -63,40 +66,45 @@ def _groups(
             F.min(itself).alias("first"),
             *(F.first(name).alias(name) for name in ("size", "shared", "n_prefix", "home_at")),
         )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    links = _links(members, threshold, count_links, block_size)
-    outcomes = _outcomes(members.select("digest", "node", "copies", "first"), links)
-    rows = profiles.select("doc_id", "key_hash", "digest", "size")
-    return balanced_join(rows, outcomes, ["digest"], "left").withColumns(
-        {"first": F.coalesce("first", itself), "n_links": F.coalesce("n_links", F.lit(0))}
+        .withColumn("node", F.xxhash64(F.monotonically_increasing_id())),
+        most_copies=F.max("copies"),
     )
+    links, n_edges = _links(members, threshold, count_links, block_size)
+    outcomes = _outcomes(members.select("digest", "node", "copies", "first"), links, n_edges)
+    rows = profiles.select("doc_id", "key_hash", "digest", "size", "n_prefix")
+    copied = HotKeys.find(members, ["digest"], "copies", _LARGE_GROUP, found["most_copies"] or 0)
+    alone = rows.where("n_prefix IS NULL").withColumns({"first": itself, "n_links": F.lit(0)})
+    return copied.join(rows.where("n_prefix IS NOT NULL"), outcomes, ["digest"]).unionByName(alone)
 
 
-def _links(members: DataFrame, threshold: Threshold, count_links: bool, block_size: int) -> DataFrame:
+def _links(
+    members: DataFrame, threshold: Threshold, count_links: bool, block_size: int
+) -> tuple[DataFrame, int]:
     """Links that connect every group. Within a family known to be connected, none is sought."""
-    early = None if count_links else tiles.search_crowds(members, threshold, block_size)
-    if early is None:
+    in_crowds = None if count_links else tiles.search_crowds(members, threshold, block_size)
+    if in_crowds is None:
         loose = members.withColumn("family", F.lit(None).cast("long"))
-        return settle(tiles.search_all(loose, threshold, block_size))[0]
-    early, _ = settle(early)
-    labels, _ = settle(_labels(early))
-    large = labels.groupBy("label").count().where(F.col("count") > block_size // 8)
-    families = balanced_join(labels, large, ["label"], "semi")
-    members = members.join(families.withColumnRenamed("label", "family"), "node", "left")
-    return early.union(settle(tiles.search_all(members, threshold, block_size))[0])
+        return _stored(tiles.search_all(loose, threshold, block_size))
+    early, n_early = _stored(in_crowds)
+    labels = component_labels(early, n_early).toDF("node", "family")
+    large = labels.groupBy("family").count().where(F.col("count") > block_size // 8)
+    largest = HotKeys.find(large, ["family"], load="count", above=_LARGE_GROUP)
+    members = members.join(largest.join(labels, large, ["family"], "semi"), "node", "left")
+    late, n_late = _stored(tiles.search_all(members, threshold, block_size))
+    return early.union(late), n_early + n_late
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    edges = links.where("node != root").selectExpr("root AS user_a", "node AS user_b")
-    return component_labels(edges)
+def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links of a search as a table, and how many of its rows connect two nodes."""
+    table, found = settle(links, n_edges=F.expr("count_if(node != root)"))
+    return table, found["n_edges"]
 
 
-def _outcomes(members: DataFrame, links: DataFrame) -> DataFrame:
+def _outcomes(members: DataFrame, links: DataFrame, n_edges: int) -> DataFrame:
     """`digest`, `first` and `n_links` for each distinct set that may have a partner."""
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     labelled, _ = settle(
-        members.join(_labels(links), "node", "left")
+        members.join(component_labels(links, n_edges), "node", "left")
         .join(totals, "node", "left")
         .selectExpr(
             "digest",
@@ -106,4 +114,5 @@ def _outcomes(members: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
-    return balanced_join(labelled.drop("first"), firsts, ["label"]).drop("label")
+    large = HotKeys.find(labelled, ["label"], above=_LARGE_GROUP)
+    return large.join(labelled.drop("first"), firsts, ["label"]).drop("label")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.llm.arrays import Ragged, offsets_of
@@ -34,61 +34,67 @@ def search_crowds(members: DataFrame, threshold: Threshold, block_size: int) ->
     """
     seats = members.withColumn("home", F.explode(F.slice("shared", F.col("home_at") + 1, _DRAWS)))
     homes = _homes(seats, max(block_size // 8, 2)).where(F.col("load") > block_size)
-    crowded, found = settle(homes, n=F.count("*"))
-    if not found["n"]:
+    crowded, found = settle(homes, most=F.max("load"))
+    if not found["most"]:
         return None
-    blocks = _blocks(seats, crowded)
+    blocks = _blocks(_seated(seats, crowded, found["most"]))
     no_queries = F.lit(None).cast(blocks.schema["sets"].dataType)
     return _search(blocks.select("sets", no_queries.alias("queries")), threshold)
 
 
 def search_all(members: DataFrame, threshold: Threshold, block_size: int) -> DataFrame:
     """All links, except those between members with the same value in `family`."""
-    home = F.coalesce("family", F.get("shared", "home_at"))
-    members = members.withColumn("home", home)
-    homes, _ = settle(_homes(members, block_size))
-    blocks = _blocks(members, homes)
-    tiles = _home_pairs(members)
-    for side in ("one", "other"):
-        parts = homes.select(F.col("home").alias(side), "n_parts")
-        part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-        tiles = tiles.join(parts, side).withColumn(f"{side}_part", part).drop("n_parts")
+    members = members.withColumn("home", F.coalesce("family", F.get("shared", "home_at")))
+    homes, found = settle(_homes(members, block_size), most=F.max("load"))
+    seated, _ = settle(_seated(members, homes, found["most"] or 0))
+    blocks = _blocks(seated)
     tiles = (
-        tiles.where("one != other OR one_part <= other_part")
-        .select(_block("one", "one_part"), _block("other", "other_part").alias("query_block"))
+        _block_pairs(seated)
         .join(blocks, "block")
         .join(blocks.toDF("query_block", "queries"), "query_block")
+        .withColumn("queries", F.when(F.col("block") != F.col("query_block"), F.col("queries")))
     )
-    queries = F.when(F.col("block") != F.col("query_block"), F.col("queries"))
-    tiles = spread(tiles.withColumn("queries", queries), "block", "query_block")
-    return _search(tiles, threshold)
+    return _search(spread(tiles, "block", "query_block"), threshold)
 
 
-def _block(home: str, part: Column | str) -> Column:
-    return F.xxhash64(home, part).alias("block")
+def _homes(members: DataFrame, block_size: int) -> DataFrame:
+    load = F.sum(F.expr(f"1 + size DIV {_SHINGLES_PER_SEAT}")).alias("load")
+    return members.groupBy("home").agg(load, F.ceil(load / block_size).alias("n_parts"))
 
 
-def _homes(members: DataFrame, block_size: int) -> DataFrame:
-    load = F.sum(F.expr(f"1 + size DIV {_SHINGLES_PER_SEAT}"))
-    return members.groupBy("home").agg(load.alias("load"), F.ceil(load / block_size).alias("n_parts"))
+def _seated(members: DataFrame, homes: DataFrame, most_load: int) -> DataFrame:
+    """The members of these homes, each with the `block` of their home in which they sit."""
+    crowded = HotKeys.find(homes, ["home"], load="load", at_most=most_load)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node", "home"), "n_parts"))
+    return crowded.join(members, homes, ["home"]).withColumn("block", block)
+
 
+def _blocks(seated: DataFrame) -> DataFrame:
+    sets = F.collect_list(F.struct("node", "copies", "size", "shared")).alias("sets")
+    return spread(seated, "block").groupBy("block").agg(sets)
 
-def _blocks(members: DataFrame, homes: DataFrame) -> DataFrame:
-    seated = HotKeys.find(homes, ["home"], load="load").join(members, homes, ["home"])
-    block = _block("home", F.pmod(F.xxhash64("node", "home"), "n_parts"))
-    seated = seated.select(block, F.struct("node", "copies", "size", "shared").alias("set"))
-    return spread(seated, "block").groupBy("block").agg(F.collect_list("set").alias("sets"))
 
+def _block_pairs(seated: DataFrame) -> DataFrame:
+    """Each `block` and `query_block` whose members' prefixes meet. A block may meet itself.
 
-def _home_pairs(members: DataFrame) -> DataFrame:
-    """The homes `one` and `other` whose members' prefixes meet. A home may pair with itself."""
-    prefixes = members.select("home", "family", F.explode(F.slice("shared", 1, "n_prefix")))
-    listed = prefixes.groupBy("col", "home").agg(F.count_if(F.isnull("family")))
+    A shingle lists its blocks home by home, so the blocks of one family are never paired off.
+    """
+    listed = (
+        seated.withColumn("shingle", F.explode(F.slice("shared", 1, "n_prefix")))
+        .groupBy("shingle", "home", "block")
+        .agg(F.count_if(F.isnull("family")).alias("n_loose"))
+        .groupBy("shingle", "home")
+        .agg(F.sort_array(F.collect_list("block")), F.sum("n_loose"))
+    )
     return (
-        listed.toDF("shingle", "one", "n_loose")
-        .join(listed.toDF("shingle", "other", "n_other"), "shingle")
-        .where("one < other OR (one = other AND least(n_loose, n_other) > 1)")
-        .select("one", "other")
+        listed.toDF("shingle", "home", "blocks", "n_loose")
+        .join(listed.toDF("shingle", "other_home", "others", "n_others"), "shingle")
+        .where("home < other_home OR (home = other_home AND least(n_loose, n_others) > 1)")
+        .select("blocks", "others")
+        .distinct()
+        .withColumn("one", F.explode("blocks"))
+        .withColumn("other", F.explode("others"))
+        .selectExpr("least(one, other) AS block", "greatest(one, other) AS query_block")
         .distinct()
     )
 

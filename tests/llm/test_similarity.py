@@ -1,8 +1,9 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kithlex.llm import queries, similarity
-from kithlex.llm.similarity import tiles
+from kithlex.llm.similarity import components, tiles
 from kithlex.llm.similarity.occurrence import merge_skip
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     sample_rows,
     words_of,
 )
-from tests.support import assert_same_rows, rows_of, sample_data
+from tests.support import assert_same_rows, frame, rows_of, sample_data
 
 
 def counting(first, stop):
@@ -73,6 +74,15 @@ def test_merge_skips_only_members_that_occur_too_seldom(weighted, needed, stop):
     assert list(merge_skip(lists, weights, needed, stop)) == [t for t in totals if t[1] >= needed]
 
 
+def test_components_that_span_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 150)
+    nodes = random.Random(1).sample(range(-(10**18), 10**18), 1000)
+    chain, star, pair = nodes[:700], nodes[700:998], nodes[998:]
+    edges = [*pairwise(chain), *((star[0], node) for node in star), pair, pair[::-1]]
+    labels = components.component_labels(frame(spark, "node long, root long", edges), len(edges))
+    assert dict(rows_of(labels)) == {n: min(part) for part in (chain, star, pair) for n in part}
+
+
 @pytest.mark.parametrize("block_size", [256, 24])
 def test_every_link_is_counted(spark, block_size):
     docs = documents(spark, ROWS)
