@@ -4,10 +4,15 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.llm import language_id, queries, repeats, similarity
-from kithlex.llm.tasks import settle
+from kithlex.llm.tasks import settle_result
+from kithlex.session import build_session
+from kithlex.storage.files import require_new
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,5 +47,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result as Parquet."""
     docs = queries.load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, _ = settle(stage(spark, docs, sf_dir))
+        docs, _ = settle_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    require_new(spark, args.output)
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
