@@ -1,108 +1,123 @@
-"""Discovering topics in the word counts of files."""
+"""Discovering topics in the word counts of files.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+The model is a mixture of multinomials, fitted by expectation maximization in full passes over the
+counts. Both its halves are tables: each file's `shares` of the topics, and each word's `uses` by
+them. A file is judged only by how the other files use its words, so that its own rare words cannot
+hold it where it happened to start.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kithlex.functions.tokens import Tokenizer
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import HotKeys, balanced_join, spread
+from kithlex.operators.skew import HotKeys
 from kithlex.operators.words.counts import word_counts
-from kithlex.storage.scratch import materialize, measure, scratch_path
+from kithlex.storage.scratch import LoopState, materialize, measure
 
 TOPICS = 8
 LEADING_WORDS = 10
+PASSES = 8
 
 # A word that is in one file only, or in more than this share of them, tells no topics apart.
 MAX_DATASET_SHARE = 0.5
 
-# Words are hashed to as many features as there are words. Beyond this many they share features,
-# which bounds the model's size without leaving any word out.
-MAX_FEATURES = 1 << 20
+# How often a topic of average size is assumed to have used every word before any text is seen.
+SMOOTHING = 0.25
+
+# The words of a file are not independent: n of them weigh as much as this many times sqrt(n).
+EVIDENCE = 3
 
-# Each step of training works on as many files as the corpus has.
-TRAINING_STEPS = 20
+# How much of a file's shares is opened to all topics before its single words are attributed.
+OPENNESS = 0.2
 
 
 def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> DataFrame:
     """`dataset`, `topic_id` from 1, `topic_share` and the topic's `leading_words`.
 
-    Topics come from latent Dirichlet allocation. Every dataset has a row for every topic, and
-    its shares sum to 1. They are all equal for a dataset without a telling word.
+    A share is the part of the file's words that is attributed to the topic. Every dataset has a
+    row for every topic, and its shares sum to 1. They are all equal for a dataset without a telling
+    word. Topics for which the corpus has no use end up with shares near 0.
     """
     datasets, found = measure(lines.select("dataset").distinct(), n=F.count("*"))
-    counts, n_words = _telling_counts(lines, found["n"])
+    model = _Mixture(materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"])), found["n"])
+    shares, uses = model.fit(n_topics, seed)
     even = f"array_repeat({1 / n_topics}D, {n_topics})"
-    if not n_words:
-        mixes = datasets.selectExpr("dataset", f"posexplode({even}) AS (topic, topic_share)")
-        return _report(mixes.withColumn("leading_words", F.lit("")))
-
-    documents = _documents(counts, min(max(n_words, 1024), MAX_FEATURES))
-    model = LDA(
-        k=n_topics,
-        seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    as_array = vector_to_array(F.col("topicDistribution")).alias("shares")
-    shares = materialize(model.transform(documents).select("dataset", as_array))
-    mixes = datasets.join(shares, "dataset", "left").selectExpr(
-        "dataset", f"posexplode(coalesce(shares, {even})) AS (topic, topic_share)"
+    return (
+        datasets.join(shares, "dataset", "left")
+        .selectExpr("dataset", f"posexplode(coalesce(shares, {even})) AS (topic, topic_share)")
+        # There is one name for each topic.
+        .join(F.broadcast(_names(uses)), "topic", "left")
+        .selectExpr("dataset", "topic + 1L AS topic_id", "topic_share", "leading_words")
+        .fillna("", ["leading_words"])
     )
-    # There is one name for each topic.
-    return _report(mixes.join(F.broadcast(_names(counts, shares, n_topics)), "topic"))
-
-
-def _report(mixes: DataFrame) -> DataFrame:
-    return mixes.selectExpr("dataset", "topic + 1L AS topic_id", "topic_share", "leading_words")
 
 
-def _telling_counts(lines: DataFrame, n_datasets: int) -> tuple[DataFrame, int]:
-    """`dataset`, `word` and `n` for all words that can tell topics apart, and their number."""
-    counts = materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"]))
-    is_telling = F.col("count").between(2, MAX_DATASET_SHARE * n_datasets)
-    words, found = measure(counts.groupBy("word").count().where(is_telling), n=F.count("*"))
-    common = HotKeys.find(counts, ["word"])
-    return common.join(counts, words, ["word"], "left_semi"), found["n"]
-
+class _Mixture:
+    """The counts of all telling words, and the passes over them."""
+
+    def __init__(self, counts: DataFrame, n_datasets: int):
+        is_telling = F.col("count").between(2, MAX_DATASET_SHARE * n_datasets)
+        words, found = measure(counts.groupBy("word").count().where(is_telling), n=F.count("*"))
+        self._n_words = found["n"]
+        self._common, self._large = (HotKeys.find(counts, [key]) for key in ("word", "dataset"))
+        self._counts = materialize(self._common.join(counts, words, ["word"], "left_semi"))
+
+    def fit(self, n_topics: int, seed: int) -> tuple[DataFrame, DataFrame]:
+        """Each `dataset` with its `shares`, and each `word` with its `uses`."""
+        topics = range(n_topics)
+        draws = F.array(*(F.xxhash64("dataset", F.lit(seed), F.lit(t)) / 2.0**60 for t in topics))
+        lengths = self._counts.groupBy("dataset").agg(F.sum("n").alias("length"))
+        files, words = LoopState(), LoopState()
+        shares, _ = files.advance(lengths.withColumn("shares", _softmax(draws)))
+        for _ in range(PASSES):
+            evidence, _ = self._evidence(shares, topics, words)
+            fits = (F.sum(F.col("n") * F.ln(f"chance_{topic}")) for topic in topics)
+            tempered = F.array(*(EVIDENCE * fit / F.sqrt("length") for fit in fits))
+            fitted = evidence.groupBy("dataset", "length").agg(tempered.alias("shares"))
+            shares, _ = files.advance(fitted.withColumn("shares", _softmax(F.col("shares"))))
+
+        evidence, uses = self._evidence(shares, topics, words)
+        claims = [f"chance_{t} * (shares[{t}] + {OPENNESS}D * size_{t})" for t in topics]
+        parts = (F.expr(f"sum(n * {claim} / ({' + '.join(claims)}) / length)") for claim in claims)
+        return evidence.groupBy("dataset").agg(F.array(*parts).alias("shares")), uses
+
+    def _evidence(
+        self, shares: DataFrame, topics: range, state: LoopState
+    ) -> tuple[DataFrame, DataFrame]:
+        """The counts with each topic's `size_*` and its `chance_*` of the word; and the `uses`."""
+        weighted = self._large.join(self._counts, shares, ["dataset"])
+        sums = F.array(*(F.expr(f"sum(n * shares[{topic}])") for topic in topics))
+        uses, found = state.advance(
+            weighted.groupBy("word").agg(sums.alias("uses")),
+            **{f"total_{topic}": F.expr(f"1 + nvl(sum(uses[{topic}]), 0)") for topic in topics},
+        )
+        columns = []
+        for topic in topics:
+            size = found[f"total_{topic}"] / sum(found.values())
+            prior = SMOOTHING * len(topics) * size
+            room = found[f"total_{topic}"] + prior * self._n_words
+            columns += [
+                f"{size}D AS size_{topic}",
+                f"(greatest(uses[{topic}] - n * shares[{topic}], 0) + {prior}D)"
+                f" / ({room}D - length * shares[{topic}]) AS chance_{topic}",
+            ]
+        return self._common.join(weighted, uses, ["word"]).selectExpr("*", *columns), uses
+
+
+def _softmax(scores: Column) -> Column:
+    odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
+    return F.aggregate(
+        odds, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(odds, lambda x: x / total)
+    )
 
-def _documents(counts: DataFrame, size: int) -> DataFrame:
-    """`dataset` and `features`, the sparse vector of its counts, which `size` bounds.
 
-    The vectors are written in the form in which Spark stores them and read back as such, so
-    no row passes through Python.
-    """
-    spark = counts.sparkSession
-    path = scratch_path(spark, "documents")
-    terms = counts.groupBy("dataset", F.expr(f"int(pmod(xxhash64(word), {size})) AS term"))
-    vector = f"struct(0Y AS type, {size} AS size, terms.term AS indices, terms.n AS values)"
-    (
-        spread(terms.agg(F.expr("double(sum(n)) AS n")), "dataset")
-        .groupBy("dataset")
-        .agg(F.expr("sort_array(collect_list(struct(term, n))) AS terms"))
-        .selectExpr("dataset", f"{vector} AS features")
-        .sortWithinPartitions("dataset")
-        .write.parquet(path)
-    )
-    schema = StructType().add("dataset", "string").add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(path)
-
-
-def _names(counts: DataFrame, shares: DataFrame, n_topics: int) -> DataFrame:
-    """Each `topic` with its `leading_words`: those that its files use much, and others little."""
-    uses = ", ".join(f"sum(n * shares[{topic}])" for topic in range(n_topics))
-    words = (
-        balanced_join(counts, shares, ["dataset"])
-        .groupBy("word")
-        .agg(F.expr(f"array({uses}) AS uses"), F.sum("n").alias("total"))
-        .selectExpr("word", "total", "posexplode(uses) AS (topic, n)")
+def _names(uses: DataFrame) -> DataFrame:
+    """Each `topic` with its `leading_words`: those that it uses much, and other topics little."""
+    words = uses.selectExpr(
+        "word", "aggregate(uses, 0D, (a, b) -> a + b) AS total", "posexplode(uses) AS (topic, n)"
     )
     order = [F.expr("n * n / total").desc(), "word"]
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     leading = top_k(words, ["topic"], order, LEADING_WORDS, "position").groupBy("topic")
-    return materialize(leading.agg(F.array_join(in_order, ",").alias("leading_words")))
+    return leading.agg(F.array_join(in_order, ",").alias("leading_words"))

@@ -180,3 +180,28 @@ def test_a_topic_of_only_the_less_widespread_words_is_found(spark):
     assert len(main_topics) == len(rows)
     for dataset, leading in main_topics.items():
         assert [word[:4] for word in leading.split(",")] == [dataset[:4]] * 10
+
+
+def test_a_file_on_two_themes_is_a_mix_of_their_topics(spark):
+    rows = themed_lines(24)
+    mixed = ("mixed.txt", 1, " ".join(rows[n][2] for n in (0, 2, 4, 1)))
+    lines = frame(spark, "book_lines", [*rows, mixed, ("blank.txt", 1, None)])
+    shares = [row[2] for row in rows_of(dataset_topics(lines, 2)) if row[0] == "mixed.txt"]
+    assert sorted(shares) == pytest.approx([0.25, 0.75], abs=0.03)
+
+
+def test_topics_agree_with_the_genres_that_they_never_saw(spark):
+    data_dir = sample_data("sf0.01")
+    by_share = sorted(rows_of(models.dataset_topics(spark, data_dir)), key=lambda row: row[2])
+    main_topic, genres = {row[0]: row[1] for row in by_share}, defaultdict(Counter)
+    for dataset, genre in table_rows(data_dir, "book_genres"):
+        if genre and dataset in main_topic:
+            genres[main_topic[dataset]][genre] += 1
+    overall = sum(genres.values(), Counter())
+    agreeing = sum(max(counts.values()) for counts in genres.values())
+    assert (agreeing - max(overall.values())) / overall.total() > 0.25
+
+
+def test_a_corpus_without_telling_words_has_even_topics(spark):
+    found = dataset_topics(frame(spark, "book_lines", [("a.txt", 1, "alone")]), n_topics=2)
+    assert rows_of(found) == [("a.txt", 1, 0.5, ""), ("a.txt", 2, 0.5, "")]
