@@ -14,6 +14,8 @@ from kithlex.operators.skew import HotKeys
 # A group with more rows than this is joined in several tasks.
 _LARGE_GROUP = 256
 
+_OF_THE_SET = ("size", "shared", "n_prefix", "home_at", "district_at")
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -64,7 +66,7 @@ def _groups(
         .agg(
             F.count("*").alias("copies"),
             F.min(itself).alias("first"),
-            *(F.first(name).alias(name) for name in ("size", "shared", "n_prefix", "home_at")),
+            *(F.first(name).alias(name) for name in _OF_THE_SET),
         )
         .withColumn("node", F.xxhash64(F.monotonically_increasing_id())),
         most_copies=F.max("copies"),

@@ -21,11 +21,12 @@ _PROFILE = pa.struct(
         ("shared", pa.list_(pa.int64())),
         ("n_prefix", pa.int32()),
         ("home_at", pa.int32()),
+        ("district_at", pa.int32()),
     ]
 )
 _PROFILES = (
     "doc_id long, key_hash long, digest binary, size long, shared array<long>, n_prefix int,"
-    " home_at int"
+    " home_at int, district_at int"
 )
 
 
@@ -37,6 +38,7 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     - `shared`: those shingles, rarest first, in an order on which all documents agree.
     - `n_prefix`: so many of them are its prefix. The prefixes of linked sets have one in common.
     - `home_at`: the place of a prefix shingle that most of its near copies choose as well.
+    - `district_at`: the like for a shingle of middling rarity, which more distant copies choose.
     """
     n_bytes = documents.total_bytes(docs)
     n_ranges = max(n_bytes // (2 * exchange.BATCH_BYTES) + 1, task_count(docs.sparkSession))
@@ -84,5 +86,6 @@ def _profile(shingles: np.ndarray, levels: np.ndarray, threshold: Threshold) ->
         order = np.argsort(levels, kind="stable")[-n_shared:]
         profile["shared"] = shingles[order].view(np.int64)
         profile["n_prefix"] = n_prefix
-        profile["home_at"] = np.searchsorted(levels[order], levels[order[n_prefix - 1]])
+        typical = levels[order[[n_prefix - 1, (n_prefix - 1 + n_shared) // 2]]]
+        profile["home_at"], profile["district_at"] = np.searchsorted(levels[order], typical)
     return profile

@@ -46,7 +46,8 @@ def search_all(members: DataFrame, threshold: Threshold, block_size: int) -> Dat
     """All links, except those between members with the same value in `family`."""
     members = members.withColumn("home", F.coalesce("family", F.get("shared", "home_at")))
     homes, found = settle(_homes(members, block_size), most=F.max("load"))
-    seated, _ = settle(_seated(members, homes, found["most"] or 0))
+    seated = _seated(members, _with_shared_blocks(homes, block_size), found["most"] or 0)
+    seated, _ = settle(seated.withColumn("block", F.coalesce("shared_block", "block")))
     blocks = _blocks(seated)
     tiles = (
         _block_pairs(seated)
@@ -59,7 +60,20 @@ def search_all(members: DataFrame, threshold: Threshold, block_size: int) -> Dat
 
 def _homes(members: DataFrame, block_size: int) -> DataFrame:
     load = F.sum(F.expr(f"1 + size DIV {_SHINGLES_PER_SEAT}")).alias("load")
-    return members.groupBy("home").agg(load, F.ceil(load / block_size).alias("n_parts"))
+    district = F.min(F.get("shared", "district_at")).alias("district")
+    return members.groupBy("home").agg(load, F.ceil(load / block_size).alias("n_parts"), district)
+
+
+def _with_shared_blocks(homes: DataFrame, block_size: int) -> DataFrame:
+    """Small homes of a district share blocks, so a crowd's stragglers do not visit it one by one."""
+    is_small = F.col("load") <= block_size // 8
+    districts = homes.where(is_small).groupBy("district").agg(F.sum("load").alias("total"))
+    part = F.pmod(F.xxhash64("home"), F.ceil(F.col("total") / block_size))
+    return (
+        HotKeys.find(homes, ["district"], above=block_size)
+        .join(homes, districts, ["district"], "left")
+        .withColumn("shared_block", F.when(is_small, F.xxhash64("district", -1 - part)))
+    )
 
 
 def _seated(members: DataFrame, homes: DataFrame, most_load: int) -> DataFrame:
