@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm import documents
 from kithlex.llm.arrays import Ragged, changes, scale
-from kithlex.settings import task_count
+from kithlex.llm.tasks import group_count
 
 # The text of one batch. A task needs about twenty times as much memory for it.
 BATCH_BYTES = 6 << 20
@@ -19,7 +19,7 @@ BATCH_BYTES = 6 << 20
 
 def in_batches(docs: DataFrame, n_bytes: int) -> DataFrame:
     """`doc_id`, `text` and a `batch` number, under which answers can find the documents again."""
-    n_batches = max(n_bytes // BATCH_BYTES + 1, task_count(docs.sparkSession))
+    n_batches = group_count(docs.sparkSession, n_bytes, BATCH_BYTES)
     rows = docs.select(documents.doc_id(), documents.text(), *documents.row_key())
     return rows.withColumn("batch", F.pmod("key_hash", F.lit(n_batches)))
 
@@ -30,7 +30,7 @@ def scatter(hashes: np.ndarray, n_ranges: int, **columns: np.ndarray) -> pa.Tabl
     starts = np.flatnonzero(changes(ranges))
     offsets = np.append(starts, len(hashes))
     parts = {name: Ragged(values, offsets).to_arrow() for name, values in columns.items()}
-    return pa.table({"range": ranges[starts], **parts})
+    return pa.table({"range": ranges[starts].astype(np.int32), **parts})
 
 
 def from_batch(runs: pa.Table, batch: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm import documents
 from kithlex.llm.arrays import Ragged, mix, octets, tally
-from kithlex.llm.tasks import column_function, map_groups, map_tasks, rebatch, settle, slices
+from kithlex.llm.tasks import column_function, map_tasks, rebatch, settle, slices
 
 UNDETERMINED = "und"
 
@@ -99,7 +99,7 @@ def fit(labelled: DataFrame, min_share: float = 1e-6, min_ratio: float = 0.3) ->
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") >= min_ratio * F.col("top_share"))
     )
-    bitmaps = map_groups(typical.select("lang", "gram"), "lang", _bitmap, "lang string, bits binary")
+    bitmaps = typical.groupBy("lang").applyInArrow(_bitmap, "lang string, bits binary")
     return LanguageFilter.from_bitmaps(dict(bitmaps.collect()))
 
 

@@ -24,7 +24,7 @@ MIN_PAGES = 48
 
 _COUNTING_BATCH_BYTES = 8 << 20
 _PAGE = (
-    "range long, bits binary, words binary, counts binary,"
+    "range int, bits binary, words binary, counts binary,"
     " n_blocks long, n_words long, n_tokens long"
 )
 
@@ -90,7 +90,7 @@ def fit(docs: DataFrame, order: int = 2) -> LanguageModel:
     runs = map_tasks(
         docs.select(documents.text()),
         partial(_count, order=order, n_pages=n_pages),
-        "range long, keys binary, counts binary, single boolean",
+        "range int, keys binary, counts binary, single boolean",
     )
     pages, found = settle(
         map_groups(runs, "range", _page, _PAGE),

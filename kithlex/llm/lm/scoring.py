@@ -121,13 +121,13 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: _Scorer) ->
     # A corpus that outweighs the training text is answered by several copies of each page.
     copies = n_bytes // (n_pages * TEXT_PER_PAGE) + 1
     first = F.col("range") * copies
-    questions = map_groups(batches, "batch", ask, "range long, keys binary, batch long")
+    questions = map_groups(batches, "batch", ask, "range int, keys binary, batch int")
     answers = map_group_pairs(
         questions.withColumn("copy", first + F.col("batch") % copies),
         model.pages.withColumn("copy", F.explode(F.sequence(first, first + copies - 1))),
         "copy",
         _answer,
-        "batch long, range long, levels binary, counts binary",
+        "batch int, range int, levels binary, counts binary",
     )
     return map_group_pairs(batches, answers, "batch", finish, _SCORES)
 

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.llm import documents
-from kithlex.llm.tasks import map_tasks
+from kithlex.llm.tasks import deal, map_tasks
 from kithlex.llm.word_cache import ID_TYPE
-from kithlex.operators.skew import spread
 
 _PIECES = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
@@ -44,7 +43,7 @@ def pack(
     tokenized = docs.select(documents.doc_id(), ids.alias("ids"))
     pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))
     pieces = _cut(tokenized, window).withColumn("pool", pool)
-    ordered = spread(pieces, "pool").sortWithinPartitions(
+    ordered = deal(pieces, "pool").sortWithinPartitions(
         "pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids"
     )
     place = partial(_place, window=window, n_pools=n_pools)

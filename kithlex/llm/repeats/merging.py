@@ -18,7 +18,7 @@ from kithlex.llm.documents import ROW_KEY
 from kithlex.llm.tasks import map_groups
 
 SPANS = "key_id long, key_hash long, start long, stop long"
-RUNS = "range long, windows binary"
+RUNS = "range int, windows binary"
 
 # No range gets more than about this many windows.
 WINDOWS_PER_RANGE = 2 << 20

@@ -9,8 +9,7 @@ from kithlex.llm.repeats.merging import WINDOWS_PER_RANGE, merge_runs
 from kithlex.llm.repeats.shards import search_shards
 from kithlex.llm.repeats.sieve import PIECE_WINDOWS, suspect_regions
 from kithlex.llm.repeats.suffix_array import MAX_LENGTH
-from kithlex.llm.tasks import settle, settle_result
-from kithlex.settings import task_count
+from kithlex.llm.tasks import group_count, settle, settle_result
 
 
 def repeated_spans(docs: DataFrame, width: int = 200, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -61,7 +60,7 @@ def strip_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
 
 def _spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     regions, n_windows = suspect_regions(docs, width)
-    n_ranges = max(n_windows // WINDOWS_PER_RANGE + 1, task_count(docs.sparkSession))
+    n_ranges = group_count(docs.sparkSession, n_windows, WINDOWS_PER_RANGE)
     findings, _ = settle(search_shards(regions, width, shard_bytes, n_ranges))
     between = merge_runs(findings.select("range", "windows").dropna(), width)
     return between.union(findings.select(between.columns).dropna())

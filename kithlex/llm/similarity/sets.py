@@ -10,9 +10,8 @@ from xxhash import xxh3_128_digest
 from kithlex.llm import documents, exchange
 from kithlex.llm.arrays import Ragged, tally
 from kithlex.llm.similarity.threshold import Threshold
-from kithlex.llm.tasks import map_group_pairs, map_groups
+from kithlex.llm.tasks import group_count, map_group_pairs, map_groups
 from kithlex.llm.words import shingle_sets
-from kithlex.settings import task_count
 
 _PROFILE = pa.struct(
     [
@@ -41,15 +40,15 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     - `district_at`: the like for a shingle of middling rarity, which more distant copies choose.
     """
     n_bytes = documents.total_bytes(docs)
-    n_ranges = max(n_bytes // (2 * exchange.BATCH_BYTES) + 1, task_count(docs.sparkSession))
+    n_ranges = group_count(docs.sparkSession, n_bytes, 2 * exchange.BATCH_BYTES)
     batches = exchange.in_batches(docs, n_bytes)
     counts = map_groups(
         batches,
         "batch",
         partial(_count, width=width, n_ranges=n_ranges),
-        "range long, marks binary, counts binary, batch long",
+        "range int, marks binary, counts binary, batch int",
     )
-    levels = map_groups(counts, "range", _levels, "batch long, range long, levels binary")
+    levels = map_groups(counts, "range", _levels, "batch int, range int, levels binary")
     describe = partial(_profiles, width=width, threshold=threshold)
     return map_group_pairs(batches, levels, "batch", describe, _PROFILES)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kithlex.executors import supply_library
 from kithlex.llm.arrays import offsets_of
-from kithlex.operators.skew import spread
+from kithlex.settings import task_count
 from kithlex.storage import scratch
 
 # Arrays of eight bytes for each byte of such a slice still fit a processor's cache.
@@ -42,10 +42,22 @@ def map_tasks(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(function, schema)
 
 
+def deal(rows: DataFrame, key: str) -> DataFrame:
+    """Deal groups that are numbered from 0 to the tasks in turn. Hashing would pile some up."""
+    numbered = rows.withColumn(key, F.col(key).cast("int"))
+    return numbered.repartitionById(task_count(rows.sparkSession), key)
+
+
+def group_count(spark: SparkSession, total: int, group_size: int) -> int:
+    """How many groups of at most this size to make, so that every task gets equally many."""
+    n_tasks = task_count(spark)
+    return n_tasks * (total // (group_size * n_tasks) + 1)
+
+
 def map_groups(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
-    """Apply a function from table to table to each group. Callers bound the size of a group."""
+    """Apply a function from table to table to each group of `deal`. Callers bound their size."""
     supply_library(rows.sparkSession)
-    return spread(rows, key).groupBy(key).applyInArrow(lambda table: function(table), schema)
+    return deal(rows, key).groupBy(key).applyInArrow(lambda table: function(table), schema)
 
 
 def map_group_pairs(
@@ -54,7 +66,7 @@ def map_group_pairs(
     """Like `map_groups`, for a function of both sides' rows of a key. Either may be empty."""
     supply_library(left.sparkSession)
     # Renaming gives the sides distinct attributes even if one derives from the other.
-    left, right = (spread(side, key).toDF(*side.columns).groupBy(key) for side in (left, right))
+    left, right = (deal(side, key).toDF(*side.columns).groupBy(key) for side in (left, right))
     return left.cogroup(right).applyInArrow(lambda one, other: function(one, other), schema)
 
 
