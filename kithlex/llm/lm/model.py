@@ -19,10 +19,10 @@ from kithlex.llm.words import word_hashes
 END = np.uint64(0)
 
 # One page is built from about this much training text. Small corpora still get `MIN_PAGES`.
-TEXT_PER_PAGE = 12 << 20
-MIN_PAGES = 48
+TEXT_PER_PAGE = 4 << 20
+MIN_PAGES = 32
 
-_COUNTING_BATCH_BYTES = 8 << 20
+_COUNTING_BATCH_BYTES = 9 << 20
 _PAGE = (
     "range int, bits binary, words binary, counts binary,"
     " n_blocks long, n_words long, n_tokens long"

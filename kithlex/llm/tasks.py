@@ -16,9 +16,20 @@ from kithlex.storage import scratch
 # Arrays of eight bytes for each byte of such a slice still fit a processor's cache.
 SLICE_BYTES = 1 << 18
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code. Unless the session says otherwise, also keep its Arrow batches small.
+
+    Spark's own limit of 64 MB is held several times over by every task, outside the heap.
+    """
+    supply_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column of texts or bytes into ranges of at most `limit` bytes, or of one longer row."""
     offsets = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())
@@ -38,7 +49,7 @@ def rebatch(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
 
 def map_tasks(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Apply a function from an iterator of record batches to another, once in each task."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -56,7 +67,7 @@ def group_count(spark: SparkSession, total: int, group_size: int) -> int:
 
 def map_groups(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
     """Apply a function from table to table to each group of `deal`. Callers bound their size."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return deal(rows, key).groupBy(key).applyInArrow(lambda table: function(table), schema)
 
 
@@ -64,7 +75,7 @@ def map_group_pairs(
     left: DataFrame, right: DataFrame, key: str, function: Callable, schema: str
 ) -> DataFrame:
     """Like `map_groups`, for a function of both sides' rows of a key. Either may be empty."""
-    supply_library(left.sparkSession)
+    _prepare(left.sparkSession)
     # Renaming gives the sides distinct attributes even if one derives from the other.
     left, right = (deal(side, key).toDF(*side.columns).groupBy(key) for side in (left, right))
     return left.cogroup(right).applyInArrow(lambda one, other: function(one, other), schema)
@@ -74,7 +85,7 @@ def column_function(
     function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column expression that calls `function` on `slices` of its first argument."""
-    supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], limit)
