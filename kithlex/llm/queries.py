@@ -21,6 +21,7 @@ from kithlex.llm import (
 )
 from kithlex.llm.word_cache import ID_TYPE
 from kithlex.sources.tables import spread_if_small, table_path
+from kithlex.storage.scratch import materialize
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -132,5 +133,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.ShardTree.uniform(N_SHARDS + 1))
-    assigned = sharding.assign(sized, sharding.ShardTree.uniform(N_SHARDS))
+    assigned = sharding.assign(materialize(sized), sharding.ShardTree.uniform(N_SHARDS))
     return assigned.withColumn("grown_shard", grown)
