@@ -1,5 +1,7 @@
 """Groups of near duplicates: the connected components of the Jaccard join."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ from kithlex.llm.documents import ROW_KEY
 from kithlex.llm.similarity import sets, tiles
 from kithlex.llm.similarity.components import component_labels
 from kithlex.llm.similarity.threshold import Threshold
-from kithlex.llm.tasks import settle
+from kithlex.llm.tasks import settle, settle_result
 from kithlex.operators.skew import HotKeys
 
+# About this many sets are indexed together.
+BLOCK_SIZE = 256
+
 # A group with more rows than this is joined in several tasks.
 _LARGE_GROUP = 256
 
@@ -22,7 +27,7 @@ def near_duplicates(
     width: int = 5,
     similarity: float = 0.75,
     count_links: bool = False,
-    block_size: int = 256,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and `component_id`, the least id that links reach.
 
@@ -33,8 +38,9 @@ def near_duplicates(
     `count_links` adds `n_links`, the number of rows to which a row links. That has to compare all
     near copies of a group with each other, whereas the groups alone take about linear time.
     """
-    threshold = Threshold.of(similarity)
-    return _groups(docs, width, threshold, count_links, block_size).select(
+    find_groups = partial(_groups, docs, width, Threshold.of(similarity), count_links, block_size)
+    groups, _ = settle_result(docs.sparkSession, find_groups)
+    return groups.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
@@ -47,7 +53,8 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, similarity: float =
 
     Of rows that agree in id and text one stays, even if they have no words.
     """
-    groups = _groups(docs, width, Threshold.of(similarity), count_links=False, block_size=256)
+    find_groups = partial(_groups, docs, width, Threshold.of(similarity), False, BLOCK_SIZE)
+    groups, _ = settle_result(docs.sparkSession, find_groups)
     firsts = groups.where("doc_id <=> first.doc_id AND key_hash = first.key_hash")
     keys = firsts.selectExpr("coalesce(doc_id, 0) AS key_id", "key_hash")
     kept = documents.boxed(docs).join(keys, ROW_KEY, "semi")
