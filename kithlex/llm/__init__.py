@@ -3,5 +3,6 @@
 Spark partitions and shuffles the work; inside a task, NumPy and Arrow handle batches of a
 bounded size. Nothing else in the library depends on this subpackage.
 
-Operators read only the columns that their docstrings name, so further columns may have any name.
+For all operators: only the columns that a docstring names are read, so further columns may have any
+name and hold anything; a text counts in full however long it is; and an empty table gives no rows.
 """

@@ -20,8 +20,8 @@ def encode(text: Column, tokenizer: str) -> Column:
     """The ids that the tokenizers library gives a text, as little-endian 32-bit integers.
 
     `tokenizer` is the path of its JSON file. Nothing is added, cut or padded, and a special token
-    in the text gets its own id. A null or empty text has no ids. Each row stands alone, so
-    repeated rows get equal ids.
+    in the text gets its own id. A null or empty text has no ids, and one of any length is encoded
+    in full. Each row stands alone, so repeated rows get equal ids.
     """
     return _apply(Codec.encode, F.make_valid_utf8(text), tokenizer, "binary")
 

@@ -25,7 +25,7 @@ def in_batches(docs: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def scatter(hashes: np.ndarray, n_ranges: int, **columns: np.ndarray) -> pa.Table:
-    """One row for each `range` that holds any of the sorted hashes, with its part of each column."""
+    """A row for each `range` that holds any of the sorted hashes, with its part of each column."""
     ranges = scale(hashes, n_ranges)
     starts = np.flatnonzero(changes(ranges))
     offsets = np.append(starts, len(hashes))

@@ -16,7 +16,8 @@ def extract(html: Column) -> Column:
 
     Blocks start new lines, paragraphs are set apart by blank lines, list items get markers and
     table cells are padded into columns. Broken markup is mended, never refused. A null or empty
-    page has the empty text, and a page without a title has a null one. Each row stands alone.
+    page has the empty text, and a page without a title has a null one. No page is cut short,
+    however long or deeply nested. Each row stands alone, so repeated rows give equal results.
     """
     returns = "struct<title: string, text: string>"
     return column_function(_extract, returns)(F.make_valid_utf8(html.cast("string")))

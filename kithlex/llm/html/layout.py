@@ -21,7 +21,9 @@ _PREFORMATTED = tags("pre textarea xmp")
 MAX_COLUMN_WIDTH = 60
 MAX_SPAN = 32
 
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*+(?:display\s*:\s*none|content-visibility\s*:\s*hidden)", re.I)
+_HIDING_STYLE = re.compile(
+    r"(?:^|;)\s*+(?:display\s*:\s*none|content-visibility\s*:\s*hidden)", re.I
+)
 _VISIBILITY = re.compile(r"(?:^|;)\s*+visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _PRESERVING_STYLE = re.compile(r"white-space\s*:\s*pre", re.I)
 _SPACES = re.compile("  +")

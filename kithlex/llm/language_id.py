@@ -107,7 +107,7 @@ def identify(text: Column, model: LanguageFilter) -> Column:
     """A struct of the whole text's `lang` and its `score`, the share of it that is typical.
 
     A null text, one without a letter, and any text under a model without languages get `und` and
-    0. A tie goes to the first language in alphabetical order.
+    0. A tie goes to the first language in alphabetical order. Equal texts get equal results.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     returns = "struct<lang: string, score: double>"

@@ -48,7 +48,8 @@ def score(
 
     Returns `doc_id`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and two
     log10 probabilities: `score` by the filter's n-grams and `base_score` by exact unigram counts.
-    Null and repeated ids get a row like any other.
+    Null and repeated ids get a row like any other. Other columns are ignored, and an empty table
+    gives no rows.
 
     A model of up to `max_broadcast_bytes` is broadcast. To a larger one the probes travel by
     shuffle, with the same result.

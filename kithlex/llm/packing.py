@@ -32,8 +32,9 @@ def pack(
     Returns one row for each piece: `doc_id`, `doc_tokens`, the piece's `start` in the document,
     its `length` and `ids`, and its `sequence_id` and `offset` there. Sequence ids have gaps.
 
-    A document without any id has no piece. Null and repeated `doc_id`s are packed like all others.
+    A document without tokens has no piece. Null and repeated `doc_id`s are packed like all others.
     Pieces of one length go in order of `doc_id` and `start`, so partitioning changes nothing.
+    Null `ids` count as none, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")

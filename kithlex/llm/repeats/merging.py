@@ -38,7 +38,8 @@ def describe(text: bytes, positions: np.ndarray, width: int) -> np.ndarray:
 
 def sorted_runs(windows: np.ndarray, n_ranges: int) -> pa.Table:
     """A shard's distinct windows as one sorted run for each range."""
-    high, low = np.ascontiguousarray(windows["digest"]).view(">u8").astype(np.uint64).reshape(-1, 2).T
+    halves = np.ascontiguousarray(windows["digest"]).view(">u8").astype(np.uint64)
+    high, low = halves[::2], halves[1::2]
     order = np.lexsort((low, high))
     return exchange.scatter(high[order], n_ranges, windows=windows.take(order))
 

@@ -27,7 +27,8 @@ def remove_repeats(docs: DataFrame, width: int = 200, shard_bytes: int = 1 << 19
     """For each row: `doc_id`, `n_bytes`, the removed `spans` of its UTF-8, and the `kept` bytes.
 
     Every occurrence goes, so repeated rows of at least `width` bytes all lose their whole text.
-    A null text is empty. Null and repeated ids are judged by their texts like any other.
+    A null text is empty, and one of any length is searched in full. Null and repeated ids are
+    judged by their texts like any other. Other columns are ignored; an empty table gives no rows.
     """
     rows = docs.select(documents.doc_id(), documents.text())
     return _with_spans(rows, repeated_spans(rows, width, shard_bytes)).select(

@@ -25,8 +25,9 @@ PIECE_WINDOWS = 1 << 16
 STRETCH = np.dtype([("anchor", "<i8"), ("total", "<i8"), ("weight", "<i4"), ("n_windows", "<i4")])
 
 _PIECE_KEY = [*documents.ROW_KEY, "base"]
-_STRETCHES = "key_id long, key_hash long, base int, first int, n_windows int, anchor long, weight int"
-_REGIONS = "key_id long, key_hash long, start long, bytes binary, stretches binary, lead long, total long"
+_KEY = "key_id long, key_hash long"
+_STRETCHES = f"{_KEY}, base int, first int, n_windows int, anchor long, weight int"
+_REGIONS = f"{_KEY}, start long, bytes binary, stretches binary, lead long, total long"
 
 
 def suspect_regions(docs: DataFrame, width: int) -> tuple[DataFrame, int]:

@@ -34,7 +34,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, tile_values: int = 1 <
     are fewer vectors, and ties go to the smaller id. Shorter vectors count as padded with zeros.
     Rows take no part if their id or vector is null, or a component is null, not finite or so large
     that a score could overflow. Repeated vectors are all candidates; of queries with the same id,
-    the least vector counts.
+    the least vector counts. Other columns are ignored. If a table is empty there are no rows.
 
     A task holds one shard of about `tile_values` components and a block of queries. A block
     searches one shard first. Later waves start from the k-th score found so far.
@@ -88,7 +88,8 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _search_tile(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:

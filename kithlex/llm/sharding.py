@@ -52,12 +52,9 @@ class ShardTree:
     def uniform(cls, n_shards: int, rack_size: int = 4, racks_per_region: int = 2) -> "ShardTree":
         """Equal shards numbered from 0. With one shard more, keys move only into that one."""
         region_size = rack_size * racks_per_region
-        return cls(
-            [
-                Shard(n, f"region-{n // region_size}", f"rack-{n // rack_size}", float(n < n_shards))
-                for n in range(-(-n_shards // region_size) * region_size)
-            ]
-        )
+        places = range(-(-n_shards // region_size) * region_size)
+        shards = [Shard(n, f"region-{n // region_size}", f"rack-{n // rack_size}") for n in places]
+        return cls(shards).reweighted(dict.fromkeys(places[n_shards:], 0))
 
     def reweighted(self, weights: Mapping[int, float]) -> "ShardTree":
         """The tree with new weights for some shards. A capacity grows where it has to."""
@@ -99,18 +96,21 @@ def assign(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> DataFrame:
 
     Slots follow a hash of the whole row, so a shard is in a shuffled, repeatable order, and is
     numbered in slices by many tasks even if one key holds most rows. Repeated rows get
-    neighbouring slots. Input columns named `shard` or `slot` are replaced. `rows` is read twice.
+    neighbouring slots, nulls and empty or long values count like any other, and an empty table
+    stays empty. Input columns named `shard` or `slot` are replaced. `rows` is read twice.
     """
     slice_bits = (4 * task_count(rows.sparkSession)).bit_length()
     whole_row = F.struct(rows.colRegex("`(?i)(?!(shard|slot)$).*`"))
+    # Spark can neither hash nor sort a map.
+    content = F.to_json("row") if "map<" in rows.schema.simpleString() else F.col("row")
     placed = (
         rows.select(whole_row.alias("row"), shard_of(F.col(key), tree).alias("shard"))
-        .withColumn("order", F.xxhash64("row"))
+        .withColumn("order", F.xxhash64(content))
         .withColumn("slice", F.shiftright("order", 64 - slice_bits))
     )
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     firsts = placed.groupBy("shard", "slice").count().withColumn("first", earlier)
-    place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("order", "row"))
+    place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("order", content))
     return placed.join(firsts, ["shard", "slice"]).select(
         "row.*", "shard", (F.col("first") + place - 1).alias("slot")
     )

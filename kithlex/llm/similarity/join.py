@@ -33,7 +33,8 @@ def near_duplicates(
 
     Two rows link if the Jaccard similarity of their sets of `width`-word shingles is at least
     `similarity`. A text of fewer words is one shingle. A null or blank text has none and links
-    with nothing. Repeated rows link like any copies; a null id names a group only if it has no other.
+    with nothing. Texts of any length count in full. Repeated rows link like any copies, and a null
+    id names a group only if it has no other. An empty table gives no rows.
 
     `count_links` adds `n_links`, the number of rows to which a row links. That has to compare all
     near copies of a group with each other, whereas the groups alone take about linear time.
@@ -64,7 +65,7 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, similarity: float =
 def _groups(
     docs: DataFrame, width: int, threshold: Threshold, count_links: bool, block_size: int
 ) -> DataFrame:
-    """Each row's profile, `n_links`, and the `doc_id` and `key_hash` of the `first` of its group."""
+    """Each row's profile, `n_links`, and the `doc_id` and `key_hash` of its group's `first`."""
     profiles, _ = settle(sets.profiles(docs, width, threshold))
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key_hash")
     members, found = settle(

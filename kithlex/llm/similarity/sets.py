@@ -57,7 +57,8 @@ def _count(batch: pa.Table, width: int, n_ranges: int) -> pa.Table:
     """Within its range a shingle goes by 32 bits. A collision only makes it seem less rare."""
     shingles, counts = tally(shingle_sets(batch["text"], width).values)
     marks, counts = shingles.astype(np.uint32), counts.astype(np.uint32)
-    return exchange.from_batch(exchange.scatter(shingles, n_ranges, marks=marks, counts=counts), batch)
+    runs = exchange.scatter(shingles, n_ranges, marks=marks, counts=counts)
+    return exchange.from_batch(runs, batch)
 
 
 def _levels(runs: pa.Table) -> pa.Table:

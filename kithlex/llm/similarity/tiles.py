@@ -65,7 +65,7 @@ def _homes(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _with_shared_blocks(homes: DataFrame, block_size: int) -> DataFrame:
-    """Small homes of a district share blocks, so a crowd's stragglers do not visit it one by one."""
+    """Small homes of a district share blocks, so a crowd's stragglers visit it together."""
     is_small = F.col("load") <= block_size // 8
     districts = homes.where(is_small).groupBy("district").agg(F.sum("load").alias("total"))
     part = F.pmod(F.xxhash64("home"), F.ceil(F.col("total") / block_size))

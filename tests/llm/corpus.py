@@ -23,9 +23,9 @@ AWKWARD_TEXTS = [
     "Two  Words",
     "\x00\x00 nul\x00bytes \x00",
     "It's they're I'll we'd 'S '' 'tis o'clock x'",
-    "École école İstanbul ΟΔΟΣ J̌ straße",
-    "no break   wide　　blank \x85next\x1cfield​zero",
-    "日本語のテキスト 🙂🙂 👩‍👩‍👧 ٣٤٥ 12,345.67",
+    "École école İstanbul ΟΔΟΣ J\u030c straße",
+    "no break   wide\u3000\u3000blank \x85next\x1cfield\u200bzero",
+    "日本語のテキスト 🙂🙂 👩\u200d👩\u200d👧 ٣٤٥ 12,345.67",
     "a<|endoftext|>b <|endoftext|> <|ENDOFTEXT|> <|startoftext|>.<|endoftext",
     "x" * 3000,
     "line\n\n\nbreaks  \n  and   spaces   ",

@@ -28,7 +28,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, rows_of, sample_data
 
-FRAGMENTS = [*" \n\t'stlrevmd1!é　\xa0", "  ", "ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'stlrevmd1!é\u3000\xa0", "  ", "ll", "the", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
@@ -81,7 +81,8 @@ def test_tokens_that_merging_never_reaches_are_not_proposed(library):
     content = json.dumps(config | {"added_tokens": []})
     draw, small = random.Random(1), Tokenizer.from_str(content)
     texts = ["".join(draw.choices("abc", k=draw.randrange(9))) for _ in range(500)]
-    assert Codec(content).encode(pa.array(texts)).to_pylist() == [packed_ids(small, t) for t in texts]
+    expected = [packed_ids(small, text) for text in texts]
+    assert Codec(content).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_other_kinds_of_tokenizer_are_refused():

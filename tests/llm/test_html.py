@@ -43,7 +43,7 @@ PAGES = {
     "<b>a<p>b</b>c</p></div></p>d<svg><title>no</title><path/><text>e</text></svg><a href='": (
         "a\n\nbc\n\nde"
     ),
-    "&#" + "9" * 5000 + ";": "�",
+    "&#" + "9" * 5000 + ";": "\ufffd",
 }
 
 TAGS = "p div b a ul ol li table tr td th tbody caption pre h1 dl dd dt br select option".split()

@@ -47,7 +47,8 @@ def fill_of_sequences(pieces, window):
 
 
 def pack(docs, **options):
-    return packing.pack(docs, word_tokens.encode(F.col("text"), queries.WORD_TOKENIZER), 64, **options)
+    ids = word_tokens.encode(F.col("text"), queries.WORD_TOKENIZER)
+    return packing.pack(docs, ids, 64, **options)
 
 
 @given(st.integers(1, 40).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
@@ -71,7 +72,8 @@ def test_every_token_is_placed_once(spark, pool_bytes):
 
 def test_partitioning_changes_nothing(spark):
     docs = documents(spark, ROWS[-200:])
-    assert rows_of(pack(docs, pool_bytes=5000)) == rows_of(pack(docs.repartition(5), pool_bytes=5000))
+    one, other = (rows_of(pack(rows, pool_bytes=5000)) for rows in (docs, docs.repartition(5)))
+    assert one == other
 
 
 def test_sequences_are_joined_and_padded(spark):

@@ -30,7 +30,7 @@ def test_each_stage_catches_what_was_planted_for_it(spark, sample):
         result = materialize(stage(spark, docs, "unused"))
         assert result.dtypes == docs.dtypes
         docs = result
-        texts.append(rows_of(docs.where("doc_id IS NULL OR doc_id >= 1000").select("doc_id", "text")))
+        texts.append(rows_of(docs.where("nvl(doc_id >= 1000, true)").select("doc_id", "text")))
     assert [row[0] for row in texts[0]] == [None, 1000, *range(1000, 1006), 1010]
     assert [row[0] for row in texts[1]] == [1000, 1001, 1004, 1005, 1010]
     assert texts[2] == [(1000, clean), (1001, copied), (1004, f"{one}\n"), (1005, f" {other}")]

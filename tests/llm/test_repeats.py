@@ -65,7 +65,7 @@ def test_any_size_of_shard_finds_every_repeat(spark, tiny_limits, shard_bytes):
 @pytest.mark.parametrize("width", [1, 14])
 def test_short_windows_over_two_letters(spark, width):
     draw = random.Random(width)
-    rows = numbered("".join(draw.choices("ab", k=draw.randrange(90))) + "xyz"[n:] for n in range(80))
+    rows = numbered("".join(draw.choices("ab", k=n)) + "xyz"[n:] for n in range(90))
     assert_same_rows(removed(spark, rows, width=width, shard_bytes=200), brute_force(rows, width))
 
 
@@ -91,8 +91,9 @@ def test_empty_table(spark):
 
 
 def test_query_matches_brute_force(spark):
+    rows = sample_rows("documents", "doc_id", "text")
     expected = (
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_rows("documents", "doc_id", "text"), 200)
+        for doc_id, size, spans, kept in brute_force(rows, 200)
     )
     assert_same_rows(queries.repeated_passages(spark, sample_data("sf0.001")), expected)

@@ -27,7 +27,7 @@ def table(spark, rows, kind="long"):
 @pytest.mark.parametrize("tile_values", [1 << 21, 1500])
 def test_ties_copies_and_odd_rows(spark, tile_values):
     vectors = np.random.default_rng(1).integers(-3, 4, (700, 4)).tolist() + [[3, 3, 3, 3]] * 400
-    rows = [*enumerate(vectors), (-5, [0, 0, 0, 0]), (-6, []), (-7, [9]), *[(-8, [9, 9, 9, 9, 9])] * 2]
+    rows = [*enumerate(vectors), (-5, [0, 0, 0, 0]), (-6, []), (-7, [9]), *[(-8, [9] * 5)] * 2]
     asking = rows[:1100:25] + rows[-5:-1]
     unusable = [(None, [9, 9, 9, 9]), (5000, None), (5001, [9, None, 9, 9]), (5002, [2**62] * 4)]
     found = search.top_k(
@@ -50,7 +50,8 @@ def test_floats_and_fewer_vectors_than_asked_for(spark):
 
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
     vectors = table(spark, [(1, [0.99, -0.001, None, math.nan, -math.inf, 1e38])], "float")
-    assert rows_of(vectors.select(search.quantise(F.col("embedding")))) == [([63, -1, *[None] * 4],)]
+    [(steps,)] = rows_of(vectors.select(search.quantise(F.col("embedding"))))
+    assert steps == [63, -1, None, None, None, None]
 
 
 def test_bounds_and_shared_scores_save_work():

@@ -73,7 +73,7 @@ def test_impossible_trees_are_refused(shards):
 
 def test_every_odd_row_gets_a_slot_whatever_the_partitioning(spark):
     rows = numbered([*AWKWARD_TEXTS, prose(1, 200_000)]) + [(None, "no id"), (7, "again")] * 40
-    docs = documents(spark, rows)
+    docs = documents(spark, rows).withColumn("a.map", F.create_map(F.lit("of"), "doc_id"))
     assigned = sharding.assign(docs.withColumn("Slot", F.lit("replaced")), UNEVEN)
     found = rows_of(assigned)
     assert assigned.columns == [*docs.columns, "shard", "slot"]
@@ -98,8 +98,8 @@ def test_empty_table(spark):
 
 def test_query_keeps_the_key_law(spark):
     found = rows_of(queries.document_shards(spark, sample_data("sf0.01")))
-    texts = [(n, text.encode()) for n, text in sample_rows("documents", "doc_id", "text", scale="sf0.01")]
-    expected = ((n, len(text) + 8, zlib.crc32(text), "key") for n, text in texts)
+    texts = sample_rows("documents", "doc_id", "text", scale="sf0.01")
+    expected = ((n, len(text.encode()) + 8, zlib.crc32(text.encode()), "key") for n, text in texts)
     assert_same_rows((row[:4] for row in found), expected)
     assert_gapless(row[4:6] for row in found)
     assert {row[4] for row in found} == set(range(24))
