@@ -1,7 +1,8 @@
 """Prepares a table of documents for training: filter, deduplicate, tokenize and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage takes
+texts of any length, nulls in any column and an empty table, for which it returns no rows.
 """
 
 from argparse import ArgumentParser
@@ -16,22 +17,34 @@ from kithlex.storage.files import require_new
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages with which the corpus is labelled."""
+    """Drop the documents that are in none of the languages with which the corpus is labelled.
+
+    Null, empty and letterless texts go. A null `lang` is no reason to go, and repeated rows stay.
+    """
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Of repeated rows one stays. A null id ranks last, and a text without words is like no other.
+    """
     return similarity.keep_one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that still occurs twice."""
+    """Cut out every passage of 200 bytes or more that still occurs twice.
+
+    `n_chars` follows, and a document of which nothing is left goes. Null and empty texts pass.
+    """
     return repeats.strip_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2,048: one row for each piece, with its ids."""
+    """Place the documents' tokens in sequences of 2,048: one row for each piece, with its ids.
+
+    A null or empty text has just its end token. Repeated rows are packed once each.
+    """
     return queries.pack_for_training(docs)
 
 
