@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithlex.functions.tokens import Tokenizer, words_of
 from kithlex.operators.partners import Lists, best_partners
 from kithlex.operators.ranking import ascending_ids, running_totals
-from kithlex.operators.skew import HotKeys, union_all
+from kithlex.operators.skew import HotKeys, balanced_join, spread, union_all
 from kithlex.storage.scratch import materialize
 
 INDEX_BLOCK = 1_000
@@ -88,7 +88,19 @@ def related_words(lines: DataFrame, k: int = RELATED_WORDS) -> DataFrame:
     """For each `word`, the `k` other words that share the most lines with it.
 
     Returns `related_rank`, `related_word` and `n_lines`. This is the friend recommender's
-    counting, with a line in place of a friend list.
+    counting, with a line in place of a friend list. Words take part as integer codes in their own
+    order, which are far cheaper to ship and sort than strings.
     """
-    word_sets = Lists.from_arrays(lines.select(F.array_distinct(_words()).alias("members")))
-    return best_partners(word_sets, k).toDF("word", "related_rank", "related_word", "n_lines")
+    numbered = lines.select("line", F.monotonically_increasing_id().alias("line_id"))
+    word = F.explode(F.array_distinct(_words())).alias("word")
+    entries = materialize(numbered.select("line_id", word))
+    codes = materialize(running_totals(entries.groupBy("word").count(), [], ["word"], code="1"))
+    coded = HotKeys.find(codes, ["word"], load="count").join(entries, codes, ["word"])
+    word_sets = spread(coded, "line_id").groupBy("line_id").agg(F.collect_list("code"))
+    lists = Lists.from_arrays(word_sets.drop("line_id").toDF("members"))
+    related = codes.selectExpr("code AS partner", "word AS related_word")
+    return (
+        balanced_join(materialize(best_partners(lists, k)), related, ["partner"])
+        .join(codes.selectExpr("code AS member", "word"), "member")
+        .selectExpr("word", "rank AS related_rank", "related_word", "strength AS n_lines")
+    )
