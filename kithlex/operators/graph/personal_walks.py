@@ -87,7 +87,7 @@ def _handed_on(network: Network, walks: DataFrame, best: DataFrame, k: int) -> D
 
 
 def _pushed(network: Network, starts: DataFrame, tolerance: float) -> DataFrame:
-    """The settled walks. Only those that go on are kept from one round to the next."""
+    """The settled walks. They leave the loop whenever they make up half of its state."""
     friends = _friends_with_degrees(network)
     walks = starts.selectExpr("*", "0D AS score", "1D AS held", "0D AS pushed")
     unsettled = f"abs(held) > {tolerance}D * n_friends"
@@ -98,14 +98,14 @@ def _pushed(network: Network, starts: DataFrame, tolerance: float) -> DataFrame:
         walks = walks.withColumn("pushed", F.expr(pushed))
         walks, found = live.advance(
             _push(walks, friends).withColumn("goes_on", goes_on),
-            any_goes_on=F.bool_or("goes_on"),
-            all_go_on=F.bool_and("goes_on"),
+            n_live=F.count_if("goes_on"),
+            n_rows=F.count("*"),
         )
-        if not found["all_go_on"]:
+        if 2 * found["n_live"] <= found["n_rows"]:
             settled.add(_contenders(walks.where("NOT goes_on")))
-        if not found["any_goes_on"]:
+            walks = walks.where("goes_on")
+        if not found["n_live"]:
             return settled.all_parts()
-        walks = walks.where("goes_on")
 
 
 def _push_momenta() -> Iterator[float]:
