@@ -36,10 +36,10 @@ def _empty_files(spark: SparkSession, listed: list[str], scanned: DataFrame) ->
     urls = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())})).select(
         F.regexp_replace(source_path("uri"), "^file:///", "file:/").alias("url")
     )
-    empty = [row["url"] for row in urls.join(scanned, "url", "left_anti").toLocalIterator()]
-    times = pa.array([files.modified_millis(spark, url) for url in empty], pa.int64())
-    dated = spark.createDataFrame(pa.table({"url": pa.array(empty, pa.string()), "millis": times}))
-    return dated.select("url", F.timestamp_millis("millis"), F.lit(b""))
+    passed_over = (row["url"] for row in urls.join(scanned, "url", "left_anti").toLocalIterator())
+    described = [(url, *files.length_and_time(spark, url)) for url in passed_over]
+    empty = spark.createDataFrame(described, "url STRING, length BIGINT, millis BIGINT")
+    return empty.where("length = 0").select("url", F.timestamp_millis("millis"), F.lit(b""))
 
 
 def is_table(path: str) -> bool:

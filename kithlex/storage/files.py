@@ -36,10 +36,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since 1970."""
+def length_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's number of bytes, and when it was last written in milliseconds since 1970."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
 
 
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:

@@ -117,7 +117,8 @@ class Store:
             self._pending = None
         self._publish({t: [*self._folders(t), new] for t, new in written.items()}, batch_id)
         for table in written:
-            self._tidy(table)
+            if len(self._folders(table)) > MAX_FOLDERS:
+                self._merge_folders(table)
 
     def write(self, table: Table, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Upsert the rows, but delete the keys of those that satisfy the SQL `delete_if`.
@@ -131,26 +132,29 @@ class Store:
             F.lit(self._manifest.version + 1).cast("long").alias("_version"),
             F.expr(delete_if).eqNullSafe(True).alias("_deleted"),
         )
-        self._pending[table] = self._new_folder(table, versioned, n_buckets=1)
-        return self._live(self._scan(table, [self._pending[table]]))
+        folder = draft = self._new_folder(table, versioned, n_buckets=1)
+        if (n_buckets := self._bucket_count(table, draft.n_bytes)) > 1:
+            folder = self._new_folder(table, self._scan(table, [draft]), n_buckets)
+            self._written.pop(draft).remove()
+        self._pending[table] = folder
+        return self._live(self._scan(table, [folder]))
 
     def _folders(self, table: Table) -> list[_Folder]:
         return [_Folder(*folder) for folder in self._manifest.folders.get(table.name, [])]
 
-    def _tidy(self, table: Table) -> None:
-        """Merge the newest folders from the first that the later ones rival in size."""
-        folders, bucket_bytes = self._folders(table), BUCKET_BYTES.get(self.spark)
+    def _bucket_count(self, table: Table, n_bytes: int) -> int:
+        needed = 1 << (n_bytes // BUCKET_BYTES.get(self.spark)).bit_length()
+        return min(needed, MAX_BUCKETS) if table.key else 1
+
+    def _merge_folders(self, table: Table) -> None:
+        """Merge the newest folders, from the first one that those after it rival in size."""
+        folders = self._folders(table)
         sizes = [folder.n_bytes for folder in folders]
-        if len(folders) > MAX_FOLDERS:
-            rivalled = (n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :]))
-            first = min(next(rivalled, len(folders)), len(folders) - 2)
-        elif table.key and sizes[-1] > 2 * bucket_bytes:
-            first = len(folders) - 1
-        else:
-            return
+        rivalled = (n for n, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[n + 1 :]))
+        first = next(rivalled, len(folders) - 2)
         rows = self._newest(table, folders[first:]).where("NOT _deleted" if first == 0 else "true")
-        n_buckets = min(1 << (sum(sizes[first:]) // bucket_bytes).bit_length(), MAX_BUCKETS)
-        merged = self._new_folder(table, rows.hint("rebalance"), n_buckets if table.key else 1)
+        n_buckets = self._bucket_count(table, sum(sizes[first:]))
+        merged = self._new_folder(table, rows.hint("rebalance"), n_buckets)
         self._publish({table: [*folders[:first], merged]})
         own = (self._written.pop(folder) for folder in folders[first:] if folder in self._written)
         self._merged_away.extend((self._manifest.version, folder) for folder in own)
