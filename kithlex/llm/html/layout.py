@@ -16,10 +16,11 @@ _SET_APART = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table xmp")
 _OWN_LINE = BLOCKS | CELLS | tags("caption option tr")
 _PREFORMATTED = tags("pre textarea xmp")
 
-# A wider cell does not widen its column, and a longer span counts as this long. Both keep the
-# padding in proportion to the page.
+# A wider cell does not widen its column, a longer span counts as this long, and the cells of
+# further columns are stacked in the last. That bounds the padding, and drops no text.
 MAX_COLUMN_WIDTH = 60
 MAX_SPAN = 32
+MAX_COLUMNS = 128
 
 _HIDING_STYLE = re.compile(
     r"(?:^|;)\s*+(?:display\s*:\s*none|content-visibility\s*:\s*hidden)", re.I
@@ -191,7 +192,7 @@ def _row_cells(
         while taken_until.get(column, 0) > number:
             column += 1
         if any(lines := _lines_of(cell, inked)):
-            cells[column] = lines
+            cells.setdefault(min(column, MAX_COLUMNS - 1), []).extend(lines)
         across, down = (min(max(_number(cell, n, 1), 1), MAX_SPAN) for n in ("colspan", "rowspan"))
         taken_until.update(dict.fromkeys(range(column, column + across), number + down))
     return cells

@@ -68,6 +68,12 @@ def test_endless_nesting_loses_no_word(opening):
     assert render(parse(f"{opening}word " * 3000)[1]).count("word") == 3000
 
 
+def test_a_very_wide_and_tall_table_is_padded_within_bounds():
+    page = "<table>" + "<td>word" * 3000 + "<br>word" * 3000
+    shown = render(parse(page)[1])
+    assert shown.count("word") == 6000 and len(shown) < 100 * len(page)
+
+
 def test_column_handles_odd_rows(spark):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, f"<p>{long}"), *[(None, "<title> A  &amp; b</title>text")] * 2]

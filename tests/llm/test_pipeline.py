@@ -6,7 +6,7 @@ import corpus_pipeline
 from kithlex.llm import queries
 from kithlex.storage.scratch import materialize
 from tests.llm.corpus import documents, library_tokenizer, reworded, sample_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sample_data
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,17 @@ def test_each_stage_catches_what_was_planted_for_it(spark, sample):
     assert_same_rows(packed, ((row[0], len(tokenizer.encode(row[1])) + 1) for row in rows_of(docs)))
 
 
+@pytest.mark.parametrize(
+    "query", [queries.packed_sequences, queries.repeated_passages, queries.document_shards]
+)
+def test_results_survive_the_loss_of_all_shuffle_output(spark, query):
+    result = query(spark, sample_data("sf0.001"))
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == sorted(before)
+
+
 @pytest.mark.parametrize("n_rows", [0, 200])
 def test_run_keeps_most_documents(spark, sample, tmp_path, n_rows):
     documents(spark, sample[:n_rows]).write.parquet(str(tmp_path / "documents.parquet"))
