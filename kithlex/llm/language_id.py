@@ -27,7 +27,11 @@ ORDERS = (2, 4, 6)
 SLOT_BITS = 22
 MAX_LANGUAGES = 256
 
-_TRAINING_BATCH_BYTES = 1 << 22
+# Distinct n-grams, and how often each occurs.
+Counts = tuple[np.ndarray, np.ndarray]
+
+_TRAINING_BATCH_BYTES = 3 << 20
+_HELD_NGRAMS = 1 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -148,16 +152,26 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Sum up a task's n-grams, and pass the sums on only when they outgrow their room."""
+    held: dict[str, Counts] = {}
+    for batch in rebatch(batches, "text", _TRAINING_BATCH_BYTES):
         batch = batch.filter(pc.not_equal(batch["text"], ""))
-        for language in batch["lang"].unique():
-            own = batch.filter(pc.equal(batch["lang"], language))
-            for rows in rebatch([own], "text", _TRAINING_BATCH_BYTES):
-                parts = (_padded(rows["text"][part]) for part in slices(rows["text"]))
-                tallies = [tally(grams) for part in parts for _, grams in _ngrams(part)]
-                grams, counts = tally(*map(np.concatenate, zip(*tallies)))
-                names = pa.repeat(language.as_py(), len(grams))
-                yield pa.record_batch({"lang": names, "gram": grams.view(np.int64), "n": counts})
+        for language in batch["lang"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            parts = (_padded(texts[part]) for part in slices(texts))
+            tallies = [tally(grams) for part in parts for _, grams in _ngrams(part)]
+            tallies += [held[language]] if language in held else []
+            held[language] = tally(*map(np.concatenate, zip(*tallies)))
+        if sum(len(grams) for grams, _ in held.values()) > _HELD_NGRAMS:
+            yield from _drained(held)
+    yield from _drained(held)
+
+
+def _drained(held: dict[str, Counts]) -> Iterator[pa.RecordBatch]:
+    while held:
+        language, (grams, counts) = held.popitem()
+        names = pa.repeat(language, len(grams))
+        yield pa.record_batch({"lang": names, "gram": grams.view(np.int64), "n": counts})
 
 
 def _bitmap(grams: pa.Table) -> pa.Table:
