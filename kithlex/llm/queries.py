@@ -61,8 +61,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
-    return similarity.near_duplicates(load(spark, data_dir, "documents"))
+    """Each document's group and links at a Jaccard similarity of 0.75 on five-word shingles."""
+    return similarity.near_duplicates(load(spark, data_dir, "documents"), count_links=True)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

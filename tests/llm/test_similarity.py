@@ -126,5 +126,5 @@ def test_empty_table(spark):
 
 
 def test_query_matches_brute_force(spark):
-    expected = (row[:3] for row in brute_force(sample_rows("documents", "doc_id", "text")))
+    expected = brute_force(sample_rows("documents", "doc_id", "text"))
     assert_same_rows(queries.near_duplicate_groups(spark, sample_data("sf0.001")), expected)
