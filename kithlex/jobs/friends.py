@@ -6,11 +6,12 @@ from kithlex.operators.friends import LIST_LENGTH, adjacency
 from kithlex.operators.friends.links import known_users
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.results import Users, as_text
+from kithlex.operators.partners import Lists
 from kithlex.sources.adjacency import InvalidLineError, parse_lines, rejected_lines, write_id_lists
 from kithlex.sources.tables import write_table
 from kithlex.sources.text import read_mixed_lines
 from kithlex.storage import files
-from kithlex.storage.scratch import materialize, scratch_scope
+from kithlex.storage.scratch import materialize, measure, scratch_scope
 
 # Readers of the output folder pass over names that begin with an underscore.
 QUARANTINE_FOLDER = "_quarantine/lines"
@@ -34,17 +35,19 @@ def recommend_friends(
     if files.lies_within(spark, input_path, output_path):
         raise ValueError(f"writing to {output_path} would replace the input {input_path}")
     with scratch_scope(spark):
-        parsed = materialize(
+        parsed, sizes = measure(
             parse_lines(read_mixed_lines(spark, input_path)).selectExpr(
-                "user_id", "friends", "nvl2(reason, struct(line, reason, file), NULL) AS rejected"
-            )
+                "user_id",
+                "nvl2(reason, array(), friends) AS friends",
+                "nvl2(reason, struct(line, reason, file), NULL) AS rejected",
+            ),
+            **Lists.sizes("friends"),
         )
         rejected = parsed.where("rejected IS NOT NULL").select("rejected.*")
         if strict and (first := rejected.first()):
             raise InvalidLineError(*first)
-        valid = parsed.where("rejected IS NULL")
         # Sorting reads its input twice, and the earlier output should outlast a failed count.
-        lists = materialize(as_text(adjacency.recommend(valid, k, users)))
+        lists = materialize(as_text(adjacency.recommend(parsed, k, users, sizes)))
         write_id_lists(lists, "recommendations", output_path, mode="overwrite")
         write_table(rejected, f"{output_path}/{QUARANTINE_FOLDER}")
 

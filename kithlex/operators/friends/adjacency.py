@@ -5,6 +5,8 @@ listing on one side is enough to make two users friends. `audit` finds the lists
 that matters.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,17 +140,23 @@ def candidates(adjacency: DataFrame, users: Users) -> DataFrame:
     )
 
 
-def recommend(adjacency: DataFrame, k: int = LIST_LENGTH, users: Users | None = None) -> DataFrame:
+def recommend(
+    adjacency: DataFrame,
+    k: int = LIST_LENGTH,
+    users: Users | None = None,
+    sizes: Mapping[str, int] | None = None,
+) -> DataFrame:
     """`user_id` and the array `recommendations`: the first `k` of each user's `candidates`.
 
     Candidates rank by mutual friends descending, then by id. A user without candidates has no
     row. `users` limits whose lists are made, and leaves those lists as they are in a full run.
+    A stored table that comes with the values of `Lists.sizes` is not stored again.
     """
     only = None
     if users is not None:
         chosen = chosen_users(adjacency.sparkSession, users)
-        adjacency, only = lists_about(adjacency, chosen), chosen.toDF("member")
-    lists = Lists.from_arrays(_without_nulls(adjacency).toDF("owner", "members"))
+        adjacency, only, sizes = lists_about(adjacency, chosen), chosen.toDF("member"), None
+    lists = Lists.from_arrays(_without_nulls(adjacency).toDF("owner", "members"), sizes)
     # An id that a list repeats forms a pair with itself. Its strength holds that pair once for
     # each direction, and like any pair it makes two offers, which here go to the same user.
     mutual_count = F.expr("if(member = partner, strength div 2, strength)")

@@ -1,8 +1,9 @@
 """The input of partner counting."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.skew import spread
@@ -30,16 +31,22 @@ class Lists:
     barred: DataFrame | None = None
     max_load: int | None = None
 
+    @staticmethod
+    def sizes(members: str) -> dict[str, Column]:
+        """The aggregates over a non-null array column by which `from_arrays` plans."""
+        size = F.size(members).cast("long")
+        most_copies = size - F.size(F.array_distinct(members)) + 1
+        return {"longest": F.max(size), "max_load": F.sum(size * most_copies)}
+
     @classmethod
-    def from_arrays(cls, arrays: DataFrame) -> "Lists":
+    def from_arrays(cls, arrays: DataFrame, sizes: Mapping[str, int] | None = None) -> "Lists":
         """Lists of weight 1 from the array column `members`.
 
         If the rows have an `owner`, the owner and the list's members are barred to each other.
+        They are stored first, unless the caller has done so and gives the values of `sizes`.
         """
-        spark = arrays.sparkSession
-        size = F.size("members").cast("long")
-        most_copies = size - F.size(F.array_distinct("members")) + 1
-        stored, found = measure(arrays, longest=F.max(size), max_load=F.sum(size * most_copies))
+        spark, size = arrays.sparkSession, F.size("members")
+        stored, found = (arrays, sizes) if sizes else measure(arrays, **cls.sizes("members"))
         max_load, short_size = found["max_load"] or 0, SHORT_LIST_SIZE.get(spark)
         any_long = (found["longest"] or 0) > short_size
 
