@@ -103,12 +103,17 @@ def test_other_width_and_threshold(spark):
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
     rows = numbered(reworded(prose(1, 150), seed, 1) for seed in range(3000))
-    with mock.patch.object(tiles, "_search", wraps=tiles._search) as search:
+    search, compared = tiles._search, []
+
+    def counting_search(rows, threshold):
+        pairs = "coalesce(sum(size(sets) * size(coalesce(queries, sets))), 0)"
+        compared.append(rows.selectExpr(pairs).first()[0])
+        return search(rows, threshold)
+
+    with mock.patch.object(tiles, "_search", counting_search):
         groups = {row[2] for row in rows_of(similarity.near_duplicates(documents(spark, rows)))}
-    pairs = "coalesce(sum(size(sets) * size(coalesce(queries, sets))), 0)"
-    compared = sum(call.args[0].selectExpr(pairs).first()[0] for call in search.call_args_list)
     assert groups == {0}
-    assert compared < 150 * len(rows)
+    assert 0 < sum(compared) < 150 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
