@@ -23,7 +23,7 @@ from kithlex.storage.scratch import materialize, measure
 # n users get the square root of n cells, up to this many. It bounds all that is broadcast.
 MAX_CELLS = 1 << 16
 K_MEANS_STEPS = 2
-PROBES = 16
+PROBES = 32
 
 # A tile has at most about this many members, and as many visitors.
 TILE_SIZE = 2048
