@@ -3,7 +3,8 @@
 1. `sets` counts all shingles, and keeps the sets that share enough to be like another.
 2. `tiles` deals them into blocks of a bounded size, and pairs the blocks that may hold a link.
 3. `occurrence` searches one block's inverted lists for each set of the other.
-4. `join` turns the links into groups of near duplicates.
+4. `cliques` spares the searches among close copies whose links a bound proves.
+5. `join` turns the links into groups of near duplicates.
 """
 
 from kithlex.llm.similarity.join import keep_one_of_each_group, near_duplicates

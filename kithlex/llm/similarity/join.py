@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithlex.llm import documents
 from kithlex.llm.documents import ROW_KEY
 from kithlex.llm.similarity import sets, tiles
+from kithlex.llm.similarity.cliques import clique_links
 from kithlex.llm.similarity.components import component_labels
 from kithlex.llm.similarity.threshold import Threshold
 from kithlex.llm.tasks import settle, settle_result
@@ -36,8 +37,9 @@ def near_duplicates(
     with nothing. Texts of any length count in full. Repeated rows link like any copies, and a null
     id names a group only if it has no other. An empty table gives no rows.
 
-    `count_links` adds `n_links`, the number of rows to which a row links. That has to compare all
-    near copies of a group with each other, whereas the groups alone take about linear time.
+    `count_links` adds `n_links`, the number of rows to which a row links. The groups alone take
+    about linear time, and so do the links among close copies. A looser copy has to be compared
+    with its whole group.
     """
     find_groups = partial(_groups, docs, width, Threshold.of(similarity), count_links, block_size)
     groups, _ = settle_result(docs.sparkSession, find_groups)
@@ -79,7 +81,8 @@ def _groups(
         .withColumn("node", F.xxhash64(F.monotonically_increasing_id())),
         most_copies=F.max("copies"),
     )
-    links, n_edges = _links(members, threshold, count_links, block_size)
+    find_links = _all_links if count_links else _connecting_links
+    links, n_edges = find_links(members, threshold, block_size)
     outcomes = _outcomes(members.select("digest", "node", "copies", "first"), links, n_edges)
     rows = profiles.select("doc_id", "key_hash", "digest", "size", "n_prefix")
     copied = HotKeys.find(members, ["digest"], "copies", _LARGE_GROUP, found["most_copies"] or 0)
@@ -87,23 +90,44 @@ def _groups(
     return copied.join(rows.where("n_prefix IS NOT NULL"), outcomes, ["digest"]).unionByName(alone)
 
 
-def _links(
-    members: DataFrame, threshold: Threshold, count_links: bool, block_size: int
+def _all_links(members: DataFrame, threshold: Threshold, block_size: int) -> tuple[DataFrame, int]:
+    """Every link, counted once. Within a family known to be a clique, none is sought."""
+    in_cliques = clique_links(members, threshold, block_size)
+    if in_cliques is None:
+        return _between_families(members, None, threshold, block_size)
+    early, n_early = _stored(in_cliques)
+    families = early.selectExpr("node", "root AS family")
+    late, n_late = _between_families(members, families, threshold, block_size)
+    return early.union(late), n_early + n_late
+
+
+def _connecting_links(
+    members: DataFrame, threshold: Threshold, block_size: int
 ) -> tuple[DataFrame, int]:
     """Links that connect every group. Within a family known to be connected, none is sought."""
-    in_crowds = None if count_links else tiles.search_crowds(members, threshold, block_size)
+    in_crowds = tiles.search_crowds(members, threshold, block_size)
     if in_crowds is None:
-        loose = members.withColumn("family", F.lit(None).cast("long"))
-        return _stored(tiles.search_all(loose, threshold, block_size))
+        return _between_families(members, None, threshold, block_size)
     early, n_early = _stored(in_crowds)
     labels = component_labels(early, n_early).toDF("node", "family")
-    large = labels.groupBy("family").count().where(F.col("count") > block_size // 8)
+    large = labels.groupBy("family").count().where(F.col("count") > tiles.small_load(block_size))
     largest = HotKeys.find(large, ["family"], load="count", above=_LARGE_GROUP)
-    members = members.join(largest.join(labels, large, ["family"], "semi"), "node", "left")
-    late, n_late = _stored(tiles.search_all(members, threshold, block_size))
+    families = largest.join(labels, large, ["family"], "semi")
+    late, n_late = _between_families(members, families, threshold, block_size)
     return early.union(late), n_early + n_late
 
 
+def _between_families(
+    members: DataFrame, families: DataFrame | None, threshold: Threshold, block_size: int
+) -> tuple[DataFrame, int]:
+    """Search for all links but those between two nodes of one `family`."""
+    if families is None:
+        members = members.withColumn("family", F.lit(None).cast("long"))
+    else:
+        members = members.join(families, "node", "left")
+    return _stored(tiles.search_all(members, threshold, block_size))
+
+
 def _stored(links: DataFrame) -> tuple[DataFrame, int]:
     """The links of a search as a table, and how many of its rows connect two nodes."""
     table, found = settle(links, n_edges=F.expr("count_if(node != root)"))

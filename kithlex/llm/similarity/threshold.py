@@ -26,3 +26,7 @@ class Threshold:
     def overlap(self, size, other_size):
         """What two sets of these sizes must share."""
         return -(-(size + other_size) * self.numerator // (self.numerator + self.denominator))
+
+    def is_met(self, overlap, size, other_size):
+        """Whether sets of these sizes link if they share this much. It also takes columns."""
+        return overlap * (self.numerator + self.denominator) >= (size + other_size) * self.numerator

@@ -26,6 +26,14 @@ _SHINGLES_PER_SEAT = 1024
 # A crowd is first searched in blocks of an eighth of the usual size, drawn in this many ways.
 _DRAWS = 3
 
+# The blocks of a home are listed in bundles of about this many, which are paired off apart.
+_BUNDLE_SIZE = 1024
+
+
+def small_load(block_size: int) -> int:
+    """A home of up to this load shares a block with others. A family has to be larger."""
+    return block_size // 8
+
 
 def search_crowds(members: DataFrame, threshold: Threshold, block_size: int) -> DataFrame | None:
     """Some links of each large group of near copies, in linear time; `None` without such groups.
@@ -47,6 +55,8 @@ def search_all(members: DataFrame, threshold: Threshold, block_size: int) -> Dat
     members = members.withColumn("home", F.coalesce("family", F.get("shared", "home_at")))
     homes, found = settle(_homes(members, block_size), most=F.max("load"))
     seated = _seated(members, _with_shared_blocks(homes, block_size), found["most"] or 0)
+    bundle = F.xxhash64("home", F.pmod("block", F.ceil(F.col("n_parts") / _BUNDLE_SIZE)))
+    seated = seated.withColumn("bundle", F.coalesce("shared_block", bundle))
     seated, _ = settle(seated.withColumn("block", F.coalesce("shared_block", "block")))
     blocks = _blocks(seated)
     tiles = (
@@ -66,7 +76,7 @@ def _homes(members: DataFrame, block_size: int) -> DataFrame:
 
 def _with_shared_blocks(homes: DataFrame, block_size: int) -> DataFrame:
     """Small homes of a district share blocks, so a crowd's stragglers visit it together."""
-    is_small = F.col("load") <= block_size // 8
+    is_small = F.col("load") <= small_load(block_size)
     districts = homes.where(is_small).groupBy("district").agg(F.sum("load").alias("total"))
     part = F.pmod(F.xxhash64("home"), F.ceil(F.col("total") / block_size))
     return (
@@ -91,19 +101,21 @@ def _blocks(seated: DataFrame) -> DataFrame:
 def _block_pairs(seated: DataFrame) -> DataFrame:
     """Each `block` and `query_block` whose members' prefixes meet. A block may meet itself.
 
-    A shingle lists its blocks home by home, so the blocks of one family are never paired off.
+    A shingle lists its blocks bundle by bundle, so the blocks of one family are never paired off.
     """
     listed = (
         seated.withColumn("shingle", F.explode(F.slice("shared", 1, "n_prefix")))
-        .groupBy("shingle", "home", "block")
-        .agg(F.count_if(F.isnull("family")).alias("n_loose"))
-        .groupBy("shingle", "home")
-        .agg(F.sort_array(F.collect_list("block")), F.sum("n_loose"))
+        .groupBy("shingle", "family", "bundle", "block")
+        .count()
+        .groupBy("shingle", "family", "bundle")
+        .agg(F.sort_array(F.collect_list("block")), F.sum("count"))
     )
+    others = listed.toDF("shingle", "other_family", "other_bundle", "others", "n_others")
     return (
-        listed.toDF("shingle", "home", "blocks", "n_loose")
-        .join(listed.toDF("shingle", "other_home", "others", "n_others"), "shingle")
-        .where("home < other_home OR (home = other_home AND least(n_loose, n_others) > 1)")
+        listed.toDF("shingle", "family", "bundle", "blocks", "n_sets")
+        .join(others, "shingle")
+        .where("bundle < other_bundle OR (bundle = other_bundle AND least(n_sets, n_others) > 1)")
+        .where("coalesce(family != other_family, true)")
         .select("blocks", "others")
         .distinct()
         .withColumn("one", F.explode("blocks"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations, pairwise
 from unittest import mock
@@ -101,8 +102,9 @@ def test_other_width_and_threshold(spark):
     assert_same_rows(found, brute_force(rows, 2, Fraction(2, 5)))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
-    rows = numbered(reworded(prose(1, 150), seed, 1) for seed in range(3000))
+@contextmanager
+def comparisons():
+    """Gather how many pairs of sets meet in the tiles of each search."""
     search, compared = tiles._search, []
 
     def counting_search(rows, threshold):
@@ -111,11 +113,36 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
         return search(rows, threshold)
 
     with mock.patch.object(tiles, "_search", counting_search):
+        yield compared
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+    rows = numbered(reworded(prose(1, 150), seed, 1) for seed in range(3000))
+    with comparisons() as compared:
         groups = {row[2] for row in rows_of(similarity.near_duplicates(documents(spark, rows)))}
     assert groups == {0}
     assert 0 < sum(compared) < 150 * len(rows)
 
 
+def test_the_links_of_close_copies_are_counted_in_linear_time(spark):
+    close = [reworded(prose(1, 150), seed, 1) for seed in range(3000)]
+    rows = numbered([*close, *close[:10], reworded(prose(1, 150), -1, 3)])
+    with comparisons() as compared:
+        found = rows_of(similarity.near_duplicates(documents(spark, rows), count_links=True))
+    assert {row[2:] for row in found} == {(0, len(rows) - 1)}
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_links_are_exact_in_and_between_cliques(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(tiles, "_BUNDLE_SIZE", 2)
+    # The second text links with part of the first one's crowd; the third is a piece of both.
+    bases = [counting(0, 144), counting(0, 124), counting(0, 80)]
+    texts = [reworded(bases[seed % 3], seed, 1 + seed % 4) for seed in range(360)]
+    rows = numbered([*bases, *texts, *texts[:20]])
+    found = similarity.near_duplicates(documents(spark, rows), count_links=True, block_size=16)
+    assert_same_rows(found, brute_force(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 120), prose(2, 120)
     kept = [(3, text, "en"), (3, other, None), (None, prose(3, 50), "de"), (8, None), (9, "")]
