@@ -96,17 +96,19 @@ class Network:
             return texts
         return texts.unionByName(join_long_id_lists(many, ["user_id"], "friend_id", "friends"))
 
-    def send(self, values: DataFrame) -> DataFrame:
+    def send(self, values: DataFrame, to_friends_if: str = "true") -> DataFrame:
         """Copy each row of `values` to its `user_id` and to every friend of that user.
 
         In the result `user_id` is the receiver, and `own` marks the receiver's own row. Having
-        it there lets an iteration carry its state along without reading that state twice.
+        it there lets an iteration carry its state along without reading that state twice. A row
+        that fails the SQL condition `to_friends_if` goes to its own user alone.
         """
+        audience = f"if({to_friends_if}, audience, array_intersect(audience, array(user_id)))"
         carried = [name for name in values.columns if name != "user_id"]
         # Spark cannot tell the size of vectors or sketches, and might broadcast them.
         return (
             self.hubs.join(self._audiences, values.hint("merge"), ["user_id"])
-            .selectExpr("explode(audience) AS receiver", "user_id", *carried)
+            .selectExpr(f"explode({audience}) AS receiver", "user_id", *carried)
             .selectExpr("receiver = user_id AS own", "receiver AS user_id", *carried)
         )
 

@@ -47,7 +47,8 @@ def core_numbers(network: Network) -> DataFrame:
     The core number is the largest k for which the user is in a group where everyone has k
     friends inside the group. Starting from the friend counts, each sweep lowers every user to
     the largest k such that k of their friends stand at k or more. The values are exact once a
-    sweep lowers nobody.
+    sweep lowers nobody. Each user keeps a tally of their friends' values, so after the first
+    sweep only those who were lowered send anything to their friends.
 
     All users of a chain have the same core number, so each chain is swept as a single user.
     Lowering a user cannot lower anyone who stood higher, so once changes are confined to the
@@ -66,14 +67,16 @@ def core_numbers(network: Network) -> DataFrame:
 def _settle_cores(network: Network, cores: DataFrame, ceiling: int) -> DataFrame:
     """Sweep until nothing changes. Values above `ceiling` are already final."""
     highest_lowered = F.expr("max(if(core_number < before, before, 0))")
+    # Before the first sweep, everyone counts as having moved to their value from 0.
+    tallied = cores.selectExpr("*", "0L AS before", "array(struct(0L AS level, 0L AS n)) AS tally")
     state = LoopState()
     while True:
         for _ in range(SWEEPS_PER_JOB):
-            cores = _lower_cores(network, cores).withColumn(
+            tallied = _lower_cores(network, tallied).withColumn(
                 "core_number", F.expr(f"if(before > {ceiling}, before, core_number)")
             )
-        cores, found = state.advance(cores, highest=highest_lowered)
-        cores = cores.drop("before")
+        tallied, found = state.advance(tallied, highest=highest_lowered)
+        cores = tallied.select("user_id", "core_number")
         if not found["highest"]:
             return cores
         if found["highest"] <= FRINGE_CORE < ceiling:
@@ -87,18 +90,25 @@ def _settle_fringe(network: Network, cores: DataFrame) -> DataFrame:
     return cores.where(~in_fringe).unionByName(settled.where(in_fringe))
 
 
-def _lower_cores(network: Network, cores: DataFrame) -> DataFrame:
-    """One sweep. The window sees one row for each distinct value among a user's friends."""
-    at_least_as_high = Window.partitionBy("user_id").orderBy(F.desc("core_number"))
+def _lower_cores(network: Network, tallied: DataFrame) -> DataFrame:
+    """One sweep. A user's `tally` has the number `n` of their friends at each `level`.
+
+    The window and the tally see each distinct level once: at most 2 * sqrt(m) for m friendships.
+    """
+    move = "array(struct(core_number AS level, 1L AS n), struct(before AS level, -1L AS n))"
+    at_least_as_high = Window.partitionBy("user_id").orderBy(F.desc("level"))
     return (
-        network.send(cores.select("user_id", "core_number"))
+        network.send(tallied, to_friends_if="core_number != before")
+        .withColumn("tally", F.when(F.col("own"), F.col("tally")))
         .transform(network.by_receiver)
-        .groupBy("user_id", "core_number")
-        .agg(F.expr("count_if(NOT own) AS n"), F.expr("bool_or(own) AS own"))
+        .selectExpr("user_id", "own", "core_number", f"inline(coalesce(tally, {move}))")
+        .groupBy("user_id", "level")
+        .agg(F.sum("n").alias("n"), F.expr("max(if(own, core_number, 0)) AS before"))
         .withColumn("support", F.sum("n").over(at_least_as_high))
         .groupBy("user_id")
         .agg(
-            F.expr("max(least(core_number, support)) AS core_number"),
-            F.expr("max(if(own, core_number, 0)) AS before"),
+            F.expr("max(least(level, support)) AS core_number"),
+            F.max("before").alias("before"),
+            F.expr("collect_list(struct(level, n)) FILTER (WHERE n > 0) AS tally"),
         )
     )

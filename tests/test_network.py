@@ -33,6 +33,13 @@ def test_core_numbers_match_peeling(spark, data_dir, graph):
     assert_same_rows(network.friend_core_numbers(spark, data_dir), expected)
 
 
+def test_a_user_without_news_sends_nothing_to_friends(spark, tiny_limits):
+    star = network_from(spark, [(0, fan) for fan in range(1, 31)])
+    values = star.degrees.selectExpr("user_id", "user_id AS sender_id")
+    expected = [(False, 0, 7), *((True, user, user) for user in range(31))]
+    assert_same_rows(star.send(values, to_friends_if="sender_id = 7"), expected)
+
+
 def test_core_numbers_settle_along_chains(spark):
     cliques = [*combinations(range(6), 2), *combinations(range(10, 15), 2)]
     links = [*cliques, *pairwise([0, 20, 21, 22, 10]), *pairwise([1, *range(30, 43)])]
