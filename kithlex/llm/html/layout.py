@@ -1,9 +1,11 @@
 """Laying out an element tree as plain text."""
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
 from itertools import zip_longest
+from typing import NamedTuple
 
 from kithlex.llm.html.tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, tags
 
@@ -27,8 +29,15 @@ _HIDING_STYLE = re.compile(
 )
 _VISIBILITY = re.compile(r"(?:^|;)\s*+visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _PRESERVING_STYLE = re.compile(r"white-space\s*:\s*pre", re.I)
+_TEXT_ALIGN = re.compile(r"(?:^|;)\s*+text-align\s*:\s*(\w+)", re.I)
 _SPACES = re.compile("  +")
 
+# For each alignment of a cell, the share of its padding that goes before its text.
+_LEADING_SHARES = {"center": 0.5, "right": 1.0, "end": 1.0}
+
+# Roman numerals and their values.
+_ROMAN = dict(M=1000, CM=900, D=500, CD=400, C=100, XC=90, L=50, XL=40, X=10, IX=9, V=5, IV=4, I=1)
+
 
 def render(body: Element) -> str:
     """All visible text under the element."""
@@ -58,6 +67,38 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _numeral(number: int, style: str) -> str:
+    """The number in letters for `a` or `A`, in Roman for `i` or `I`, and otherwise in digits."""
+    written, left = "", number
+    if style in ("a", "A"):
+        while left > 0:
+            left, letter = divmod(left - 1, 26)
+            written = string.ascii_uppercase[letter] + written
+    elif style in ("i", "I") and 0 < number < 4000:
+        for sign, value in _ROMAN.items():
+            times, left = divmod(left, value)
+            written += sign * times
+    return (written.lower() if style.islower() else written) or str(number)
+
+
+class _Markers:
+    """Hands out the markers of one list's items."""
+
+    def __init__(self, parent: Element):
+        self._style = parent.attributes.get("type", "1") if parent.tag == "ol" else None
+        self._step = -1 if "reversed" in parent.attributes else 1
+        items = (child for child in parent.children if getattr(child, "tag", "") == "li")
+        first = sum(map(_is_displayed, items)) if self._step < 0 else 1
+        self._next = _number(parent, "start", first)
+
+    def take(self, item: Element) -> str:
+        if self._style is None:
+            return "- "
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{_numeral(number, self._style)}. "
+
+
 class _Flow:
     """Lines under construction. Breaks and spaces are owed until some text follows them."""
 
@@ -67,7 +108,7 @@ class _Flow:
         self._space = False
         self._indent = ""
         self._marker = ""
-        self._counters: list[int | None] = []
+        self._lists: list[_Markers] = []
 
     def text(self) -> str:
         return "".join(self._parts)
@@ -78,7 +119,7 @@ class _Flow:
                 (self._add_lines if verbatim else self._add_words)(node)
         elif _is_displayed(node):
             tag = node.tag
-            nested_list = tag in LISTS and self._counters
+            nested_list = tag in LISTS and self._lists
             gap = 2 if tag in _SET_APART and not nested_list else int(tag in _OWN_LINE)
             style = node.attributes.get("style")
             verbatim |= tag in _PREFORMATTED or bool(style and _PRESERVING_STYLE.search(style))
@@ -97,7 +138,7 @@ class _Flow:
         if tag == "br":
             self._breaks += 1
         elif tag in LISTS:
-            self._counters.append(_number(element, "start", 1) if tag == "ol" else None)
+            self._lists.append(_Markers(element))
         elif tag == "li":
             self._begin_item(element)
         elif tag in ("blockquote", "dd"):
@@ -107,14 +148,11 @@ class _Flow:
         for child in children:
             self.add(child, inked, verbatim)
         if tag in LISTS:
-            self._counters.pop()
+            self._lists.pop()
         self._indent, self._marker = indent, self._marker[: len(indent)].rstrip()
 
     def _begin_item(self, item: Element) -> None:
-        marker = "- "
-        if self._counters and self._counters[-1] is not None:
-            number = _number(item, "value", self._counters[-1])
-            marker, self._counters[-1] = f"{number}. ", number + 1
+        marker = self._lists[-1].take(item) if self._lists else "- "
         self._marker = self._marker.ljust(len(self._indent)) + marker
         self._indent += " " * len(marker)
 
@@ -143,6 +181,21 @@ class _Flow:
         self._breaks, self._space, self._marker = 0, False, ""
 
 
+class _CellLine(NamedTuple):
+    text: str = ""
+    leading_share: float = 0.0
+
+    def padded(self, width: int) -> str:
+        room = max(width - _width(self.text), 0)
+        before = int(room * self.leading_share)
+        return " " * before + self.text + " " * (room - before)
+
+
+def _alignment(element: Element) -> str:
+    declared = _TEXT_ALIGN.findall(element.attributes.get("style", ""))
+    return (declared[-1] if declared else element.attributes.get("align", "")).lower()
+
+
 def _lines_of(node: Element | str, inked: bool) -> list[str]:
     flow = _Flow()
     flow.add(node, inked)
@@ -159,8 +212,8 @@ def _table_parts(parent: Element, inked: bool) -> Iterator[tuple[Element | str,
 
 
 def _table_lines(table: Element, inked: bool) -> Iterator[str]:
-    """Captions, then rows whose cells start in the same text column."""
-    rows: list[dict[int, list[str]]] = []
+    """Captions, then rows whose cells line up at their left, their right or their centre."""
+    rows: list[dict[int, list[_CellLine]]] = []
     taken_until: dict[int, int] = {}
     for part, inherited in _table_parts(table, inked):
         if isinstance(part, str) or part.tag != "tr":
@@ -170,19 +223,19 @@ def _table_lines(table: Element, inked: bool) -> Iterator[str]:
     widths: dict[int, int] = {}
     for cells in rows:
         for column, lines in cells.items():
-            fitting = (width for width in map(_width, lines) if width <= MAX_COLUMN_WIDTH)
+            taken = (_width(line.text) for line in lines)
+            fitting = (width for width in taken if width <= MAX_COLUMN_WIDTH)
             widths[column] = max(widths.get(column, 0), max(fitting, default=0))
     columns = sorted(widths)
     for cells in filter(None, rows):
         used = columns[: columns.index(max(cells)) + 1]
-        for texts in zip_longest(*(cells.get(column, ()) for column in used), fillvalue=""):
-            padded = (text + " " * (widths[c] - _width(text)) for c, text in zip(used, texts))
-            yield "  ".join(padded).rstrip(" ")
+        for lines in zip_longest(*(cells.get(c, ()) for c in used), fillvalue=_CellLine()):
+            yield "  ".join(line.padded(widths[c]) for c, line in zip(used, lines)).rstrip(" ")
 
 
 def _row_cells(
     row: Element, inked: bool, number: int, taken_until: dict[int, int]
-) -> dict[int, list[str]]:
+) -> dict[int, list[_CellLine]]:
     """The lines of the row's filled cells by column. `taken_until` tracks cells that span rows."""
     cells, column = {}, 0
     for child in row.children:
@@ -192,7 +245,9 @@ def _row_cells(
         while taken_until.get(column, 0) > number:
             column += 1
         if any(lines := _lines_of(cell, inked)):
-            cells.setdefault(min(column, MAX_COLUMNS - 1), []).extend(lines)
+            share = _LEADING_SHARES.get(_alignment(cell) or _alignment(row), 0.0)
+            stack = cells.setdefault(min(column, MAX_COLUMNS - 1), [])
+            stack.extend(_CellLine(line, share) for line in lines)
         across, down = (min(max(_number(cell, n, 1), 1), MAX_SPAN) for n in ("colspan", "rowspan"))
         taken_until.update(dict.fromkeys(range(column, column + across), number + down))
     return cells

@@ -22,6 +22,15 @@ PAGES = {
         "- a\n- b\n  9. c\n  10. d\n      e\n\nf"
     ),
     "<ol><li value=5>a<li><ul><li>b</ul></ol>": "5. a\n6. - b",
+    "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z</ol></ol>": (
+        "z. x\naa. y\n    MCMXCIV. z"
+    ),
+    "<ol reversed type=i><li>a<li hidden>no<li>b</ol><ol reversed start=1 type=A><li>c<li>d": (
+        "ii. a\ni. b\n\nA. c\n0. d"
+    ),
+    "<table><td>total<td>1000<tr align=RIGHT><td style='text-align: center'>a<td>7</table>": (
+        "total  1000\n  a       7"
+    ),
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>": (
         "term\n  meaning\nnext\n\n  said"
     ),
