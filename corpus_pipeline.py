@@ -5,15 +5,20 @@ All but the last return the columns that they were given, whatever their names.
 texts of any length, nulls in any column and an empty table, for which it returns no rows.
 """
 
+import json
 from argparse import ArgumentParser
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlex.llm import language_id, queries, repeats, similarity
+from kithlex.llm import documents, language_id, queries, repeats, similarity
 from kithlex.llm.tasks import settle_result
 from kithlex.session import build_session
-from kithlex.storage.files import require_new
+from kithlex.sources.tables import write_table
+from kithlex.storage import files
+from kithlex.storage.scratch import scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,22 +62,57 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result as Parquet."""
-    docs = queries.load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = settle_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's `documents`, storing each result as Parquet.
+
+    A stage's table is freed as soon as the next one is written.
+    """
+    return _after(spark, sf_dir, STAGES)
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+    if not stages:
+        return queries.load(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return settle_result(spark, lambda: last(spark, _after(spark, sf_dir, earlier), sf_dir))[0]
+
+
+def write_stages(spark: SparkSession, data_dir: str, output: str) -> list[dict]:
+    """Like `run`, but keep each stage's table under `output`, and go on after the last one there.
+
+    A stage is finished once `<stage>.json` names its `folder`. Returns these records, which also
+    have its `n_rows` and, for documents, `n_bytes`. The folder of a broken attempt is left alone.
+    """
+    docs, source = queries.load(spark, data_dir, "documents"), files.qualified(spark, data_dir)
+    records = []
+    for name, stage in STAGES:
+        record_path = f"{output}/{name}.json"
+        if not files.exists(spark, record_path):
+            path = files.OwnFolder(spark, output, name).path
+            with scratch_scope(spark):
+                kept = write_table(stage(spark, docs, data_dir), path)
+            record = {"stage": name, "input": source, "folder": path.rpartition("/")[2]}
+            files.write_record(spark, record_path, record | _sizes(kept))
+        record = files.read_record(spark, record_path)
+        if record["input"] != source:
+            raise ValueError(f"{name} has already run on {record['input']}; use a new output")
+        docs = spark.read.parquet(f"{output}/{record['folder']}")
+        records.append(record)
+    return records
+
+
+def _sizes(kept: DataFrame) -> dict[str, int | None]:
+    n_bytes = documents.total_bytes(kept) if "text" in kept.columns else None
+    return {"n_rows": kept.count(), "n_bytes": n_bytes}
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print each stage's record as a line of JSON."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder, or that of a run which is to be finished")
     args = parser.parse_args()
-    spark = build_session("corpus-pipeline")
-    require_new(spark, args.output)
-    run(spark, args.data_dir).write.parquet(args.output)
+    for record in write_stages(build_session("corpus-pipeline"), args.data_dir, args.output):
+        print(json.dumps(record))
 
 
 if __name__ == "__main__":
