@@ -1,12 +1,14 @@
 """The corpus pipeline on sample documents with planted copies, passages and junk."""
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
 from kithlex.llm import queries
 from kithlex.storage.scratch import materialize
 from tests.llm.corpus import documents, library_tokenizer, reworded, sample_rows
-from tests.support import assert_same_rows, rows_of, sample_data
+from tests.support import assert_same_rows, rows_of, sample_data, stop_before_commit
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +58,26 @@ def test_run_keeps_most_documents(spark, sample, tmp_path, n_rows):
     documents(spark, sample[:n_rows]).write.parquet(str(tmp_path / "documents.parquet"))
     kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count()
     assert 0.8 * n_rows <= kept <= 0.97 * n_rows
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, output, started = sample_data("sf0.001"), str(tmp_path), []
+
+    def keep_below(limit, spark, docs, sf_dir):
+        started.append(limit)
+        return docs.where(f"doc_id < {limit}")
+
+    stages = [("fifty", partial(keep_below, 50)), ("ten", partial(keep_below, 10))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:1])
+    [first] = corpus_pipeline.write_stages(spark, data_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with stop_before_commit():
+        corpus_pipeline.write_stages(spark, data_dir, output)
+    again, second = corpus_pipeline.write_stages(spark, data_dir, output)
+
+    assert started == [50, 10, 10] and again == first
+    kept = rows_of(spark.read.parquet(f"{output}/{second['folder']}").select("doc_id"))
+    assert kept == sorted(row for row in sample_rows("documents", "doc_id") if row[0] < 10)
+    assert second["n_rows"] == len(kept) > 0
+    with pytest.raises(ValueError, match="has already run"):
+        corpus_pipeline.write_stages(spark, sample_data("sf0.01"), output)
