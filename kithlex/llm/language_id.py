@@ -30,6 +30,7 @@ MAX_LANGUAGES = 256
 # Distinct n-grams, and how often each occurs.
 Counts = tuple[np.ndarray, np.ndarray]
 
+_BITMAPS = "lang string, bits binary"
 _TRAINING_BATCH_BYTES = 3 << 20
 _HELD_NGRAMS = 1 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -55,6 +56,19 @@ class LanguageFilter:
             rates[number] = bits.mean() ** 2
         return cls(languages, masks, rates)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "LanguageFilter":
+        """The filter that `write` left in this folder."""
+        return cls.from_bitmaps(dict(spark.read.schema(_BITMAPS).parquet(path).collect()))
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Keep the filter in a new folder, as a Parquet table with one row for each language."""
+        bitmaps = [
+            (language, np.packbits(self.masks[number // 8] >> (number % 8) & 1).tobytes())
+            for number, language in enumerate(self.languages)
+        ]
+        spark.createDataFrame(bitmaps, _BITMAPS).write.parquet(path)
+
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that it knows."""
         padded = _padded(texts)
@@ -103,7 +117,7 @@ def fit(labelled: DataFrame, min_share: float = 1e-6, min_ratio: float = 0.3) ->
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") >= min_ratio * F.col("top_share"))
     )
-    bitmaps = typical.groupBy("lang").applyInArrow(_bitmap, "lang string, bits binary")
+    bitmaps = typical.groupBy("lang").applyInArrow(_bitmap, _BITMAPS)
     return LanguageFilter.from_bitmaps(dict(bitmaps.collect()))
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.llm import documents, exchange
@@ -14,6 +14,7 @@ from kithlex.llm.arrays import GOLDEN, Ragged, locate, mix, offsets_of, scale, t
 from kithlex.llm.lm import bloom
 from kithlex.llm.tasks import map_groups, map_tasks, rebatch, settle
 from kithlex.llm.words import word_hashes
+from kithlex.storage import files
 
 # The token that ends a text, and is the history of its first word.
 END = np.uint64(0)
@@ -62,6 +63,18 @@ class LanguageModel:
     n_words: int
     n_bytes: int
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `write` left in this folder. Its pages stay there until it scores."""
+        totals = files.read_record(spark, f"{path}/model.json")
+        return cls(spark.read.schema(_PAGE).parquet(f"{path}/pages"), **totals)
+
+    def write(self, path: str) -> None:
+        """Keep the model in a new folder. Otherwise it ends with the application that fitted it."""
+        totals = {name: value for name, value in vars(self).items() if name != "pages"}
+        self.pages.write.parquet(f"{path}/pages")
+        files.write_record(self.pages.sparkSession, f"{path}/model.json", totals)
+
     def load(self) -> Pages:
         """All pages, which take `n_bytes` of memory. They are fetched a partition at a time."""
         n_blocks, n_words = np.ones(self.n_pages, np.int64), np.zeros(self.n_pages, np.int64)

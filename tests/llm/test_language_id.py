@@ -46,6 +46,14 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert found == ("l01", pytest.approx(2 / 3, abs=0.03))
 
 
+def test_a_written_filter_is_read_back_bit_for_bit(spark, model, tmp_path):
+    for number, written in enumerate([model, LanguageFilter.from_bitmaps({})]):
+        written.write(spark, f"{tmp_path}/{number}")
+        read = LanguageFilter.read(spark, f"{tmp_path}/{number}")
+        assert read.languages == written.languages
+        assert np.array_equal(read.masks, written.masks)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     assert identified(spark, model, [None, "", " \n", "12 + 3!", "🙂"]) == [("und", 0.0)] * 5
 

@@ -9,6 +9,7 @@ import pytest
 
 from kithlex.llm import lm, queries
 from kithlex.llm.lm import bloom
+from kithlex.storage.scratch import scratch_scope
 from tests.llm.corpus import AWKWARD_TEXTS, documents, numbered, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of, sample_data
 
@@ -77,6 +78,15 @@ def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     assert forward[5] > forward[4] > backward[5]
 
 
+def test_a_written_model_outlives_its_scratch_tables(spark, tmp_path):
+    docs, path = documents(spark, TRAINING), str(tmp_path / "model")
+    with scratch_scope(spark):
+        model = lm.fit(docs, order=3)
+        expected = rows_of(lm.score(docs, model))
+        model.write(path)
+    assert_same_rows(lm.score(docs, lm.LanguageModel.read(spark, path)), expected)
+
+
 @pytest.mark.parametrize("limit", [-1, 1 << 20])
 def test_empty_tables(spark, limit):
     empty, one = documents(spark, []), documents(spark, [(1, "some words")])
