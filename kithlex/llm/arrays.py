@@ -74,6 +74,10 @@ class Ragged:
         """The same rows with only the flagged values."""
         return Ragged.from_lengths(self.values[keep], self.sums(keep))
 
+    def stretch(self, start: int, length: int) -> "Ragged":
+        """The same rows with only the `length` values from position `start` on."""
+        return Ragged(self.values[start : start + length], (self.offsets - start).clip(0, length))
+
     def fits(self, width: int) -> np.ndarray:
         """For each value, whether the `width` values from it on lie in its row."""
         tails = np.minimum(self.lengths, width - 1)

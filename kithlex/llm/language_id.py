@@ -32,6 +32,7 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 _BITMAPS = "lang string, bits binary"
 _TRAINING_BATCH_BYTES = 3 << 20
+_STRETCH_BYTES = 1 << 19
 _HELD_NGRAMS = 1 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -71,12 +72,10 @@ class LanguageFilter:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that it knows."""
-        padded = _padded(texts)
-        cells = padded.owners() * 256
         histograms = np.zeros((len(self.masks), len(texts) * 256), np.int64)
-        for inside, grams in _ngrams(padded):
+        for per_text, grams in _ngrams(_padded(texts)):
             first, second = _slots(grams)
-            rows = cells[inside]
+            rows = np.repeat(np.arange(len(texts)) * 256, per_text)
             for masks, histogram in zip(self.masks, histograms):
                 found = masks.take(first) & masks.take(second)
                 histogram += np.bincount(rows + found, minlength=len(histogram))
@@ -152,11 +151,17 @@ def _padded(texts: pa.Array) -> Ragged:
 
 
 def _ngrams(padded: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, where n-grams begin, and each one's bytes and order as an integer."""
-    blocks = octets(padded.values).copy()
-    for order in ORDERS:
-        inside = padded.fits(order)
-        yield inside, blocks[inside] << (64 - 8 * order) | order
+    """How many n-grams each text has, and each one's bytes and order as an integer.
+
+    They come by order and by the stretch of bytes in which they begin, so that a very long text
+    is never held as integers all at once.
+    """
+    for start in range(0, len(padded.values), _STRETCH_BYTES):
+        blocks = octets(padded.stretch(start, _STRETCH_BYTES + max(ORDERS) - 1).values).copy()
+        for order in ORDERS:
+            stretch = padded.stretch(start, _STRETCH_BYTES + order - 1)
+            grams = blocks[: len(stretch.values)][stretch.fits(order)] << (64 - 8 * order) | order
+            yield np.maximum(stretch.lengths - order + 1, 0), grams
 
 
 def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Language identification on held-out documents and against exact sets of n-grams."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,23 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert found == ("l01", pytest.approx(2 / 3, abs=0.03))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100])
+def test_no_ngram_is_lost_or_doubled_between_stretches(model, monkeypatch, stretch_bytes):
+    texts = pa.array(["", "a", *(f"{text_in(n, 5, 4)} {text_in(1, n, n)}" for n in ALPHABETS), ""])
+    whole = model.shares(texts)
+    monkeypatch.setattr(language_id, "_STRETCH_BYTES", stretch_bytes)
+    assert (model.shares(texts) == whole).all()
+
+
+def test_a_long_text_takes_only_a_few_times_its_size(model):
+    texts = pa.array([text_in(0, 1, 1000) * 4000])
+    tracemalloc.start()
+    model.shares(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * texts.nbytes
+
+
 def test_a_written_filter_is_read_back_bit_for_bit(spark, model, tmp_path):
     for number, written in enumerate([model, LanguageFilter.from_bitmaps({})]):
         written.write(spark, f"{tmp_path}/{number}")
