@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kithlex.llm.arrays import Ragged, changes, mix, window_hashes
+from kithlex.llm.arrays import Ragged, mix, window_hashes
 from kithlex.llm.tasks import column_function
 
 WINDOW = 7
@@ -28,6 +28,9 @@ WIDE_WINDOW = 28
 # The block size is doubled until the text has at most this many blocks.
 MAX_BLOCKS = 64
 
+# So many bytes are hashed at a time, however long a text is.
+_STRETCH_BYTES = 1 << 18
+
 _BLOCK_SIZES = MIN_BLOCK << np.arange(32)
 _BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _ALPHABET = np.frombuffer(_BASE64.encode(), np.uint8)
@@ -70,25 +73,56 @@ def _unedited_share(one: Column, other: Column) -> Column:
 def _fingerprints(column: pa.Array) -> pa.Array:
     texts = Ragged.from_arrow(column)
     sizes = _BLOCK_SIZES[np.searchsorted(_BLOCK_SIZES * MAX_BLOCKS, texts.lengths)]
+    cutters = [_Cutter(texts.offsets, sizes), _Cutter(texts.offsets, 2 * sizes)]
+    for start in range(0, len(texts.values), _STRETCH_BYTES):
+        narrow, wide = _rolling_hashes(texts.stretch(start, _STRETCH_BYTES + WIDE_WINDOW - 1))
+        for cutter in cutters:
+            cutter.add(start, narrow[:_STRETCH_BYTES], wide[:_STRETCH_BYTES])
+    parts = [pa.array(sizes), *(cutter.signatures() for cutter in cutters)]
+    return pc.binary_join_element_wise(*(part.cast(pa.string()) for part in parts), ":")
+
+
+def _rolling_hashes(texts: Ragged) -> list[np.ndarray]:
+    """The hashes of the narrow and of the wide window that begin at each byte."""
     # Padding keeps a text's last windows out of the next text.
     padded = np.insert(texts.values, np.repeat(texts.offsets[1:], WIDE_WINDOW - 1), 0)
     inside = Ragged.from_lengths(padded, texts.lengths + WIDE_WINDOW - 1).fits(WIDE_WINDOW)
-    narrow, wide = (window_hashes(padded, width)[inside] for width in (WINDOW, WIDE_WINDOW))
-    parts = [pa.array(sizes)]
-    for block_sizes in (sizes, 2 * sizes):
-        hashes = np.where(np.repeat(block_sizes >= WIDE_BLOCK, texts.lengths), wide, narrow)
-        parts.append(_signatures(Ragged(hashes, texts.offsets), block_sizes))
-    return pc.binary_join_element_wise(*(part.cast(pa.string()) for part in parts), ":")
+    return [window_hashes(padded, width)[inside] for width in (WINDOW, WIDE_WINDOW)]
+
 
+class _Cutter:
+    """Cuts texts that lie end to end into pieces, each at its block size, as their hashes pass.
+
+    A piece is known by its end, and by the running total of all hashes up to there.
+    """
 
-def _signatures(hashes: Ragged, sizes: np.ndarray) -> pa.Array:
-    limits = np.iinfo(np.uint64).max // sizes.astype(np.uint64)
-    triggers = np.flatnonzero(hashes.values <= np.repeat(limits, hashes.lengths))
-    owners = np.searchsorted(hashes.offsets, triggers, "right") - 1
-    # A trigger right after another is ignored, which bounds the signatures of periodic texts.
-    spaced = changes(owners) | (4 * np.diff(triggers, prepend=0) >= sizes[owners])
-    begins = np.zeros(len(hashes.values) + 1, bool)
-    begins[hashes.offsets] = begins[triggers[spaced] + 1] = True
-    starts = np.flatnonzero(begins[:-1])
-    characters = _ALPHABET[mix(np.add.reduceat(hashes.values, starts)) >> 58]
-    return Ragged(characters, np.searchsorted(starts, hashes.offsets)).to_arrow()
+    def __init__(self, offsets: np.ndarray, sizes: np.ndarray):
+        self._offsets, self._sizes = offsets, sizes
+        self._limits = np.iinfo(np.uint64).max // sizes.astype(np.uint64)
+        self._last_trigger, self._total = -1, np.uint64(0)
+        self._ends, self._totals = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
+
+    def add(self, start: int, narrow: np.ndarray, wide: np.ndarray) -> None:
+        stop = start + len(narrow)
+        lengths = np.diff(self._offsets.clip(start, stop))
+        hashes = np.where(np.repeat(self._sizes >= WIDE_BLOCK, lengths), wide, narrow)
+        triggers = start + np.flatnonzero(hashes <= np.repeat(self._limits, lengths))
+        text_ends = self._offsets[(start < self._offsets) & (self._offsets <= stop)]
+        ends = np.union1d(self._spaced(triggers) + 1, text_ends)
+        totals = np.cumsum(hashes) + self._total
+        self._ends.append(ends)
+        self._totals.append(totals[ends - start - 1])
+        self._total = totals[-1]
+
+    def _spaced(self, triggers: np.ndarray) -> np.ndarray:
+        """Ignore a trigger right after another, which bounds the signatures of periodic texts."""
+        owners = np.searchsorted(self._offsets, triggers, "right") - 1
+        seen = np.append(self._last_trigger, triggers)
+        previous, self._last_trigger = seen[:-1], seen[-1]
+        is_first = previous < self._offsets[owners]
+        return triggers[is_first | (4 * (triggers - previous) >= self._sizes[owners])]
+
+    def signatures(self) -> pa.Array:
+        characters = _ALPHABET[mix(np.diff(np.concatenate(self._totals))) >> 58]
+        firsts = np.searchsorted(np.concatenate(self._ends), self._offsets)
+        return Ragged(characters, firsts).to_arrow()

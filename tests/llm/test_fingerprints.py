@@ -1,6 +1,9 @@
 """Piecewise fingerprints against a byte-by-byte version, and what their likeness tells."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +53,23 @@ def test_batches_give_the_fingerprints_of_single_texts(spark):
     assert rows_of(documents(spark, []).select(fingerprint(F.col("text")))) == []
 
 
+@pytest.mark.parametrize("stretch_bytes", [3, 29, 1000])
+def test_pieces_run_on_from_stretch_to_stretch(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(fingerprints, "_STRETCH_BYTES", stretch_bytes)
+    texts = [*AWKWARD_TEXTS, prose(1, 1500), prose(2, 3) * 40, ""]
+    found = fingerprints._fingerprints(pa.array(texts)).to_pylist()
+    assert found == [plain_fingerprint(text) for text in texts]
+
+
+def test_a_long_text_is_hashed_in_bounded_memory():
+    texts = pa.array([prose(1, 1000) * 8000])
+    tracemalloc.start()
+    fingerprints._fingerprints(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < texts.nbytes
+
+
 def test_signatures_stay_short_for_long_and_periodic_texts(spark):
     texts = [prose(1, 400_000), *(prose(seed, 1 + seed % 9) * 300 for seed in range(200))]
     found = rows_of(documents(spark, numbered(texts)).select(fingerprint(F.col("text"))))
