@@ -1,5 +1,7 @@
 """Running Arrow functions in Spark tasks, on batches of a bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,6 +18,13 @@ from kithlex.storage import scratch
 # Arrays of eight bytes for each byte of such a slice still fit a processor's cache.
 SLICE_BYTES = 1 << 18
 
+# A batch ends with the row that passes this size, and its buffer grows by doubling. So a size
+# somewhat below a power of two needs half the buffer of that power itself.
+_TRANSFER_BYTES = 7 << 19
+
+# What a row counts beside its text, so that a slice of empty texts is bounded too.
+_ROW_BYTES = 8
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,12 +36,27 @@ def _prepare(spark: SparkSession) -> None:
     """
     supply_library(spark)
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+        spark.conf.set(_ARROW_BATCH_BYTES, str(_TRANSFER_BYTES))
+
+
+def _share_heap() -> None:
+    """Let Arrow allocate where NumPy does, so that each reuses what the other has freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _trim_heap() -> None:
+    """Give the worker's free memory back to the system, where the C library can do that."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def _sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
 
 
 def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column of texts or bytes into ranges of at most `limit` bytes, or of one longer row."""
-    offsets = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())
+    offsets = offsets_of(_sizes(column))
     start = 0
     while start < len(column):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
@@ -41,16 +65,38 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most `limit` bytes of the column, or one row."""
+    """The same rows in batches that hold at most `limit` bytes of the column, or one row.
+
+    Every batch but the last is as full as it can be, whatever the sizes in which the rows arrive.
+    """
+
+    def cut(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        joined = pa.concat_batches(parts)
+        return [joined[part] for part in slices(joined[column], limit)]
+
+    held, size = [], 0
     for batch in batches:
-        for part in slices(batch[column], limit):
-            yield batch[part]
+        held.append(batch)
+        size += _sizes(batch[column]).sum()
+        if size > limit:
+            held = cut(held)
+            while len(held) > 1:
+                yield held.pop(0)
+            size = _sizes(held[0][column]).sum()
+    if held:
+        yield from cut(held)
 
 
 def map_tasks(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Apply a function from an iterator of record batches to another, once in each task."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_heap()
+        yield from function(batches)
+        _trim_heap()
+
+    return rows.mapInArrow(run, schema)
 
 
 def deal(rows: DataFrame, key: str) -> DataFrame:
@@ -68,7 +114,12 @@ def group_count(spark: SparkSession, total: int, group_size: int) -> int:
 def map_groups(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
     """Apply a function from table to table to each group of `deal`. Callers bound their size."""
     _prepare(rows.sparkSession)
-    return deal(rows, key).groupBy(key).applyInArrow(lambda table: function(table), schema)
+
+    def run(table: pa.Table) -> pa.Table:
+        _share_heap()
+        return function(table)
+
+    return deal(rows, key).groupBy(key).applyInArrow(run, schema)
 
 
 def map_group_pairs(
@@ -76,9 +127,14 @@ def map_group_pairs(
 ) -> DataFrame:
     """Like `map_groups`, for a function of both sides' rows of a key. Either may be empty."""
     _prepare(left.sparkSession)
+
+    def run(one: pa.Table, other: pa.Table) -> pa.Table:
+        _share_heap()
+        return function(one, other)
+
     # Renaming gives the sides distinct attributes even if one derives from the other.
     left, right = (deal(side, key).toDF(*side.columns).groupBy(key) for side in (left, right))
-    return left.cogroup(right).applyInArrow(lambda one, other: function(one, other), schema)
+    return left.cogroup(right).applyInArrow(run, schema)
 
 
 def column_function(
@@ -88,6 +144,7 @@ def column_function(
     _prepare(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        _share_heap()
         parts = slices(columns[0], limit)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
