@@ -8,16 +8,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from kithlex.llm.arrays import Ragged
+from kithlex.llm.arrays import Ragged, locate
+from kithlex.llm.words import hash_ranges
 from kithlex.storage import files
 
 ID_TYPE = np.dtype("<u4")
 
-# Large enough that looking up the remembered words costs less than the batch's own.
-BATCH_BYTES = 1 << 22
+# The text of one batch. A task needs about twenty times as much memory for it.
+BATCH_BYTES = 5 << 18
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
@@ -35,24 +37,48 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordCache:
-    """Remembers the ids of the first `max_bytes` of distinct words, which hold the common ones."""
+    """Remembers the ids of the first `max_bytes` of distinct words, which hold the common ones.
+
+    A word is found by binary search for its hash, and then compared byte by byte.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], Ragged], max_bytes: int = 1 << 22):
         self._encode_words = encode_words
-        self._max_bytes = max_bytes
+        self._room = max_bytes
         self._words = self._ids = pa.array([], pa.binary())
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: Ragged, word_starts: np.ndarray) -> Ragged:
         """The ids of each text, given flags on the bytes at which its words begin."""
         cuts = np.append(np.flatnonzero(word_starts), len(word_starts))
-        known = len(self._words)
-        words = pa.concat_arrays([self._words, Ragged(texts.values, cuts).to_arrow()])
-        words = words.dictionary_encode()
-        ids = self._ids
-        if len(words.dictionary) > known:
-            ids = pa.concat_arrays([ids, self._encode_words(words.dictionary[known:]).to_arrow()])
-        ends = Ragged.from_arrow(words.dictionary).offsets[1:]
-        kept = np.searchsorted(ends, self._max_bytes, "right")
-        self._words, self._ids = words.dictionary[:kept], ids[:kept]
-        by_word = Ragged.from_arrow(ids.take(words.indices[known:]), ID_TYPE)
+        words = Ragged(texts.values, cuts).to_arrow().dictionary_encode()
+        by_word = Ragged.from_arrow(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, texts.offsets)])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        spelled = Ragged.from_arrow(distinct)
+        hashes = hash_ranges(spelled.values, spelled.offsets[:-1], spelled.lengths)
+        # Searching in order keeps the index in the processor's cache.
+        order = np.argsort(hashes)
+        places, found = locate(self._hashes, hashes[order])
+        hits, rows = order[found], self._rows[places[found]]
+        same = np.flatnonzero(pc.equal(self._words.take(rows), distinct.take(hits)))
+        hits, ids = hits[same], self._ids.take(rows[same])
+        misses = np.delete(np.arange(len(distinct)), hits)
+        if len(misses):
+            new = distinct.take(misses)
+            new_ids = self._encode_words(new).to_arrow()
+            self._remember(new, new_ids, hashes[misses])
+            ids = pa.concat_arrays([ids, new_ids])
+        return ids.take(np.argsort(np.append(hits, misses)))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        ends = Ragged.from_arrow(words).offsets[1:]
+        if n_fitting := np.searchsorted(ends, self._room, "right"):
+            order = np.argsort(hashes[:n_fitting])
+            places = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, places, hashes[order])
+            self._rows = np.insert(self._rows, places, len(self._words) + order)
+            self._words = pa.concat_arrays([self._words, words[:n_fitting]])
+            self._ids = pa.concat_arrays([self._ids, ids[:n_fitting]])
+            self._room -= ends[n_fitting - 1]

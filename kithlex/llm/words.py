@@ -47,10 +47,11 @@ def _word_hashes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     text_starts = lowered.offsets + np.arange(len(lowered.offsets))
-    return Ragged(_hash_ranges(data, starts, lengths), np.searchsorted(starts, text_starts))
+    return Ragged(hash_ranges(data, starts, lengths), np.searchsorted(starts, text_starts))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, none of which may be empty."""
     blocks = octets(data)
 
     def absorb(state: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
