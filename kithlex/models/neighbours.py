@@ -1,12 +1,12 @@
 """Searching a space of unit vectors for each user's nearest non-friends.
 
-Spherical k-means divides the space into cells, and a user probes the cells with the nearest
-centres. A cell with many members or visitors is cut into tiles that leave no pair out. Within a
-tile, all cosines are one matrix product.
+Spherical k-means divides the space into cells. The cells with the nearest centres give a user a
+floor, a score that their nearest must reach. The user then visits every cell that could hold such
+a score, so the result is exact. A cell with many members or visitors is cut into tiles that leave
+no pair out. Within a tile, cosines are matrix products.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from kithlex.executors import supply_library
 from kithlex.operators.friends.network import Network
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import spread, union_all
-from kithlex.storage.scratch import materialize, measure
+from kithlex.operators.skew import spread
+from kithlex.storage.scratch import materialize
 
 # n users get the square root of n cells, up to this many. It bounds all that is broadcast.
 MAX_CELLS = 1 << 16
@@ -28,8 +28,17 @@ PROBES = 32
 # A tile has at most about this many members, and as many visitors.
 TILE_SIZE = 2048
 
-# Gives the numbers of so many nearest cells for the column `embedding`.
-NearestCells = Callable[[int], Column]
+# The last search reaches many cells, so a vector travels once to each bundle of them. A bundle has
+# the members of about this many tiles.
+BUNDLE_TILES = 4
+
+# So many cosines are held at a time.
+_BLOCK_SCORES = 1 << 20
+
+# A floor below every cosine, and more than rounding can take from a cosine or from angles.
+_NO_FLOOR = -2.0
+_SCORE_SLACK = 1e-9
+_ANGLE_SLACK = 0.01
 
 
 def nearest_strangers(
@@ -37,56 +46,92 @@ def nearest_strangers(
 ) -> DataFrame:
     """`user_id`, `rec_rank`, `candidate_id` and the cosine `score` for each user's `embedding`.
 
-    More `probes` miss fewer of the true nearest. A user whose cells hold fewer than `k`
-    non-friends goes on to further cells.
+    These are the true `k` nearest, however many `probes` set the floors. Where the vectors form
+    no tight clusters, few cells can be ruled out and nearly all pairs are scored.
     """
     supply_library(network.spark)
-    nearest_cells, n_cells = _k_means(vectors, min(math.isqrt(network.n_users), MAX_CELLS))
-    members = materialize(vectors.select("user_id", "embedding", nearest_cells(1)[0].alias("cell")))
-    asking, answers = members, []
-    while True:
-        visitors = asking.withColumn("cell", F.explode_outer(nearest_cells(probes)))
-        found = _search_tiles(network, members, visitors, k, tile_size)
-        best = top_k(found, ["user_id"], [F.desc("score"), "candidate_id"], k, "rec_rank")
-        best = materialize(best.select("user_id", "rec_rank", "candidate_id", "score"))
-        served = best.where(F.col("rec_rank") == k)
-        asking, left = measure(asking.join(served, "user_id", "left_anti"), n=F.count("*"))
-        if not left["n"] or probes >= n_cells:
-            return union_all([*answers, best])
-        answers.append(best.join(asking, "user_id", "left_anti"))
-        probes *= 8
-
-
-def _k_means(vectors: DataFrame, n_cells: int) -> tuple[NearestCells, int]:
-    """Move the vectors of random users towards the means of their cells, over all vectors."""
-    centres = [row["embedding"] for row in vectors.orderBy(F.xxhash64("user_id")).take(n_cells)]
-    for _ in range(K_MEANS_STEPS if centres else 0):
-        sums = ", ".join(f"sum(embedding[{axis}])" for axis in range(len(centres[0])))
-        cells = vectors.withColumn("cell", _nearest_cells(vectors, centres)(1)[0]).groupBy("cell")
-        centres = [total for _, total in sorted(cells.agg(F.expr(f"array({sums})")).collect())]
-    return _nearest_cells(vectors, centres), len(centres)
-
+    cells = _k_means(vectors, min(math.isqrt(network.n_users), MAX_CELLS))
+    members = materialize(vectors.select("user_id", "embedding", cells.nearest(1)[0].alias("cell")))
+    visitors = members.withColumn("cell", F.explode_outer(cells.nearest(probes)))
+    visitors = visitors.withColumn("floor", F.lit(_NO_FLOOR))
+    last = _search_tiles(network, members, visitors, k, tile_size).where(F.col("rec_rank") == k)
+    floors = last.select("user_id", (F.col("score") - _SCORE_SLACK).alias("floor"))
+    asking = members.join(floors, "user_id", "left").fillna({"floor": _NO_FLOOR})
+
+    bundle_size = BUNDLE_TILES * tile_size
+    n_bundles = network.n_users // bundle_size + 1
+    asking = materialize(asking.withColumn("cell", cells.bundles_in_reach(members, n_bundles)))
+    visitors = asking.withColumn("cell", F.explode("cell"))
+    bundled = members.withColumn("cell", F.col("cell") % n_bundles)
+    # Bundles vary in size. With room for two, hardly any has to be cut.
+    return materialize(_search_tiles(network, bundled, visitors, k, 2 * bundle_size))
+
+
+class _Cells:
+    """The cells around some centres, and how the column `embedding` lies towards them."""
+
+    def __init__(self, vectors: DataFrame, centres: list[list[float]]):
+        directions = np.array(centres, np.float32, ndmin=2)
+        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-30)
+        self._shared = vectors.sparkSession.sparkContext.broadcast(directions)
+        self._count = len(centres)
+
+    def nearest(self, wanted: int) -> Column:
+        """The numbers of the cells with the nearest centres."""
+        shared = self._shared
 
-def _nearest_cells(vectors: DataFrame, centres: list[list[float]]) -> NearestCells:
-    directions = np.array(centres, np.float32, ndmin=2)
-    directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-30)
-    shared = vectors.sparkSession.sparkContext.broadcast(directions)
-
-    def column(wanted: int) -> Column:
         def nearest(embeddings: pa.Array) -> pa.Array:
-            blocks = np.array_split(_matrix(embeddings), len(embeddings) // 128 + 1)
+            blocks = _blocks(_matrix(embeddings))
             cells = np.vstack([_highest(block @ shared.value.T, wanted) for block in blocks])
             return pa.ListArray.from_arrays(range(0, cells.size + 1, cells.shape[1]), cells.ravel())
 
         return F.arrow_udf(nearest, "array<long>")("embedding")
 
-    return column
+    def bundles_in_reach(self, members: DataFrame, n_bundles: int) -> Column:
+        """The bundles with a cell in which a member could score as much as the column `floor`.
+
+        No member is nearer, in angle, than its cell's centre less the cell's radius.
+        """
+        shared, radii = self._shared, self._radii(members)
+
+        def in_reach(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            blocks = _blocks(_matrix(embeddings))
+            gaps = (gap for block in blocks for gap in _angles(block @ shared.value.T) - radii)
+            reaches = _angles(floors.to_numpy()) + _ANGLE_SLACK
+            cells = (np.flatnonzero(gap <= reach) for gap, reach in zip(gaps, reaches))
+            return pa.array([np.unique(own % n_bundles) for own in cells], pa.list_(pa.int64()))
+
+        return F.arrow_udf(in_reach, "array<long>")("embedding", "floor")
+
+    def _radii(self, members: DataFrame) -> np.ndarray:
+        """The widest angle between each centre and a member. An empty cell is out of all reach."""
+        shared = self._shared
+
+        def from_centre(embeddings: pa.Array, cells: pa.Array) -> pa.Array:
+            centres = shared.value[cells.to_numpy()].astype(float)
+            return pa.array(_angles(np.vecdot(_matrix(embeddings), centres)))
+
+        angle = F.arrow_udf(from_centre, "double")("embedding", "cell").alias("angle")
+        radii = np.full(self._count, -np.inf)
+        for cell, radius in members.select("cell", angle).groupBy("cell").max("angle").collect():
+            radii[cell] = radius
+        return radii
+
+
+def _k_means(vectors: DataFrame, n_cells: int) -> _Cells:
+    """Move the vectors of random users towards the means of their cells, over all vectors."""
+    centres = [row["embedding"] for row in vectors.orderBy(F.xxhash64("user_id")).take(n_cells)]
+    for _ in range(K_MEANS_STEPS if centres else 0):
+        sums = ", ".join(f"sum(embedding[{axis}])" for axis in range(len(centres[0])))
+        cells = vectors.withColumn("cell", _Cells(vectors, centres).nearest(1)[0]).groupBy("cell")
+        centres = [total for _, total in sorted(cells.agg(F.expr(f"array({sums})")).collect())]
+    return _Cells(vectors, centres)
 
 
 def _search_tiles(
     network: Network, members: DataFrame, visitors: DataFrame, k: int, tile_size: int
 ) -> DataFrame:
-    """The `k` nearest non-friends of each visitor in each tile."""
+    """Each visitor's `k` nearest non-friends in the cells visited, down to their `floor`."""
     counts = [
         rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
         for rows, name in ((visitors, "n_rows"), (members, "n_columns"))
@@ -107,32 +152,55 @@ def _search_tiles(
         .withColumn("column", F.expr(column))
     )
     tiles = spread(dealt, "cell", "row", "column").groupBy("cell", "row", "column")
-    found = "user_id long, candidate_id long, score double"
-    return tiles.applyInArrow(lambda tile: _search(tile, k), found)
+    schema = "user_id long, candidate_id long, score double"
+    found = tiles.applyInArrow(lambda tile: _search(tile, k), schema)
+    best = top_k(found, ["user_id"], [F.desc("score"), "candidate_id"], k, "rec_rank")
+    return best.select("user_id", "rec_rank", "candidate_id", "score")
 
 
 def _search(tile: pa.Table, k: int) -> pa.Table:
     visitors = tile.filter(pc.is_null(tile["friend_id"]))
     members = tile.filter(pc.is_null(tile["user_id"])).sort_by("friend_id")
-    scores = np.zeros((len(visitors), len(members)))
-    if scores.size:
-        scores = _matrix(visitors["embedding"]).astype(float) @ _matrix(members["embedding"]).T
     users, candidates = visitors["user_id"].to_numpy(), members["friend_id"].to_numpy()
+    found = [(users[:0], candidates[:0], np.zeros(0))]
+    if len(users) and len(candidates):
+        asked, offered = (_matrix(rows["embedding"]).astype(float) for rows in (visitors, members))
+        floors, step = visitors["floor"].to_numpy(), _BLOCK_SCORES // len(candidates) + 1
+        barred_rows, barred_columns = _barred(tile, users, candidates)
+        for start in range(0, len(users), step):
+            scores = asked[start : start + step] @ offered.T
+            barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
+            scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
+            rows, columns = _leading(scores, floors[start : start + step], k)
+            found.append((users[start + rows], candidates[columns], scores[rows, columns]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["user_id", "candidate_id", "score"])
+
+
+def _barred(tile: pa.Table, users: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+    """The rows, in order, and the columns in which visitors meet their friends or themselves."""
     row = pc.index_in(tile["user_id"], pa.array(users))
-    column = pc.index_in(tile["friend_id"], pa.array(candidates))
-    friends = pa.table({"row": row, "column": column}).drop_null()
-    scores[friends["row"].to_numpy(), friends["column"].to_numpy()] = -np.inf
-    scores[users[:, None] == candidates] = -np.inf
-    columns = _highest(scores, k)
-    best = np.take_along_axis(scores, columns, axis=1)
-    allowed = best > -np.inf
-    return pa.table(
-        {
-            "user_id": users[np.nonzero(allowed)[0]],
-            "candidate_id": candidates[columns[allowed]],
-            "score": best[allowed],
-        }
-    )
+    column = pc.index_in(pc.coalesce(tile["friend_id"], tile["user_id"]), pa.array(candidates))
+    pairs = pa.table({"row": row, "column": column}).drop_null().sort_by("row")
+    return [places.to_numpy() for places in pairs.columns]
+
+
+def _leading(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's `k` highest scores that reach its floor. Ties go to the left."""
+    passing = scores >= floors[:, None]
+    if np.count_nonzero(passing) > k * len(scores):
+        passing &= scores >= np.partition(scores, -k, axis=1)[:, [-k]]
+    rows, columns = np.divmod(np.flatnonzero(passing), scores.shape[1])
+    order = np.lexsort((-scores[rows, columns], rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept]
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _blocks(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(matrix, len(matrix) // 128 + 1)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -111,6 +111,22 @@ def test_tiles_drop_no_pair_and_a_clique_looks_further(spark):
     assert list(Counter(row[0] for row in offers).values()) == [10] * network.n_users
 
 
+@pytest.mark.parametrize("scatter, options", [(100, {}), (0.1, {"probes": 1, "tile_size": 32})])
+def test_no_nearer_user_is_missed_beyond_the_probed_cells(spark, scatter, options):
+    # Scattered vectors have neighbours in any cell, while tight clusters rule most cells out.
+    draw, n_users = np.random.default_rng(1), 2500
+    points = draw.normal(size=(100, 32))[draw.integers(100, size=n_users)]
+    points += scatter * draw.normal(size=points.shape)
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    rows = [(user, 1, point) for user, point in enumerate(points.tolist())]
+    links = [(user, user + 1) for user in range(0, n_users, 2)]
+    network = Network.from_links(frame(spark, "friend_links", links))
+    vectors = spark.createDataFrame(rows, "user_id long, n_friends long, embedding array<float>")
+    offers = rows_of(nearest_strangers(network, materialize(vectors), 10, **options))
+    assert len({(row[0], row[2]) for row in offers}) == len(offers) == 10 * n_users
+    assert share_of_true_nearest(offers, rows, plain.graph_of(links)) == 1
+
+
 def test_run_times_beat_the_engine_median_and_ignore_later_times(spark, tmp_path):
     data_dir = sample_data("sf0.01")
     timings = table_rows(data_dir, "run_timings")
