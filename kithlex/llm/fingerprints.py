@@ -99,7 +99,7 @@ class _Cutter:
     def __init__(self, offsets: np.ndarray, sizes: np.ndarray):
         self._offsets, self._sizes = offsets, sizes
         self._limits = np.iinfo(np.uint64).max // sizes.astype(np.uint64)
-        self._last_trigger, self._total = -1, np.uint64(0)
+        self._free_from, self._total = 0, np.uint64(0)
         self._ends, self._totals = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
 
     def add(self, start: int, narrow: np.ndarray, wide: np.ndarray) -> None:
@@ -115,12 +115,20 @@ class _Cutter:
         self._total = totals[-1]
 
     def _spaced(self, triggers: np.ndarray) -> np.ndarray:
-        """Ignore a trigger right after another, which bounds the signatures of periodic texts."""
+        """Keep a text's triggers that lie a quarter block or more after the last one kept.
+
+        That bounds the signature of a periodic text, and still cuts all of it into pieces.
+        """
         owners = np.searchsorted(self._offsets, triggers, "right") - 1
-        seen = np.append(self._last_trigger, triggers)
-        previous, self._last_trigger = seen[:-1], seen[-1]
-        is_first = previous < self._offsets[owners]
-        return triggers[is_first | (4 * (triggers - previous) >= self._sizes[owners])]
+        free_from = np.minimum(triggers + (self._sizes[owners] + 3) // 4, self._offsets[owners + 1])
+        following = np.searchsorted(triggers, free_from).tolist()
+        kept, at = [], int(np.searchsorted(triggers, self._free_from))
+        while at < len(following):
+            kept.append(at)
+            at = following[at]
+        if kept:
+            self._free_from = free_from[kept[-1]]
+        return triggers[kept]
 
     def signatures(self) -> pa.Array:
         characters = _ALPHABET[mix(np.diff(np.concatenate(self._totals))) >> 58]

@@ -25,17 +25,21 @@ def plain_signature(data, size):
     width = 7 if size < 192 else 28
     windows = (data[at : at + width].ljust(width, b"\0") for at in range(len(data)))
     hashes = [int(window_hashes(np.frombuffer(window, np.uint8), width)[0]) for window in windows]
-    pieces, total, last_trigger = [], 0, -size
+    pieces, total, last_cut = [], 0, -size
     for at, value in enumerate(hashes):
         total = (total + value) % 2**64
         triggered = value <= (2**64 - 1) // size
-        if triggered and 4 * (at - last_trigger) >= size or at == len(hashes) - 1:
+        if triggered and 4 * (at - last_cut) >= size or at == len(hashes) - 1:
             pieces.append(total)
-            total = 0
-        last_trigger = at if triggered else last_trigger
+            total, last_cut = 0, at
     return "".join(fingerprints._BASE64[n] for n in mix(np.array(pieces, np.uint64)) >> 58)
 
 
+def fires_early(text, size):
+    hashes = window_hashes(np.frombuffer(text.encode(), np.uint8), 7)
+    return int(hashes[:size].min()) <= (2**64 - 1) // size
+
+
 def likenesses(spark, pairs):
     rows = frame(spark, "n long, a string, b string", ((n, *pair) for n, pair in enumerate(pairs)))
     prints = rows.select("n", *(fingerprint(F.col(name)).alias(name) for name in "ab"))
@@ -76,6 +80,17 @@ def test_signatures_stay_short_for_long_and_periodic_texts(spark):
     assert max(len(part) for (value,) in found for part in value.split(":")) <= 257
 
 
+def test_a_quickly_repeating_text_is_cut_throughout(spark):
+    # Made-up texts with a block size of 96, in which any trigger recurs every 16 bytes.
+    texts = [f"refrain no. {number:03} " * 300 for number in range(100)]
+    prints = fingerprints._fingerprints(pa.array(texts)).to_pylist()
+    lengths = {text: len(value.split(":")[1]) for text, value in zip(texts, prints)}
+    firing = [text for text in texts if fires_early(text, 96)]
+    assert firing and all(100 < lengths[text] <= 257 for text in firing)
+    edits = [(text, text[:-400] + prose(1, 100)[:400]) for text in firing]
+    assert min(likenesses(spark, edits)) > 0.8
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     texts = [prose(seed, 300 + 40 * seed) for seed in range(30)]
     slight = likenesses(spark, [(text, "Inserted " + reworded(text, 1, 2)) for text in texts])
