@@ -24,6 +24,11 @@ MAX_COLUMN_WIDTH = 60
 MAX_SPAN = 32
 MAX_COLUMNS = 128
 
+# Lines are indented no further, and inside so many tables each cell of another takes its own line.
+# Padding would otherwise grow with the square of the nesting. Neither changes which words show.
+MAX_INDENT = 256
+MAX_ALIGNED_TABLES = 64
+
 _HIDING_STYLE = re.compile(
     r"(?:^|;)\s*+(?:display\s*:\s*none|content-visibility\s*:\s*hidden)", re.I
 )
@@ -38,6 +43,9 @@ _LEADING_SHARES = {"center": 0.5, "right": 1.0, "end": 1.0}
 # Roman numerals and their values.
 _ROMAN = dict(M=1000, CM=900, D=500, CD=400, C=100, XC=90, L=50, XL=40, X=10, IX=9, V=5, IV=4, I=1)
 
+# Nodes that wait to be laid out, whether they are inked, and whether their white space is kept.
+_Content = tuple[list[Element | str], bool, bool]
+
 
 def render(body: Element) -> str:
     """All visible text under the element."""
@@ -102,7 +110,8 @@ class _Markers:
 class _Flow:
     """Lines under construction. Breaks and spaces are owed until some text follows them."""
 
-    def __init__(self) -> None:
+    def __init__(self, n_tables: int = 0):
+        self._n_tables = n_tables
         self._parts: list[str] = []
         self._breaks = 0
         self._space = False
@@ -113,28 +122,41 @@ class _Flow:
     def text(self) -> str:
         return "".join(self._parts)
 
-    def add(self, node: Element | str, inked: bool = True, verbatim: bool = False) -> None:
-        if isinstance(node, str):
-            if inked:
-                (self._add_lines if verbatim else self._add_words)(node)
-        elif _is_displayed(node):
-            tag = node.tag
-            nested_list = tag in LISTS and self._lists
-            gap = 2 if tag in _SET_APART and not nested_list else int(tag in _OWN_LINE)
-            style = node.attributes.get("style")
-            verbatim |= tag in _PREFORMATTED or bool(style and _PRESERVING_STYLE.search(style))
-            self._separate(gap)
-            self._add_content(node, _is_inked(node, inked), verbatim)
-            self._separate(gap)
+    def add(self, node: Element | str, inked: bool = True) -> None:
+        """Lay out the node. A stack stands in for recursion, so it may be nested to any depth."""
+        stack = [self._add_nodes([node], inked, False)]
+        while stack:
+            if content := next(stack[-1], None):
+                stack.append(self._add_nodes(*content))
+            else:
+                stack.pop()
+
+    def _add_nodes(
+        self, nodes: list[Element | str], inked: bool, verbatim: bool
+    ) -> Iterator[_Content]:
+        for node in nodes:
+            if isinstance(node, str):
+                if inked:
+                    (self._add_lines if verbatim else self._add_words)(node)
+            elif _is_displayed(node):
+                tag = node.tag
+                nested_list = tag in LISTS and self._lists
+                gap = 2 if tag in _SET_APART and not nested_list else int(tag in _OWN_LINE)
+                style = node.attributes.get("style")
+                preserves = tag in _PREFORMATTED or bool(style and _PRESERVING_STYLE.search(style))
+                self._separate(gap)
+                yield from self._add_content(node, _is_inked(node, inked), verbatim or preserves)
+                self._separate(gap)
 
     def _separate(self, gap: int) -> None:
         if gap > self._breaks and not self._marker:
             self._breaks = gap
 
-    def _add_content(self, element: Element, inked: bool, verbatim: bool) -> None:
+    def _add_content(self, element: Element, inked: bool, verbatim: bool) -> Iterator[_Content]:
         tag, children, indent = element.tag, element.children, self._indent
-        if tag == "table":
-            return self._add_lines("\n".join(_table_lines(element, inked)))
+        if tag == "table" and self._n_tables < MAX_ALIGNED_TABLES:
+            self._add_lines("\n".join(_table_lines(element, inked, self._n_tables + 1)))
+            return
         if tag == "br":
             self._breaks += 1
         elif tag in LISTS:
@@ -142,11 +164,10 @@ class _Flow:
         elif tag == "li":
             self._begin_item(element)
         elif tag in ("blockquote", "dd"):
-            self._indent += "  "
+            self._indent_by(2)
         elif tag == "details" and "open" not in element.attributes:
             children = [child for child in children if getattr(child, "tag", "") == "summary"][:1]
-        for child in children:
-            self.add(child, inked, verbatim)
+        yield children, inked, verbatim
         if tag in LISTS:
             self._lists.pop()
         self._indent, self._marker = indent, self._marker[: len(indent)].rstrip()
@@ -154,7 +175,10 @@ class _Flow:
     def _begin_item(self, item: Element) -> None:
         marker = self._lists[-1].take(item) if self._lists else "- "
         self._marker = self._marker.ljust(len(self._indent)) + marker
-        self._indent += " " * len(marker)
+        self._indent_by(len(marker))
+
+    def _indent_by(self, width: int) -> None:
+        self._indent = " " * min(len(self._indent) + width, MAX_INDENT)
 
     def _add_words(self, text: str) -> None:
         text = text.replace("\n", " ").replace("\t", " ").replace("\f", " ")
@@ -196,8 +220,8 @@ def _alignment(element: Element) -> str:
     return (declared[-1] if declared else element.attributes.get("align", "")).lower()
 
 
-def _lines_of(node: Element | str, inked: bool) -> list[str]:
-    flow = _Flow()
+def _lines_of(node: Element | str, inked: bool, n_tables: int) -> list[str]:
+    flow = _Flow(n_tables)
     flow.add(node, inked)
     return flow.text().split("\n")
 
@@ -211,15 +235,16 @@ def _table_parts(parent: Element, inked: bool) -> Iterator[tuple[Element | str,
             yield from _table_parts(child, _is_inked(child, inked))
 
 
-def _table_lines(table: Element, inked: bool) -> Iterator[str]:
+def _table_lines(table: Element, inked: bool, n_tables: int) -> Iterator[str]:
     """Captions, then rows whose cells line up at their left, their right or their centre."""
     rows: list[dict[int, list[_CellLine]]] = []
     taken_until: dict[int, int] = {}
     for part, inherited in _table_parts(table, inked):
         if isinstance(part, str) or part.tag != "tr":
-            yield from filter(None, _lines_of(part, inherited))
+            yield from filter(None, _lines_of(part, inherited, n_tables))
         elif _is_displayed(part):
-            rows.append(_row_cells(part, _is_inked(part, inherited), len(rows), taken_until))
+            row_inked = _is_inked(part, inherited)
+            rows.append(_row_cells(part, row_inked, len(rows), taken_until, n_tables))
     widths: dict[int, int] = {}
     for cells in rows:
         for column, lines in cells.items():
@@ -234,7 +259,7 @@ def _table_lines(table: Element, inked: bool) -> Iterator[str]:
 
 
 def _row_cells(
-    row: Element, inked: bool, number: int, taken_until: dict[int, int]
+    row: Element, inked: bool, number: int, taken_until: dict[int, int], n_tables: int
 ) -> dict[int, list[_CellLine]]:
     """The lines of the row's filled cells by column. `taken_until` tracks cells that span rows."""
     cells, column = {}, 0
@@ -244,7 +269,7 @@ def _row_cells(
             continue
         while taken_until.get(column, 0) > number:
             column += 1
-        if any(lines := _lines_of(cell, inked)):
+        if any(lines := _lines_of(cell, inked, n_tables)):
             share = _LEADING_SHARES.get(_alignment(cell) or _alignment(row), 0.0)
             stack = cells.setdefault(min(column, MAX_COLUMNS - 1), [])
             stack.extend(_CellLine(line, share) for line in lines)

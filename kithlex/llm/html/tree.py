@@ -43,9 +43,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | tags("caption"), (_TABLE_PARTS, _TABLE_SCOPES)),
 }
 
-# As in browsers, deeper elements become siblings. They lose their nesting, but no text.
-MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) (?:>|\Z)
            | !--(?:-?>|.*?(?:--!?>|\Z))
@@ -108,12 +105,17 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _TreeBuilder:
-    """Keeps the path of open elements. What belongs in the head is invisible anywhere."""
+    """Keeps the path of open elements. What belongs in the head is invisible anywhere.
+
+    The path may be of any length, so the depths at which each tag is open are kept beside it. An
+    element that ends before those inside it leaves a gap, which keeps their depths true.
+    """
 
     def __init__(self) -> None:
         self.title: str | None = None
         self.body = Element("body")
-        self._open = [self.body]
+        self._open: list[Element | None] = [self.body]
+        self._depths: dict[str, list[int]] = {}
 
     def add_text(self, text: str) -> None:
         parent = self._open[-1]
@@ -139,12 +141,12 @@ class _TreeBuilder:
         if tag == "table":
             self._close({"table"}, _SCOPES)
         if tag in _TABLE_PARTS:
-            del self._open[self._find(_TABLE_FRAME | {"template"}) + 1 :]
+            self._close_from(self._find(_TABLE_FRAME | {"template"}) + 1)
             if tag in CELLS and self._open[-1].tag != "tr":
                 self.start("tr", "")
         self._push(Element(tag, attributes))
         if tag in VOID or source.endswith("/") and self._find(_FOREIGN):
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -159,14 +161,15 @@ class _TreeBuilder:
                 self._attach(Element("p"))
         elif not self._close({tag}, _INLINE_SCOPES) and (depth := self._find({tag}, _SCOPES)):
             # An inline element that ends inside a block leaves the block open.
-            del self._open[depth]
+            self._open[depth] = None
+            self._depths[tag].pop()
 
     def _push(self, element: Element) -> None:
-        del self._open[MAX_DEPTH:]
         if element.tag in _TABLE_PARTS:
             self._open[-1].children.append(element)
         else:
             self._attach(element)
+        self._depths.setdefault(element.tag, []).append(len(self._open))
         self._open.append(element)
 
     def _attach(self, node: Element | str) -> None:
@@ -178,15 +181,24 @@ class _TreeBuilder:
 
     def _find(self, wanted: Set[str], scopes: Set[str] = frozenset()) -> int:
         """The depth of the innermost such open element, or 0 if one of `scopes` comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in wanted:
-                return depth
-            if tag in scopes:
-                break
-        return 0
+        depth = self._innermost(wanted)
+        if 0 < depth < len(self._open) - 1 and self._innermost(scopes) > depth:
+            return 0
+        return depth
+
+    def _innermost(self, wanted: Set[str]) -> int:
+        innermost = 0
+        for tag in wanted:
+            if (depths := self._depths.get(tag)) and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
 
     def _close(self, wanted: Set[str], scopes: Set[str] = frozenset()) -> bool:
         if depth := self._find(wanted, scopes):
-            del self._open[depth:]
+            self._close_from(depth)
         return bool(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth or self._open[-1] is None:
+            if element := self._open.pop():
+                self._depths[element.tag].pop()

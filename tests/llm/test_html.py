@@ -77,6 +77,19 @@ def test_endless_nesting_loses_no_word(opening):
     assert render(parse(f"{opening}word " * 3000)[1]).count("word") == 3000
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<span>", "<section>"])
+@pytest.mark.parametrize("depth", [127, 3000])
+def test_unclosed_tags_do_not_change_the_layout(opening, depth):
+    for page, expected in PAGES.items():
+        assert render(parse(opening * depth + page)[1]) == expected
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<table><tr><td>", "<blockquote>"])
+def test_endless_nesting_keeps_hidden_text_hidden_and_cells_apart(opening):
+    page = "<div hidden><p>no</p>no</div><table><tr><td>a<td>b<tr hidden><td>no</table>c"
+    assert render(parse(opening * 3000 + page)[1]).split() == ["a", "b", "c"]
+
+
 def test_a_very_wide_and_tall_table_is_padded_within_bounds():
     page = "<table>" + "<td>word" * 3000 + "<br>word" * 3000
     shown = render(parse(page)[1])
