@@ -5,7 +5,7 @@ hash functions and are stored slot by slot, so one probe returns a bit mask of a
 know an n-gram. The language that knows most of a text, false positives deducted, is its language.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,10 @@ UNDETERMINED = "und"
 # The lengths of the n-grams, in bytes of UTF-8.
 ORDERS = (2, 4, 6)
 
+# Languages of one script share most byte pairs. Only longer n-grams tell whether a text is in a
+# learned language at all.
+TELLING_ORDERS = (4, 6)
+
 # The broadcast filter has one bit for each slot and language: 128 MB at the very most.
 SLOT_BITS = 22
 MAX_LANGUAGES = 256
@@ -70,10 +74,10 @@ class LanguageFilter:
         ]
         spark.createDataFrame(bitmaps, _BITMAPS).write.parquet(path)
 
-    def shares(self, texts: pa.Array) -> np.ndarray:
+    def shares(self, texts: pa.Array, orders: Sequence[int] = ORDERS) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that it knows."""
         histograms = np.zeros((len(self.masks), len(texts) * 256), np.int64)
-        for per_text, grams in _ngrams(_padded(texts)):
+        for per_text, grams in _ngrams(_padded(texts), orders):
             first, second = _slots(grams)
             rows = np.repeat(np.arange(len(texts)) * 256, per_text)
             for masks, histogram in zip(self.masks, histograms):
@@ -84,13 +88,17 @@ class LanguageFilter:
         observed = hits / np.maximum(histograms[0].sum(axis=1, keepdims=True), 1)
         return (observed - self.false_positive_rates) / (1 - self.false_positive_rates)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The language and score of each text."""
+    def predict(self, texts: pa.Array, orders: Sequence[int] = ORDERS) -> pa.StructArray:
+        """The language and score of each text. One too short for `orders` is judged by all."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         lettered = lettered.to_numpy(zero_copy_only=False)
         if self.languages:
-            shares = self.shares(texts)[lettered].clip(0, 1)
+            shares = self.shares(texts, orders)
+            short = lettered & (Ragged.from_arrow(texts).lengths + 2 < min(orders))
+            if short.any():
+                shares[short] = self.shares(texts.filter(short))
+            shares = shares[lettered].clip(0, 1)
             best[lettered], scores[lettered] = shares.argmax(axis=1), shares.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
@@ -120,7 +128,7 @@ def fit(labelled: DataFrame, min_share: float = 1e-6, min_ratio: float = 0.3) ->
     return LanguageFilter.from_bitmaps(dict(bitmaps.collect()))
 
 
-def identify(text: Column, model: LanguageFilter) -> Column:
+def identify(text: Column, model: LanguageFilter, orders: Sequence[int] = ORDERS) -> Column:
     """A struct of the whole text's `lang` and its `score`, the share of it that is typical.
 
     A null text, one without a letter, and any text under a model without languages get `und` and
@@ -128,18 +136,19 @@ def identify(text: Column, model: LanguageFilter) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     returns = "struct<lang: string, score: double>"
-    predict = column_function(lambda texts: shared.value.predict(texts), returns)
+    predict = column_function(lambda texts: shared.value.predict(texts, orders), returns)
     return predict(F.make_valid_utf8(text))
 
 
 def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0.15) -> DataFrame:
     """The rows, unchanged, whose `text` has a language with a score of at least `min_score`.
 
-    Texts that are null or have no letter go. A model without languages rejects no other.
+    The score leaves out byte pairs, which a text in an unlearned language of the same script also
+    has. Texts that are null or have no letter go. A model without languages rejects no other.
     """
     if not model.languages:
         return docs.where(documents.text().rlike(r"\p{L}"))
-    found = identify(documents.text(), model)
+    found = identify(documents.text(), model, TELLING_ORDERS)
     return docs.where(F.when(found["lang"] != UNDETERMINED, found["score"]) >= min_score)
 
 
@@ -150,15 +159,17 @@ def _padded(texts: pa.Array) -> Ragged:
     return Ragged.from_lengths(np.maximum(data, 0x20), lowered.lengths + 2)
 
 
-def _ngrams(padded: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    padded: Ragged, orders: Sequence[int] = ORDERS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """How many n-grams each text has, and each one's bytes and order as an integer.
 
     They come by order and by the stretch of bytes in which they begin, so that a very long text
     is never held as integers all at once.
     """
     for start in range(0, len(padded.values), _STRETCH_BYTES):
-        blocks = octets(padded.stretch(start, _STRETCH_BYTES + max(ORDERS) - 1).values).copy()
-        for order in ORDERS:
+        blocks = octets(padded.stretch(start, _STRETCH_BYTES + max(orders) - 1).values).copy()
+        for order in orders:
             stretch = padded.stretch(start, _STRETCH_BYTES + order - 1)
             grams = blocks[: len(stretch.values)][stretch.fits(order)] << (64 - 8 * order) | order
             yield np.maximum(stretch.lengths - order + 1, 0), grams

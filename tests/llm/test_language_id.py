@@ -95,6 +95,19 @@ def test_filter_keeps_rows_unchanged_whatever_their_label(spark, model):
     assert rows_of(language_id.keep_identified(docs, model)) == rows_of(documents(spark, kept))
 
 
+def test_filter_drops_unlearned_languages_of_the_same_script(spark):
+    # Sentences in Finnish, Indonesian and Polish, made up for the test.
+    foreign = [
+        "Tänään on kaunis päivä ja menemme yhdessä metsään poimimaan marjoja sekä sieniä.",
+        "Hari ini cuaca sangat cerah dan kami pergi bersama ke pasar untuk membeli sayuran.",
+        "Dzisiaj jest piękna pogoda, więc idziemy razem do lasu zbierać grzyby i jagody.",
+    ]
+    known = sample_rows("documents", "doc_id", "text", "lang") + numbered(["a", "of", "The"], 1000)
+    docs = documents(spark, known + numbered(foreign, 2000))
+    kept = language_id.keep_identified(docs, language_id.fit(docs)).select("doc_id")
+    assert rows_of(kept) == sorted(row[:1] for row in known)
+
+
 def test_empty_tables(spark, model):
     untrained = language_id.fit(documents(spark, []))
     assert identified(spark, untrained, ["words"]) == [("und", 0.0)]
