@@ -2,11 +2,15 @@
 
 Spherical k-means divides the space into cells. The cells with the nearest centres give a user a
 floor, a score that their nearest must reach. The user then visits every cell that could hold such
-a score, so the result is exact. A cell with many members or visitors is cut into tiles that leave
-no pair out. Within a tile, cosines are matrix products.
+a score, so the result is exact.
+
+Cells are stored in bundles of bounded size, one to a row. A tile is a bundle of visitors beside a
+bundle of members. Tasks read their tiles straight from the stored bundles, so no vector is shuffled
+for a visit, however many cells it visits. Within a tile, cosines are matrix products.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,8 @@ MAX_CELLS = 1 << 16
 K_MEANS_STEPS = 2
 PROBES = 32
 
-# A tile has at most about this many members, and as many visitors.
+# A bundle has about `BUNDLE_TILES` times `TILE_SIZE` users, and is cut if it has over twice that.
 TILE_SIZE = 2048
-
-# The last search reaches many cells, so a vector travels once to each bundle of them. A bundle has
-# the members of about this many tiles.
 BUNDLE_TILES = 4
 
 # So many cosines are held at a time.
@@ -38,8 +39,12 @@ _BLOCK_SCORES = 1 << 20
 # A floor below every cosine, and more than rounding can take from a cosine or from angles.
 _NO_FLOOR = -2.0
 _SCORE_SLACK = 1e-9
+_SINGLE_PRECISION_SLACK = 1e-4
 _ANGLE_SLACK = 0.01
 
+# Tells which users of a bundle visit a cell.
+_Visits = Callable[[pa.Table, int], np.ndarray]
+
 
 def nearest_strangers(
     network: Network, vectors: DataFrame, k: int, probes: int = PROBES, tile_size: int = TILE_SIZE
@@ -51,20 +56,17 @@ def nearest_strangers(
     """
     supply_library(network.spark)
     cells = _k_means(vectors, min(math.isqrt(network.n_users), MAX_CELLS))
-    members = materialize(vectors.select("user_id", "embedding", cells.nearest(1)[0].alias("cell")))
-    visitors = members.withColumn("cell", F.explode_outer(cells.nearest(probes)))
-    visitors = visitors.withColumn("floor", F.lit(_NO_FLOOR))
-    last = _search_tiles(network, members, visitors, k, tile_size).where(F.col("rec_rank") == k)
-    floors = last.select("user_id", (F.col("score") - _SCORE_SLACK).alias("floor"))
-    asking = members.join(floors, "user_id", "left").fillna({"floor": _NO_FLOOR})
-
-    bundle_size = BUNDLE_TILES * tile_size
-    n_bundles = network.n_users // bundle_size + 1
-    asking = materialize(asking.withColumn("cell", cells.bundles_in_reach(members, n_bundles)))
-    visitors = asking.withColumn("cell", F.explode("cell"))
-    bundled = members.withColumn("cell", F.col("cell") % n_bundles)
-    # Bundles vary in size. With room for two, hardly any has to be cut.
-    return materialize(_search_tiles(network, bundled, visitors, k, 2 * bundle_size))
+    users = _in_bundles(network, vectors, cells, probes, BUNDLE_TILES * tile_size)
+    members = _packed(users.withColumn("floor", F.lit(_NO_FLOOR))).toDF("members")
+    # Each search raises the floors of the next, which then returns little more than `k` offers.
+    best = _search_tiles(members.withColumn("visitors", F.col("members")), _probing, k)
+    for visits in (_probing, cells.in_reach(users)):
+        last = best.where(F.col("rec_rank") == k)
+        floors = last.select("user_id", (F.col("score") - _SCORE_SLACK).alias("floor"))
+        visitors = _packed(users.join(floors, "user_id", "left").fillna({"floor": _NO_FLOOR}))
+        tiles = visitors.toDF("visitors").crossJoin(members.hint("shuffle_replicate_nl"))
+        best = _search_tiles(tiles, visits, k)
+    return materialize(best)
 
 
 class _Cells:
@@ -87,21 +89,18 @@ class _Cells:
 
         return F.arrow_udf(nearest, "array<long>")("embedding")
 
-    def bundles_in_reach(self, members: DataFrame, n_bundles: int) -> Column:
-        """The bundles with a cell in which a member could score as much as the column `floor`.
+    def in_reach(self, members: DataFrame) -> _Visits:
+        """Visits to every cell in which a member could score as much as the visitor's `floor`.
 
         No member is nearer, in angle, than its cell's centre less the cell's radius.
         """
         shared, radii = self._shared, self._radii(members)
 
-        def in_reach(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
-            blocks = _blocks(_matrix(embeddings))
-            gaps = (gap for block in blocks for gap in _angles(block @ shared.value.T) - radii)
-            reaches = _angles(floors.to_numpy()) + _ANGLE_SLACK
-            cells = (np.flatnonzero(gap <= reach) for gap, reach in zip(gaps, reaches))
-            return pa.array([np.unique(own % n_bundles) for own in cells], pa.list_(pa.int64()))
+        def in_reach(visitors: pa.Table, cell: int) -> np.ndarray:
+            gaps = _angles(_matrix(visitors["embedding"]) @ shared.value[cell]) - radii[cell]
+            return gaps <= _angles(visitors["floor"].to_numpy()) + _ANGLE_SLACK
 
-        return F.arrow_udf(in_reach, "array<long>")("embedding", "floor")
+        return in_reach
 
     def _radii(self, members: DataFrame) -> np.ndarray:
         """The widest angle between each centre and a member. An empty cell is out of all reach."""
@@ -128,60 +127,106 @@ def _k_means(vectors: DataFrame, n_cells: int) -> _Cells:
     return _Cells(vectors, centres)
 
 
-def _search_tiles(
-    network: Network, members: DataFrame, visitors: DataFrame, k: int, tile_size: int
+def _in_bundles(
+    network: Network, vectors: DataFrame, cells: _Cells, probes: int, bundle_size: int
 ) -> DataFrame:
-    """Each visitor's `k` nearest non-friends in the cells visited, down to their `floor`."""
-    counts = [
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
-        for rows, name in ((visitors, "n_rows"), (members, "n_columns"))
-    ]
-    grids = F.broadcast(materialize(counts[0].join(counts[1], "cell")))
-    members = members.withColumnRenamed("user_id", "friend_id")
-    friends = network.hubs.join(network.arcs, members.drop("embedding"), ["friend_id"])
-    # A member lies in all tiles of a column, a visitor in all of a row, a friendship in one.
-    row, column = (
-        f"explode(if({user} IS NULL, sequence(0L, {n} - 1), array(pmod(xxhash64({user}), {n}))))"
-        for user, n in (("user_id", "n_rows"), ("friend_id", "n_columns"))
+    """The vectors with their `cell`, `bundle` and `part` of it, `probed` cells and `friends`.
+
+    Only the less popular of two friends lists the other, which keeps a hub's row short.
+    """
+    sides = "if(degree_a <= degree_b, array(user_a, user_b), array(user_b, user_a)) AS sides"
+    friends = (
+        network.edges_with_degrees.selectExpr(sides)
+        .groupBy(F.expr("sides[0] AS user_id"))
+        .agg(F.expr("collect_list(sides[1]) AS friends"))
     )
-    dealt = (
-        members.unionByName(visitors, allowMissingColumns=True)
-        .unionByName(friends, allowMissingColumns=True)
-        .join(grids, "cell")
-        .withColumn("row", F.expr(row))
-        .withColumn("column", F.expr(column))
+    users = materialize(
+        spread(vectors.select("user_id", "embedding"), "user_id")
+        .join(friends, "user_id", "left")
+        .withColumn("cell", cells.nearest(1)[0])
+        .withColumn("probed", cells.nearest(probes).cast("array<int>"))
+        .withColumn("bundle", F.col("cell") % (network.n_users // bundle_size + 1))
     )
-    tiles = spread(dealt, "cell", "row", "column").groupBy("cell", "row", "column")
-    schema = "user_id long, candidate_id long, score double"
-    found = tiles.applyInArrow(lambda tile: _search(tile, k), schema)
+    # Bundles vary in size. With room for two, hardly any has to be cut.
+    cuts = users.groupBy("bundle").agg(F.ceil(F.count("*") / (2 * bundle_size)).alias("n_parts"))
+    part = F.expr("pmod(xxhash64(user_id), n_parts)")
+    return users.join(F.broadcast(cuts), "bundle").withColumn("part", part).drop("n_parts")
+
+
+def _packed(users: DataFrame) -> DataFrame:
+    """A stored table with one row for each part of a bundle: its users as an Arrow stream."""
+
+    def pack(bundle: pa.Table) -> pa.Table:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, bundle.schema) as stream:
+            stream.write_table(bundle.sort_by([("cell", "ascending"), ("user_id", "ascending")]))
+        return pa.table({"users": [sink.getvalue().to_pybytes()]})
+
+    bundles = spread(users, "bundle", "part").groupBy("bundle", "part")
+    return materialize(bundles.applyInArrow(pack, "users binary"))
+
+
+def _probing(visitors: pa.Table, cell: int) -> np.ndarray:
+    return (_matrix(visitors["probed"]) == cell).any(axis=1)
+
+
+def _search_tiles(tiles: DataFrame, visits: _Visits, k: int) -> DataFrame:
+    """Each visitor's `k` nearest non-friends in the cells visited, down to their `floor`."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in zip(batch["visitors"], batch["members"]):
+                visitors, members = (pa.ipc.open_stream(side.as_py()).read_all() for side in tile)
+                yield _search(visitors, members, visits, k)
+
+    found = tiles.mapInArrow(search, "user_id long, candidate_id long, score double")
     best = top_k(found, ["user_id"], [F.desc("score"), "candidate_id"], k, "rec_rank")
     return best.select("user_id", "rec_rank", "candidate_id", "score")
 
 
-def _search(tile: pa.Table, k: int) -> pa.Table:
-    visitors = tile.filter(pc.is_null(tile["friend_id"]))
-    members = tile.filter(pc.is_null(tile["user_id"])).sort_by("friend_id")
-    users, candidates = visitors["user_id"].to_numpy(), members["friend_id"].to_numpy()
+def _search(visitors: pa.Table, members: pa.Table, visits: _Visits, k: int) -> pa.RecordBatch:
+    users, candidates = (rows["user_id"].to_numpy() for rows in (visitors, members))
+    asked, offered = (_matrix(rows["embedding"]) for rows in (visitors, members))
+    floors, barred = visitors["floor"].to_numpy(), _barred(visitors, members)
     found = [(users[:0], candidates[:0], np.zeros(0))]
-    if len(users) and len(candidates):
-        asked, offered = (_matrix(rows["embedding"]).astype(float) for rows in (visitors, members))
-        floors, step = visitors["floor"].to_numpy(), _BLOCK_SCORES // len(candidates) + 1
-        barred_rows, barred_columns = _barred(tile, users, candidates)
-        for start in range(0, len(users), step):
-            scores = asked[start : start + step] @ offered.T
-            barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
-            scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
-            rows, columns = _leading(scores, floors[start : start + step], k)
-            found.append((users[start + rows], candidates[columns], scores[rows, columns]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["user_id", "candidate_id", "score"])
-
-
-def _barred(tile: pa.Table, users: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
-    """The rows, in order, and the columns in which visitors meet their friends or themselves."""
-    row = pc.index_in(tile["user_id"], pa.array(users))
-    column = pc.index_in(pc.coalesce(tile["friend_id"], tile["user_id"]), pa.array(candidates))
-    pairs = pa.table({"row": row, "column": column}).drop_null().sort_by("row")
-    return [places.to_numpy() for places in pairs.columns]
+    cells = np.unique(members["cell"].to_numpy(), return_index=True, return_counts=True)
+    for cell, first, size in zip(*cells):
+        inside = offered[first : first + size]
+        guests, hosts = barred[:, slice(*np.searchsorted(barred[1], [first, first + size]))]
+        for block in _hopeful(asked, floors, np.flatnonzero(visits(visitors, cell)), inside):
+            scores = asked[block].astype(float) @ inside.astype(float).T
+            met = np.isin(guests, block)
+            scores[np.searchsorted(block, guests[met]), hosts[met] - first] = -np.inf
+            rows, columns = _leading(scores, floors[block], k)
+            found.append((users[block[rows]], candidates[first + columns], scores[rows, columns]))
+    names = ["user_id", "candidate_id", "score"]
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), names)
+
+
+def _hopeful(
+    asked: np.ndarray, floors: np.ndarray, rows: np.ndarray, offered: np.ndarray
+) -> list[np.ndarray]:
+    """Blocks of the `rows` that come close to their floor in the much faster single precision."""
+
+    def blocks(places: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(places, len(places) * len(offered) // _BLOCK_SCORES + 1)
+
+    best = np.concatenate([(offered @ asked[block].T).max(axis=0) for block in blocks(rows)])
+    return blocks(rows[best >= floors[rows] - _SINGLE_PRECISION_SLACK])
+
+
+def _barred(visitors: pa.Table, members: pa.Table) -> np.ndarray:
+    """The rows, and the columns in order, in which visitors meet their friends or themselves."""
+    _, *themselves = np.intersect1d(visitors["user_id"], members["user_id"], return_indices=True)
+    places = np.hstack([themselves, _listed(visitors, members), _listed(members, visitors)[::-1]])
+    return places[:, np.argsort(places[1])]
+
+
+def _listed(owners: pa.Table, others: pa.Table) -> list[np.ndarray]:
+    """The places of `owners` and of their `friends` among `others`."""
+    friend = pc.index_in(pc.list_flatten(owners["friends"]), others["user_id"])
+    pairs = pa.table({"owner": pc.list_parent_indices(owners["friends"]), "friend": friend})
+    return [places.to_numpy() for places in pairs.drop_null().columns]
 
 
 def _leading(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
