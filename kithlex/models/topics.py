@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import Tokenizer
-from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import HotKeys
-from kithlex.operators.words.counts import word_counts
+from kithlex.operators.ranking import running_totals, top_k
+from kithlex.operators.skew import HotKeys, lookup_parts, spread, union_all
+from kithlex.operators.words.datasets import dataset_word_counts
 from kithlex.storage.scratch import LoopState, materialize, measure
 
 TOPICS = 8
@@ -31,6 +31,13 @@ EVIDENCE = 3
 # How much of a file's shares is opened to all topics before its single words are attributed.
 OPENNESS = 0.2
 
+# A task gathers about this many counts into rows.
+_GATHERED_COUNTS = 4_000_000
+
+# A task goes through up to about this many counts in a pass. Each returns sums for most words, so
+# smaller tasks would shuffle more.
+_PASSED_COUNTS = 20_000_000
+
 
 def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> DataFrame:
     """`dataset`, `topic_id` from 1, `topic_share` and the topic's `leading_words`.
@@ -40,7 +47,7 @@ def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> D
     word. Topics for which the corpus has no use end up with shares near 0.
     """
     datasets, found = measure(lines.select("dataset").distinct(), n=F.count("*"))
-    model = _Mixture(materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"])), found["n"])
+    model = _Mixture(materialize(dataset_word_counts(lines, Tokenizer.FOLDED)), found["n"])
     shares, uses = model.fit(n_topics, seed)
     even = f"array_repeat({1 / n_topics}D, {n_topics})"
     return (
@@ -54,20 +61,50 @@ def dataset_topics(lines: DataFrame, n_topics: int = TOPICS, seed: int = 1) -> D
 
 
 class _Mixture:
-    """The counts of all telling words, and the passes over them."""
+    """The counts of all telling words, and the passes over them.
+
+    The counts of the most widespread words, which are nearly all counts, stay in place: one row
+    for each file, to which a pass brings the file's shares and broadcasts the words' uses. Only
+    the counts of any further words are shuffled.
+    """
 
     def __init__(self, counts: DataFrame, n_datasets: int):
         is_telling = F.col("count").between(2, MAX_DATASET_SHARE * n_datasets)
-        words, found = measure(counts.groupBy("word").count().where(is_telling), n=F.count("*"))
+        words, found = measure(
+            counts.groupBy("word").count().where(is_telling), n=F.count("*"), total=F.sum("count")
+        )
         self._n_words = found["n"]
-        self._common, self._large = (HotKeys.find(counts, [key]) for key in ("word", "dataset"))
-        self._counts = materialize(self._common.join(counts, words, ["word"], "left_semi"))
+        self._words = materialize(running_totals(words, [], [F.desc("count"), "word"], code="1"))
+        frequent, *rare = (
+            part.select("dataset", "code", "n")
+            for part in lookup_parts(counts, self._words, "word", "count")
+        )
+        n_counts, cores = found["total"] or 0, counts.sparkSession.sparkContext.defaultParallelism
+        self._frequent = (
+            spread(frequent, "dataset", at_least=n_counts // _GATHERED_COUNTS)
+            .groupBy("dataset")
+            .agg(F.expr("collect_list(struct(int(code) AS code, n)) AS counts"))
+            .select("dataset", "counts.code", "counts.n")
+            .repartition(cores * (n_counts // (cores * _PASSED_COUNTS) + 1), "dataset")
+        )
+        self._rare = materialize(rare[0]) if rare else None
+        self._large = HotKeys.find(self._rare, ["dataset"]) if rare else HotKeys()
 
     def fit(self, n_topics: int, seed: int) -> tuple[DataFrame, DataFrame]:
         """Each `dataset` with its `shares`, and each `word` with its `uses`."""
-        topics = range(n_topics)
+        # Unlike a scratch table, a filled cache keeps its partitioning for the joins.
+        self._frequent.persist().count()
+        try:
+            return self._fit(range(n_topics), seed)
+        finally:
+            self._frequent.unpersist()
+
+    def _fit(self, topics: range, seed: int) -> tuple[DataFrame, DataFrame]:
         draws = F.array(*(F.xxhash64("dataset", F.lit(seed), F.lit(t)) / 2.0**60 for t in topics))
-        lengths = self._counts.groupBy("dataset").agg(F.sum("n").alias("length"))
+        counts = self._frequent.selectExpr("dataset", "explode(n) AS n")
+        if self._rare is not None:
+            counts = counts.unionByName(self._rare.drop("code"))
+        lengths = counts.groupBy("dataset").agg(F.sum("n").alias("length"))
         files, words = LoopState(), LoopState()
         shares, _ = files.advance(lengths.withColumn("shares", _softmax(draws)))
         for _ in range(PASSES):
@@ -78,19 +115,38 @@ class _Mixture:
             shares, _ = files.advance(fitted.withColumn("shares", _softmax(F.col("shares"))))
 
         evidence, uses = self._evidence(shares, topics, words)
-        claims = [f"chance_{t} * (shares[{t}] + {OPENNESS}D * size_{t})" for t in topics]
-        parts = (F.expr(f"sum(n * {claim} / ({' + '.join(claims)}) / length)") for claim in claims)
-        return evidence.groupBy("dataset").agg(F.array(*parts).alias("shares")), uses
+        claims = {
+            f"claim_{t}": F.expr(f"chance_{t} * (share_{t} + {OPENNESS}D * size_{t})")
+            for t in topics
+        }
+        claimed = evidence.withColumns(claims).withColumn("claims", F.expr(" + ".join(claims)))
+        parts = (F.expr(f"sum(n * {claim} / claims / length)") for claim in claims)
+        shares = claimed.groupBy("dataset").agg(F.array(*parts).alias("shares"))
+        by_topic = F.array(*(f"uses_{topic}" for topic in topics)).alias("uses")
+        return materialize(shares), uses.join(self._words, "code").select("word", by_topic)
+
+    def _weighted(self, shares: DataFrame, topics: range) -> list[DataFrame]:
+        """The frequent counts and any rare ones, with their file's `length` and `share_*`."""
+        each = (f"shares[{topic}] AS share_{topic}" for topic in topics)
+        shares = shares.selectExpr("dataset", "length", *each).hint("shuffle_hash")
+        frequent = self._frequent.join(shares, "dataset")
+        parts = [frequent.select(*shares.columns, F.inline(F.arrays_zip("code", "n")))]
+        if self._rare is not None:
+            parts.append(self._large.join(self._rare, shares, ["dataset"]))
+        return parts
 
     def _evidence(
         self, shares: DataFrame, topics: range, state: LoopState
     ) -> tuple[DataFrame, DataFrame]:
-        """The counts with each topic's `size_*` and its `chance_*` of the word; and the `uses`."""
-        weighted = self._large.join(self._counts, shares, ["dataset"])
-        sums = F.array(*(F.expr(f"sum(n * shares[{topic}])") for topic in topics))
+        """The counts with each topic's `size_*` and its `chance_*` of the word; and `uses_*`."""
+        frequent, *rare = self._weighted(shares, topics)
+        sums = [F.expr(f"sum(n * share_{topic}) AS uses_{topic}") for topic in topics]
         uses, found = state.advance(
-            weighted.groupBy("word").agg(sums.alias("uses")),
-            **{f"total_{topic}": F.expr(f"1 + nvl(sum(uses[{topic}]), 0)") for topic in topics},
+            union_all(
+                part.groupBy("code").agg(*sums, F.lit(part is frequent).alias("is_frequent"))
+                for part in (frequent, *rare)
+            ),
+            **{f"total_{topic}": F.expr(f"1 + nvl(sum(uses_{topic}), 0)") for topic in topics},
         )
         columns = []
         for topic in topics:
@@ -99,10 +155,12 @@ class _Mixture:
             room = found[f"total_{topic}"] + prior * self._n_words
             columns += [
                 f"{size}D AS size_{topic}",
-                f"(greatest(uses[{topic}] - n * shares[{topic}], 0) + {prior}D)"
-                f" / ({room}D - length * shares[{topic}]) AS chance_{topic}",
+                f"(greatest(uses_{topic} - n * share_{topic}, 0) + {prior}D)"
+                f" / ({room}D - length * share_{topic}) AS chance_{topic}",
             ]
-        return self._common.join(weighted, uses, ["word"]).selectExpr("*", *columns), uses
+        parts = [frequent.join(F.broadcast(uses.where("is_frequent")), "code")]
+        parts += [part.join(uses.where("NOT is_frequent"), "code") for part in rare]
+        return union_all(part.selectExpr("*", *columns) for part in parts), uses
 
 
 def _softmax(scores: Column) -> Column:

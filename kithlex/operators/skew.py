@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.settings import HOT_KEY_ROWS, task_count
+from kithlex.settings import BROADCAST_ROWS, HOT_KEY_ROWS, task_count
 
 # Only this many of the heaviest keys are singled out. Any other key then holds at most a
 # ten-thousandth of the load, and takes the ordinary path with the same result.
@@ -99,9 +99,31 @@ def balanced_join(
     return HotKeys.find(rows, keys).join(rows, table, keys, how)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def lookup_parts(rows: DataFrame, table: DataFrame, key: str, load: str) -> list[DataFrame]:
+    """An inner join in two parts: that of the most used keys, and that of the others if any.
+
+    The column `load` of the stored `table` tells how many `rows` have the key. A bounded number of
+    the most used table rows is broadcast, so only the `rows` of rare keys are shuffled.
+    """
+    room = BROADCAST_ROWS.get(rows.sparkSession)
+    # n rows allow at most sqrt(2 * n) different loads.
+    for level, n_rows in sorted(table.groupBy(load).agg(F.count("*")).collect(), reverse=True):
+        room -= n_rows
+        if room < 0:
+            frequent, rare = table.where(F.col(load) > level), table.where(F.col(load) <= level)
+            others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+            return [rows.join(F.broadcast(frequent), key), others.join(rare, key)]
+    return [rows.join(F.broadcast(table), key)]
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, load: str) -> DataFrame:
+    """All `lookup_parts` together."""
+    return union_all(lookup_parts(rows, table, key, load))
+
+
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Partition rows that are about to multiply, which Spark would pack by their present size."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(max(task_count(rows.sparkSession), at_least), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -31,6 +31,12 @@ PARTNERS_PER_TASK = Setting("spark.kithlex.partnersPerTask", 250_000)
 # How many of a member's longest lists are pooled. A member joins up to 2**n - 1 pools.
 POOLED_LISTS = Setting("spark.kithlex.pooledLists", 6)
 
+# A task that counts or indexes the words of whole files is given about this many bytes of text.
+TEXT_PER_TASK = Setting("spark.kithlex.textPerTask", 8 << 20)
+
+# About this many rows of a growing table are broadcast at most, such as the most used words.
+BROADCAST_ROWS = Setting("spark.kithlex.broadcastRows", 500_000)
+
 # A stored table is divided into buckets of at most about this size. A lookup reads whole buckets.
 BUCKET_BYTES = Setting("spark.kithlex.bucketBytes", 32 << 20)
 

@@ -28,6 +28,8 @@ TINY_LIMITS = {
     settings.PARTNERS_PER_TASK.key: "150",
     settings.POOLED_LISTS.key: "2",
     settings.BUCKET_BYTES.key: "2000",
+    settings.TEXT_PER_TASK.key: "8000",
+    settings.BROADCAST_ROWS.key: "50",
 }
 
 

@@ -1,15 +1,23 @@
 """Jobs whose shuffles and tasks must stay lean as the input grows, with unchanged results."""
 
+import random
 from unittest import mock
 
 import numpy as np
 
-from kithlex.models import neighbours
+from kithlex.models import neighbours, topics
 from kithlex.models.embeddings import embed
 from kithlex.operators.friends.network import Network
+from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from tests import plain
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, configured, frame, rows_of
+
+# Spark then plans joins as it does when both sides are large.
+LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Small texts then have rare words, and a file that is too large for a task.
+LITTLE_ROOM = {"spark.kithlex.broadcastRows": "20", "spark.kithlex.textPerTask": "400"}
 
 
 def network_from(spark, links):
@@ -27,3 +35,35 @@ def test_a_vector_is_not_shuffled_for_each_cell_that_it_visits(spark):
     for user, cosines in enumerate(points @ points.T):
         strangers = sorted(graph.keys() - graph[user] - {user}, key=lambda other: -cosines[other])
         assert [row[2] for row in offers if row[0] == user] == strangers[:3]
+
+
+def corpus() -> list[tuple]:
+    """Lines of words that are made up for the test, in forty short files and a long one."""
+    draw, words = random.Random(5), [f"w{number}" for number in range(120)]
+    places = [(f"{n}.txt", line_no) for n in range(41) for line_no in range(3 if n else 40)]
+    return [(*place, " ".join(draw.choices(words, k=12))) for place in places]
+
+
+def planned(spark, job) -> tuple[list[tuple], list[str]]:
+    """The rows of a job, and the plans of its scratch tables followed by that of its result."""
+    plans, write = [], scratch._write
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    def noting_write(rows, path, **metrics):
+        return write(note_plan(rows), path, **metrics)
+
+    with configured(spark, LARGE_TABLES), mock.patch.object(scratch, "_write", noting_write):
+        return rows_of(note_plan(job())), plans
+
+
+def test_a_pass_over_the_topics_shuffles_only_the_counts_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(topics, "PASSES", 2)
+    lines = frame(spark, "book_lines", corpus())
+    mixes, plans = planned(spark, lambda: topics.dataset_topics(lines, 2))
+    assert not any("SortMergeJoin [word" in plan for plan in plans)
+    assert sum("BroadcastHashJoin [code" in plan for plan in plans) == 3
+    with configured(spark, LITTLE_ROOM):
+        assert_same_rows(topics.dataset_topics(lines, 2), mixes)
