@@ -18,6 +18,9 @@ from kithlex.storage.scratch import materialize
 # Guards thresholds that are products of fractions against floating-point error.
 _SLACK = 1e-9
 
+# A task counts the meetings that arise from about this many arcs.
+_ARCS_PER_TASK = 200_000
+
 
 def _ordered_friends(network: Network) -> DataFrame:
     """`user_id`, `degree`, `via_id`, `via_degree` and that friend's `place` in the order."""
@@ -35,11 +38,12 @@ def _ordered_friends(network: Network) -> DataFrame:
     return materialize(placed)
 
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+def _meet(left: DataFrame, right: DataFrame, carried: str = "place") -> DataFrame:
     """Join two parts of `_ordered_friends` on the friend, with suffixes `_a` and `_b`.
 
     A popular friend's rows on the left are split into chunks, to each of which that friend's
-    rows on the right are copied. The right should be the smaller part.
+    rows on the right are copied. The right should be the smaller part. Each side keeps its user,
+    its degree and the column `carried`.
     """
     via = ["via_id", "via_degree"]
     n_chunks = f"int(ceil(via_degree / {SHORT_LIST_SIZE.get(left.sparkSession)}))"
@@ -47,14 +51,14 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
         *via,
         "user_id AS user_a",
         "degree AS degree_a",
-        "place AS place_a",
+        f"{carried} AS {carried}_a",
         f"pmod(hash(user_id), {n_chunks}) AS chunk",
     )
     right = right.selectExpr(
         *via,
         "user_id AS user_b",
         "degree AS degree_b",
-        "place AS place_b",
+        f"{carried} AS {carried}_b",
         f"explode(sequence(0, {n_chunks} - 1)) AS chunk",
     )
     key = [*via, "chunk"]
@@ -69,39 +73,41 @@ def close_pairs(network: Network) -> DataFrame:
     `adamic_adar` sums 1 / ln(d), `resource_share` sums 1 / d, and `smallest_list` is the least d.
     """
     friends = _ordered_friends(network)
-    early = friends.where("place < degree")
+    last = friends.where("place = degree").selectExpr("user_id", "struct(via_degree, via_id) last")
+    early = network.hubs.join(friends.where("place < degree"), last, ["user_id"])
+    # One mutual friend can be missing from the meetings: the less popular of the two users' last
+    # friends. The other user is asked about them, so that one shuffle serves counting and asking.
+    question = ["user_id", "via_id"]
+    meetings = (
+        _meet(early, early, "last")
+        .where("last_a > last_b OR (last_a = last_b AND user_a < user_b)")
+        .where("user_a != last_b.via_id")
+        .select("user_a", "last_b.via_id", "user_b", "degree_a", "degree_b", "via_degree")
+        .toDF(*question, "other_id", "own_degree", "other_degree", "d")
+    )
     pairs = (
-        _meet(early, early)
-        .where("user_a < user_b")
-        .groupBy(*PAIR, "degree_a", "degree_b")
+        spread(meetings, *question, at_least=network.n_arcs // _ARCS_PER_TASK)
+        .groupBy(*question, "other_id", "own_degree", "other_degree")
         .agg(
             F.expr("count(*) AS mutual_count"),
-            F.expr("sum(1 / ln(via_degree)) AS adamic_adar"),
-            F.expr("sum(1 / via_degree) AS resource_share"),
-            F.expr("min(via_degree) AS smallest_list"),
+            F.expr("sum(1 / ln(d)) AS adamic_adar"),
+            F.expr("sum(1 / d) AS resource_share"),
+            F.expr("min(d) AS smallest_list"),
         )
+        .join(friends.select(*question, "via_degree").hint("shuffle_hash"), question, "left")
+        .where("mutual_count > 1 OR via_degree IS NOT NULL")
     )
-    last = friends.where("place = degree").selectExpr("user_id", "struct(via_degree, via_id)")
-    for end in PAIR:
-        pairs = network.hubs.join(pairs, last.toDF(end, f"last_of_{end}"), [end])
-    # One mutual friend can be missing so far: the less popular of the two users' last friends.
-    pairs = pairs.selectExpr(
-        "*",
-        "least(last_of_user_a, last_of_user_b).via_id AS friend_id",
-        "least(last_of_user_a, last_of_user_b).via_degree AS d",
-        "if(last_of_user_a < last_of_user_b, user_b, user_a) AS user_id",
-    ).join(network.arcs.selectExpr("*", "true AS mutual"), ["user_id", "friend_id"], "left")
     return (
         pairs.selectExpr(
-            *PAIR,
-            "degree_a",
-            "degree_b",
-            "mutual_count + if(mutual, 1, 0) AS mutual_count",
-            "adamic_adar + if(mutual, 1 / ln(d), 0) AS adamic_adar",
-            "resource_share + if(mutual, 1 / d, 0) AS resource_share",
+            "least(user_id, other_id) AS user_a",
+            "greatest(user_id, other_id) AS user_b",
+            "if(user_id < other_id, own_degree, other_degree) AS degree_a",
+            "if(user_id < other_id, other_degree, own_degree) AS degree_b",
+            "mutual_count + nvl2(via_degree, 1, 0) AS mutual_count",
+            "adamic_adar + nvl(1 / ln(via_degree), 0) AS adamic_adar",
+            "resource_share + nvl(1 / via_degree, 0) AS resource_share",
             "smallest_list",
         )
-        .where("mutual_count > 1")
         .join(network.edges, PAIR, "left_anti")
     )
 

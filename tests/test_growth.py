@@ -1,6 +1,7 @@
 """Jobs whose shuffles and tasks must stay lean as the input grows, with unchanged results."""
 
 import random
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -8,6 +9,7 @@ import numpy as np
 from kithlex.models import neighbours, topics
 from kithlex.models.embeddings import embed
 from kithlex.operators.friends.network import Network
+from kithlex.operators.friends.pairs import close_pairs
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from tests import plain
@@ -67,3 +69,17 @@ def test_a_pass_over_the_topics_shuffles_only_the_counts_of_rare_words(spark, mo
     assert sum("BroadcastHashJoin [code" in plan for plan in plans) == 3
     with configured(spark, LITTLE_ROOM):
         assert_same_rows(topics.dataset_topics(lines, 2), mixes)
+
+
+def test_counted_pairs_are_not_shuffled_to_find_their_last_mutual_friend(spark):
+    draw = random.Random(6)
+    links = [pair for pair in combinations(range(40), 2) if draw.random() < 0.2]
+    network, graph = network_from(spark, links), plain.graph_of(links)
+    pairs, plans = planned(spark, lambda: close_pairs(network))
+    after_counting = plans[-1].partition("HashAggregate")[0]
+    assert after_counting.count("Exchange") == 1
+    assert [row[:5] for row in pairs] == [
+        (a, b, len(graph[a]), len(graph[b]), len(graph[a] & graph[b]))
+        for a, b in combinations(sorted(graph), 2)
+        if b not in graph[a] and len(graph[a] & graph[b]) > 1
+    ]
