@@ -1,6 +1,6 @@
 """Recommendations by personalized PageRank.
 
-A walk's state has a row for each `user_id` that its `walker` has touched: the `score` credited
+A settled walk has a row for each `user_id` that its `walker` has touched: the `score` credited
 there, and the probability that is still `held` there and has yet to move on.
 """
 
@@ -8,15 +8,16 @@ import itertools
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.results import Users, chosen_users
+from kithlex.operators.graph.pushes import stepped
 from kithlex.operators.graph.walks import DAMPING, RESTART
 from kithlex.operators.ranking import queue_heads, running_totals, top_k
-from kithlex.operators.skew import balanced_join
+from kithlex.operators.skew import balanced_join, spread
 from kithlex.settings import SHORT_LIST_SIZE
 from kithlex.storage.scratch import LoopOutput, LoopState, materialize, measure
 
@@ -43,7 +44,13 @@ def by_random_walk(
     walkers = network.degrees.join(chosen_users(network.spark, users), "user_id")
     # Among a walker's first `depth` users are `k` who are neither the walker nor their friends.
     starts = walkers.selectExpr("user_id AS walker", f"{k + 1} + n_friends AS depth", "*")
-    walks = _pushed(network, starts, tolerance)
+    # Unlike a scratch table, a filled cache keeps its partitioning for the join of each step.
+    friends = _friends_with_degrees(network).persist()
+    try:
+        friends.count()
+        walks = _pushed(friends, starts, tolerance)
+    finally:
+        friends.unpersist()
     for hand_outs_left in (2, 1, 0):
         best = materialize(_best_strangers(network, walks, k))
         if not hand_outs_left or (walks := _handed_on(network, walks, best, k)) is None:
@@ -86,26 +93,25 @@ def _handed_on(network: Network, walks: DataFrame, best: DataFrame, k: int) -> D
     return materialize(_summed(_staying(walks).unionByName(arriving, True)).drop("pushed"))
 
 
-def _pushed(network: Network, starts: DataFrame, tolerance: float) -> DataFrame:
-    """The settled walks. They leave the loop whenever they make up half of its state."""
-    friends = _friends_with_degrees(network)
-    walks = starts.selectExpr("*", "0D AS score", "1D AS held", "0D AS pushed")
-    unsettled = f"abs(held) > {tolerance}D * n_friends"
-    goes_on = F.bool_or(F.expr(unsettled)).over(Window.partitionBy("walker"))
-    live, settled = LoopState(), LoopOutput(_contenders(walks.limit(0)))
+def _pushed(friends: DataFrame, starts: DataFrame, tolerance: float) -> DataFrame:
+    """The settled walks. Each leaves the loop as soon as it has settled."""
+    start = "struct(1D AS share, array(user_id) AS ids, array(n_friends) AS degrees)"
+    walks = starts.selectExpr(
+        "walker", "depth", "0L AS n_visits", "binary(NULL) AS visits", f"array({start}) AS arrivals"
+    )
+    live = LoopState()
+    settled = LoopOutput(starts.selectExpr("*", "0D AS score", "0D AS held").limit(0))
     for momentum in _push_momenta():
-        pushed = f"if({unsettled}, held + {momentum}D * (held + pushed), 0)"
-        walks = walks.withColumn("pushed", F.expr(pushed))
         walks, found = live.advance(
-            _push(walks, friends).withColumn("goes_on", goes_on),
-            n_live=F.count_if("goes_on"),
-            n_rows=F.count("*"),
+            stepped(walks, momentum, tolerance),
+            n_live=F.count("visits"),
+            n_settled=F.count("contenders"),
         )
-        if 2 * found["n_live"] <= found["n_rows"]:
-            settled.add(_contenders(walks.where("NOT goes_on")))
-            walks = walks.where("goes_on")
+        if found["n_settled"]:
+            settled.add(walks.select("walker", "depth", F.inline("contenders")))
         if not found["n_live"]:
             return settled.all_parts()
+        walks = _with_arrivals(walks.where("n_visits > 0"), friends)
 
 
 def _push_momenta() -> Iterator[float]:
@@ -121,25 +127,29 @@ def _push_momenta() -> Iterator[float]:
 
 
 def _friends_with_degrees(network: Network) -> DataFrame:
-    """`user_id` and arrays of bounded length of their `friends`, each with their `n_friends`."""
+    """`user_id` and arrays of bounded length of the `ids` and `degrees` of their friends."""
     arcs = network.edges_with_degrees.selectExpr(
         "stack(2, user_a, degree_a, user_b, degree_b, user_b, degree_b, user_a, degree_a)"
         " AS (user_id, degree, friend_id, n_friends)"
     )
     chunk = F.expr(f"pmod(hash(friend_id), ceil(degree / {SHORT_LIST_SIZE.get(network.spark)}))")
     chunks = arcs.groupBy("user_id", chunk.alias("chunk"))
-    friends = F.collect_list(F.struct("friend_id", "n_friends")).alias("friends")
-    return materialize(chunks.agg(friends).drop("chunk"))
+    friends = F.sort_array(F.collect_list(F.struct("friend_id", "n_friends"))).alias("friends")
+    lists = chunks.agg(friends).select("user_id", "friends.friend_id", "friends.n_friends")
+    return spread(lists.toDF("user_id", "ids", "degrees"), "user_id")
 
 
-def _push(walks: DataFrame, friends: DataFrame) -> DataFrame:
+def _with_arrivals(walks: DataFrame, friends: DataFrame) -> DataFrame:
+    """Bring each walk the friends of those who pushed. They travel as whole arrays."""
     arriving = (
-        walks.where("pushed != 0")
-        .join(friends, "user_id")
-        .selectExpr("walker", "depth", f"{DAMPING}D * pushed / n_friends AS held", "friends")
-        .selectExpr("walker", "depth", "held", "inline(friends) AS (user_id, n_friends)")
+        walks.select("walker", F.inline("pushes"))
+        .join(friends.hint("shuffle_hash"), "user_id")
+        .select("walker", F.struct("share", "ids", "degrees").alias("arrival"))
     )
-    return _summed(_staying(walks).unionByName(arriving, True).repartition("walker"))
+    kept = ("depth", "n_visits", "visits")
+    parts = walks.select("walker", *kept).unionByName(arriving, True).repartition("walker")
+    own = (F.any_value(name, True).alias(name) for name in kept)
+    return parts.groupBy("walker").agg(*own, F.collect_list("arrival").alias("arrivals"))
 
 
 def _staying(walks: DataFrame) -> DataFrame:
@@ -157,16 +167,3 @@ def _staying(walks: DataFrame) -> DataFrame:
 def _summed(parts: DataFrame) -> DataFrame:
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("score", "held", "pushed"))
     return parts.groupBy("walker", "depth", "user_id", "n_friends").agg(*totals)
-
-
-def _contenders(walks: DataFrame) -> DataFrame:
-    """The first `depth` users of each settled walk, or all if a share could still overtake them."""
-    whole_walk = Window.partitionBy("walker")
-    place = F.row_number().over(whole_walk.orderBy(F.expr(_ESTIMATE).desc(), "user_id"))
-    bar = F.expr(f"max(if(place = depth, {_ESTIMATE}, 0))").over(whole_walk)
-    return (
-        walks.withColumn("place", place)
-        .withColumn("is_open", F.expr(f"max({_SHARE})").over(whole_walk) > bar)
-        .where("place <= depth OR is_open")
-        .select("walker", "depth", "user_id", "n_friends", "score", "held")
-    )

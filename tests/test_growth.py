@@ -10,10 +10,11 @@ from kithlex.models import neighbours, topics
 from kithlex.models.embeddings import embed
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
+from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from tests import plain
-from tests.support import assert_same_rows, configured, frame, rows_of
+from tests.support import assert_same_rows, configured, frame, rows_of, scratch_sizes
 
 # Spark then plans joins as it does when both sides are large.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,3 +84,11 @@ def test_counted_pairs_are_not_shuffled_to_find_their_last_mutual_friend(spark):
         for a, b in combinations(sorted(graph), 2)
         if b not in graph[a] and len(graph[a] & graph[b]) > 1
     ]
+
+
+def test_a_walk_is_stored_as_one_row_between_steps(spark):
+    network = network_from(spark, [(a, b) for a in range(40) for b in range(40, 80)])
+    with scratch_sizes() as sizes:
+        offers = rows_of(by_random_walk(network, [0, 40], k=2, tolerance=2e-4))
+    assert [row[:3] for row in offers] == [(0, 1, 1), (0, 2, 2), (40, 1, 41), (40, 2, 42)]
+    assert sizes.count(2) > 2
