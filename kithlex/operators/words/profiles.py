@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import Tokenizer
 from kithlex.operators.ranking import running_totals, top_k
-from kithlex.operators.skew import HotKeys
+from kithlex.operators.skew import lookup_join
 from kithlex.operators.words.counts import word_counts
+from kithlex.operators.words.datasets import dataset_word_counts
 from kithlex.storage.scratch import materialize, measure
 
 TOP_WORDS = 10
@@ -32,11 +33,10 @@ def distinctive_words(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
     Scores that agree to six decimals tie, and then go by the word.
     """
-    counts = materialize(_counts_by_dataset(lines))
+    counts = materialize(dataset_word_counts(lines, Tokenizer.ASCII_WS))
     n_all = counts.select("dataset").distinct().count()
     spread = materialize(counts.groupBy("word").agg(F.count("*").alias("n_datasets")))
-    common = HotKeys.find(spread, ["word"], load="n_datasets")
-    scored = common.join(counts, spread, ["word"]).selectExpr(
+    scored = lookup_join(counts, spread, "word", "n_datasets").selectExpr(
         "*", f"n * ln({n_all} / n_datasets) AS score"
     )
     best = top_k(scored, ["dataset"], [F.expr("rint(score * 1e6)").desc(), "word"], k, "word_rank")

@@ -11,6 +11,7 @@ from kithlex.models.embeddings import embed
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
 from kithlex.operators.graph.personal_walks import by_random_walk
+from kithlex.operators.words import profiles
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from tests import plain
@@ -92,3 +93,11 @@ def test_a_walk_is_stored_as_one_row_between_steps(spark):
         offers = rows_of(by_random_walk(network, [0, 40], k=2, tolerance=2e-4))
     assert [row[:3] for row in offers] == [(0, 1, 1), (0, 2, 2), (40, 1, 41), (40, 2, 42)]
     assert sizes.count(2) > 2
+
+
+def test_distinctive_words_shuffle_only_the_counts_of_rare_words(spark):
+    lines = frame(spark, "book_lines", corpus())
+    best, plans = planned(spark, lambda: profiles.distinctive_words(lines))
+    assert "hashpartitioning(word" not in plans[-1]
+    with configured(spark, LITTLE_ROOM):
+        assert_same_rows(profiles.distinctive_words(lines), best)
