@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithlex.functions.tokens import Tokenizer, words_of
 from kithlex.operators.partners import Lists, best_partners
 from kithlex.operators.ranking import ascending_ids, running_totals
-from kithlex.operators.skew import HotKeys, balanced_join, spread, union_all
+from kithlex.operators.skew import HotKeys, balanced_join, lookup_join, spread, union_all
 from kithlex.storage.scratch import materialize
 
 INDEX_BLOCK = 1_000
@@ -95,9 +95,9 @@ def related_words(lines: DataFrame, k: int = RELATED_WORDS) -> DataFrame:
     word = F.explode(F.array_distinct(_words())).alias("word")
     entries = materialize(numbered.select("line_id", word))
     codes = materialize(running_totals(entries.groupBy("word").count(), [], ["word"], code="1"))
-    coded = HotKeys.find(codes, ["word"], load="count").join(entries, codes, ["word"])
-    word_sets = spread(coded, "line_id").groupBy("line_id").agg(F.collect_list("code"))
-    lists = Lists.from_arrays(word_sets.drop("line_id").toDF("members"))
+    coded = lookup_join(entries, codes, "word", "count")
+    word_sets = coded.groupBy("line_id").agg(F.collect_list("code"))
+    lists = Lists.from_arrays(spread(word_sets.drop("line_id").toDF("members")))
     related = codes.selectExpr("code AS partner", "word AS related_word")
     return (
         balanced_join(materialize(best_partners(lists, k)), related, ["partner"])

@@ -11,7 +11,7 @@ from kithlex.models.embeddings import embed
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
 from kithlex.operators.graph.personal_walks import by_random_walk
-from kithlex.operators.words import profiles
+from kithlex.operators.words import context, profiles
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from tests import plain
@@ -101,3 +101,11 @@ def test_distinctive_words_shuffle_only_the_counts_of_rare_words(spark):
     assert "hashpartitioning(word" not in plans[-1]
     with configured(spark, LITTLE_ROOM):
         assert_same_rows(profiles.distinctive_words(lines), best)
+
+
+def test_frequent_words_get_their_codes_without_a_shuffle(spark):
+    lines = frame(spark, "book_lines", corpus())
+    related, plans = planned(spark, lambda: context.related_words(lines))
+    assert not any("SortMergeJoin [word" in plan for plan in plans)
+    with configured(spark, LITTLE_ROOM):
+        assert_same_rows(context.related_words(lines), related)
