@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kithlex.models.neighbours import nearest_strangers
 from kithlex.operators.friends import LIST_LENGTH
 from kithlex.operators.friends.network import Network
+from kithlex.operators.skew import spread
+from kithlex.settings import task_count
 from kithlex.storage.scratch import materialize
 
 # Stored vectors are short. Ranking all strangers by nearness takes more factors.
@@ -14,6 +16,9 @@ RANKING_DIMENSIONS = 64
 
 SMOOTHING_STEPS = 4
 
+# A task holds the sums of at most about this many users.
+_USERS_PER_TASK = 200_000
+
 _UNIT_VECTOR = """aggregate(
     vector, 0D, (total, x) -> total + x * x, total -> transform(vector, x -> float(x / sqrt(total)))
 )"""
@@ -27,20 +32,40 @@ def embed(network: Network, dimensions: int = DIMENSIONS) -> DataFrame:
     surroundings overlap. A friend's vector is damped by their popularity, so that a hub does
     not draw everyone to one point. The user's own counts double, which keeps twins apart.
     """
-    noise = f"transform(sequence(1, {dimensions}), axis -> signum(xxhash64(user_id, axis)))"
-    vectors = network.degrees.selectExpr("*", f"{noise} AS embedding")
-    sums = ", ".join(f"sum(weight * embedding[{axis}])" for axis in range(dimensions))
-    for _ in range(SMOOTHING_STEPS):
-        vectors = (
-            network.send(vectors)
-            .selectExpr("*", "if(own, 2, 1) / sqrt(n_friends) AS weight")
-            .groupBy("user_id")
-            .agg(F.expr("count(*) - 1 AS n_friends"), F.expr(f"array({sums}) AS vector"))
-            .selectExpr("user_id", "n_friends", f"{_UNIT_VECTOR} AS embedding")
-        )
+    # The first vectors follow from the ids, so they are drawn where they are received.
+    noise = f"transform(sequence(1, {dimensions}), axis -> signum(xxhash64(sender_id, axis)))"
+    vectors = network.degrees.selectExpr("*", "user_id AS sender_id")
+    for step in range(SMOOTHING_STEPS):
+        vectors = _smoothed(network, vectors, "embedding" if step else noise, dimensions)
     return vectors
 
 
+def _smoothed(network: Network, senders: DataFrame, embedding: str, dimensions: int) -> DataFrame:
+    """One multiplication, in which the SQL expression `embedding` gives a sender's vector.
+
+    A user's friends seldom lie in one task, so partial sums would be as many as the vectors and
+    twice as wide. Vectors are therefore summed after the shuffle, and a hub's in several parts.
+    """
+    messages, key = network.send(senders), ["user_id"]
+    if network.hubs:
+        part = F.pmod(F.hash(*messages.columns), F.lit(task_count(network.spark)))
+        messages = messages.withColumn("part", F.when(network.hubs.holds(key), part))
+        key = [*key, "part"]
+    axes = [f"axis_{axis}" for axis in range(dimensions)]
+    sums = (F.expr(f"sum(weight * embedding[{axis}]) AS {name}") for axis, name in enumerate(axes))
+    totals = (
+        spread(messages, *key, at_least=network.n_users // _USERS_PER_TASK)
+        .selectExpr(*key, "if(own, 2, 1) / sqrt(n_friends) AS weight", f"{embedding} AS embedding")
+        .groupBy(key)
+        .agg(F.count("*").alias("n"), *sums)
+    )
+    if network.hubs:
+        totals = totals.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in ("n", *axes)))
+    return totals.select("user_id", "n", F.array(axes).alias("vector")).selectExpr(
+        "user_id", "n - 1 AS n_friends", f"{_UNIT_VECTOR} AS embedding"
+    )
+
+
 def by_latent_factors(network: Network, k: int = LIST_LENGTH) -> DataFrame:
     """`user_id`, `rec_rank`, `candidate_id` and `score`, the cosine, for the nearest non-friends.
 

@@ -1,6 +1,7 @@
 """Jobs whose shuffles and tasks must stay lean as the input grows, with unchanged results."""
 
 import random
+import re
 from itertools import combinations
 from unittest import mock
 
@@ -109,3 +110,14 @@ def test_frequent_words_get_their_codes_without_a_shuffle(spark):
     assert not any("SortMergeJoin [word" in plan for plan in plans)
     with configured(spark, LITTLE_ROOM):
         assert_same_rows(context.related_words(lines), related)
+
+
+def test_vectors_are_summed_after_their_shuffle_and_a_hubs_in_parts(spark):
+    links = [link for fan in range(1, 40) for link in ((0, fan), (fan, fan + 1))]
+    network = network_from(spark, links)
+    vectors, plans = planned(spark, lambda: embed(network, 4))
+    assert not re.search(r"Exchange.*\n.*partial_sum", plans[-1])
+    with configured(spark, {"spark.kithlex.hotKeyRows": "12"}):
+        with_hub = rows_of(embed(network_from(spark, links), 4))
+    assert [row[:2] for row in with_hub] == [row[:2] for row in vectors]
+    assert np.allclose([row[2] for row in with_hub], [row[2] for row in vectors], atol=1e-6)
