@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import Tokenizer
-from kithlex.operators.skew import HotKeys
-from kithlex.operators.words.counts import word_counts
+from kithlex.operators.skew import lookup_join
+from kithlex.operators.words.datasets import dataset_word_counts
 from kithlex.storage.scratch import materialize, measure
 
 # The count that every word is assumed to have in every genre before any text is seen.
@@ -30,13 +30,13 @@ def predict_genres(
     """
     datasets = lines.select("dataset").distinct().join(labels, "dataset", "left")
     datasets = materialize(datasets.select("dataset", "genre"))
-    counts = materialize(word_counts(lines, Tokenizer.FOLDED, by=["dataset"]))
+    own_labels = datasets.groupBy("dataset").agg(F.collect_list(F.struct("genre")).alias("labels"))
+    counts = materialize(dataset_word_counts(lines, Tokenizer.FOLDED, own_labels))
     vocabulary, found = measure(
         counts.groupBy("word").count().where(f"count >= {min_datasets}"), size=F.count("*")
     )
-    common = HotKeys.find(vocabulary, ["word"], load="count")
-    evidence = common.join(counts, vocabulary, ["word"], "left_semi")
-    evidence = materialize(HotKeys.find(counts, ["dataset"]).join(evidence, datasets, ["dataset"]))
+    evidence = lookup_join(counts, vocabulary, "word", "count")
+    evidence = materialize(evidence.select("dataset", "word", "n", F.inline("labels")))
 
     lengths = evidence.groupBy("dataset").agg(F.sum("n").alias("length"))
     datasets = materialize(datasets.join(lengths, "dataset", "left").fillna(0, ["length"]))
@@ -44,14 +44,15 @@ def predict_genres(
     if n_genres > MAX_GENRES:
         raise ValueError(f"{n_genres} genres are more than the {MAX_GENRES} that are supported")
 
-    usage = (
+    usage = materialize(
         evidence.where("genre IS NOT NULL")
         .groupBy("word", F.col("genre").alias("guess"))
         .agg(F.sum("n").alias("uses"))
+        .join(vocabulary, "word")
     )
     # A word that a genre never uses adds nothing here, so only matches need to be joined.
     fits = (
-        common.join(evidence, usage, ["word"])
+        lookup_join(evidence, usage, "word", "count")
         .groupBy("dataset", "guess")
         .agg(F.expr(f"sum(n * log1p((uses - if(genre = guess, n, 0)) / {SMOOTHING}D)) AS fit"))
     )

@@ -9,6 +9,7 @@ import numpy as np
 
 from kithlex.models import neighbours, topics
 from kithlex.models.embeddings import embed
+from kithlex.models.genres import predict_genres
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
 from kithlex.operators.graph.personal_walks import by_random_walk
@@ -121,3 +122,12 @@ def test_vectors_are_summed_after_their_shuffle_and_a_hubs_in_parts(spark):
         with_hub = rows_of(embed(network_from(spark, links), 4))
     assert [row[:2] for row in with_hub] == [row[:2] for row in vectors]
     assert np.allclose([row[2] for row in with_hub], [row[2] for row in vectors], atol=1e-6)
+
+
+def test_genres_are_fitted_without_shuffling_the_counts_of_frequent_words(spark):
+    lines = frame(spark, "book_lines", corpus())
+    labels = frame(spark, "book_genres", [(f"{n}.txt", "abc"[n % 3]) for n in range(30)])
+    genres, plans = planned(spark, lambda: predict_genres(lines, labels))
+    assert "hashpartitioning(word" not in plans[-1]
+    with configured(spark, LITTLE_ROOM):
+        assert_same_rows(predict_genres(lines, labels), genres)
