@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kithlex.functions.tokens import Tokenizer, words_of
 from kithlex.operators.partners import Lists, best_partners
 from kithlex.operators.ranking import ascending_ids, running_totals
-from kithlex.operators.skew import HotKeys, balanced_join, lookup_join, spread, union_all
+from kithlex.operators.skew import balanced_join, lookup_join, spread, union_all
+from kithlex.operators.words.datasets import deal_datasets
 from kithlex.storage.scratch import materialize
 
 INDEX_BLOCK = 1_000
@@ -28,13 +29,12 @@ def inverted_index(lines: DataFrame, block_size: int = INDEX_BLOCK) -> DataFrame
     """
     key = ["word", "dataset"]
     word = F.explode(F.array_distinct(_words()))
-    postings = lines.select(word.alias("word"), "dataset", "line_no")
-    huge = HotKeys.find(lines, ["dataset"])
+    postings, *of_huge = (
+        part.select(word.alias("word"), "dataset", "line_no") for part in deal_datasets(lines)
+    )
     place = F.row_number().over(Window.partitionBy(*key).orderBy("line_no"))
-    numbered = [postings.where(~huge.holds(["dataset"])).withColumn("place", place)]
-    if huge:
-        of_huge = postings.where(huge.holds(["dataset"]))
-        numbered.append(running_totals(of_huge, key, ["line_no"], place="1"))
+    numbered = [postings.withColumn("place", place)]
+    numbered += [running_totals(part, key, ["line_no"], place="1") for part in of_huge]
     return union_all(
         part.groupBy(*key, F.expr(f"(place - 1) div {block_size} + 1 AS block_no")).agg(
             F.count("*").alias("n_lines"), ascending_ids("line_no").alias("line_nos")

@@ -131,3 +131,15 @@ def test_genres_are_fitted_without_shuffling_the_counts_of_frequent_words(spark)
     assert "hashpartitioning(word" not in plans[-1]
     with configured(spark, LITTLE_ROOM):
         assert_same_rows(predict_genres(lines, labels), genres)
+
+
+def test_only_the_postings_of_a_large_file_are_shuffled(spark):
+    lines = frame(spark, "book_lines", corpus())
+    index, plans = planned(spark, lambda: context.inverted_index(lines, block_size=2))
+    assert "hashpartitioning(word" not in plans[-1]
+    with configured(spark, LITTLE_ROOM):
+        assert_same_rows(context.inverted_index(lines, block_size=2), index)
+        one_word = frame(spark, "book_lines", [("big", n, "a a") for n in range(125)])
+        blocks = rows_of(context.inverted_index(one_word, block_size=50))
+    assert [row[2:4] for row in blocks] == [(1, 50), (2, 50), (3, 25)]
+    assert ",".join(row[4] for row in blocks) == ",".join(map(str, range(125)))
