@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithlex.operators.friends.network import Network
 from kithlex.operators.graph.chains import contract_chains
 from kithlex.operators.skew import balanced_join
+from kithlex.settings import BROADCAST_ROWS
 from kithlex.storage.scratch import LoopState
 
 VOTES = 10
@@ -16,6 +17,11 @@ SWEEPS_PER_JOB = 5
 # Users with no higher core number than this form the fringe: chains, trees and thin loops.
 FRINGE_CORE = 3
 
+_LOWERED = "core_number != before"
+
+# How many messages the lowered users will send: one for each friend in their tally.
+_N_MESSAGES = f"nvl(sum(if({_LOWERED}, aggregate(tally.n, 0L, (a, b) -> a + b), 0)), 0)"
+
 
 def communities(network: Network, votes: int = VOTES) -> DataFrame:
     """`user_id`, `community_id` and `community_size` by label propagation.
@@ -52,7 +58,8 @@ def core_numbers(network: Network) -> DataFrame:
 
     All users of a chain have the same core number, so each chain is swept as a single user.
     Lowering a user cannot lower anyone who stood higher, so once changes are confined to the
-    fringe, only the fringe is swept.
+    fringe, only the fringe is swept. Most sweeps lower very few users, and handle only those users
+    and their friends.
     """
     contracted, stand_ins = contract_chains(network)
     cores = contracted.degrees.toDF("user_id", "core_number")
@@ -69,13 +76,17 @@ def _settle_cores(network: Network, cores: DataFrame, ceiling: int) -> DataFrame
     highest_lowered = F.expr("max(if(core_number < before, before, 0))")
     # Before the first sweep, everyone counts as having moved to their value from 0.
     tallied = cores.selectExpr("*", "0L AS before", "array(struct(0L AS level, 0L AS n)) AS tally")
-    state = LoopState()
+    state, found = LoopState(), {"n_messages": network.n_arcs}
+    few = min(BROADCAST_ROWS.get(network.spark), network.n_users // 2)
     while True:
-        for _ in range(SWEEPS_PER_JOB):
-            tallied = _lower_cores(network, tallied).withColumn(
-                "core_number", F.expr(f"if(before > {ceiling}, before, core_number)")
-            )
-        tallied, found = state.advance(tallied, highest=highest_lowered)
+        if found["n_messages"] < few:
+            tallied = _sweep_near_changes(network, tallied, ceiling, few)
+        else:
+            for _ in range(SWEEPS_PER_JOB):
+                tallied = _lower_cores(network, network.send(tallied, _LOWERED), ceiling)
+        tallied, found = state.advance(
+            tallied, highest=highest_lowered, n_messages=F.expr(_N_MESSAGES)
+        )
         cores = tallied.select("user_id", "core_number")
         if not found["highest"]:
             return cores
@@ -83,6 +94,30 @@ def _settle_cores(network: Network, cores: DataFrame, ceiling: int) -> DataFrame
             return _settle_fringe(network, cores)
 
 
+def _sweep_near_changes(network: Network, tallied: DataFrame, ceiling: int, few: int) -> DataFrame:
+    """Sweep only those who hear of a change, until nothing changes or they are no longer `few`.
+
+    The stored tallies of all others are scanned, but neither shuffled nor written for a sweep.
+    """
+    near, state = tallied.where(_LOWERED), LoopState()
+    others = tallied.where(f"NOT {_LOWERED}")
+    while True:
+        lowered = F.broadcast(near.where(_LOWERED).drop("tally"))
+        news = network.arcs.join(lowered, "user_id").selectExpr(
+            "false AS own", "friend_id AS user_id", "core_number", "before"
+        )
+        reached = others.join(F.broadcast(news.select("user_id")), "user_id", "left_semi")
+        own = near.unionByName(reached).withColumn("own", F.lit(True))
+        near, found = state.advance(
+            _lower_cores(network, own.unionByName(news, allowMissingColumns=True), ceiling),
+            n_messages=F.expr(_N_MESSAGES),
+            n_users=F.count("*"),
+        )
+        others = tallied.join(F.broadcast(near.select("user_id")), "user_id", "left_anti")
+        if not found["n_messages"] or max(found.values()) >= few:
+            return others.unionByName(near)
+
+
 def _settle_fringe(network: Network, cores: DataFrame) -> DataFrame:
     in_fringe = F.col("core_number") <= FRINGE_CORE
     fringe = Network.from_links(network.arcs_of(cores.where(in_fringe)))
@@ -90,7 +125,7 @@ def _settle_fringe(network: Network, cores: DataFrame) -> DataFrame:
     return cores.where(~in_fringe).unionByName(settled.where(in_fringe))
 
 
-def _lower_cores(network: Network, tallied: DataFrame) -> DataFrame:
+def _lower_cores(network: Network, messages: DataFrame, ceiling: int) -> DataFrame:
     """One sweep. A user's `tally` has the number `n` of their friends at each `level`.
 
     The window and the tally see each distinct level once: at most 2 * sqrt(m) for m friendships.
@@ -98,8 +133,7 @@ def _lower_cores(network: Network, tallied: DataFrame) -> DataFrame:
     move = "array(struct(core_number AS level, 1L AS n), struct(before AS level, -1L AS n))"
     at_least_as_high = Window.partitionBy("user_id").orderBy(F.desc("level"))
     return (
-        network.send(tallied, to_friends_if="core_number != before")
-        .withColumn("tally", F.when(F.col("own"), F.col("tally")))
+        messages.withColumn("tally", F.when(F.col("own"), F.col("tally")))
         .transform(network.by_receiver)
         .selectExpr("user_id", "own", "core_number", f"inline(coalesce(tally, {move}))")
         .groupBy("user_id", "level")
@@ -111,4 +145,5 @@ def _lower_cores(network: Network, tallied: DataFrame) -> DataFrame:
             F.max("before").alias("before"),
             F.expr("collect_list(struct(level, n)) FILTER (WHERE n > 0) AS tally"),
         )
+        .withColumn("core_number", F.expr(f"if(before > {ceiling}, before, core_number)"))
     )

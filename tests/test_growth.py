@@ -12,6 +12,7 @@ from kithlex.models.embeddings import embed
 from kithlex.models.genres import predict_genres
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
+from kithlex.operators.graph.cohesion import SWEEPS_PER_JOB, core_numbers
 from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.operators.words import context, profiles
 from kithlex.storage import scratch
@@ -143,3 +144,12 @@ def test_only_the_postings_of_a_large_file_are_shuffled(spark):
         blocks = rows_of(context.inverted_index(one_word, block_size=50))
     assert [row[2:4] for row in blocks] == [(1, 50), (2, 50), (3, 25)]
     assert ",".join(row[4] for row in blocks) == ",".join(map(str, range(125)))
+
+
+def test_late_sweeps_for_core_numbers_pass_over_the_settled_users(spark):
+    band = [(user, user + step) for user in range(14) for step in range(1, 5)]
+    cliques = [pair for n in range(100, 700, 6) for pair in combinations(range(n, n + 6), 2)]
+    with mock.patch.object(Network, "send", autospec=True, side_effect=Network.send) as to_all:
+        found = rows_of(core_numbers(network_from(spark, band + cliques)))
+    assert to_all.call_count == SWEEPS_PER_JOB
+    assert {row[0]: row[2] for row in found} == plain.core_numbers(plain.graph_of(band + cliques))
