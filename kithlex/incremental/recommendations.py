@@ -9,7 +9,7 @@ from kithlex.operators.friends.network import Network, with_friends
 from kithlex.operators.friends.recommend import by_mutual_friends
 from kithlex.operators.friends.results import as_lists, as_text, chosen_users
 from kithlex.storage.merge import replace_rows
-from kithlex.storage.scratch import materialize, measure
+from kithlex.storage.scratch import measure
 from kithlex.storage.store import Store, Table
 
 RECOMMENDATIONS = Table(
@@ -30,7 +30,8 @@ def refresh(store: Store, events: DataFrame) -> None:
     """Commit a batch of events, leaving `RECOMMENDATIONS` equal to a full recomputation.
 
     A friendship only bears on the lists of its two users and of their friends, so only those
-    lists are computed again, from the part of the network around them.
+    lists are computed again, from the part of the network around them. If they are most
+    lists, that part is nearly the whole network and is not searched for.
     """
     with store.change():
         flipped, found = measure(write_events(store, events), n=F.count("*"))
@@ -39,8 +40,12 @@ def refresh(store: Store, events: DataFrame) -> None:
         unchanged = store.read(FRIENDSHIPS).select(PAIR).join(flipped, PAIR, "left_anti")
         edges = unchanged.unionByName(flipped.where("are_friends").select(PAIR))
         ends = flipped.selectExpr("explode(array(user_a, user_b)) AS user_id")
-        affected = materialize(with_friends(edges, chosen_users(store.spark, ends)))
-        ranked = by_mutual_friends(Network.around(edges, affected), users=affected)
+        affected, found = measure(
+            with_friends(edges, chosen_users(store.spark, ends)), n=F.count("*")
+        )
+        are_most = 2 * found["n"] > store.read(RECOMMENDATIONS).count()
+        network = Network(edges) if are_most else Network.around(edges, affected)
+        ranked = by_mutual_friends(network, users=affected)
         fresh = as_text(as_lists(ranked))
         replace_rows(store, RECOMMENDATIONS, fresh, among=affected)
 

@@ -6,7 +6,9 @@ from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pytest
 
+from kithlex.incremental import recommendations
 from kithlex.models import neighbours, topics
 from kithlex.models.embeddings import embed
 from kithlex.models.genres import predict_genres
@@ -17,8 +19,9 @@ from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.operators.words import context, profiles
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
+from kithlex.storage.store import Store
 from tests import plain
-from tests.support import assert_same_rows, configured, frame, rows_of, scratch_sizes
+from tests.support import assert_same_rows, at, configured, frame, rows_of, scratch_sizes
 
 # Spark then plans joins as it does when both sides are large.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -153,3 +156,17 @@ def test_late_sweeps_for_core_numbers_pass_over_the_settled_users(spark):
         found = rows_of(core_numbers(network_from(spark, band + cliques)))
     assert to_all.call_count == SWEEPS_PER_JOB
     assert {row[0]: row[2] for row in found} == plain.core_numbers(plain.graph_of(band + cliques))
+
+
+@pytest.mark.parametrize(("n_paths", "n_searches"), [(1, 0), (6, 1)])
+def test_surroundings_are_searched_only_if_few_lists_change(spark, tmp_path, n_paths, n_searches):
+    starts = range(0, 10 * n_paths, 10)
+    links = [(start + step, start + step + 1) for start in starts for step in (0, 1)]
+    store = Store(spark, str(tmp_path))
+    recommendations.load_recommendations(store, frame(spark, "friend_links", links))
+    events = frame(spark, "friend_events", [(1, 2, 3, "add", at(1), at(1))])
+    with mock.patch.object(Network, "around", wraps=Network.around) as search:
+        recommendations.refresh(store, events)
+    assert search.call_count == n_searches
+    ends = {start + end: str(start + 2 - end) for start in starts for end in (0, 2)}
+    assert dict(rows_of(store.read(recommendations.RECOMMENDATIONS))) == ends | {1: "3", 3: "1"}
