@@ -14,7 +14,7 @@ TOP_WORDS = 10
 
 
 def _counts_by_dataset(lines: DataFrame) -> DataFrame:
-    return word_counts(lines, Tokenizer.ASCII_WS, by=["dataset"])
+    return dataset_word_counts(lines, Tokenizer.ASCII_WS)
 
 
 def top_words(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
@@ -33,7 +33,7 @@ def distinctive_words(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
     Scores that agree to six decimals tie, and then go by the word.
     """
-    counts = materialize(dataset_word_counts(lines, Tokenizer.ASCII_WS))
+    counts = materialize(_counts_by_dataset(lines))
     n_all = counts.select("dataset").distinct().count()
     spread = materialize(counts.groupBy("word").agg(F.count("*").alias("n_datasets")))
     scored = lookup_join(counts, spread, "word", "n_datasets").selectExpr(

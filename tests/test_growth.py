@@ -170,3 +170,12 @@ def test_surroundings_are_searched_only_if_few_lists_change(spark, tmp_path, n_p
     assert search.call_count == n_searches
     ends = {start + end: str(start + 2 - end) for start in starts for end in (0, 2)}
     assert dict(rows_of(store.read(recommendations.RECOMMENDATIONS))) == ends | {1: "3", 3: "1"}
+
+
+def test_file_sizes_are_counted_in_more_tasks_for_more_text(spark):
+    rows = [(f"{n}.txt", 1, "one two two".ljust(19)) for n in range(800)]
+    lines = frame(spark, "book_lines", rows)
+    with configured(spark, LITTLE_ROOM):
+        sizes, plans = planned(spark, lambda: profiles.dataset_sizes(lines))
+    assert re.search(r"hashpartitioning\(dataset#\d+, 40\)", plans[-1])
+    assert [row[1:] for row in sizes] == [(1, 19, 3, 2, 1)] * 800
