@@ -6,6 +6,7 @@ from kithlex.functions.tokens import Tokenizer
 from kithlex.jobs.words import count_words, write_engine_counts, write_word_report, write_word_tsv
 from kithlex.operators.skew import balanced_join
 from kithlex.operators.words import context, counts, profiles, sketches
+from kithlex.operators.words.datasets import dataset_word_counts
 from kithlex.plans._inputs import book_lines, book_text_files
 from kithlex.sources.downloads import current_bytes, decode_files, decode_lines
 from kithlex.sources.raw_files import write_raw_files
@@ -57,7 +58,7 @@ def word_count_folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts for every file of the corpus in one run, cutting at every single space."""
-    return counts.word_counts(book_lines(spark, data_dir), by=["dataset"])
+    return dataset_word_counts(book_lines(spark, data_dir))
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kithlex.incremental import recommendations
 from kithlex.models import neighbours, topics
@@ -17,11 +19,20 @@ from kithlex.operators.friends.pairs import close_pairs
 from kithlex.operators.graph.cohesion import SWEEPS_PER_JOB, core_numbers
 from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.operators.words import context, profiles
+from kithlex.plans.words import word_count_by_dataset
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from kithlex.storage.store import Store
 from tests import plain
-from tests.support import assert_same_rows, at, configured, frame, rows_of, scratch_sizes
+from tests.support import (
+    assert_same_rows,
+    at,
+    configured,
+    frame,
+    rows_of,
+    scratch_sizes,
+    write_tables,
+)
 
 # Spark then plans joins as it does when both sides are large.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -179,3 +190,13 @@ def test_file_sizes_are_counted_in_more_tasks_for_more_text(spark):
         sizes, plans = planned(spark, lambda: profiles.dataset_sizes(lines))
     assert re.search(r"hashpartitioning\(dataset#\d+, 40\)", plans[-1])
     assert [row[1:] for row in sizes] == [(1, 19, 3, 2, 1)] * 800
+
+
+def test_no_task_counts_more_than_a_bounded_share_of_the_files(spark, tmp_path):
+    rows = [*corpus(), *((f"x{n}", 1, "a b c d e f g h  a") for n in range(900)), ("x0", 2, None)]
+    with configured(spark, LITTLE_ROOM):
+        counted = word_count_by_dataset(spark, write_tables(tmp_path, book_lines=rows))
+        found = rows_of(counted.select("*", F.spark_partition_id()))
+    words = Counter((name, word) for name, _, line in rows if line for word in line.split(" "))
+    assert [row[:3] for row in found] == sorted((*key, n) for key, n in words.items())
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 15
