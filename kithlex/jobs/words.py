@@ -8,7 +8,7 @@ from kithlex.operators.words.counts import piece_counts, raw_word_counts, word_c
 from kithlex.sources.downloads import current_bytes, is_table, read_downloads, superseded
 from kithlex.sources.raw_files import read_raw_pieces
 from kithlex.sources.tables import write_table
-from kithlex.sources.text import read_corpus, read_lines
+from kithlex.sources.text import many_files_per_task, read_corpus, read_lines
 from kithlex.sources.word_counts import write_report, write_tsv
 from kithlex.storage import files
 
@@ -69,4 +69,5 @@ def write_engine_counts(spark: SparkSession, input_path: str, output_path: str)
     )
     pieces = read_raw_pieces(spark, input_path)
     of_bytes = piece_counts(pieces, by=["dataset"]).withColumn("engine", F.lit("linux"))
-    return write_table(of_lines.unionByName(of_bytes), output_path)
+    with many_files_per_task(spark):
+        return write_table(of_lines.unionByName(of_bytes), output_path)

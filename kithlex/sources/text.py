@@ -4,6 +4,9 @@ All readers take files, folders and glob patterns, and enter every subfolder. Li
 over files and folders whose names begin with an underscore or a full stop.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # `monotonically_increasing_id` keeps a row's position in its partition in these bits.
 _POSITION_BITS = (1 << 33) - 1
 
+# Spark counts a file as 4 MB at least, which makes a task of every 32 files however small they are.
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_COST = 128 << 10
+
 
 def base_name(path: Column | str) -> Column:
     """The text after the last slash of a path or URL."""
@@ -30,6 +37,22 @@ def scan_files(spark: SparkSession, paths: str | list[str], kind: str, **options
     return spark.read.load(paths, kind, recursiveFileLookup=True, **options)
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that run in the `with` block give a task up to a thousand small files.
+
+    A session that has set its own cost of opening a file keeps it.
+    """
+    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST_SETTING, _OPEN_COST)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST_SETTING)
+
+
 def read_mixed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """`line` for each line of the files, blank ones included, its `charset` and its `file`.
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithlex.incremental import recommendations
+from kithlex.jobs import words as word_jobs
 from kithlex.models import neighbours, topics
 from kithlex.models.embeddings import embed
 from kithlex.models.genres import predict_genres
@@ -20,6 +21,7 @@ from kithlex.operators.graph.cohesion import SWEEPS_PER_JOB, core_numbers
 from kithlex.operators.graph.personal_walks import by_random_walk
 from kithlex.operators.words import context, profiles
 from kithlex.plans.words import word_count_by_dataset
+from kithlex.sources.text import read_corpus
 from kithlex.storage import scratch
 from kithlex.storage.scratch import materialize
 from kithlex.storage.store import Store
@@ -200,3 +202,17 @@ def test_no_task_counts_more_than_a_bounded_share_of_the_files(spark, tmp_path):
     words = Counter((name, word) for name, _, line in rows if line for word in line.split(" "))
     assert [row[:3] for row in found] == sorted((*key, n) for key, n in words.items())
     assert max(Counter(row[3] for row in found).values()) < len(found) / 15
+
+
+def test_small_files_do_not_make_a_task_of_every_few(spark, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "in"
+    folder.mkdir()
+    for number in range(64 * cores):
+        (folder / f"{number}.txt").write_text("word")
+
+    def count_tasks(*_):
+        return read_corpus(spark, str(folder)).rdd.getNumPartitions()
+
+    with mock.patch.object(word_jobs, "write_table", count_tasks):
+        assert word_jobs.write_engine_counts(spark, str(folder), str(tmp_path / "out")) == cores
+    assert count_tasks() == 2 * cores
