@@ -112,13 +112,18 @@ class Network:
             .selectExpr("receiver = user_id AS own", "receiver AS user_id", *carried)
         )
 
-    def by_receiver(self, messages: DataFrame) -> DataFrame:
+    def by_receiver(self, messages: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """Prepare the result of `send` for several aggregations in a row.
 
         Without hubs one shuffle by `user_id` serves them all. With hubs each aggregation keeps
         its own shuffle, and with it the partial aggregation that shrinks a hub's rows.
+        The one shuffle feeds at least `n_tasks` tasks, or by default as many as Spark sees fit.
         """
-        return messages if self.hubs else messages.repartition("user_id")
+        if self.hubs:
+            return messages
+        if n_tasks is None:
+            return messages.repartition("user_id")
+        return spread(messages, "user_id", at_least=n_tasks)
 
     @cached_property
     def _audiences(self) -> DataFrame:

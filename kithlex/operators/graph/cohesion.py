@@ -23,18 +23,19 @@ _LOWERED = "core_number != before"
 _N_MESSAGES = f"nvl(sum(if({_LOWERED}, aggregate(tally.n, 0L, (a, b) -> a + b), 0)), 0)"
 
 
-def communities(network: Network, votes: int = VOTES) -> DataFrame:
+def communities(network: Network, votes: int = VOTES, n_tasks: int | None = None) -> DataFrame:
     """`user_id`, `community_id` and `community_size` by label propagation.
 
     Everyone starts with their own id. In each vote, all users at once take the label that is
-    most frequent among themselves and their friends, the smallest on a tie.
+    most frequent among themselves and their friends, the smallest on a tie. `n_tasks` spreads the
+    counting as in `Network.by_receiver`.
     """
     labels = network.degrees.selectExpr("user_id", "user_id AS community_id")
     state = LoopState()
     for vote in range(1, votes + 1):
         labels = (
             network.send(labels)
-            .transform(network.by_receiver)
+            .transform(network.by_receiver, n_tasks)
             .groupBy("user_id", "community_id")
             .agg(F.count("*").alias("n"))
             .groupBy("user_id")

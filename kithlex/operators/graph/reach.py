@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kithlex.operators.friends.network import Network
 from kithlex.operators.graph.chains import growing_shortcuts
+from kithlex.operators.graph.districts import sketch_exchange
 from kithlex.operators.skew import union_all
-from kithlex.storage.scratch import LoopOutput, LoopState, materialize
+from kithlex.storage.scratch import LoopOutput, LoopState
 
 # Sketches of 2**10 registers have a standard error of about 3%.
 REACH_SKETCH_BITS = 10
@@ -90,26 +91,13 @@ def hop_reach(network: Network, max_hops: int = 4) -> DataFrame:
     """`user_id`, `hops` from 2 to `max_hops`, and `est_reach`, the others within that many hops.
 
     Each user holds a HyperLogLog sketch of whom they reach, and each hop merges the sketches
-    of their friends. A sketch has a fixed size, however many users it stands for.
+    of their friends. A sketch has a fixed size, however many users it stands for. Within its
+    error, an estimate can depend on the order in which the sketches were merged.
     """
-    bits = REACH_SKETCH_BITS
-    state = (
-        network.send(network.degrees.selectExpr("user_id", "user_id AS sender_id"))
-        .transform(network.by_receiver)
-        .groupBy("user_id")
-        .agg(F.hll_sketch_agg("sender_id", bits).alias("sketch"))
-        .selectExpr("*", "array(0L) AS reach")
-    )
+    exchange = sketch_exchange(network, REACH_SKETCH_BITS)
+    state = exchange.first_sketches().selectExpr("*", "array(0L) AS reach")
     for _ in range(2, max_hops + 1):
-        merged = (
-            network.send(materialize(state))
-            .transform(network.by_receiver)
-            .groupBy("user_id")
-            .agg(
-                F.hll_union_agg("sketch").alias("sketch"),
-                F.expr("any_value(reach) FILTER (WHERE own) AS reach"),
-            )
-        )
+        merged = exchange.merge_friends(state)
         estimate = "greatest(hll_sketch_estimate(sketch) - 1, array_max(reach))"
         state = merged.withColumn("reach", F.expr(f"array_append(reach, {estimate})"))
     return (

@@ -37,6 +37,9 @@ TEXT_PER_TASK = Setting("spark.kithlex.textPerTask", 8 << 20)
 # About this many rows of a growing table are broadcast at most, such as the most used words.
 BROADCAST_ROWS = Setting("spark.kithlex.broadcastRows", 500_000)
 
+# A task that merges the sketches of friends is given about this many.
+SKETCHES_PER_TASK = Setting("spark.kithlex.sketchesPerTask", 200_000)
+
 # A stored table is divided into buckets of at most about this size. A lookup reads whole buckets.
 BUCKET_BYTES = Setting("spark.kithlex.bucketBytes", 32 << 20)
 

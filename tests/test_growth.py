@@ -17,8 +17,10 @@ from kithlex.models.embeddings import embed
 from kithlex.models.genres import predict_genres
 from kithlex.operators.friends.network import Network
 from kithlex.operators.friends.pairs import close_pairs
+from kithlex.operators.graph import districts
 from kithlex.operators.graph.cohesion import SWEEPS_PER_JOB, core_numbers
 from kithlex.operators.graph.personal_walks import by_random_walk
+from kithlex.operators.graph.reach import REACH_SKETCH_BITS, hop_reach
 from kithlex.operators.words import context, profiles
 from kithlex.plans.words import word_count_by_dataset
 from kithlex.sources.text import read_corpus
@@ -216,3 +218,65 @@ def test_small_files_do_not_make_a_task_of_every_few(spark, tmp_path):
     with mock.patch.object(word_jobs, "write_table", count_tasks):
         assert word_jobs.write_engine_counts(spark, str(folder), str(tmp_path / "out")) == cores
     assert count_tasks() == 2 * cores
+
+
+# A network of 600 users is then too large for one task.
+FEW_SKETCHES = {"spark.kithlex.sketchesPerTask": "600"}
+
+
+def linked_circles() -> list[tuple]:
+    """Sixty circles of ten users with scattered ids, and chance friendships between them."""
+    draw = random.Random(7)
+    users = draw.sample(range(-(2**61), 2**61), 600)
+    within = [pair for first in range(60) for pair in combinations(users[first::60], 2)]
+    return within + [tuple(draw.sample(users, 2)) for _ in users]
+
+
+def shuffled_bytes(plan) -> int:
+    """What the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.longMetric("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_hop_reach_does_not_shuffle_a_sketch_for_each_friendship(spark):
+    links = linked_circles()
+    network, graph = network_from(spark, links), plain.graph_of(links)
+    with configured(spark, FEW_SKETCHES):
+        reach = hop_reach(network)
+        rows = sorted(reach.collect())
+    assert 0 < shuffled_bytes(reach._jdf.queryExecution().executedPlan()) < 300 * network.n_arcs
+    assert [row[:2] for row in rows] == [(user, n) for user in sorted(graph) for n in (2, 3, 4)]
+    for user, hops, estimate in rows:
+        exact = sum(0 < far <= hops for far in plain.hops_from(graph, user).values())
+        assert estimate == pytest.approx(exact, rel=0.1, abs=2)
+
+
+@pytest.mark.parametrize("hot_key_rows", [100, 1000], ids=["hubs", "no-hubs"])
+def test_districts_merge_sketches_without_loss(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(districts, "SKETCHES_PER_BATCH", 50)
+    links = linked_circles()
+    fans = sorted(plain.graph_of(links))
+    links += [(hub, fan) for hub in (0, 1) for fan in fans[hub::5]]
+    links += [(0, 1), (2, 3), (fans[2], 10), *((n, n + 1) for n in range(10, 20))]
+    graph = plain.graph_of(links)
+    hops = {user: plain.hops_from(graph, user) for user in graph}
+    near = [(user, other) for user in graph for other, far in hops[user].items() if far <= 3]
+    exact = frame(spark, "user_id long, other long", near).groupBy("user_id")
+    exact = exact.agg(F.hll_sketch_agg("other", REACH_SKETCH_BITS).alias("sketch"))
+    # After a union with itself, an estimate depends on a sketch's content alone.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
+    n_registers = 1 << REACH_SKETCH_BITS
+    registers = f"if(length(sketch) > {n_registers}, substr(sketch, -{n_registers}), NULL)"
+    with configured(spark, {**FEW_SKETCHES, "spark.kithlex.hotKeyRows": str(hot_key_rows)}):
+        network = network_from(spark, links)
+        assert len(network.hubs.loads) == (2 if hot_key_rows == 100 else 0)
+        exchange = districts.DistrictExchange(network, REACH_SKETCH_BITS)
+        state = exchange.first_sketches().withColumn("mark", -F.col("user_id"))
+        merged = exchange.merge_friends(exchange.merge_friends(state))
+        found = rows_of(merged.selectExpr("user_id", "mark", estimate, registers))
+    assert found == rows_of(exact.selectExpr("user_id", "-user_id", estimate, registers))
